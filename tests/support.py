@@ -95,7 +95,9 @@ def land(folder: str | Path, **tables: Iterable[tuple]) -> None:
         target = Path(folder) / f"{name}.parquet"
         target.mkdir(parents=True, exist_ok=True)
         file = target / f"part-{len(list(target.iterdir())):05d}.parquet"
-        pq.write_table(arrow_table(SOURCE_TABLES[name].columns, rows), file)
+        # A running stream must not see the file before it is complete.
+        pq.write_table(arrow_table(SOURCE_TABLES[name].columns, rows), target / "_landing")
+        (target / "_landing").rename(file)
 
 
 def write_tables(folder: str | Path, **tables: Iterable[tuple]) -> str:

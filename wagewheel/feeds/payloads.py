@@ -64,7 +64,7 @@ def check_deliveries(staged: DataFrame) -> DataFrame:
     """
     tip_sum = f"""CASE WHEN fields.tip_sum IS NOT NULL THEN {as_money(field("tip_sum"))}
                        WHEN {IS_READABLE} AND NOT {is_explicit_null("tip_sum")} THEN 0 END"""
-    rate = as_rate("fields.rate")
+    rate = as_rate(field("rate"))
     lacks_key = " OR ".join(f"fields.{name} IS NULL" for name in DELIVERY_KEY_FIELDS)
     return (
         with_computed_once(with_fields(staged, DELIVERY_FIELDS), "tip_sum", tip_sum)

@@ -41,7 +41,7 @@ def low_rating_model(
             "order_key",
             "courier_key",
             f"{LOW_RATING} AS is_low",
-            "timestampdiff(SECOND, order_ts, delivery_ts) / 60 AS minutes",
+            "bigint(delivery_ts - order_ts) / 60 AS minutes",
             f"order_ts < {sql_literal(train_before)} AS is_training",
         ),
         low_share="avg(IF(is_training, int(is_low), NULL))",

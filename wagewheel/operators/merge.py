@@ -35,6 +35,8 @@ def upsert(
         taken_ids: Further ids that new rows must stay above.
         metrics: SQL aggregates to compute over the rows that changed.
     """
+    serial = ["id"] if table.serial else []
+    rows = table.conform(rows, without=serial)
     if not transaction.has_files(table):
         inserted = transaction.write(table, rows, taken_ids, **metrics)
         if inserted.count:
@@ -49,7 +51,6 @@ def upsert(
         batch = materialize(rows)
         rows, stored = batch.rows, narrowed_to(stored, batch, table.key)
 
-    serial = ["id"] if table.serial else []
     updated = [column for column in values if column not in (*serial, *keep)]
     compared = newer_by or updated
     new = f"struct({', '.join(compared)})"

@@ -92,7 +92,7 @@ def merge_deliveries(
 
     changed, *_ = concurrently(
         transaction.spark,
-        lambda: upsert(transaction, DELIVERIES, with_order_id(winners, orders).drop("id")),
+        lambda: upsert(transaction, DELIVERIES, with_order_id(winners, orders)),
         lambda: quarantine(transaction, DELIVERY_FEED, batch.rows),
         keep_unresolved,
     )
