@@ -83,7 +83,11 @@ def _sales(random: Random) -> list[tuple]:
     def amount():
         return random.choice([Decimal(random.randint(1, 250_000)) / 100] * 20 + [None, -900])
 
-    lines = [(n, amount()) for n in range(1, _ORDERS + 1) for _ in range(random.choice([0, 1, 2, 3, 3]))]
+    lines = [
+        (order, amount())
+        for order in range(1, _ORDERS + 1)
+        for _ in range(random.choice([0, 1, 2, 3, 3]))
+    ]
     lines += [(8, "12.50")] * 300 + [(None, 5), (None, None), (7777, 1), (7777, 1)]
     lines += [(order, "999999999999.99") for order in (20, 20, 21)]
     random.shuffle(lines)
@@ -115,14 +119,20 @@ def _ledger(random: Random) -> list[tuple]:
         fee = random.choice([250, "250.01", "250.02", -1])
         reward = random.choice([380, "379.99", "379.98", -5])
         name = random.choice(_NAMES)
-        rows.append((5 * number, courier, name, year, month, orders, 1000, rating, fee, 300, 100, reward))
+        measures = (orders, 1000, rating, fee, 300, 100, reward)
+        rows.append((5 * number, courier, name, year, month, *measures))
     return rows
 
 
 def _courier_record(random: Random) -> dict:
     key = random.choice(["fleet"] * 7 + _STORED_COURIERS[:-2] + _NEW_COURIERS[:1] * 3)
     record = {"_id": key, "name": random.choice(_NAMES), "shift": random.randint(1, 9)}
-    odd = [{"_ID": key, "name": "x"}, {"_id": key}, {"_id": key, "name": None}, {"_id": 5, "name": 6}]
+    odd = [
+        {"_ID": key, "name": "x"},
+        {"_id": key},
+        {"_id": key, "name": None},
+        {"_id": 5, "name": 6},
+    ]
     return random.choice([record] * 25 + odd)
 
 
@@ -146,10 +156,15 @@ def _delivery_record(random: Random) -> dict:
     }
     if random.random() < 0.2:
         damage = [
-            ("rate", 0), ("rate", 4.0), ("rate", "good"), ("rate", None), ("tip_sum", -1),
-            ("tip_sum", "1,5"), ("tip_sum", None), ("tip_sum", 10**13), ("courier_id", None),
-            ("order_ts", "0000-00-00 00:00:00"), ("order_ts", None), ("contactless", True),
-            ("vehicle", {"kind": "bike", "rate": 9}), ("tags", ["bag"]), ("courier_id", f"u{number}"),
+            *(("rate", rate) for rate in (0, 4.0, "good", None)),
+            *(("tip_sum", tip) for tip in (-1, "1,5", None, 10**13)),
+            ("courier_id", None),
+            ("order_ts", "0000-00-00 00:00:00"),
+            ("order_ts", None),
+            ("contactless", True),
+            ("vehicle", {"kind": "bike", "rate": 9}),
+            ("tags", ["bag"]),
+            ("courier_id", f"u{number}"),
         ]
         record.update([random.choice(damage)])
     if random.random() < 0.08:

@@ -44,6 +44,15 @@ def test_stream_until_drained(spark, tmp_path, folders):
     assert rows_of(spark.read.parquet(output)) == [(1, 1, 0, 1000)]
 
 
+def test_table_commands(folders, capsys):
+    cli.main(["run", "stage_couriers", *folders])
+    cli.main(["repack", folders[-1], "api_couriers"])
+    cli.main(["table", folders[-1], "api_couriers"])
+    assert '"name":"Ann"' in capsys.readouterr().out
+    cli.main(["retired-files", folders[-1], "--keep-versions", "1"])
+    assert capsys.readouterr().out.count("/api_couriers/") == 1
+
+
 def test_option_that_a_query_does_not_take_is_refused(folders, capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "stage_couriers", *folders, "--strict"])

@@ -47,7 +47,7 @@ def test_distinct_counts_are_within_five_percent(spark, folder):
         for day in (str(row["run_date"]), "all"):
             served[day].append((row["payload"], record.get("order_id"), record.get("courier_id")))
     estimates = rows_of(approx_feed_distincts(spark, folder))
-    assert [row[:2] for row in estimates] == sorted((day, len(rows)) for day, rows in served.items())
+    assert [row[:2] for row in estimates] == [(day, len(served[day])) for day in sorted(served)]
     for day, _, *counts in estimates:
         for estimate, values in zip(counts, zip(*served[day], strict=True), strict=True):
             assert estimate == pytest.approx(len(set(values) - {None}), rel=0.05, abs=2)

@@ -14,7 +14,7 @@ from wagewheel.plans.exports import (
 from wagewheel.plans.staging import stage_deliveries
 from wagewheel.reports.payloads import parse_deliveries
 
-NAMES = ["", " ", " pad ", 'a "b", c', '""', "l1\nl2", "l1\r\nl2", "cr\r", "back\\", "#1", "é🚲", "null"]
+NAMES = ["", " ", " pad ", 'a "b", c', '""', "a\nb", "a\r\nb", "a\r", "a\\", "#1", "é🚲", "null"]
 
 
 def one_order_each(folder, names: list[str], months: list[int]) -> str:
@@ -46,15 +46,18 @@ def test_exporting_a_month_again_replaces_only_its_folder(spark, tmp_path):
     (destination / "_readme.txt").write_text("put here by payroll")
     source = one_order_each(tmp_path / "b", ["new"], [2, 3])
     exported = export_payout_files(spark, source, str(destination))
-    assert rows_of(exported, "settlement_month", "courier_name") == [(1, "old"), (2, "new"), (3, "new")]
-    assert [file.parent.name for file in destination.glob("_replaced/**/*.csv")] == ["settlement_month=2"]
+    months = rows_of(exported, "settlement_month", "courier_name")
+    assert months == [(1, "old"), (2, "new"), (3, "new")]
+    (replaced,) = destination.glob("_replaced/**/*.csv")
+    assert replaced.parent.name == "settlement_month=2"
     assert (destination / "_readme.txt").exists()
 
 
 def test_archive_is_json_lines_by_date_and_can_be_written_again(spark, tmp_path):
     record = {"address": 'gate [B]\n"ring"  🚲', "nested": {"x": None}}
     pages = feed_run(1, "2026-01-01 23:59", [record, record]) + feed_run(2, "2026-01-02", [record])
-    source, destination = write_tables(tmp_path / "source", delivery_pages=pages), tmp_path / "archive"
+    source = write_tables(tmp_path / "source", delivery_pages=pages)
+    destination = tmp_path / "archive"
     for _ in range(2):
         archived = archive_delivery_records(spark, source, str(destination))
         assert rows_of(archived, "payload") == [(compact(record),)] * 3

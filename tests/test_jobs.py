@@ -179,7 +179,8 @@ def test_reassigned_order_reprices_both_couriers_and_nothing_else(spark, tmp_pat
         dm_courier_ledger=[ledger_row(7, "1", "Old name", 7), ledger_row(8, "1", "Old name", 8)],
     )
     columns = ("courier_name", "settlement_month", "courier_order_sum")
-    assert rows_of(ledger_incremental(spark, source, root), *columns) == [("Ann", 7, 200), ("Bo", 7, 100)]
+    repriced = ledger_incremental(spark, source, root)
+    assert rows_of(repriced, *columns) == [("Ann", 7, 200), ("Bo", 7, 100)]
     assert stored(LEDGER, *columns) == [("Bo", 7, 100), ("Old name", 7, 200), ("Old name", 8, 9)]
     assert ledger_incremental(spark, source, root).isEmpty()
     assert Warehouse.open(spark, root).manifest().version == 1
@@ -197,6 +198,7 @@ def test_initialise_empties_every_layer(spark, messy, root, stored):
     warehouse = Warehouse(spark, messy, root)
     initialise(warehouse)
     assert not any(stored(table) for table in (STAGED_DELIVERIES, COURIERS, DELIVERIES, LEDGER))
+    assert len(stored(WORKFLOW_STATE)) == 4
     for feed in ("couriers", "deliveries"):
         assert read_settings(warehouse.snapshot(), f"stage_{feed}") == {"last_offset": 0}
         assert read_mark(warehouse.snapshot(), f"load_{feed}") == INITIAL_MARK

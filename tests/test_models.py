@@ -14,6 +14,7 @@ from wagewheel.models.anomalies import suspicious_settlements
 from wagewheel.models.forecast import month_end_reward_forecast
 from wagewheel.models.ratings import low_rating_model
 from wagewheel.models.segments import courier_segments
+from wagewheel.schema import COURIER_MONTH
 
 
 @pytest.fixture
@@ -28,7 +29,7 @@ def core_of(orders: list[tuple]) -> dict[str, list]:
         "dm_timestamps": [(n, o[1], at(o[1]).year, at(o[1]).month) for n, o in numbered],
         "dm_orders": [(n, f"o{n}", "CLOSED", n) for n, _ in numbered],
         "fct_product_sales": [(n, 1, 1, 3000, 3000) for n, _ in numbered],
-        "dm_deliveries": [(n, n, "d", courier, rate, tip) for n, (courier, _, rate, tip) in numbered],
+        "dm_deliveries": [(n, n, "d", c, rate, tip) for n, (c, _, rate, tip) in numbered],
         "dm_couriers": [(c, f"c{c}", "Name") for c in {order[0] for order in orders}],
     }
 
@@ -44,7 +45,8 @@ def timed_payloads(orders: list[tuple]) -> list[tuple]:
 
 def test_low_rating_model_beats_the_base_rate(spark, sample):
     orders = stated_rows("latest_deliveries", sample)
-    timed = [o for o in orders if o["order_ts"] and o["delivery_ts"] and o["delivery_ts"] > o["order_ts"]]
+    with_times = [o for o in orders if o["order_ts"] and o["delivery_ts"]]
+    timed = [o for o in with_times if o["delivery_ts"] > o["order_ts"]]
     base_rate = mean(o["rate"] < 4 for o in timed if o["order_ts"] < at("2026-05-01"))
     held_out = [o for o in timed if o["order_ts"] >= at("2026-05-01")]
 
@@ -80,7 +82,7 @@ def test_low_rating_model_with_nothing_to_learn(spark, tmp_path, past_rates, cha
 
 def test_forecast_beats_doubling(spark, sample):
     rewards = {
-        (row["courier_id"], row["settlement_year"], row["settlement_month"]): row["courier_reward_sum"]
+        tuple(row[column] for column in COURIER_MONTH): row["courier_reward_sum"]
         for row in stated_rows("payable_settlements", sample)
     }
     rows = month_end_reward_forecast(spark, sample).collect()
@@ -119,7 +121,8 @@ def test_segments_are_tight_and_stable(spark, data_dir, scale):
     traits = [(courier, len(own), *np.mean(own, axis=0)) for courier, own in sorted(orders.items())]
     np.testing.assert_allclose(table[:, :4], traits)
 
-    points, segments = np.column_stack([np.log(table[:, 1]), table[:, 2:4]]), table[:, 4].astype(int)
+    points = np.column_stack([np.log(table[:, 1]), table[:, 2:4]])
+    segments = table[:, 4].astype(int)
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(segments) == {0, 1, 2, 3}
     centres = np.array([points[segments == segment].mean(axis=0) for segment in range(4)])
@@ -152,7 +155,7 @@ def test_planted_manipulations_are_the_only_months_with_reasons(spark, tmp_path)
         settled[n] = (*settled[n][:3], settled[n][3] + 1)
 
     versions = [(n, order, order[1]) for n, order in enumerate(first_served)]
-    versions += [(n, order, "2026-09-01") for n, order in enumerate(settled) if order != first_served[n]]
+    versions += [(n, new, "2026-09-01") for n, new in enumerate(settled) if new != first_served[n]]
     staged = [
         (row_id, compact(delivery(f"o{n}", f"c{courier}", rate, tip)), seen)
         for row_id, (n, (courier, _, rate, tip), seen) in enumerate(versions)
@@ -160,7 +163,8 @@ def test_planted_manipulations_are_the_only_months_with_reasons(spark, tmp_path)
     folder = write_tables(tmp_path, api_deliveries=staged, **core_of(settled))
     scores = suspicious_settlements(spark, folder)
     assert scores.count() == 60
-    assert rows_of(scores.where("score >= 3"), "courier_id", "settlement_month", "reasons", "pay_gained") == [
+    flagged = scores.where("score >= 3 OR reasons <> ''")
+    assert rows_of(flagged, "courier_id", "settlement_month", "reasons", "pay_gained") == [
         (0, 1, "tier_lifted", 300),
         (1, 2, "late_corrections", 0),
         (3, 1, "tips", 0),

@@ -148,7 +148,7 @@ def test_components_of_paths_stars_and_random_edges(spark):
 
 
 def test_sample_has_the_exact_size_whatever_the_row_order(spark):
-    rows = spark.range(20_001).selectExpr("id", "CASE WHEN id = 0 THEN 9 ELSE id % 4 DIV 3 END AS s")
+    rows = spark.range(20_001).selectExpr("id", "IF(id = 0, 9, id % 4 DIV 3) AS s")
     samples = [
         rows_of(stratified_sample(materialize(arranged), ["s"], "id", one_in=50), "s", "id")
         for arranged in (rows, rows.repartition(3))

@@ -48,7 +48,8 @@ def test_tier_follows_the_exact_mean_not_the_rounded_one(spark, tmp_path):
     orders = [(courier, rate, 10, 0) for courier, month in enumerate(months) for rate in month[0]]
     ratings = courier_month_rating(spark, july(tmp_path, orders))
     assert rows_of(ratings, "courier_id", "rate_avg", "tier", "fives_needed") == [
-        (courier, Decimal(mean), tier, fives) for courier, (_, mean, tier, fives) in enumerate(months)
+        (courier, Decimal(mean), tier, fives)
+        for courier, (_, mean, tier, fives) in enumerate(months)
     ]
 
 
@@ -83,7 +84,8 @@ def test_every_rule_is_a_parameter(spark, tmp_path):
         rules = Rules(cutoff, "it's done", FLAT_TARIFF, **shares)
         return rows_of(courier_ledger(spark, folder, rules=rules), *AMOUNTS)
 
-    assert amounts(None) == amounts(at("2025-07-01")) == [decimals("1008", "100.8", "135", "15", "75")]
+    assert amounts(None) == [decimals("1008", "100.8", "135", "15", "75")]
+    assert amounts(at("2025-07-01")) == amounts(None)
     assert amounts(at("2025-07-01 00:00:00.000001")) == []
 
 
@@ -96,7 +98,10 @@ def test_tariff_must_cover_all_ratings_in_order(edges):
 def test_what_if_takes_other_tariffs(spark, tmp_path):
     folder = july(tmp_path, [(1, 5, 4000, 0), (2, 5, 40, 0)])
     compared = tariff_what_if(spark, folder, alternatives={"flat": Scenario(FLAT_TARIFF)})
-    assert rows_of(compared) == [("current", 2025, 7, 600, 0, 0, 0), ("flat", 2025, 7, 510, -90, 1, 1)]
+    assert rows_of(compared) == [
+        ("current", 2025, 7, 600, 0, 0, 0),
+        ("flat", 2025, 7, 510, -90, 1, 1),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -116,6 +121,7 @@ def test_flat_minimum(spark, tmp_path, orders, minimum, pay, lifted):
 
 
 def test_tied_couriers_share_a_rank_and_all_stay(spark, tmp_path):
-    folder = july(tmp_path, [(courier, 3, 10, tip) for courier, tip in enumerate([400, 100, 100, 0])])
+    tips = [400, 100, 100, 0]
+    folder = july(tmp_path, [(courier, 3, 10, tip) for courier, tip in enumerate(tips)])
     best = top_couriers(spark, folder, places=2)
     assert rows_of(best, "reward_rank", "reward_share") == [(1, 0.5), (2, 0.2), (2, 0.2)]

@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 
 from tests.support import at, compact, frame, rows_of, write_tables
 from wagewheel.feeds.pages import split_records, with_record_count
-from wagewheel.feeds.payloads import check_couriers, check_deliveries, with_compact_json
+from wagewheel.feeds.payloads import check_couriers, check_deliveries
+from wagewheel.functions.json_text import compact_object
 from wagewheel.functions.literals import sql_literal
 from wagewheel.reports.payloads import payload_field_profile
 
@@ -46,7 +47,7 @@ def delivery_outcomes(spark, name: str, values, column: str) -> dict:
 
 
 def as_json(rows):
-    return with_compact_json(rows, "json")
+    return rows.selectExpr("*", f"{compact_object('object_value')} AS json")
 
 
 def test_only_one_whole_object_is_readable(spark):
@@ -142,8 +143,9 @@ def test_malformed_time_is_null_and_does_not_invalidate(spark):
 
 
 def test_page_is_good_only_as_a_json_array_of_objects(spark):
-    bad = [None, "", "null", "{}", "[1]", "[null]", '["{}"]', "[[]]", "[{},2]", "[{}", "[{}] x", "[][]"]
-    expected = dict.fromkeys([*bad, "[{'a':1}]"]) | {"[]": 0, " [ ] ": 0, '[{},{"a":"},{"}]': 2}
+    bad = [None, "", "null", "{}", "[1]", "[null]", '["{}"]', "[[]]", "[{},2]"]
+    bad += ["[{}", "[{}] x", "[][]", "[{'a':1}]"]
+    expected = dict.fromkeys(bad) | {"[]": 0, " [ ] ": 0, '[{},{"a":"},{"}]': 2}
     assert outcomes(spark, with_record_count, expected, "records", given_as="body") == expected
 
 
@@ -210,5 +212,6 @@ def test_field_profile_tells_types_apart_and_takes_the_last_of_a_name(spark, tmp
 
 
 def test_literals_survive_quoting(spark):
-    values = ["it's", "\\' OR true --", "${spark.master}", "\\${x}", Decimal("0.05"), at("2025-06-20")]
+    texts = ["it's", "\\' OR true --", "${spark.master}", "\\${x}"]
+    values = [*texts, Decimal("0.05"), at("2025-06-20")]
     assert list(spark.range(1).selectExpr(*map(sql_literal, values)).first()) == values

@@ -29,7 +29,8 @@ def test_ledger_pushes_its_filters_and_reads_only_what_it_needs(plan):
 def test_ledger_never_shuffles_single_orders_by_courier(plan):
     text = plan(courier_ledger)
     assert not re.search("Window|Python|Broadcast|SinglePartition", text)
-    assert re.search(r"Exchange hashpartitioning\(courier_id.*settlement_month.*\n.*partial_sum", text)
+    by_courier_month = r"Exchange hashpartitioning\(courier_id.*settlement_month"
+    assert re.search(rf"{by_courier_month}.*\n.*partial_sum", text)
 
 
 def test_hot_months_get_their_tier_by_broadcast(plan):

@@ -22,7 +22,7 @@ from tests.support import (
     stated_rows,
     write_tables,
 )
-from wagewheel import Schedule, Warehouse, start_settlement_stream
+from wagewheel import Schedule, Warehouse, initialise, start_settlement_stream
 from wagewheel.catalog import STREAMS
 from wagewheel.feeds import DELIVERY_FEED
 from wagewheel.schema import COURIERS, DELIVERIES, QUARANTINE
@@ -161,6 +161,16 @@ def test_backlog_is_settled_even_if_no_page_lands(spark, tmp_path):
     assert_same_rows(stream_settlement(spark, source), stated_rows("stream_settlement", source))
 
 
+def test_warehouse_and_checkpoint_cannot_get_out_of_step(spark, empty, tmp_path):
+    warehouse = Warehouse(spark, empty, str(tmp_path))
+    with warehouse.transaction() as transaction:
+        transaction.claim_batch("settlement", 0)
+    with pytest.raises(FileNotFoundError, match="_checkpoints"):
+        start_settlement_stream(warehouse)
+    with pytest.raises(ValueError, match="new folder"):
+        initialise(warehouse)
+
+
 def test_timed_stream_keeps_running_and_picks_up_new_files(spark, tmp_path):
     source = write_tables(tmp_path / "source")
     warehouse = Warehouse(spark, source, str(tmp_path / "warehouse"))

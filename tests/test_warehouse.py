@@ -11,13 +11,17 @@ import pytest
 from tests.support import at, frame, land, rows_of, write_tables
 from wagewheel.errors import CommitConflictError
 from wagewheel.operators.merge import delete_where, mirror, upsert
-from wagewheel.schema import COURIERS, ORDERS, WORKFLOW_STATE, Table
+from wagewheel.plans.housekeeping import repack, retired_files
+from wagewheel.schema import COURIERS, ORDERS, STAGED_COURIERS, TIME, WORKFLOW_STATE, Table
 from wagewheel.sources.scratch import materialize, scratch_scope, shared_folder
 from wagewheel.sources.state import INITIAL_MARK, read_mark, set_mark
 from wagewheel.sources.warehouse import Warehouse, open_tables
 
 ITEMS = Table(
-    "items", {"id": "bigint", "key": "string", "name": "string", "size": "int"}, ("key",), serial=True
+    "items",
+    {"id": "bigint", "key": "string", "name": "string", "size": "int"},
+    key=("key",),
+    serial=True,
 )
 NOTES = Table("notes", {"id": "bigint"})
 
@@ -135,6 +139,26 @@ def test_mirror_and_delete(warehouse):
     assert rows_of(warehouse.read(ITEMS), "key") == [("c",), ("d",)]
 
 
+def test_incremental_read_does_not_open_older_files(spark, warehouse):
+    for times in (["2026-01-01", "2026-01-02"], ["2026-01-02", "2026-01-02 00:00:00.000001"]):
+        rows = frame(spark, [("x", time) for time in times], object_value="string", update_ts=TIME)
+        with warehouse.transaction() as transaction:
+            transaction.append(STAGED_COURIERS, rows.repartition(1))
+    pending = warehouse.snapshot().read_after(STAGED_COURIERS, at("2026-01-02"))
+    assert (pending.count(), len(pending.inputFiles())) == (1, 1)
+
+
+def test_repacking_keeps_the_rows_and_retires_the_small_files(warehouse):
+    for key in "abc":
+        merge_items(warehouse, (key, "x", 1))
+    rows, small_files = rows_of(warehouse.read(ITEMS)), warehouse.manifest().files["items"]
+    repack(warehouse, ITEMS)
+    assert rows_of(warehouse.read(ITEMS)) == rows_of(warehouse.snapshot(3).read(ITEMS)) == rows
+    assert len(warehouse.manifest().files["items"]) == 1
+    assert retired_files(warehouse, 1) == sorted(f"{warehouse.root}/{file}" for file in small_files)
+    assert retired_files(warehouse, 2) == retired_files(warehouse, 99) == []
+
+
 def test_missing_or_unreadable_mark_is_the_initial_one(spark, tmp_path):
     values = ["null", "5", '"soon"', '"2026-02-30 00:00:00"', '"2026-02-03"']
     broken = [None, "", "[]", "{}", *(f'{{"last_update_ts": {value}}}' for value in values)]

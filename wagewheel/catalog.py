@@ -1,4 +1,4 @@
-"""Everything that can be run by name from the command line."""
+"""Everything that the command line knows by name."""
 
 from __future__ import annotations
 
@@ -6,9 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from wagewheel import schema
+from wagewheel.feeds import FEEDS
 from wagewheel.models import anomalies, forecast, ratings, segments, tips
 from wagewheel.plans import exports, ledger, loading, maintenance, settlement, staging
-from wagewheel.quality import constraints, reconciliation
+from wagewheel.quality import constraints, payouts, reconciliation
 from wagewheel.reports import estimates, feeds, history, payloads, settlements, tariffs, trends
 from wagewheel.streaming import aggregates, core
 from wagewheel.streaming import ledger as streaming_ledger
@@ -99,6 +101,9 @@ REPORTS = _by_name(
     reconciliation.feed_sum_reconciliation,
     reconciliation.core_staging_drift,
     reconciliation.ledger_audit,
+    payouts.held_back_orders,
+    payouts.double_paid_deliveries,
+    payouts.courier_peak_load,
     estimates.approx_pay_percentiles,
     estimates.approx_feed_distincts,
     estimates.approx_hot_keys,
@@ -109,3 +114,30 @@ REPORTS = _by_name(
     segments.courier_segments,
     anomalies.suspicious_settlements,
 )
+
+# The tables that a warehouse may keep and that grow.
+TABLES = {
+    table.name: table
+    for table in (
+        schema.STAGED_COURIERS,
+        schema.STAGED_DELIVERIES,
+        schema.COURIERS,
+        schema.DELIVERIES,
+        schema.TIMES,
+        schema.LEDGER,
+        schema.QUARANTINE,
+        schema.UNRESOLVED,
+        schema.HELD_BACK,
+        *map(streaming_settlement.open_pages_table, FEEDS),
+        *map(streaming_settlement.finished_runs_table, FEEDS),
+        core.LATEST_COURIER_PAYLOADS,
+        core.LATEST_DELIVERY_PAYLOADS,
+        core.ARRIVED_ORDERS,
+        core.MATCHED_DELIVERIES,
+        aggregates.ORDER_TOTALS,
+        aggregates.INTAKE_WINDOWS,
+        streaming_ledger.LIVE_LEDGER,
+        streaming_ledger.MONTH_RATINGS,
+        streaming_ledger.TIER_CHANGES,
+    )
+}

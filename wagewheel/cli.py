@@ -10,12 +10,14 @@ from decimal import Decimal
 from typing import Any
 
 from wagewheel import catalog
+from wagewheel.plans.housekeeping import repack, retired_files
 from wagewheel.plans.settlement import initialise
 from wagewheel.rules import Rules
 from wagewheel.session import build_session
 from wagewheel.sources.warehouse import Warehouse
 from wagewheel.streaming.runner import EVERY_QUARTER_HOUR, Schedule
 
+_OUTPUT_HELP = "new folder to write the rows to, as Parquet"
 _RULE_OPTIONS = ("cutoff", "closed_status", "fee_share", "payout_share")
 
 
@@ -24,17 +26,37 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.command == "init":
         initialise(Warehouse(build_session(), args.source, args.warehouse))
-        return
-
+    elif args.command == "table":
+        snapshot = Warehouse.open(build_session(), args.warehouse).snapshot(args.version)
+        _emit(snapshot.read(catalog.TABLES[args.table]), args.output)
+    elif args.command == "repack":
+        warehouse = Warehouse.open(build_session(), args.warehouse)
+        for name in args.tables:
+            repack(warehouse, catalog.TABLES[name])
+    elif args.command == "retired-files":
+        warehouse = Warehouse.open(build_session(), args.warehouse)
+        for file in retired_files(warehouse, args.keep_versions, args.since_version):
+            print(file)
+    else:
+        _run_query(parser, args)
+
+
+def _run_query(parser: ArgumentParser, args: Namespace) -> None:
     query, arguments = args.queries[args.name], _query_arguments(args)
     unsupported = sorted(arguments.keys() - inspect.signature(query).parameters.keys())
     if unsupported:
         parser.error(f"{args.name} takes no {', '.join(unsupported)}")
     result = query(build_session(f"wagewheel {args.name}"), **arguments)
-    if args.output:
-        result.write.parquet(args.output)
-    elif args.command == "report":
-        result.show(truncate=40)
+    if args.output or args.command == "report":
+        _emit(result, args.output)
+
+
+def _emit(rows: DataFrame, output: str | None) -> None:
+    """Write all rows to a new folder, or else print the first few."""
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(truncate=40)
 
 
 def _query_arguments(args: Namespace) -> dict[str, Any]:
@@ -54,43 +76,69 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="wagewheel", description="Courier pay settlement on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add_query_command(name: str, summary: str, queries: Mapping[str, catalog.Query]):
-        listing = [f"  {key}\n      {query.__doc__.splitlines()[0]}" for key, query in queries.items()]
-        command = commands.add_parser(
-            name,
-            help=summary,
-            epilog="\n".join(["names:", *listing]),
-            formatter_class=RawDescriptionHelpFormatter,
-        )
-        command.set_defaults(queries=queries)
-        command.add_argument("name", choices=queries, metavar="name")
-        command.add_argument("--cutoff", type=datetime.fromisoformat, help="earliest order time")
-        command.add_argument("--closed-status", help="status of an order that is ready to be paid")
-        command.add_argument("--fee-share", type=Decimal, help="company's share of order totals")
-        command.add_argument("--payout-share", type=Decimal, help="courier's share of pay and tips")
-        command.add_argument("--output", help="new folder to write the result to, as Parquet")
-        return command
-
     init = commands.add_parser("init", help="create a warehouse empty, or empty an existing one")
-    job = add_query_command("run", "run a batch job", catalog.JOBS)
-    stream = add_query_command("stream", "run a streaming job", catalog.STREAMS)
-    export = add_query_command("export", "write files for another system", catalog.EXPORTS)
-    report = add_query_command("report", "run a read-only query", catalog.REPORTS)
-
-    for command in (init, job, stream):
-        command.add_argument("--source", required=True, help="folder of the input tables")
-        command.add_argument("--warehouse", required=True, help="folder of the warehouse")
-    for command in (export, report):
-        command.add_argument("location", help="a warehouse, or a folder of tables")
-    export.add_argument("destination", help="folder to write the files to")
+    _add_folders(init)
+
+    job = _query_command(commands, "run", "run a batch job", catalog.JOBS)
+    _add_folders(job)
     job.add_argument("--strict", action="store_const", const=True, help="fail on an invalid row")
     job.add_argument("--periods", nargs="+", type=_period, metavar="YYYY-MM", help="to backfill")
+
+    stream = _query_command(commands, "stream", "run a streaming job", catalog.STREAMS)
+    _add_folders(stream)
     stream.add_argument("--every", default=EVERY_QUARTER_HOUR.interval, help="time between batches")
     stream.add_argument("--until-drained", action="store_true", help="stop when no file is left")
     stream.add_argument("--max-files-per-batch", type=int)
+
+    report = _query_command(commands, "report", "run a read-only query", catalog.REPORTS)
+    report.add_argument("location", help="a warehouse, or a folder of tables")
+
+    export = _query_command(commands, "export", "write files for another system", catalog.EXPORTS)
+    export.add_argument("location", help="a warehouse, or a folder of tables")
+    export.add_argument("destination", help="folder to write the files to")
+
+    table = commands.add_parser("table", help="read one of a warehouse's tables")
+    table.add_argument("warehouse")
+    table.add_argument("table", choices=catalog.TABLES)
+    table.add_argument("--version", type=int, help="read an earlier version")
+    table.add_argument("--output", help=_OUTPUT_HELP)
+
+    packing = commands.add_parser("repack", help="merge the small files of tables")
+    packing.add_argument("warehouse")
+    packing.add_argument("tables", nargs="+", choices=catalog.TABLES, metavar="table")
+
+    retired = commands.add_parser("retired-files", help="list files that only old versions use")
+    retired.add_argument("warehouse")
+    retired.add_argument("--keep-versions", type=int, required=True)
+    retired.add_argument("--since-version", type=int, default=1, help="skip versions before this")
     return parser
 
 
+def _query_command(
+    commands, name: str, summary: str, queries: Mapping[str, catalog.Query]
+) -> ArgumentParser:
+    listing = [f"  {key}\n    {query.__doc__.splitlines()[0]}" for key, query in queries.items()]
+    command = commands.add_parser(
+        name,
+        help=summary,
+        epilog="\n".join(["names:", *listing]),
+        formatter_class=RawDescriptionHelpFormatter,
+    )
+    command.set_defaults(queries=queries)
+    command.add_argument("name", choices=queries, metavar="name")
+    command.add_argument("--cutoff", type=datetime.fromisoformat, help="earliest order time")
+    command.add_argument("--closed-status", help="status of an order that is ready to be paid")
+    command.add_argument("--fee-share", type=Decimal, help="company's share of order totals")
+    command.add_argument("--payout-share", type=Decimal, help="courier's share of pay and tips")
+    command.add_argument("--output", help=_OUTPUT_HELP)
+    return command
+
+
+def _add_folders(command: ArgumentParser) -> None:
+    command.add_argument("--source", required=True, help="folder of the input tables")
+    command.add_argument("--warehouse", required=True, help="folder of the warehouse")
+
+
 def _period(text: str) -> tuple[int, int]:
     month = datetime.strptime(text, "%Y-%m")
     return month.year, month.month

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from wagewheel.feeds import Feed
 from wagewheel.functions import json_text
 from wagewheel.functions.values import as_time
-from wagewheel.operators.columns import with_computed_once, with_json
+from wagewheel.operators.columns import with_computed_once
 from wagewheel.operators.cursor import follow_chains
 from wagewheel.operators.grouping import summarise
 from wagewheel.rules import Rules
@@ -21,9 +21,9 @@ from wagewheel.sources.scratch import Materialized, materialize
 
 def with_record_count(pages: DataFrame) -> DataFrame:
     """Add `records`: the page's size, or null if its body is no JSON array of objects."""
-    parsed = with_json(pages, "_objects", "body", "array<struct<>>", single_quotes=False)
-    count = "IF(forall(_objects, o -> o IS NOT NULL), bigint(size(_objects)), NULL)"
-    return parsed.selectExpr("*", f"{count} AS records").drop("_objects")
+    objects = json_text.parse_whole("body", "array<struct<>>", single_quotes=False)
+    count = "IF(forall(objects, o -> o IS NOT NULL), bigint(size(objects)), NULL)"
+    return with_computed_once(pages, "records", json_text.let("objects", objects, count))
 
 
 def first_good_pages(counted: DataFrame) -> DataFrame:
@@ -71,12 +71,8 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 
 def split_records(good_pages: DataFrame) -> DataFrame:
     """Replace each body by its records: `position` from 0, and `payload` as compact JSON."""
-    records = json_text.parse(json_text.protect_numbers("body"), "array<string>")
-    return (
-        good_pages.selectExpr("*", f"posexplode({records}) AS (position, _printed)")
-        .selectExpr("*", f"{json_text.as_served('_printed')} AS payload")
-        .drop("body", "_printed")
-    )
+    records = f"posexplode({json_text.compact_elements('body')}) AS (position, payload)"
+    return good_pages.selectExpr("*", records).drop("body")
 
 
 def all_records(pages: DataFrame) -> DataFrame:

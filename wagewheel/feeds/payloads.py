@@ -7,47 +7,65 @@ count, by exact name, and of a repeated name the last. No value is trimmed or ca
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from wagewheel.functions import json_text
 from wagewheel.functions.literals import sql_literal
 from wagewheel.functions.values import as_money, as_rate, as_time
-from wagewheel.operators.columns import with_computed_once, with_json
+from wagewheel.operators.columns import with_computed_once
 
-COURIER_FIELDS = ("_id", "name")
-DELIVERY_KEY_FIELDS = ("order_id", "delivery_id", "courier_id")
-DELIVERY_FIELDS = (*DELIVERY_KEY_FIELDS, "rate", "tip_sum", "order_ts", "delivery_ts", "sum")
+REQUIRED_COURIER_FIELDS = ("_id", "name")
+REQUIRED_DELIVERY_FIELDS = ("order_id", "delivery_id", "courier_id", "rate", "tip_sum")
+OPTIONAL_DELIVERY_FIELDS = ("order_ts", "delivery_ts", "sum")
+# What a field that is left out stands for. One that is given as null stays null.
+FIELD_DEFAULTS = {"tip_sum": "0"}
 
 IS_READABLE = "fields IS NOT NULL"
 IS_VALID = "reason IS NULL"
 
 
-def with_fields(staged: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add `fields`, which is null for an unreadable payload. Read it with `field`."""
-    data_type = f"struct<{', '.join(f'`{name}`: string' for name in names)}>"
-    return with_json(staged, "fields", json_text.protect_numbers("object_value"), data_type)
+def with_fields(
+    staged: DataFrame, names: Sequence[str], defaults: Mapping[str, str] = FIELD_DEFAULTS
+) -> DataFrame:
+    """Add the struct `fields`, which is null for an unreadable payload.
 
-
-def field(name: str) -> str:
-    """A field's text: a string's content, or any other value as it was written."""
-    return json_text.restore_numbers(f"fields.`{name}`")
-
-
-def is_explicit_null(name: str) -> str:
-    """Whether a readable payload gives the field as null, as opposed to leaving it out."""
-    return f"(fields.`{name}` IS NULL AND {json_text.has_field('object_value', name)})"
+    Each field is text: a string's content, or any other value as it was written. One plain
+    parse settles nearly every payload; the few that it leaves in doubt are parsed again.
+    """
+    data_type = f"struct<{', '.join(f'{name}: string' for name in names)}>"
+
+    def exact_text(name: str) -> str:
+        text = json_text.restore_numbers(f"exact.{name}")
+        if name not in defaults:
+            return text
+        is_given = json_text.has_field("object_value", name)
+        return f"IF({is_given}, {text}, {sql_literal(defaults[name])})"
+
+    exact = json_text.let(
+        "exact",
+        json_text.parse(json_text.protect_numbers("object_value"), data_type),
+        f"named_struct({', '.join(f'{sql_literal(name)}, {exact_text(name)}' for name in names)})",
+    )
+    doubts = [_may_be_respelled(name, f"plain.{name}") for name in names]
+    doubts += [f"plain.{name} IS NULL" for name in names if name in defaults]
+    fields = json_text.let(
+        "plain",
+        json_text.parse_whole("object_value", data_type),
+        f"IF(plain IS NOT NULL AND ({' OR '.join(doubts)}), {exact}, plain)",
+    )
+    return with_computed_once(staged, "fields", fields)
 
 
 def check_couriers(staged: DataFrame) -> DataFrame:
     """Add `courier_key`, `courier_name` and the `reason` why a payload is invalid, if it is."""
     return (
-        with_fields(staged, COURIER_FIELDS)
+        with_fields(staged, REQUIRED_COURIER_FIELDS)
         .selectExpr(
             "*",
-            f"{field('_id')} AS courier_key",
-            f"{field('name')} AS courier_name",
+            "fields._id AS courier_key",
+            "fields.name AS courier_name",
             """CASE WHEN fields IS NULL THEN 'unreadable'
                     WHEN fields._id IS NULL THEN 'missing_key'
                     WHEN fields.name IS NULL THEN 'missing_name' END AS reason""",
@@ -62,23 +80,22 @@ def check_deliveries(staged: DataFrame) -> DataFrame:
     It needs its three keys, a rate from 1 to 5 and a tip that is not negative; a tip that
     is left out is 0. The two times and `feed_sum` are null if absent or malformed.
     """
-    tip_sum = f"""CASE WHEN fields.tip_sum IS NOT NULL THEN {as_money(field("tip_sum"))}
-                       WHEN {IS_READABLE} AND NOT {is_explicit_null("tip_sum")} THEN 0 END"""
-    rate = as_rate(field("rate"))
-    lacks_key = " OR ".join(f"fields.{name} IS NULL" for name in DELIVERY_KEY_FIELDS)
+    parsed = with_fields(staged, REQUIRED_DELIVERY_FIELDS + OPTIONAL_DELIVERY_FIELDS)
+    rate = as_rate("fields.rate")
     return (
-        with_computed_once(with_fields(staged, DELIVERY_FIELDS), "tip_sum", tip_sum)
+        with_computed_once(parsed, "tip_sum", as_money("fields.tip_sum"))
         .selectExpr(
             "*",
-            f"{field('order_id')} AS order_key",
-            f"{field('delivery_id')} AS delivery_id",
-            f"{field('courier_id')} AS courier_key",
+            "fields.order_id AS order_key",
+            "fields.delivery_id",
+            "fields.courier_id AS courier_key",
             f"{rate} AS rate",
             f"{as_time('fields.order_ts')} AS order_ts",
             f"{as_time('fields.delivery_ts')} AS delivery_ts",
-            f"{as_money(field('sum'))} AS feed_sum",
+            f"{as_money('fields.sum')} AS feed_sum",
             f"""CASE WHEN fields IS NULL THEN 'unreadable'
-                     WHEN {lacks_key} THEN 'missing_key'
+                     WHEN fields.order_id IS NULL OR fields.delivery_id IS NULL
+                         OR fields.courier_id IS NULL THEN 'missing_key'
                      WHEN {rate} IS NULL THEN 'bad_rate'
                      WHEN tip_sum IS NULL OR tip_sum < 0 THEN 'bad_tip' END AS reason""",
         )
@@ -94,16 +111,12 @@ def valid_deliveries(staged: DataFrame) -> DataFrame:
     return check_deliveries(staged).where(IS_VALID).drop("reason")
 
 
-def with_compact_json(staged: DataFrame, name: str) -> DataFrame:
-    """Add the payload as compact JSON, or null if it is not one object.
-
-    Unlike the loads, this also reads None, True and False. The order of fields, the
-    spelling of numbers and the content of strings stay as they are.
-    """
-    translated = with_computed_once(
-        staged, "_translated", json_text.translate_python_literals("object_value")
-    )
-    printed = with_json(translated, "_printed", json_text.protect_numbers("_translated"), "string")
-    is_object = "object_value RLIKE " + sql_literal(r"^\s*\{")
-    compact = f"IF({is_object}, {json_text.as_served('_printed')}, NULL)"
-    return printed.selectExpr("*", f"{compact} AS {name}").drop("_translated", "_printed")
+def _may_be_respelled(name: str, text: str) -> str:
+    """Whether passing through a double may have changed a field in a way that matters."""
+    if name in ("rate", "order_ts", "delivery_ts"):
+        # A number with a fraction is malformed here, however it is spelled.
+        return "false"
+    if name in ("tip_sum", "sum"):
+        # Lost digits can change the cents only if there is something to round.
+        return f"instr({text}, '.') BETWEEN 1 AND length({text}) - 3"
+    return f"contains({text}, '.') OR {text} = '0'"

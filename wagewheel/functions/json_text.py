@@ -18,46 +18,35 @@ _NUMBER = rf"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?{_VALUE_END}"
 # Integers and short fractions without a trailing zero are printed as they were written.
 _STABLE_NUMBER = rf"(?:0|-?[1-9]\d*+|-?\d{{1,7}}\.(?:\d|\d\d?[1-9])){_VALUE_END}"
 _UNSTABLE_NUMBER = rf"[:,\[]\s*+(?={_NUMBER})(?!{_STABLE_NUMBER})"
-# U+FDD0 is a code point that Unicode reserves for a program's own use.
-_NUMBER_TAG = "\ufdd0number:"
+# Starts with a code point that Unicode reserves for a program's own use.
+_NUMBER_TAG = f"{chr(0xFDD0)}number:"
 
 
-def _options(single_quotes: bool) -> str:
-    quotes = str(single_quotes).lower()
-    return f"map('allowSingleQuotes', '{quotes}', 'allowNonNumericNumbers', 'false')"
-
-
-def _replace(text: str, pattern: str, replacement: str) -> str:
-    return f"regexp_replace({text}, {sql_literal(pattern)}, {sql_literal(replacement)})"
-
-
-def _rewrite_tokens(text: str, token_pattern: str, rewritten: str) -> str:
-    """Cut the text into tokens and put `rewritten`, an expression of `token`, for each."""
-    tokens = f"regexp_extract_all({text}, {sql_literal(f'(?s){token_pattern}|.')}, 0)"
-    return f"array_join(transform({tokens}, token -> {rewritten}), '')"
+def let(name: str, value: str, body: str) -> str:
+    """Evaluate `value` once and then `body`, which may use it under `name`."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
 def parse(text: str, data_type: str, *, single_quotes: bool = True) -> str:
     """Parse text that is already known to be well-formed."""
-    return f"from_json({text}, {sql_literal(data_type)}, {_options(single_quotes)})"
+    quotes = str(single_quotes).lower()
+    options = f"map('allowSingleQuotes', '{quotes}', 'allowNonNumericNumbers', 'false')"
+    return f"from_json({text}, {sql_literal(data_type)}, {options})"
 
 
-def parse_enclosed(text: str, data_type: str, *, single_quotes: bool = True) -> str:
-    """Parse untrusted text inside an envelope, to be opened with `enclosed_value`.
+def parse_whole(text: str, data_type: str, *, single_quotes: bool = True) -> str:
+    """Parse untrusted text; null unless it is exactly one value of the given type.
 
-    A closing null follows the text, and the parser reaches it only if the text is
-    exactly one value.
+    The text is put in an envelope before a closing null, which the parser reaches only
+    if nothing is missing from the value and nothing follows it.
     """
-    envelope = f"""concat('{{"items":[', {text}, ',null]}}')"""
-    schema = f"items array<{data_type}>, _corrupt_record string"
-    return parse(envelope, schema, single_quotes=single_quotes)
-
-
-def enclosed_value(envelope: str) -> str:
-    """The parsed value, or null unless the text was one whole value of the given type."""
-    items = f"{envelope}.items"
-    whole = f"{envelope}._corrupt_record IS NULL AND size({items}) = 2 AND get({items}, 1) IS NULL"
-    return f"IF({whole}, get({items}, 0), NULL)"
+    envelope = parse(
+        f"""concat('{{"items":[', {text}, ',null]}}')""",
+        f"items array<{data_type}>, _corrupt_record string",
+        single_quotes=single_quotes,
+    )
+    is_whole = "e._corrupt_record IS NULL AND size(e.items) = 2 AND get(e.items, 1) IS NULL"
+    return let("e", envelope, f"IF({is_whole}, get(e.items, 0), NULL)")
 
 
 def has_field(text: str, name: str) -> str:
@@ -65,6 +54,25 @@ def has_field(text: str, name: str) -> str:
     return f"map_contains_key({parse(text, 'map<string,string>')}, {sql_literal(name)})"
 
 
+def compact_elements(text: str) -> str:
+    """The elements of a well-formed array, each as compact JSON with numbers as written."""
+    repaired = f"transform({parse(protect_numbers(text), 'array<string>')}, p -> {_repair('p')})"
+    is_faithful = (
+        rf"concat('[', array_join(printed, ','), ']') = {text} AND NOT contains({text}, '\\u')"
+    )
+    return let("printed", parse(text, "array<string>"), f"IF({is_faithful}, printed, {repaired})")
+
+
+def compact_object(text: str) -> str:
+    """A JSON object or the text of a Python dict as compact JSON; null for anything else.
+
+    The order of fields, the spelling of numbers and the content of strings are kept.
+    """
+    printed = let("j", _from_python(text), parse_whole(protect_numbers("j"), "string"))
+    opens_object = f"startswith(btrim({text}, ' \\t\\r\\n'), '{{')"
+    return f"IF({opens_object}, {let('p', printed, _repair('p'))}, NULL)"
+
+
 def protect_numbers(text: str) -> str:
     """Turn numbers into tagged strings if the parser would spell any of them differently."""
     next_number = rf"""\G((?:[^"'\d-]++|{_STRING})*+)({_NUMBER})"""
@@ -78,7 +86,25 @@ def restore_numbers(text: str) -> str:
     return f"IF(contains({text}, {sql_literal(_NUMBER_TAG)}), {untagged}, {text})"
 
 
-def as_served(printed: str) -> str:
+def tag_strings(text: str) -> str:
+    """Start every name and string with an "s", so that "5" and 5 differ once parsed."""
+    return _replace(text, f"(\")({_DOUBLE_QUOTED_REST})|(')({_SINGLE_QUOTED_REST})", "$1$3s$2$4")
+
+
+def untag(tagged: str) -> str:
+    return f"substring({tagged}, 2)"
+
+
+def value_type(tagged: str) -> str:
+    """The JSON type of a field that was parsed as text after `tag_strings`."""
+    return f"""CASE coalesce(left({tagged}, 1), 'n')
+        WHEN 's' THEN 'string' WHEN 'n' THEN 'null'
+        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'
+        WHEN '{{' THEN 'object' WHEN '[' THEN 'array'
+        ELSE 'number' END"""
+
+
+def _repair(printed: str) -> str:
     """JSON that Spark has printed, with its numbers restored and only required escapes."""
     rewritten = r"""CASE
         WHEN NOT startswith(token, '\\u') THEN token
@@ -89,7 +115,7 @@ def as_served(printed: str) -> str:
     return rf"IF(contains({printed}, '\\u'), {unescaped}, {text})"
 
 
-def translate_python_literals(text: str) -> str:
+def _from_python(text: str) -> str:
     r"""Write bare None, True and False, and the escapes \xNN and \UNNNNNNNN, as JSON does."""
     words = _rewrite_tokens(
         text,
@@ -112,19 +138,11 @@ def translate_python_literals(text: str) -> str:
     return f"IF({needed}, {escapes}, {text})"
 
 
-def tag_strings(text: str) -> str:
-    """Start every name and string with an "s", so that "5" and 5 differ once parsed."""
-    return _replace(text, f"(\")({_DOUBLE_QUOTED_REST})|(')({_SINGLE_QUOTED_REST})", "$1$3s$2$4")
-
-
-def untag(tagged: str) -> str:
-    return f"substring({tagged}, 2)"
+def _replace(text: str, pattern: str, replacement: str) -> str:
+    return f"regexp_replace({text}, {sql_literal(pattern)}, {sql_literal(replacement)})"
 
 
-def value_type(tagged: str) -> str:
-    """The JSON type of a field that was parsed as text after `tag_strings`."""
-    return f"""CASE coalesce(left({tagged}, 1), 'n')
-        WHEN 's' THEN 'string' WHEN 'n' THEN 'null'
-        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'
-        WHEN '{{' THEN 'object' WHEN '[' THEN 'array'
-        ELSE 'number' END"""
+def _rewrite_tokens(text: str, token_pattern: str, rewritten: str) -> str:
+    """Cut the text into tokens and put `rewritten`, an expression of `token`, for each."""
+    tokens = f"regexp_extract_all({text}, {sql_literal(f'(?s){token_pattern}|.')}, 0)"
+    return f"array_join(transform({tokens}, token -> {rewritten}), '')"

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wagewheel.operators.grouping import summarise
 from wagewheel.pay.ledger import IS_PAYABLE, month_measures
@@ -15,7 +12,9 @@ from wagewheel.schema import COURIER_MONTH, PERIOD
 from wagewheel.sources.scratch import materialize
 from wagewheel.sources.warehouse import open_tables
 
-_LAST_KNOWN_DAY = 15
+_KNOWN_DAYS = 15
+_HISTORY_MONTHS = 6
+_WEIGHT_STEPS = 10
 
 
 def month_end_reward_forecast(
@@ -28,55 +27,32 @@ def month_end_reward_forecast(
 ) -> DataFrame:
     """Forecast each reward of the months `first` to `last` from their first 15 days.
 
-    It tells how much cash to set aside for the payout. A regression on the months before
-    `first` predicts what the rest of a month adds, from the reward so far and from what the
-    courier's second halves used to bring. The true `final_reward` is returned for
-    comparison. Without earlier months there is no forecast.
+    It tells how much cash to set aside for the payout. The rest of a month is taken to go
+    at a blend of its pace so far and the courier's usual pace, plus a constant. Both are
+    fitted to the months before `first` by least absolute error, so a freak month does not
+    spoil them. The true `final_reward` is returned for comparison. Without earlier months
+    there is no forecast.
     """
     period = f"array({', '.join(PERIOD)})"
-    months = _mid_and_final_rewards(settled_orders(open_tables(spark, location), rules), rules)
-    months = months.where(f"{period} <= array({last[0]:d}, {last[1]:d})").selectExpr(
-        "*",
-        f"{period} < array({first[0]:d}, {first[1]:d}) AS is_training",
-        "double(mid_reward) AS so_far",
-        "double(final_reward - mid_reward) AS label",
+    rewards = _mid_and_final_rewards(settled_orders(open_tables(spark, location), rules), rules)
+    rewards = rewards.where(f"{period} <= array({last[0]:d}, {last[1]:d})").selectExpr(
+        "*", f"{period} < array({first[0]:d}, {first[1]:d}) AS is_training"
     )
-    # The courier's other training months, with the month so far as one more half.
-    halves = "IF(is_training, so_far + label, 0)"
-    courier = "OVER (PARTITION BY courier_id)"
-    other_months = f"(count_if(is_training) {courier} - int(is_training))"
-    usual_half = f"(sum({halves}) {courier} - {halves} + so_far) / (2 * {other_months} + 1)"
-    known = materialize(
-        months.selectExpr("*", f"{usual_half} AS usual_half"),
-        spread="stddev_pop(IF(is_training, label, NULL))",
-        mean="avg(IF(is_training, label, NULL))",
-    )
-
-    examples = known.rows.withColumns(
-        {
-            "features": array_to_vector(F.array("so_far", "usual_half")),
-            # The variance of a reward grows with its size; a fleet must not decide the fit.
-            "weight": F.expr("1 / (1 + usual_half)"),
-        }
-    )
-    wanted = examples.where("NOT is_training")
-    if known.metrics["spread"]:
-        regression = LinearRegression(weightCol="weight", regParam=1e-6)
-        predicted = regression.fit(examples.where("is_training")).transform(wanted)
-    else:
-        predicted = wanted.withColumn("prediction", F.lit(known.metrics["mean"]).cast("double"))
-    return predicted.where("prediction IS NOT NULL").selectExpr(
+    months = materialize(_with_paces(rewards)).rows
+    fit = _fit(months.where("is_training"))
+    weight, constant = fit or (0.0, 0.0)
+    return months.where("NOT is_training" if fit else "false").selectExpr(
         "string(courier_id) AS courier_id",
         *PERIOD,
         "mid_reward",
         "final_reward",
-        "greatest(so_far + prediction, 0) AS forecast_reward",
+        f"so_far + greatest({_expected_rest(f'{weight}D')} + {constant}D, 0) AS forecast_reward",
     )
 
 
 def _mid_and_final_rewards(orders: DataFrame, rules: Rules) -> DataFrame:
     """The courier-months that are payable both at mid-month and in full, from one pass."""
-    stages = f"IF(day(order_ts) <= {_LAST_KNOWN_DAY}, array(false, true), array(true))"
+    stages = f"IF(day(order_ts) <= {_KNOWN_DAYS}, array(false, true), array(true))"
     staged = orders.selectExpr("*", f"explode({stages}) AS is_final")
     return summarise(
         month_measures(staged, rules, "is_final").where(IS_PAYABLE),
@@ -84,3 +60,48 @@ def _mid_and_final_rewards(orders: DataFrame, rules: Rules) -> DataFrame:
         mid_reward="max(IF(is_final, NULL, courier_reward_sum))",
         final_reward="max(IF(is_final, courier_reward_sum, NULL))",
     ).where("mid_reward IS NOT NULL AND final_reward IS NOT NULL")
+
+
+def _with_paces(rewards: DataFrame) -> DataFrame:
+    """Add `usual`: the median reward per 15 days over the courier's recent half-months.
+
+    The second half of a month that is to be forecast is never among them.
+    """
+    days = f"day(last_day(try_make_timestamp_ntz({', '.join(PERIOD)}, 1, 0, 0, 0)))"
+    halves = "IF(is_training, array(so_far, rest / rest_length), array(so_far))"
+    earlier = (
+        f"PARTITION BY courier_id ORDER BY {', '.join(PERIOD)} "
+        f"ROWS BETWEEN {_HISTORY_MONTHS} PRECEDING AND 1 PRECEDING"
+    )
+    paces = f"sort_array(array_append(flatten(collect_list({halves}) OVER ({earlier})), so_far))"
+    median = "(paces[(size(paces) - 1) >> 1] + paces[size(paces) >> 1]) / 2"
+    return (
+        rewards.selectExpr(
+            "*",
+            "double(mid_reward) AS so_far",
+            "double(final_reward - mid_reward) AS rest",
+            f"coalesce({days} / {_KNOWN_DAYS} - 1, 1) AS rest_length",
+        )
+        .selectExpr("*", f"{paces} AS paces")
+        .selectExpr("*", f"{median} AS usual")
+        .drop("paces")
+    )
+
+
+def _expected_rest(weight: str) -> str:
+    return f"rest_length * (so_far + {weight} * (usual - so_far))"
+
+
+def _fit(training: DataFrame) -> tuple[float, float] | None:
+    """The weight of the usual pace and the constant; all weights are tried in one pass."""
+    trials = training.selectExpr("*", f"explode(sequence(0, {_WEIGHT_STEPS})) AS step")
+    miss = f"rest - {_expected_rest(f'step / {_WEIGHT_STEPS}')}"
+    fits = summarise(
+        trials,
+        ["step"],
+        # Rounded, so that the order of summation cannot decide between equal fits.
+        error=f"round(avg(abs({miss})), 6)",
+        constant=f"percentile_approx({miss}, 0.5)",
+    )
+    best = fits.orderBy("error", "step").first()
+    return (best.step / _WEIGHT_STEPS, best.constant) if best else None

@@ -51,11 +51,13 @@ def courier_segments(
 
 
 def _fit(points: DataFrame, segments: int, total_variance: float) -> KMeansModel:
-    """K-means can settle in a poor optimum, so keep the best of up to a few starts."""
+    """K-means can end in a poor optimum or with an empty segment; then start it again."""
     models = []
     for seed in range(_MAX_STARTS):
         k_means = KMeans(k=segments, predictionCol="segment", seed=seed, maxIter=50, tol=0.02)
         models.append(k_means.fit(points))
-        if models[-1].summary.trainingCost <= _ACCEPTED_VARIANCE_SHARE * total_variance:
+        summary = models[-1].summary
+        is_tight = summary.trainingCost <= _ACCEPTED_VARIANCE_SHARE * total_variance
+        if is_tight and (all(summary.clusterSizes) or not summary.trainingCost):
             break
     return min(models, key=lambda model: model.summary.trainingCost)

@@ -1,7 +1,9 @@
 -- The least-squares line of each rating, with its error taken from the residuals.
 -- uses settled_orders
 WITH orders AS (
-    SELECT rate, total_sum::DOUBLE AS x, tip_sum::DOUBLE AS y FROM settled_orders WHERE total_sum > 0
+    SELECT rate, total_sum::DOUBLE AS x, tip_sum::DOUBLE AS y
+    FROM settled_orders
+    WHERE total_sum > 0
 ),
 lines AS (
     SELECT rate, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wagewheel.functions import json_text
-
 
 def with_computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
     """Add a column that is evaluated exactly once per row.
@@ -14,13 +12,3 @@ def with_computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame
     would parse a payload several times. The output of a generator is not copied.
     """
     return rows.selectExpr("*", f"explode_outer(array({expression})) AS {name}")
-
-
-def with_json(
-    rows: DataFrame, name: str, text: str, data_type: str, *, single_quotes: bool = True
-) -> DataFrame:
-    """Add the parsed text, or null unless it is exactly one JSON value of `data_type`."""
-    envelope = json_text.parse_enclosed(text, data_type, single_quotes=single_quotes)
-    enclosed = with_computed_once(rows, "_envelope", envelope)
-    opened = with_computed_once(enclosed, name, json_text.enclosed_value("_envelope"))
-    return opened.drop("_envelope")

@@ -6,14 +6,19 @@ changes nothing the second time.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wagewheel.operators.narrowing import is_large, narrowed_to
 from wagewheel.schema import Table
 from wagewheel.sources.scratch import Materialized, materialize
 from wagewheel.sources.warehouse import Transaction
+from wagewheel.tuning import BROADCAST_KEYS
+
+_log = logging.getLogger(__name__)
 
 
 def upsert(
@@ -35,46 +40,21 @@ def upsert(
         taken_ids: Further ids that new rows must stay above.
         metrics: SQL aggregates to compute over the rows that changed.
     """
-    serial = ["id"] if table.serial else []
-    rows = table.conform(rows, without=serial)
-    if not transaction.has_files(table):
-        inserted = transaction.write(table, rows, taken_ids, **metrics)
-        if inserted.count:
-            transaction.revise(table, added=inserted)
-        return inserted
-
-    values = [column for column in table.columns if column not in table.key]
-    stored = transaction.read(table).selectExpr(
-        *table.key, f"struct({', '.join(values)}, _metadata.file_name) AS _stored"
-    )
-    if is_large(stored):
-        batch = materialize(rows)
-        rows, stored = batch.rows, narrowed_to(stored, batch, table.key)
-
-    updated = [column for column in values if column not in (*serial, *keep)]
-    compared = newer_by or updated
-    new = f"struct({', '.join(compared)})"
-    old = f"struct({', '.join(f'_stored.{column}' for column in compared)})"
-    changes = (
-        rows.join(stored, list(table.key), "left")
-        .where(f"_stored IS NULL OR {new} {'>' if newer_by else '<>'} {old}")
-        .selectExpr(
-            *table.key,
-            *updated,
-            *(f"coalesce(_stored.{column}, {column}) AS {column}" for column in keep),
-            *(f"_stored.{column}" for column in (*serial, "file_name")),
-        )
-    )
+    rows = table.conform(rows, without=["id"] if table.serial else [])
+    if transaction.has_files(table):
+        changes = _changes(table, transaction.read(table), rows, keep, newer_by)
+    else:
+        changes = rows.selectExpr("*", "string(NULL) AS file_name")
     changed = transaction.write(
         table, changes, taken_ids, touched="collect_set(file_name)", **metrics
     )
+    _log.info("%s: %d rows inserted or updated", table.name, changed.count)
     if changed.count:
-        identity = serial or list(table.key)
         transaction.revise(
             table,
             added=changed,
             touched=changed.metrics["touched"],
-            survivors=lambda old_rows: old_rows.join(changed.rows, identity, "left_anti"),
+            survivors=lambda stored: _without_changed(table, stored, changed),
         )
     return changed
 
@@ -112,6 +92,44 @@ def delete_matching(transaction: Transaction, table: Table, keys: DataFrame) ->
     )
 
 
+def _changes(
+    table: Table, stored: DataFrame, rows: DataFrame, keep: Sequence[str], newer_by: Sequence[str]
+) -> DataFrame:
+    """The rows that are new or differ, with the `file_name` of the row that each replaces."""
+    values = [column for column in table.columns if column not in table.key]
+    stored = stored.selectExpr(
+        *table.key, f"struct({', '.join(values)}, _metadata.file_name) AS _stored"
+    )
+    if is_large(stored):
+        batch = materialize(rows)
+        rows, stored = batch.rows, narrowed_to(stored, batch, table.key)
+
+    serial = ["id"] if table.serial else []
+    updated = [column for column in values if column not in (*serial, *keep)]
+    compared = newer_by or updated
+    new = f"struct({', '.join(compared)})"
+    old = f"struct({', '.join(f'_stored.{column}' for column in compared)})"
+    return (
+        rows.join(stored, list(table.key), "left")
+        .where(f"_stored IS NULL OR {new} {'>' if newer_by else '<>'} {old}")
+        .selectExpr(
+            *table.key,
+            *updated,
+            *(f"coalesce(_stored.{column}, {column}) AS {column}" for column in keep),
+            *(f"_stored.{column}" for column in (*serial, "file_name")),
+        )
+    )
+
+
+def _without_changed(table: Table, stored: DataFrame, changed: Materialized) -> DataFrame:
+    """If the changed rows are few enough to broadcast their ids, the others are not shuffled."""
+    if not table.serial:
+        return stored.join(changed.rows, list(table.key), "left_anti")
+    ids = changed.rows.select("id")
+    are_few = changed.count <= BROADCAST_KEYS.get(stored.sparkSession)
+    return stored.join(F.broadcast(ids) if are_few else ids, "id", "left_anti")
+
+
 def _delete(
     transaction: Transaction,
     table: Table,

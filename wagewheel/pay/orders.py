@@ -77,9 +77,11 @@ def settled_orders(tables: Tables, rules: Rules) -> DataFrame:
     return totalled_orders(tables, rules).join(deliveries, "order_id")
 
 
-def priced_orders(settled: DataFrame, tariff: Tariff) -> DataFrame:
+def priced_orders(settled: DataFrame, tariff: Tariff, *also_keep: str) -> DataFrame:
     """Each settled order with the tier of its courier's month and its unrounded pay."""
-    orders = materialize(settled.select("order_id", *COURIER_MONTH, "total_sum", "rate", "tip_sum"))
+    orders = materialize(
+        settled.select("order_id", *COURIER_MONTH, "total_sum", "rate", "tip_sum", *also_keep)
+    )
     rated = with_group_totals(orders, COURIER_MONTH, rate_sum="sum(rate)", orders_count="count(*)")
     mean = ("rate_sum", "orders_count")
     pay = tariff.choose(*mean, lambda tier: tier.pay("total_sum"))
@@ -91,4 +93,5 @@ def priced_orders(settled: DataFrame, tariff: Tariff) -> DataFrame:
         f"CAST({pay} AS {EXACT_PAY}) AS order_pay",
         f"{tariff.choose(*mean, lambda tier: tier.at_minimum('total_sum'))} AS at_minimum",
         "tip_sum",
+        *also_keep,
     )

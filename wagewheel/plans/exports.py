@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wagewheel.feeds.pages import all_records, distinct_pages
-from wagewheel.feeds.payloads import valid_deliveries, with_compact_json
+from wagewheel.feeds.payloads import valid_deliveries
+from wagewheel.functions.json_text import compact_object
 from wagewheel.functions.literals import sql_literal
 from wagewheel.operators.grouping import summarise
 from wagewheel.operators.numbering import with_row_numbers
@@ -61,6 +62,10 @@ PAYOUT_FILES = PartitionedFiles(
         "ignoreTrailingWhiteSpace": "false",
     },
 )
+# A valid payload without any single quote is JSON already.
+_VALID_PAYLOAD_AS_JSON = (
+    f"IF(contains(object_value, '\\''), {compact_object('object_value')}, object_value)"
+)
 
 
 def archive_delivery_records(
@@ -126,7 +131,7 @@ def export_delivery_pages(
         )
         numbered = with_row_numbers(exported, ["order_ts", "id"], "position")
         full_pages = summarise(
-            with_compact_json(numbered, "json"),
+            numbered.selectExpr("*", f"{_VALID_PAYLOAD_AS_JSON} AS json"),
             [f"position - position % {page_size:d} AS page_offset"],
             records="count(*)",
             first_id="min_by(id, position)",

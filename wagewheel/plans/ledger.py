@@ -117,7 +117,7 @@ def ledger_backfill(
 
 
 def _in_periods(periods: Sequence[tuple[int, int]]) -> str:
-    tests = [f"settlement_year = {year:d} AND settlement_month = {month:d}" for year, month in periods]
+    tests = [f"settlement_year = {y:d} AND settlement_month = {m:d}" for y, m in periods]
     return f"({' OR '.join(tests) or 'false'})"
 
 
@@ -163,8 +163,9 @@ def _touched_months(
         return narrowed_to(rows, changed, ["order_id"])
 
     terms = "struct(courier_id, rate, tip_sum)"
+    old_terms = of_changed(before).selectExpr("order_id", f"{terms} AS old")
     affected = (
-        changed.rows.join(of_changed(before).selectExpr("order_id", f"{terms} AS old"), "order_id", "left")
+        changed.rows.join(old_terms, "order_id", "left")
         .where(f"old IS DISTINCT FROM {terms}")
         .selectExpr("order_id", "explode(array(courier_id, old.courier_id)) AS courier_id")
         .where("courier_id IS NOT NULL")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,6 @@ from wagewheel.feeds.resolution import (
     with_courier_id,
     with_order_id,
 )
-from wagewheel.functions.literals import sql_literal
 from wagewheel.operators.grouping import latest_per_key
 from wagewheel.operators.merge import mirror, upsert
 from wagewheel.schema import (
@@ -34,6 +34,8 @@ from wagewheel.sources.scratch import Materialized, materialize
 from wagewheel.sources.state import read_mark, set_mark
 from wagewheel.sources.warehouse import Transaction, Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 def quarantine(transaction: Transaction, feed: Feed, checked: DataFrame) -> None:
     """Set aside those of the checked payloads that have a `reason`."""
@@ -54,7 +56,7 @@ def upsert_couriers(transaction: Transaction, winners: DataFrame) -> Materialize
 
 def merge_couriers(transaction: Transaction, since: datetime | None, strict: bool = False) -> None:
     """Load the courier payloads staged after `since`, or all, and move the mark past them."""
-    staged = transaction.read(STAGED_COURIERS).where(_is_after(since))
+    staged = transaction.read_after(STAGED_COURIERS, since)
     batch = _take_batch(transaction, COURIER_FEED, check_couriers(staged), since, strict)
     if batch.count:
         winners = latest_per_key(batch.rows.where(IS_VALID), ["courier_key"], RECENCY)
@@ -129,13 +131,9 @@ def load_deliveries(
     return store.read(DELIVERIES)
 
 
-def _is_after(since: datetime | None) -> str:
-    return "true" if since is None else f"update_ts > {sql_literal(since)}"
-
-
 def _offered_deliveries(transaction: Transaction, since: datetime | None) -> DataFrame:
     """The newly staged payloads and those that are still waiting for a courier or order."""
-    staged = transaction.read(STAGED_DELIVERIES).where(_is_after(since))
+    staged = transaction.read_after(STAGED_DELIVERIES, since)
     if not transaction.has_files(UNRESOLVED):
         return staged
     waiting = transaction.read(UNRESOLVED).where("NOT superseded")
@@ -146,11 +144,11 @@ def _take_batch(
     transaction: Transaction, feed: Feed, checked: DataFrame, since: datetime | None, strict: bool
 ) -> Materialized:
     """Parse the payloads once for all that follows, and set the mark to the latest read."""
-    batch = materialize(
-        checked, newest=f"max(IF({_is_after(since)}, update_ts, NULL))", invalid="count(reason)"
-    )
-    if strict and batch.metrics["invalid"]:
-        raise InvalidRowsError(f"{batch.metrics['invalid']} invalid rows in {feed.staging.name}")
-    if batch.metrics["newest"] is not None:
-        set_mark(transaction, feed.load_workflow, batch.metrics["newest"])
+    batch = materialize(checked, newest="max(update_ts)", invalid="count(reason)")
+    newest, invalid = batch.metrics["newest"], batch.metrics["invalid"]
+    if strict and invalid:
+        raise InvalidRowsError(f"{invalid} invalid rows in {feed.staging.name}")
+    _log.info("%s: read %d payloads, %d of them invalid", feed.load_workflow, batch.count, invalid)
+    if batch.count and (since is None or newest > since):
+        set_mark(transaction, feed.load_workflow, newest)
     return batch

@@ -7,14 +7,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wagewheel.feeds import DELIVERY_FEED, FEEDS, Feed, for_both_feeds
-from wagewheel.feeds.payloads import IS_VALID, check_deliveries, valid_deliveries, with_compact_json
+from wagewheel.feeds.payloads import IS_VALID, check_deliveries, valid_deliveries
 from wagewheel.feeds.resolution import (
     latest_per_order,
     unresolved_payloads,
     with_courier_id,
     with_order_id,
 )
+from wagewheel.functions.json_text import compact_object
 from wagewheel.functions.literals import sql_literal
+from wagewheel.operators.columns import with_computed_once
 from wagewheel.operators.grouping import latest_per_key, summarise
 from wagewheel.schema import (
     COURIERS,
@@ -141,7 +143,7 @@ def payload_to_json(spark: SparkSession, source: str, warehouse: str | None = No
     with Warehouse(spark, source, warehouse).transaction() as transaction:
         staged = for_both_feeds(lambda feed: transaction.read(feed.staging))
         merged = summarise(
-            with_compact_json(staged, "json"),
+            with_computed_once(staged, "json", compact_object("object_value")),
             ["feed", "coalesce(json, object_value) AS object_value"],
             id="min(id)",
             update_ts="max(update_ts)",
@@ -176,13 +178,12 @@ def extend_time_dimension(
 
 
 def _advance_mark(transaction: Transaction, feed: Feed) -> DataFrame:
-    old_mark = sql_literal(read_mark(transaction, feed.load_workflow))
-    pending = transaction.read(feed.staging).where(f"update_ts > {old_mark}")
-    move = pending.selectExpr(
+    old_mark = read_mark(transaction, feed.load_workflow)
+    move = transaction.read_after(feed.staging, old_mark).selectExpr(
         f"{sql_literal(feed.load_workflow)} AS workflow_key",
-        f"{old_mark} AS old_mark",
+        f"{sql_literal(old_mark)} AS old_mark",
         "count(*) AS pending_rows",
-        f"coalesce(max(update_ts), {old_mark}) AS new_mark",
+        f"coalesce(max(update_ts), {sql_literal(old_mark)}) AS new_mark",
     )
     new_mark = move.first().new_mark
     set_mark(transaction, feed.load_workflow, new_mark)

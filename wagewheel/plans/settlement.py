@@ -13,7 +13,15 @@ from wagewheel.plans.ledger import merge_ledger
 from wagewheel.plans.loading import merge_couriers, merge_deliveries
 from wagewheel.plans.staging import stage_feed
 from wagewheel.rules import STANDARD_RULES, Rules
-from wagewheel.schema import COURIERS, DELIVERIES, HELD_BACK, LEDGER, QUARANTINE, UNRESOLVED
+from wagewheel.schema import (
+    COURIERS,
+    DELIVERIES,
+    HELD_BACK,
+    LEDGER,
+    QUARANTINE,
+    UNRESOLVED,
+    WORKFLOW_STATE,
+)
 from wagewheel.session import concurrently
 from wagewheel.sources.state import INITIAL_MARK, read_mark, set_mark, set_offset
 from wagewheel.sources.warehouse import Transaction, Warehouse
@@ -28,6 +36,10 @@ class _PlannedStop(Exception):
 def initialise(warehouse: Warehouse) -> None:
     """Create staging, core and ledger empty, replacing any, with initial offsets and marks."""
     with warehouse.transaction() as transaction:
+        if transaction.manifest.batches:
+            raise ValueError("the streams of this warehouse would not refill it; use a new folder")
+        if not transaction.keeps(WORKFLOW_STATE):
+            transaction.truncate(WORKFLOW_STATE)
         _reset_core(transaction)
         for feed in FEEDS:
             transaction.truncate(feed.staging)

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wagewheel.feeds.payloads import (
-    COURIER_FIELDS,
-    DELIVERY_KEY_FIELDS,
     IS_READABLE,
-    field,
-    is_explicit_null,
+    REQUIRED_COURIER_FIELDS,
+    REQUIRED_DELIVERY_FIELDS,
     valid_couriers,
     valid_deliveries,
     with_fields,
@@ -44,6 +42,10 @@ class Check(NamedTuple):
     applies: str = "true"
 
 
+REQUIRED_FIELDS = {
+    STAGED_COURIERS: REQUIRED_COURIER_FIELDS,
+    STAGED_DELIVERIES: REQUIRED_DELIVERY_FIELDS,
+}
 REQUIRED_COLUMNS = {
     ORDERS: ("order_key", "order_status", "timestamp_id"),
     TIMES: ("ts", "ts_year", "ts_month"),
@@ -84,21 +86,15 @@ def dq_not_null(spark: SparkSession, location: str) -> DataFrame:
     """
     tables = open_tables(spark, location)
 
-    def in_payloads(table: Table, checks: Mapping[str, Check]) -> DataFrame:
-        readable = with_fields(tables.read(table), list(checks)).where(IS_READABLE)
-        return count_violations(table, readable, checks)
+    def nulls(table: Table, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        return count_violations(table, rows, {name: Check(f"{name} IS NULL") for name in names})
 
-    def present(names: Iterable[str]) -> dict[str, Check]:
-        return {name: Check(f"{field(name)} IS NULL") for name in names}
+    def fields(table: Table, names: Sequence[str]) -> DataFrame:
+        return with_fields(tables.read(table), names).where(IS_READABLE).select("fields.*")
 
-    tip = {"tip_sum": Check(is_explicit_null("tip_sum"))}
     return _union(
-        in_payloads(STAGED_COURIERS, present(COURIER_FIELDS)),
-        in_payloads(STAGED_DELIVERIES, present([*DELIVERY_KEY_FIELDS, "rate"]) | tip),
-        *(
-            count_violations(table, tables.read(table), {c: Check(f"{c} IS NULL") for c in columns})
-            for table, columns in REQUIRED_COLUMNS.items()
-        ),
+        *(nulls(table, fields(table, names), names) for table, names in REQUIRED_FIELDS.items()),
+        *(nulls(table, tables.read(table), names) for table, names in REQUIRED_COLUMNS.items()),
     )
 
 
@@ -110,15 +106,15 @@ def dq_check(spark: SparkSession, location: str) -> DataFrame:
         return Check(broken=f"({rule}) IS NOT TRUE", applies=f"{value} IS NOT NULL")
 
     staged = {
-        "rate": holds(field("rate"), f"{as_rate(field('rate'))} IS NOT NULL"),
-        "tip_sum": holds(field("tip_sum"), f"{as_money(field('tip_sum'))} >= 0"),
+        "rate": holds("fields.rate", f"{as_rate('fields.rate')} IS NOT NULL"),
+        "tip_sum": holds("fields.tip_sum", f"{as_money('fields.tip_sum')} >= 0"),
     }
     core = {
         "rate": holds("rate", f"rate BETWEEN 1 AND {TOP_RATE}"),
         "tip_sum": holds("tip_sum", "tip_sum >= 0"),
     }
     ledger = {amount: holds(amount, f"{amount} >= 0") for amount in AMOUNTS}
-    payloads = with_fields(tables.read(STAGED_DELIVERIES), list(staged))
+    payloads = with_fields(tables.read(STAGED_DELIVERIES), list(staged), defaults={})
     return _union(
         count_violations(STAGED_DELIVERIES, payloads, staged),
         count_violations(DELIVERIES, tables.read(DELIVERIES), core),

@@ -8,7 +8,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 
 from wagewheel.feeds.pages import all_records, distinct_pages
-from wagewheel.feeds.payloads import field, valid_deliveries, with_fields
+from wagewheel.feeds.payloads import valid_deliveries, with_fields
 from wagewheel.functions.literals import sql_literal
 from wagewheel.operators.grouping import summarise
 from wagewheel.operators.sampling import stratified_sample
@@ -67,8 +67,8 @@ def approx_feed_distincts(spark: SparkSession, location: str) -> DataFrame:
     records = all_records(pages).selectExpr("run_ts", "payload AS object_value")
     values = {
         "payloads": "object_value",
-        "order_keys": field("order_id"),
-        "courier_keys": field("courier_id"),
+        "order_keys": "fields.order_id",
+        "courier_keys": "fields.courier_id",
     }
     # The sketch skips empty text, so it is fed hashes instead.
     days = summarise(

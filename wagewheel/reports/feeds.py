@@ -104,7 +104,9 @@ def courier_roster_diff(spark: SparkSession, location: str) -> DataFrame:
     roster = latest_per_key(served, ["courier_key"], RECENCY).selectExpr(
         "courier_key", "courier_name AS feed_name", "update_ts AS last_seen"
     )
-    core = tables.read(COURIERS).selectExpr("courier_id AS courier_key", "courier_name AS core_name")
+    core = tables.read(COURIERS).selectExpr(
+        "courier_id AS courier_key", "courier_name AS core_name"
+    )
     return (
         roster.join(core, "courier_key", "full")
         .where("feed_name IS DISTINCT FROM core_name")

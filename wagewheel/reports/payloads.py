@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wagewheel.feeds import for_both_feeds
 from wagewheel.feeds.payloads import valid_couriers, valid_deliveries
 from wagewheel.functions import json_text
-from wagewheel.operators.columns import with_json
+from wagewheel.operators.columns import with_computed_once
 from wagewheel.operators.grouping import summarise
 from wagewheel.schema import STAGED_COURIERS, STAGED_DELIVERIES
 from wagewheel.sources.warehouse import open_tables
@@ -42,7 +42,8 @@ def payload_field_profile(spark: SparkSession, location: str) -> DataFrame:
     """
     tables = open_tables(spark, location)
     staged = for_both_feeds(lambda feed: tables.read(feed.staging))
-    parsed = with_json(staged, "fields", json_text.tag_strings("object_value"), "map<string,string>")
+    tagged = json_text.parse_whole(json_text.tag_strings("object_value"), "map<string,string>")
+    parsed = with_computed_once(staged, "fields", tagged)
     names = "map_keys(fields)"
     last_position = f"size(fields) - array_position(reverse({names}), name)"
     fields = (

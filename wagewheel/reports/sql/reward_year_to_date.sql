@@ -7,6 +7,6 @@ SELECT l.courier_id, l.settlement_year, l.settlement_month, l.courier_reward_sum
 FROM dm_courier_ledger l
 LEFT JOIN dm_courier_ledger e
     ON e.courier_id = l.courier_id
-    AND 12 * e.settlement_year + e.settlement_month + 1 = 12 * l.settlement_year + l.settlement_month
+    AND 12 * (l.settlement_year - e.settlement_year) + l.settlement_month - e.settlement_month = 1
     AND e.settlement_month BETWEEN 1 AND 12 AND l.settlement_month BETWEEN 1 AND 12
 WINDOW so_far AS (PARTITION BY l.courier_id, l.settlement_year ORDER BY l.settlement_month)

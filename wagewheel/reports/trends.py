@@ -29,8 +29,8 @@ def ledger_rollup(
     spark: SparkSession, location: str, *, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """The payable settlements by month, by year and in `all`, with the fee left after pay."""
-    periods = """array(
-        format_string('%d-%02d', settlement_year, settlement_month), string(settlement_year), 'all')"""
+    month = "format_string('%d-%02d', settlement_year, settlement_month)"
+    periods = f"array({month}, string(settlement_year), 'all')"
     payable = settlements(open_tables(spark, location), rules).where(IS_PAYABLE)
     return summarise(
         payable.selectExpr("*", f"explode({periods}) AS period"),
@@ -101,9 +101,9 @@ def reward_year_to_date(spark: SparkSession, location: str) -> DataFrame:
     The windows hold one row per month, however busy the courier is.
     """
     ledger = open_tables(spark, location).read(LEDGER)
-    month_before = "PARTITION BY courier_id ORDER BY month RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
+    previous = "PARTITION BY courier_id ORDER BY month RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
     year_so_far = "PARTITION BY courier_id, settlement_year ORDER BY settlement_month"
-    change = f"courier_reward_sum - max(courier_reward_sum) OVER ({month_before})"
+    change = f"courier_reward_sum - max(courier_reward_sum) OVER ({previous})"
     return (
         ledger.selectExpr("*", f"{month_number(*PERIOD)} AS month")
         .selectExpr("*", f"IF(month IS NULL, NULL, {change}) AS change")
@@ -165,7 +165,9 @@ def month_boundary_deliveries(
     delivery_month = ["delivery_year", "delivery_month"]
     delivered = materialize(
         latest_per_order(valid_deliveries(tables.read(STAGED_DELIVERIES))).selectExpr(
-            "order_key", "year(delivery_ts) AS delivery_year", "month(delivery_ts) AS delivery_month"
+            "order_key",
+            "year(delivery_ts) AS delivery_year",
+            "month(delivery_ts) AS delivery_month",
         )
     )
     # A courier's month has one part per delivery month, and all parts share one tier.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +35,7 @@ class Table:
         serial: Whether the warehouse gives new rows a surrogate `id`.
         upstream: Whether another job supplies the table, so that it has to exist.
         folders: Folder name to column, for a table that is kept in one folder per value.
+        clock: A time column that is never null and by which the table is read incrementally.
     """
 
     name: str
@@ -42,7 +43,8 @@ class Table:
     key: tuple[str, ...] = ()
     serial: bool = False
     upstream: bool = False
-    folders: Mapping[str, str] | None = None
+    folders: Mapping[str, str] = field(default_factory=dict)
+    clock: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -73,8 +75,10 @@ DELIVERY_PAGES = Table("delivery_pages", _PAGE, upstream=True)
 # Staging: one row per distinct payload text.
 
 _PAYLOAD = {"id": "bigint", "object_value": "string", "update_ts": TIME}
-STAGED_COURIERS = Table("api_couriers", _PAYLOAD, key=("object_value",), serial=True)
-STAGED_DELIVERIES = Table("api_deliveries", _PAYLOAD, key=("object_value",), serial=True)
+STAGED_COURIERS = Table(
+    "api_couriers", _PAYLOAD, key=("object_value",), serial=True, clock="update_ts"
+)
+STAGED_DELIVERIES = replace(STAGED_COURIERS, name="api_deliveries")
 
 WORKFLOW_STATE = Table(
     "srv_wf_settings",

@@ -18,6 +18,7 @@ from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
+from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,10 @@ from wagewheel.sources.scratch import Materialized, observed, scratch_scope, tri
 
 _COMMITS = "_commits"
 
+# Paths relative to the warehouse's root. If the table has a clock, each comes with a time
+# that none of its rows exceeds.
+DataFiles = dict[str, str | None]
+
 
 @dataclass
 class Manifest:
@@ -40,13 +45,13 @@ class Manifest:
 
     Attributes:
         source: The folder from which the tables missing in `files` are read.
-        files: The data files of each table, relative to the warehouse's root.
+        files: The data files of each table.
         batches: The last micro-batch that each stream has committed.
     """
 
     source: str
     version: int = 0
-    files: dict[str, list[str]] = field(default_factory=dict)
+    files: dict[str, DataFiles] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
 
 
@@ -54,7 +59,7 @@ class Manifest:
 class Written(Materialized):
     """New data files of a table."""
 
-    files: tuple[str, ...] = ()
+    files: DataFiles = field(default_factory=dict)
 
 
 class Warehouse:
@@ -146,13 +151,31 @@ class Snapshot:
             return self._source.read(table)
         return self._read_files(table, self.manifest.files.get(table.name, ()))
 
+    def read_after(self, table: Table, time: datetime | None) -> DataFrame:
+        """The rows whose clock is after the time, or all rows.
+
+        Older files are not opened at all. A filter alone would scan them, because Spark
+        does not use Parquet's statistics for times without a zone.
+        """
+        if time is None:
+            return self.read(table)
+        if self.keeps(table):
+            newest = self.manifest.files[table.name]
+            recent = [file for file in newest if datetime.fromisoformat(newest[file]) > time]
+            rows = self._read_files(table, recent)
+        else:
+            rows = self.read(table)
+        return rows.where(f"{table.clock} > {sql_literal(time)}")
+
+    def keeps(self, table: Table) -> bool:
+        """Whether the warehouse has written the table, and so no longer reads the source's."""
+        return table.name in self.manifest.files
+
     def has_files(self, table: Table) -> bool:
         return bool(self.manifest.files.get(table.name)) or self._is_inherited(table)
 
     def _is_inherited(self, table: Table) -> bool:
-        if table.name in self.manifest.files:
-            return False
-        return table.upstream or self._source.has(table)
+        return not self.keeps(table) and (table.upstream or self._source.has(table))
 
     def _read_files(self, table: Table, files: Collection[str]) -> DataFrame:
         if not files:
@@ -183,12 +206,12 @@ class Transaction(Snapshot):
         return True
 
     def truncate(self, table: Table) -> None:
-        self.manifest.files[table.name] = []
+        self.manifest.files[table.name] = {}
 
-    def replace(self, table: Table, rows: DataFrame) -> Written:
-        written = self.write(table, rows)
-        self.manifest.files[table.name] = list(written.files)
-        return written
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make these the table's only rows. They bring their ids with them."""
+        written = self._write_files(table, _grouped_by_folder(table, rows), {})
+        self.manifest.files[table.name] = written.files
 
     def append(self, table: Table, rows: DataFrame) -> Written:
         written = self.write(table, rows)
@@ -204,9 +227,7 @@ class Transaction(Snapshot):
         In a serial table, rows without an id get one above the table's own ids and above
         `taken_ids`. `metrics` may also use columns that the table does not have.
         """
-        folders = table.folders or {}
-        if folders:
-            rows = rows.hint("rebalance", *folders.values())
+        rows = _grouped_by_folder(table, rows)
         if table.serial:
             ids = self.read(table).select("id")
             rows = with_new_ids(rows, ids if taken_ids is None else ids.union(taken_ids))
@@ -225,22 +246,21 @@ class Transaction(Snapshot):
         All other files stay in place, so the cost follows the size of the change.
         """
         names = set(touched)
-        current = self.manifest.files.get(table.name, [])
+        current = self.manifest.files.get(table.name, {})
         stale = {file for file in current if file.rpartition("/")[2] in names}
-        files = [file for file in current if file not in stale]
+        files = {file: newest for file, newest in current.items() if file not in stale}
         if stale or self._is_inherited(table):
             rows = survivors(self._read_files(table, stale) if stale else self.read(table))
-            if table.folders:
-                rows = rows.hint("rebalance", *table.folders.values())
-            files += self._write_files(table, rows, {}).files
-        self.manifest.files[table.name] = files + list(added.files if added else ())
+            files |= self._write_files(table, _grouped_by_folder(table, rows), {}).files
+        self.manifest.files[table.name] = files | (added.files if added else {})
 
     def _write_files(self, table: Table, rows: DataFrame, metrics: dict[str, str]) -> Written:
         folder = f"{table.name}/{uuid4().hex}"
-        rows, observation = observed(rows, metrics)
+        clock = {"_newest": f"string(max({table.clock}))"} if table.clock else {}
+        rows, observation = observed(rows, metrics | clock)
         rows = table.conform(rows)
         # Folders are named after copies of their columns, so that every file is complete.
-        folders = {name: F.col(column) for name, column in (table.folders or {}).items()}
+        folders = {name: F.col(column) for name, column in table.folders.items()}
         writer = rows.withColumns(folders).write.partitionBy(*folders) if folders else rows.write
         writer.parquet(f"{self._root}/{folder}")
 
@@ -249,7 +269,8 @@ class Transaction(Snapshot):
             return Written(table.empty(self.spark), 0, figures)
         reader = self.spark.read.schema(table.ddl).option("recursiveFileLookup", True)
         stored = reader.parquet(f"{self._root}/{folder}")
-        files = tuple(path[path.rindex(folder) :] for path in files_behind(stored))
+        paths = [path[path.rindex(folder) :] for path in files_behind(stored)]
+        files = dict.fromkeys(paths, figures.get("_newest"))
         return Written(stored, figures["row_count"], figures, files)
 
 
@@ -260,6 +281,11 @@ def open_tables(spark: SparkSession, location: str) -> Tables:
     return TableFolder(spark, location)
 
 
+def _grouped_by_folder(table: Table, rows: DataFrame) -> DataFrame:
+    """Gives each folder few files, yet spreads a large one over many tasks."""
+    return rows.hint("rebalance", *table.folders.values()) if table.folders else rows
+
+
 def _carry_changes(base: dict, ours: dict, latest: dict) -> None:
     for name, value in ours.items():
         if value != base.get(name):

@@ -14,6 +14,7 @@ from wagewheel.feeds.resolution import latest_per_order, with_courier_id, with_o
 from wagewheel.operators.grouping import latest_per_key
 from wagewheel.operators.merge import upsert
 from wagewheel.operators.narrowing import narrowed_to
+from wagewheel.operators.skew import salted_join
 from wagewheel.plans.loading import quarantine, upsert_couriers
 from wagewheel.schema import (
     COURIERS,
@@ -39,7 +40,12 @@ _DELIVERY = {
 }
 LATEST_COURIER_PAYLOADS = Table(
     "latest_courier_payloads",
-    {"courier_key": "string", "courier_name": "string", "update_ts": TIME, "object_value": "string"},
+    {
+        "courier_key": "string",
+        "courier_name": "string",
+        "update_ts": TIME,
+        "object_value": "string",
+    },
     key=("courier_key",),
 )
 LATEST_DELIVERY_PAYLOADS = Table(
@@ -116,6 +122,7 @@ def _match_batch(transaction: Transaction, batch: Materialized) -> None:
         lambda: quarantine(transaction, DELIVERY_FEED, payloads),
     )
     waiting = narrowed_to(transaction.read(LATEST_DELIVERY_PAYLOADS), new_orders, ["order_key"])
-    for_new_orders = new_orders.rows.withColumnRenamed("id", "order_id").join(waiting, "order_key")
-    matches = with_order_id(newer, earlier_orders).unionByName(for_new_orders)
+    for_new_orders = salted_join(new_orders, waiting, ["order_key"], "inner", spread_by="id")
+    for_earlier_orders = with_order_id(newer, earlier_orders)
+    matches = for_new_orders.withColumnRenamed("id", "order_id").unionByName(for_earlier_orders)
     upsert(transaction, MATCHED_DELIVERIES, matches)

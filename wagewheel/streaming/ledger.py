@@ -96,9 +96,7 @@ def _log_tier_changes(transaction: Transaction, batch: Materialized, tariff: Tar
     """The totals live in a table, since per-key state would put a hot courier in one task."""
 
     def with_opening_balances(deliveries: DataFrame) -> DataFrame:
-        new = of_known_couriers(deliveries, transaction.read(COURIERS)).selectExpr(
-            *COURIER_MONTH, "1L AS orders", "bigint(rate) AS rate_sum", "id"
-        )
+        new = deliveries.selectExpr("id", *COURIER_MONTH, "1L AS orders", "rate AS rate_sum")
         months = deliveries.select(*COURIER_MONTH).distinct()
         # A month's earlier totals have no id, so they sort before its new deliveries.
         earlier = transaction.read(MONTH_RATINGS).join(months, list(COURIER_MONTH))
@@ -117,8 +115,9 @@ def _log_tier_changes(transaction: Transaction, batch: Materialized, tariff: Tar
         f"{tariff.tier_number('rates_so_far', 'orders_so_far')} AS to_tier",
     ).where("id IS NOT NULL AND orders_so_far > 1 AND from_tier <> to_tier")
     totals = summarise(entries.rows, COURIER_MONTH, orders="sum(orders)", rate_sum="sum(rate_sum)")
+    couriers = transaction.read(COURIERS)
     concurrently(
         transaction.spark,
-        lambda: transaction.append(TIER_CHANGES, events),
+        lambda: transaction.append(TIER_CHANGES, of_known_couriers(events, couriers)),
         lambda: upsert(transaction, MONTH_RATINGS, totals),
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wagewheel.schema import Table
+from wagewheel.sources.files import FileSystem
 from wagewheel.sources.scratch import Materialized, materialize
 from wagewheel.sources.warehouse import Transaction, Warehouse
 
@@ -62,11 +63,16 @@ class Stream:
                 if transaction.claim_batch(self.name, batch_id) and batch.count:
                     apply_batch(transaction, batch)
 
+        checkpoint = f"{self.warehouse.root}/_checkpoints/{self.name}"
+        has_run = self.name in self.warehouse.manifest().batches
+        if has_run and not FileSystem(self.warehouse.spark, checkpoint).exists(checkpoint):
+            # Batches would be numbered from 0 again and mistaken for replays.
+            raise FileNotFoundError(f"the stream has committed batches but lost {checkpoint}")
         interval = self.schedule.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             rows.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", f"{self.warehouse.root}/_checkpoints/{self.name}")
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .foreachBatch(commit_batch)
             .start()
