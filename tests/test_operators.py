@@ -18,6 +18,7 @@ from wagewheel.operators.numbering import with_new_ids, with_row_numbers
 from wagewheel.operators.ordered import scan_groups
 from wagewheel.operators.sampling import stratified_sample
 from wagewheel.operators.skew import hot_key_condition, salted_join, with_group_totals
+from wagewheel.operators.spreading import spread
 from wagewheel.sources.scratch import materialize
 
 # (key, position, value); key 0 holds half of the rows.
@@ -163,3 +164,16 @@ def test_narrowing_broadcasts_only_a_batch_within_the_limit(spark, skewed, as_if
     assert rows_of(narrowed) == sorted(row for row in SKEWED if row[0] in (1, 2))
     with settings(spark, {tuning.BROADCAST_KEYS.setting: 2}):
         assert narrowed_to(skewed.rows, batch, ["key"]) is skewed.rows
+
+
+def test_only_a_table_in_few_large_files_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+
+    def is_spread(rows: int, files: int) -> bool:
+        texts = spark.range(rows, numPartitions=files).selectExpr("id", "md5(string(id)) AS text")
+        table = materialize(texts).rows
+        return spread(table, "id") is not table
+
+    assert is_spread(100_000, files=1) == (cores > 2)
+    assert not is_spread(100_000, files=cores)
+    assert not is_spread(100, files=1)

@@ -24,7 +24,7 @@ from tests.support import (
 )
 from wagewheel import Schedule, Warehouse, initialise, start_settlement_stream
 from wagewheel.catalog import STREAMS
-from wagewheel.feeds import DELIVERY_FEED
+from wagewheel.feeds import DELIVERY_FEED, FEEDS
 from wagewheel.schema import COURIERS, DELIVERIES, QUARANTINE
 from wagewheel.session import RECOMMENDED_SETTINGS
 from wagewheel.sources.state import read_settings
@@ -83,6 +83,15 @@ def crash_at(transaction_number: int, *, after_commit: bool):
             yield
 
 
+def assert_layers_equal_one_batch_run(warehouse: Warehouse, source: str) -> None:
+    for feed in FEEDS:
+        staged = warehouse.read(feed.staging).drop("id")
+        assert_same_rows(staged, stated_rows(feed.stage_workflow, source))
+    keys = warehouse.read(COURIERS).selectExpr("courier_id AS courier_key", "id AS courier_id")
+    deliveries = warehouse.read(DELIVERIES).join(keys, "courier_id", "left")
+    assert_same_rows(deliveries.drop("id", "courier_id"), stated_rows("settlement_restart", source))
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_three_batches_and_two_crashes_give_the_batch_result(spark, tmp_path, name):
     stated, streamed = CASES[name]
@@ -105,7 +114,10 @@ def test_three_batches_and_two_crashes_give_the_batch_result(spark, tmp_path, na
         result = run()
     gives_ids = name in ("stream_stage_deliveries", "stream_load_couriers")
     assert_same_rows(result.drop("id") if gives_ids else result, stated_rows(stated, source))
-    assert list(Warehouse.open(spark, root).manifest().batches.values()) == [2]
+    warehouse = Warehouse.open(spark, root)
+    assert list(warehouse.manifest().batches.values()) == [2]
+    if name == "stream_settlement":
+        assert_layers_equal_one_batch_run(warehouse, source)
 
 
 def test_late_run_is_loaded_without_overwriting_newer_payloads(spark, tmp_path):

@@ -39,6 +39,7 @@ JOBS = _by_name(
     maintenance.payload_quarantine,
     maintenance.unresolved_deliveries,
     maintenance.late_delivery_retry,
+    maintenance.replay_deliveries,
     maintenance.advance_marks,
     maintenance.compact_staging,
     maintenance.payload_to_json,

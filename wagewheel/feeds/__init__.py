@@ -9,8 +9,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from wagewheel import schema
-from wagewheel.feeds.payloads import check_couriers, check_deliveries
+from wagewheel.feeds.payloads import IS_VALID, check_couriers, check_deliveries
 from wagewheel.functions.literals import sql_literal
+from wagewheel.operators.spreading import spread
+from wagewheel.sources.folder import Tables
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,14 @@ class Feed:
     def load_workflow(self) -> str:
         return f"load_{self.name}"
 
+    def payloads(self, tables: Tables) -> DataFrame:
+        """All staged payloads, laid out to be parsed."""
+        return spread(tables.read(self.staging), "id")
+
+    def valid_payloads(self, tables: Tables) -> DataFrame:
+        """The valid staged payloads with their typed fields."""
+        return self.check(self.payloads(tables)).where(IS_VALID).drop("reason")
+
     def tag(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(f"{sql_literal(self.name)} AS feed", "*")
 

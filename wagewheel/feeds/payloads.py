@@ -103,14 +103,6 @@ def check_deliveries(staged: DataFrame) -> DataFrame:
     )
 
 
-def valid_couriers(staged: DataFrame) -> DataFrame:
-    return check_couriers(staged).where(IS_VALID).drop("reason")
-
-
-def valid_deliveries(staged: DataFrame) -> DataFrame:
-    return check_deliveries(staged).where(IS_VALID).drop("reason")
-
-
 def _may_be_respelled(name: str, text: str) -> str:
     """Whether passing through a double may have changed a field in a way that matters."""
     if name in ("rate", "order_ts", "delivery_ts"):

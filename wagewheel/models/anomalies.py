@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagewheel.feeds.payloads import valid_deliveries
+from wagewheel.feeds import DELIVERY_FEED
 from wagewheel.operators.grouping import summarise
 from wagewheel.pay.ledger import MONTH_RATING, in_month_tier, summed_pay
 from wagewheel.pay.orders import settled_orders
 from wagewheel.rules import STANDARD_RULES, Rules
-from wagewheel.schema import COURIER_MONTH, EXACT_PAY, STAGED_DELIVERIES
+from wagewheel.schema import COURIER_MONTH, EXACT_PAY
 from wagewheel.sources.folder import Tables
 from wagewheel.sources.scratch import materialize
 from wagewheel.sources.warehouse import open_tables
@@ -91,7 +91,7 @@ def _with_corrections(tables: Tables, rules: Rules, late_after_days: int) -> Dat
     """Settled orders, compared with the oldest valid payload that staging holds for them."""
     history = materialize(
         summarise(
-            valid_deliveries(tables.read(STAGED_DELIVERIES)),
+            DELIVERY_FEED.valid_payloads(tables),
             ["order_key"],
             oldest="min(struct(update_ts, id, rate, tip_sum))",
             last_seen="max(update_ts)",

@@ -9,12 +9,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagewheel.feeds.payloads import valid_deliveries
+from wagewheel.feeds import DELIVERY_FEED
 from wagewheel.feeds.resolution import latest_per_order
 from wagewheel.functions.literals import sql_literal
 from wagewheel.operators.skew import with_group_totals
 from wagewheel.rules import LOW_RATING
-from wagewheel.schema import STAGED_DELIVERIES
 from wagewheel.sources.scratch import Materialized, materialize
 from wagewheel.sources.warehouse import open_tables
 
@@ -33,7 +32,7 @@ def low_rating_model(
     and on the courier's record. The ratings of the predicted orders are returned alongside
     but never seen by the model. Without earlier orders there are no predictions.
     """
-    deliveries = valid_deliveries(open_tables(spark, location).read(STAGED_DELIVERIES))
+    deliveries = DELIVERY_FEED.valid_payloads(open_tables(spark, location))
     orders = materialize(
         latest_per_order(deliveries)
         .where("delivery_ts > order_ts")

@@ -16,7 +16,7 @@ def is_large(table: DataFrame) -> bool:
     """Whether the files behind a table are large enough for narrowing to pay off."""
     spark, files = table.sparkSession, files_behind(table)
     limit = SMALL_TABLE_BYTES.get(spark)
-    return bool(files) and FileSystem(spark, files[0]).hold_more_than(files, limit)
+    return bool(files) and FileSystem(spark, files[0]).size_up_to(files, limit) == limit
 
 
 def narrowed_to(table: DataFrame, batch: Materialized, keys: Sequence[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from wagewheel.operators.grouping import summarise
 from wagewheel.pay.orders import delivered_orders
 from wagewheel.rules import Rules, Tariff, Tier
-from wagewheel.schema import AMOUNTS, COURIER_MONTH, COURIERS, MEASURES, PERIOD
+from wagewheel.schema import AMOUNTS, COURIERS, COURIER_MONTH, MEASURES, PERIOD
 from wagewheel.sources.folder import Tables
 
 MONTH_RATING = ("sum(rate)", "count(*)")

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wagewheel.feeds import DELIVERY_FEED
 from wagewheel.feeds.pages import all_records, distinct_pages
-from wagewheel.feeds.payloads import valid_deliveries
 from wagewheel.functions.json_text import compact_object
 from wagewheel.functions.literals import sql_literal
 from wagewheel.operators.grouping import summarise
@@ -121,7 +121,7 @@ def export_delivery_pages(
     if page_size < 1:
         raise ValueError("page_size must be at least 1")
     path = f"{destination or trial_folder(spark, 'replay')}/{DELIVERY_PAGES.name}.parquet"
-    payloads = valid_deliveries(open_tables(spark, location).read(STAGED_DELIVERIES))
+    payloads = DELIVERY_FEED.valid_payloads(open_tables(spark, location))
     with scratch_scope(spark):
         exported = materialize(
             payloads.where(rules.since_cutoff("order_ts")).selectExpr(

@@ -18,6 +18,7 @@ from wagewheel.feeds.resolution import (
 )
 from wagewheel.operators.grouping import latest_per_key
 from wagewheel.operators.merge import mirror, upsert
+from wagewheel.operators.spreading import spread
 from wagewheel.schema import (
     COURIERS,
     DELIVERIES,
@@ -56,7 +57,7 @@ def upsert_couriers(transaction: Transaction, winners: DataFrame) -> Materialize
 
 def merge_couriers(transaction: Transaction, since: datetime | None, strict: bool = False) -> None:
     """Load the courier payloads staged after `since`, or all, and move the mark past them."""
-    staged = transaction.read_after(STAGED_COURIERS, since)
+    staged = spread(transaction.read_after(STAGED_COURIERS, since), "id")
     batch = _take_batch(transaction, COURIER_FEED, check_couriers(staged), since, strict)
     if batch.count:
         winners = latest_per_key(batch.rows.where(IS_VALID), ["courier_key"], RECENCY)
@@ -134,10 +135,8 @@ def load_deliveries(
 def _offered_deliveries(transaction: Transaction, since: datetime | None) -> DataFrame:
     """The newly staged payloads and those that are still waiting for a courier or order."""
     staged = transaction.read_after(STAGED_DELIVERIES, since)
-    if not transaction.has_files(UNRESOLVED):
-        return staged
-    waiting = transaction.read(UNRESOLVED).where("NOT superseded")
-    return staged.unionByName(STAGED_DELIVERIES.conform(waiting.join(staged, "id", "left_anti")))
+    waiting = transaction.read(UNRESOLVED).where("NOT superseded").join(staged, "id", "left_anti")
+    return spread(staged, "id").unionByName(STAGED_DELIVERIES.conform(waiting))
 
 
 def _take_batch(

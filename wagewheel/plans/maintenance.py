@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wagewheel.feeds import DELIVERY_FEED, FEEDS, Feed, for_both_feeds
-from wagewheel.feeds.payloads import IS_VALID, check_deliveries, valid_deliveries
+from wagewheel.feeds.payloads import IS_VALID, check_deliveries
 from wagewheel.feeds.resolution import (
     latest_per_order,
     unresolved_payloads,
@@ -18,6 +18,7 @@ from wagewheel.functions.json_text import compact_object
 from wagewheel.functions.literals import sql_literal
 from wagewheel.operators.columns import with_computed_once
 from wagewheel.operators.grouping import latest_per_key, summarise
+from wagewheel.plans.loading import merge_deliveries
 from wagewheel.schema import (
     COURIERS,
     DELIVERIES,
@@ -44,7 +45,7 @@ def payload_quarantine(spark: SparkSession, source: str, warehouse: str | None =
     with store.transaction() as transaction:
 
         def invalid(feed: Feed) -> DataFrame:
-            checked = feed.check(transaction.read(feed.staging))
+            checked = feed.check(feed.payloads(transaction))
             return checked.where(f"NOT {IS_VALID}").selectExpr("reason", *feed.staging.columns)
 
         transaction.replace(QUARANTINE, for_both_feeds(invalid))
@@ -61,7 +62,7 @@ def unresolved_deliveries(
     """
     store = Warehouse(spark, source, warehouse)
     with store.transaction() as transaction:
-        valid = valid_deliveries(transaction.read(STAGED_DELIVERIES))
+        valid = DELIVERY_FEED.valid_payloads(transaction)
         keyed = valid.selectExpr(*STAGED_DELIVERIES.columns, "order_key", "courier_key")
         payloads = materialize(with_courier_id(keyed, transaction.read(COURIERS), "left"))
         winners = latest_per_order(payloads.rows.where("courier_id IS NOT NULL"))
@@ -84,7 +85,7 @@ def late_delivery_retry(
     store = Warehouse(spark, source, warehouse)
     with store.transaction() as transaction:
         behind_mark = is_behind_mark(transaction, DELIVERY_FEED.load_workflow)
-        passed = valid_deliveries(transaction.read(STAGED_DELIVERIES).where(behind_mark))
+        passed = DELIVERY_FEED.valid_payloads(transaction).where(behind_mark)
         terms = ["delivery_id", "courier_id", "rate", "tip_sum"]
         winners = materialize(
             latest_per_order(with_courier_id(passed, transaction.read(COURIERS))).selectExpr(
@@ -101,6 +102,17 @@ def late_delivery_retry(
     return recovered.rows
 
 
+def replay_deliveries(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Load all of delivery staging again, whatever the mark, and return what that changed.
+
+    It repairs a core that has drifted, as after a faulty mark or a feed run that landed
+    late. Unlike a rebuild it keeps all ids, and the deliveries that no payload backs.
+    """
+    with Warehouse(spark, source, warehouse).transaction() as transaction:
+        changed = merge_deliveries(transaction, since=None)
+    return changed.rows.drop("id")
+
+
 def advance_marks(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Move both load marks to the end of staging, and report how many rows each passes.
 
@@ -119,17 +131,16 @@ def compact_staging(spark: SparkSession, source: str, warehouse: str | None = No
     """
     store = Warehouse(spark, source, warehouse)
     with store.transaction() as transaction:
-        staged = transaction.read(STAGED_DELIVERIES)
         behind_mark = is_behind_mark(transaction, DELIVERY_FEED.load_workflow)
         # An invalid payload competes with no other, so it gets a group of its own.
-        grouped = check_deliveries(staged).selectExpr(
+        grouped = check_deliveries(DELIVERY_FEED.payloads(transaction)).selectExpr(
             *STAGED_DELIVERIES.columns,
             f"IF({IS_VALID}, order_key, NULL) AS valid_key",
             f"IF({IS_VALID}, NULL, id) AS invalid_id",
         )
         latest = latest_per_key(grouped, ["valid_key", "invalid_id"], RECENCY)
         passed = STAGED_DELIVERIES.conform(latest.where(behind_mark))
-        pending = staged.where(f"NOT {behind_mark}")
+        pending = transaction.read(STAGED_DELIVERIES).where(f"NOT {behind_mark}")
         transaction.replace(STAGED_DELIVERIES, passed.unionByName(pending))
     return store.read(STAGED_DELIVERIES)
 
@@ -138,10 +149,11 @@ def payload_to_json(spark: SparkSession, source: str, warehouse: str | None = No
     """Migrate both staging tables from single-quoted text to JSON, and return their rows.
 
     Text that is no object is kept, with `converted` false. Rows that end up with the same
-    text are merged under the lowest id and the latest time.
+    text are merged under the lowest id and the latest time. Payloads with None, True or
+    False become readable; those behind the mark are loaded only by a replay or a rebuild.
     """
     with Warehouse(spark, source, warehouse).transaction() as transaction:
-        staged = for_both_feeds(lambda feed: transaction.read(feed.staging))
+        staged = for_both_feeds(lambda feed: feed.payloads(transaction))
         merged = summarise(
             with_computed_once(staged, "json", compact_object("object_value")),
             ["feed", "coalesce(json, object_value) AS object_value"],
@@ -168,7 +180,7 @@ def extend_time_dimension(
     is read from the warehouse and no longer from the source.
     """
     with Warehouse(spark, source, warehouse).transaction() as transaction:
-        payloads = valid_deliveries(transaction.read(STAGED_DELIVERIES))
+        payloads = DELIVERY_FEED.valid_payloads(transaction)
         named = payloads.selectExpr("order_ts AS ts").distinct().where("ts IS NOT NULL")
         missing = named.join(transaction.read(TIMES).select("ts").distinct(), "ts", "left_anti")
         added = transaction.append(

@@ -8,12 +8,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wagewheel.feeds import COURIER_FEED, DELIVERY_FEED, Feed
 from wagewheel.feeds.payloads import (
     IS_READABLE,
     REQUIRED_COURIER_FIELDS,
     REQUIRED_DELIVERY_FIELDS,
-    valid_couriers,
-    valid_deliveries,
     with_fields,
 )
 from wagewheel.functions.values import as_money, as_rate
@@ -21,8 +20,8 @@ from wagewheel.operators.grouping import summarise
 from wagewheel.rules import STANDARD_RULES, TOP_RATE, Rules
 from wagewheel.schema import (
     AMOUNTS,
-    COURIER_MONTH,
     COURIERS,
+    COURIER_MONTH,
     DELIVERIES,
     LEDGER,
     ORDERS,
@@ -42,10 +41,7 @@ class Check(NamedTuple):
     applies: str = "true"
 
 
-REQUIRED_FIELDS = {
-    STAGED_COURIERS: REQUIRED_COURIER_FIELDS,
-    STAGED_DELIVERIES: REQUIRED_DELIVERY_FIELDS,
-}
+REQUIRED_FIELDS = {COURIER_FEED: REQUIRED_COURIER_FIELDS, DELIVERY_FEED: REQUIRED_DELIVERY_FIELDS}
 REQUIRED_COLUMNS = {
     ORDERS: ("order_key", "order_status", "timestamp_id"),
     TIMES: ("ts", "ts_year", "ts_month"),
@@ -89,11 +85,12 @@ def dq_not_null(spark: SparkSession, location: str) -> DataFrame:
     def nulls(table: Table, rows: DataFrame, names: Sequence[str]) -> DataFrame:
         return count_violations(table, rows, {name: Check(f"{name} IS NULL") for name in names})
 
-    def fields(table: Table, names: Sequence[str]) -> DataFrame:
-        return with_fields(tables.read(table), names).where(IS_READABLE).select("fields.*")
+    def null_fields(feed: Feed, names: Sequence[str]) -> DataFrame:
+        readable = with_fields(feed.payloads(tables), names).where(IS_READABLE)
+        return nulls(feed.staging, readable.select("fields.*"), names)
 
     return _union(
-        *(nulls(table, fields(table, names), names) for table, names in REQUIRED_FIELDS.items()),
+        *(null_fields(feed, names) for feed, names in REQUIRED_FIELDS.items()),
         *(nulls(table, tables.read(table), names) for table, names in REQUIRED_COLUMNS.items()),
     )
 
@@ -114,7 +111,7 @@ def dq_check(spark: SparkSession, location: str) -> DataFrame:
         "tip_sum": holds("tip_sum", "tip_sum >= 0"),
     }
     ledger = {amount: holds(amount, f"{amount} >= 0") for amount in AMOUNTS}
-    payloads = with_fields(tables.read(STAGED_DELIVERIES), list(staged), defaults={})
+    payloads = with_fields(DELIVERY_FEED.payloads(tables), list(staged), defaults={})
     return _union(
         count_violations(STAGED_DELIVERIES, payloads, staged),
         count_violations(DELIVERIES, tables.read(DELIVERIES), core),
@@ -130,8 +127,8 @@ def dq_unique(spark: SparkSession, location: str) -> DataFrame:
         rows = tables.read(table) if rows is None else rows
         return rows.selectExpr(f"'{table.name}.{rule}' AS rule_name", f"string({key}) AS key_value")
 
-    couriers = valid_couriers(tables.read(STAGED_COURIERS))
-    deliveries = valid_deliveries(tables.read(STAGED_DELIVERIES))
+    couriers = COURIER_FEED.valid_payloads(tables)
+    deliveries = DELIVERY_FEED.valid_payloads(tables)
     all_keys = _union(
         keys(STAGED_DELIVERIES, "order_id", "order_key", deliveries),
         keys(STAGED_COURIERS, "_id", "courier_key", couriers),

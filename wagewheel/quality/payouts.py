@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagewheel.feeds.payloads import valid_deliveries
+from wagewheel.feeds import DELIVERY_FEED
 from wagewheel.feeds.resolution import latest_per_order
 from wagewheel.operators.grouping import summarise
 from wagewheel.operators.ordered import scan_groups
@@ -12,7 +12,7 @@ from wagewheel.operators.skew import salted_join, with_group_totals
 from wagewheel.pay.ledger import HOLD_REASON, month_measures
 from wagewheel.pay.orders import priced_orders, settled_orders
 from wagewheel.rules import STANDARD_RULES, Rules
-from wagewheel.schema import COURIER_MONTH, STAGED_DELIVERIES
+from wagewheel.schema import COURIER_MONTH
 from wagewheel.sources.scratch import materialize
 from wagewheel.sources.warehouse import open_tables
 
@@ -66,7 +66,7 @@ def courier_peak_load(spark: SparkSession, location: str) -> DataFrame:
     the ratings of several people decide one tier. An order is open from its order time
     until its delivery time, both as its latest valid payload gives them.
     """
-    deliveries = valid_deliveries(open_tables(spark, location).read(STAGED_DELIVERIES))
+    deliveries = DELIVERY_FEED.valid_payloads(open_tables(spark, location))
     timed = latest_per_order(deliveries).where("delivery_ts > order_ts")
     trips = materialize(timed.select("id", "courier_key", "order_ts", "delivery_ts"))
     movements = "stack(2, order_ts, 1, delivery_ts, -1) AS (instant, change)"

@@ -7,21 +7,15 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wagewheel.feeds import DELIVERY_FEED
 from wagewheel.feeds.pages import all_records, distinct_pages
-from wagewheel.feeds.payloads import valid_deliveries, with_fields
+from wagewheel.feeds.payloads import with_fields
 from wagewheel.functions.literals import sql_literal
 from wagewheel.operators.grouping import summarise
 from wagewheel.operators.sampling import stratified_sample
 from wagewheel.reports.settlements import order_pay
 from wagewheel.rules import STANDARD_RULES, Rules
-from wagewheel.schema import (
-    COURIER_MONTH,
-    DELIVERY_PAGES,
-    EXACT_PAY,
-    PERIOD,
-    SALES,
-    STAGED_DELIVERIES,
-)
+from wagewheel.schema import COURIER_MONTH, DELIVERY_PAGES, EXACT_PAY, PERIOD, SALES
 from wagewheel.sources.scratch import materialize
 from wagewheel.sources.warehouse import open_tables
 
@@ -113,7 +107,7 @@ def approx_hot_keys(spark: SparkSession, location: str, *, share: float = 0.015)
             )
         )
 
-    couriers = hot("courier", valid_deliveries(tables.read(STAGED_DELIVERIES)), "courier_key")
+    couriers = hot("courier", DELIVERY_FEED.valid_payloads(tables), "courier_key")
     return couriers.union(hot("order", tables.read(SALES), "order_id"))
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wagewheel.feeds import COURIER_FEED, DELIVERY_FEED, for_both_feeds
 from wagewheel.feeds.pages import finished_paths, followed_pages, sightings, with_record_count
-from wagewheel.feeds.payloads import valid_couriers
+from wagewheel.feeds.payloads import IS_VALID, check_couriers
 from wagewheel.operators.grouping import latest_per_key, summarise
 from wagewheel.operators.skew import with_group_totals
 from wagewheel.rules import STANDARD_RULES, Rules
-from wagewheel.schema import COURIER_PAGES, COURIERS, DELIVERY_PAGES, RECENCY, STAGED_DELIVERIES
+from wagewheel.schema import COURIERS, COURIER_PAGES, DELIVERY_PAGES, RECENCY, STAGED_DELIVERIES
 from wagewheel.sources.folder import Tables
 from wagewheel.sources.scratch import Materialized, materialize
 from wagewheel.sources.warehouse import open_tables
@@ -100,7 +100,7 @@ def courier_roster_diff(spark: SparkSession, location: str) -> DataFrame:
     pages = tables.read(COURIER_PAGES)
     paths = finished_paths(COURIER_FEED, with_record_count(pages)).rows
     seen = sightings(COURIER_FEED, pages, paths, STANDARD_RULES)
-    served = valid_couriers(seen.withColumnRenamed("run_ts", "update_ts"))
+    served = check_couriers(seen.withColumnRenamed("run_ts", "update_ts")).where(IS_VALID)
     roster = latest_per_key(served, ["courier_key"], RECENCY).selectExpr(
         "courier_key", "courier_name AS feed_name", "update_ts AS last_seen"
     )

@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagewheel.feeds.payloads import valid_couriers, valid_deliveries
+from wagewheel.feeds import COURIER_FEED, DELIVERY_FEED
 from wagewheel.operators.components import connected_components
 from wagewheel.operators.grouping import summarise
 from wagewheel.operators.ordered import scan_groups
 from wagewheel.operators.skew import with_group_totals
-from wagewheel.schema import RECENCY, STAGED_COURIERS, STAGED_DELIVERIES
+from wagewheel.schema import RECENCY
 from wagewheel.sources.scratch import materialize
 from wagewheel.sources.warehouse import open_tables
 
 
 def courier_name_history(spark: SparkSession, location: str) -> DataFrame:
     """Each courier's names in sequence. A name that returns after another is a new version."""
-    couriers = valid_couriers(open_tables(spark, location).read(STAGED_COURIERS))
+    couriers = COURIER_FEED.valid_payloads(open_tables(spark, location))
     payloads = scan_groups(
         materialize(couriers.select("courier_key", "courier_name", *RECENCY)),
         ["courier_key"],
@@ -50,7 +50,7 @@ def delivery_corrections(spark: SparkSession, location: str) -> DataFrame:
 
     Typed values are compared, so another spelling or a new address is no correction.
     """
-    deliveries = valid_deliveries(open_tables(spark, location).read(STAGED_DELIVERIES))
+    deliveries = DELIVERY_FEED.valid_payloads(open_tables(spark, location))
     terms = "struct(courier_key, rate, tip_sum) AS terms"
     payloads = materialize(deliveries.selectExpr("id", "order_key", *RECENCY, terms))
     return (
@@ -77,7 +77,7 @@ def handover_groups(spark: SparkSession, location: str) -> DataFrame:
     smallest courier key. The couriers of an order are linked to one of them, not pairwise,
     so the graph has no more edges than there are payloads.
     """
-    deliveries = valid_deliveries(open_tables(spark, location).read(STAGED_DELIVERIES))
+    deliveries = DELIVERY_FEED.valid_payloads(open_tables(spark, location))
     assignments = with_group_totals(
         materialize(deliveries.select("order_key", "courier_key").distinct()),
         ["order_key"],

@@ -4,24 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagewheel.feeds import for_both_feeds
-from wagewheel.feeds.payloads import valid_couriers, valid_deliveries
+from wagewheel.feeds import COURIER_FEED, DELIVERY_FEED, for_both_feeds
 from wagewheel.functions import json_text
 from wagewheel.operators.columns import with_computed_once
 from wagewheel.operators.grouping import summarise
-from wagewheel.schema import STAGED_COURIERS, STAGED_DELIVERIES
 from wagewheel.sources.warehouse import open_tables
 
 
 def parse_couriers(spark: SparkSession, location: str) -> DataFrame:
     """Every staged courier payload that has a key and a name, as a typed row."""
-    couriers = valid_couriers(open_tables(spark, location).read(STAGED_COURIERS))
+    couriers = COURIER_FEED.valid_payloads(open_tables(spark, location))
     return couriers.select("id", "courier_key", "courier_name", "update_ts")
 
 
 def parse_deliveries(spark: SparkSession, location: str) -> DataFrame:
     """Every valid staged delivery payload as a typed row; see `check_deliveries`."""
-    return valid_deliveries(open_tables(spark, location).read(STAGED_DELIVERIES)).select(
+    return DELIVERY_FEED.valid_payloads(open_tables(spark, location)).select(
         "id",
         "order_key",
         "delivery_id",
@@ -41,7 +39,7 @@ def payload_field_profile(spark: SparkSession, location: str) -> DataFrame:
     A name or type that starts or stops appearing is a sign that a feed's schema has drifted.
     """
     tables = open_tables(spark, location)
-    staged = for_both_feeds(lambda feed: tables.read(feed.staging))
+    staged = for_both_feeds(lambda feed: feed.payloads(tables))
     tagged = json_text.parse_whole(json_text.tag_strings("object_value"), "map<string,string>")
     parsed = with_computed_once(staged, "fields", tagged)
     names = "map_keys(fields)"

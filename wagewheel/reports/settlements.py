@@ -11,7 +11,7 @@ from wagewheel.operators.grouping import summarise
 from wagewheel.pay.ledger import IS_PAYABLE, MONTH_RATING, mean_in_tenths, settle, settlements
 from wagewheel.pay.orders import priced_orders, settled_orders, totalled_orders
 from wagewheel.rules import STANDARD_RULES, TOP_RATE, Rules, Tier
-from wagewheel.schema import COURIER_MONTH, COURIERS, LEDGER, MEASURES, PERIOD, TOTAL
+from wagewheel.schema import COURIERS, COURIER_MONTH, LEDGER, MEASURES, PERIOD, TOTAL
 from wagewheel.sources.scratch import materialize
 from wagewheel.sources.warehouse import open_tables
 

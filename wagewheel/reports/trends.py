@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagewheel.feeds.payloads import valid_deliveries
+from wagewheel.feeds import DELIVERY_FEED
 from wagewheel.feeds.resolution import latest_per_order
 from wagewheel.functions.values import month_number
 from wagewheel.operators.grouping import summarise
@@ -12,15 +12,7 @@ from wagewheel.operators.ordered import scan_groups
 from wagewheel.pay.ledger import IS_PAYABLE, MONTH_RATING, settlements, summed_pay
 from wagewheel.pay.orders import settled_orders
 from wagewheel.rules import STANDARD_RULES, Rules
-from wagewheel.schema import (
-    AMOUNTS,
-    COURIER_MONTH,
-    EXACT_PAY,
-    LEDGER,
-    PERIOD,
-    STAGED_DELIVERIES,
-    TOTAL,
-)
+from wagewheel.schema import AMOUNTS, COURIER_MONTH, EXACT_PAY, LEDGER, PERIOD, TOTAL
 from wagewheel.sources.scratch import materialize
 from wagewheel.sources.warehouse import open_tables
 
@@ -164,7 +156,7 @@ def month_boundary_deliveries(
     tables, tariff = open_tables(spark, location), rules.tariff
     delivery_month = ["delivery_year", "delivery_month"]
     delivered = materialize(
-        latest_per_order(valid_deliveries(tables.read(STAGED_DELIVERIES))).selectExpr(
+        latest_per_order(DELIVERY_FEED.valid_payloads(tables)).selectExpr(
             "order_key",
             "year(delivery_ts) AS delivery_year",
             "month(delivery_ts) AS delivery_month",

@@ -91,6 +91,7 @@ class Tariff:
         return [tier.minimum or Decimal(0) for tier in self.tiers]
 
 
+# The agreed tariff: tier, share of the order total, minimum per order, upper rating edge.
 STANDARD_TARIFF = Tariff(
     (
         Tier(1, Decimal("0.05"), Decimal(100), upper=Decimal(4)),

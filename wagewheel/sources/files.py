@@ -26,14 +26,14 @@ class FileSystem:
         matches = self._fs.globStatus(self._path(pattern)) or []
         return [match.getPath().toString() for match in matches]
 
-    def hold_more_than(self, files: Iterable[str], limit: int) -> bool:
-        """Whether the files add up to more than `limit` bytes; stops as soon as they do."""
+    def size_up_to(self, files: Iterable[str], limit: int) -> int:
+        """The files' total size in bytes, or `limit` as soon as they reach it."""
         total = 0
         for file in files:
             total += self._fs.getFileStatus(self._path(file)).getLen()
-            if total > limit:
-                return True
-        return False
+            if total >= limit:
+                return limit
+        return total
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))

@@ -12,6 +12,7 @@ from wagewheel.schema import WORKFLOW_STATE
 from wagewheel.sources.folder import Tables
 from wagewheel.sources.warehouse import Transaction
 
+# Where a load starts if it has no mark of its own yet.
 INITIAL_MARK = datetime(2025, 1, 1)
 
 

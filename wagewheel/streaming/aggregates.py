@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagewheel.feeds.payloads import IS_VALID, check_deliveries
+from wagewheel.feeds import DELIVERY_FEED
+from wagewheel.feeds.payloads import IS_VALID
 from wagewheel.operators.grouping import summarise
 from wagewheel.operators.merge import upsert
 from wagewheel.pay.orders import sales_per_order
 from wagewheel.rules import LOW_RATING
-from wagewheel.schema import SALES, STAGED_DELIVERIES, TIME, TOTAL, Table
+from wagewheel.schema import SALES, TIME, TOTAL, Table
 from wagewheel.sources.warehouse import Warehouse
 from wagewheel.streaming.runner import UNTIL_DRAINED, Schedule, Stream
 
@@ -54,7 +55,7 @@ def stream_intake_windows(
     """Monitor delivery staging per quarter hour: volume, invalid rows, low ratings and tips."""
     stream = Stream("intake_windows", Warehouse(spark, source, warehouse), schedule)
     windows = summarise(
-        check_deliveries(stream.read(STAGED_DELIVERIES)),
+        stream.checked_payloads(DELIVERY_FEED),
         ["window(update_ts, '15 minutes') AS quarter_hour"],
         payloads="count(*)",
         invalid_payloads="count(reason)",
@@ -67,9 +68,9 @@ def stream_intake_windows(
 
 
 def _keep_current(stream: Stream, table: Table, aggregate: DataFrame) -> DataFrame:
-    stream.start(
+    stream.run(
         aggregate,
         lambda transaction, changed: upsert(transaction, table, changed.rows),
         output_mode="update",
-    ).awaitTermination()
+    )
     return stream.warehouse.read(table)

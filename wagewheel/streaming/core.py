@@ -9,23 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagewheel.feeds import COURIER_FEED, DELIVERY_FEED
-from wagewheel.feeds.payloads import IS_VALID, check_couriers, check_deliveries
+from wagewheel.feeds.payloads import IS_VALID
 from wagewheel.feeds.resolution import latest_per_order, with_courier_id, with_order_id
 from wagewheel.operators.grouping import latest_per_key
 from wagewheel.operators.merge import upsert
 from wagewheel.operators.narrowing import narrowed_to
 from wagewheel.operators.skew import salted_join
 from wagewheel.plans.loading import quarantine, upsert_couriers
-from wagewheel.schema import (
-    COURIERS,
-    MONEY,
-    ORDERS,
-    RECENCY,
-    STAGED_COURIERS,
-    STAGED_DELIVERIES,
-    TIME,
-    Table,
-)
+from wagewheel.schema import COURIERS, MONEY, ORDERS, RECENCY, TIME, Table
 from wagewheel.session import concurrently
 from wagewheel.sources.scratch import Materialized
 from wagewheel.sources.warehouse import Transaction, Warehouse
@@ -69,8 +60,7 @@ def stream_load_couriers(
     No mark applies. A courier's id never changes once it is given.
     """
     stream = Stream("load_couriers", Warehouse(spark, source, warehouse), schedule)
-    checked = check_couriers(stream.read(STAGED_COURIERS))
-    stream.start(checked, _load_courier_batch).awaitTermination()
+    stream.run(stream.checked_payloads(COURIER_FEED), _load_courier_batch)
     return stream.warehouse.read(COURIERS)
 
 
@@ -88,13 +78,12 @@ def stream_late_orders(
     latest payload of a key waits. A payload whose courier is unknown is quarantined.
     """
     stream = Stream("late_orders", Warehouse(spark, source, warehouse), schedule)
-    checked = check_deliveries(stream.read(STAGED_DELIVERIES))
-    payloads = checked.drop("order_ts", "delivery_ts", "feed_sum")
+    payloads = stream.checked_payloads(DELIVERY_FEED).drop("order_ts", "delivery_ts", "feed_sum")
     orders = ARRIVED_ORDERS.conform(stream.read(ORDERS).where("order_key IS NOT NULL"))
     both = payloads.selectExpr("false AS is_order", "*").unionByName(
         orders.selectExpr("true AS is_order", "*"), allowMissingColumns=True
     )
-    stream.start(both, _match_batch).awaitTermination()
+    stream.run(both, _match_batch)
     return stream.warehouse.read(MATCHED_DELIVERIES)
 
 

@@ -13,7 +13,7 @@ from wagewheel.operators.ordered import scan_groups
 from wagewheel.pay.ledger import month_measures, with_courier_names
 from wagewheel.pay.orders import of_known_couriers, totalled_orders
 from wagewheel.rules import STANDARD_RULES, Rules, Tariff
-from wagewheel.schema import COURIER_MONTH, COURIERS, DELIVERIES, PERIOD, SETTLEMENT, Table
+from wagewheel.schema import COURIERS, COURIER_MONTH, DELIVERIES, PERIOD, SETTLEMENT, Table
 from wagewheel.session import concurrently
 from wagewheel.sources.scratch import Materialized, materialize, scratch_scope
 from wagewheel.sources.warehouse import Transaction, Warehouse
@@ -60,7 +60,7 @@ def stream_ledger(
     stream = Stream("ledger", Warehouse(spark, source, warehouse), schedule)
     with scratch_scope(spark):
         months = month_measures(_delivered_orders(stream, rules, "total_sum"), rules)
-        stream.start(months, store, output_mode="update").awaitTermination()
+        stream.run(months, store, output_mode="update")
     return stream.warehouse.read(LIVE_LEDGER)
 
 
@@ -78,10 +78,10 @@ def stream_tier_changes(
     """
     stream = Stream("tier_changes", Warehouse(spark, source, warehouse), schedule)
     with scratch_scope(spark):
-        stream.start(
+        stream.run(
             _delivered_orders(stream, rules).select("id", *COURIER_MONTH, "rate"),
             lambda transaction, batch: _log_tier_changes(transaction, batch, rules.tariff),
-        ).awaitTermination()
+        )
     return stream.warehouse.read(TIER_CHANGES)
 
 

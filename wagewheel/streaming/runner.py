@@ -8,11 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wagewheel.feeds import Feed
+from wagewheel.operators.spreading import spread
 from wagewheel.schema import Table
 from wagewheel.sources.files import FileSystem
 from wagewheel.sources.scratch import Materialized, materialize
 from wagewheel.sources.warehouse import Transaction, Warehouse
 
+ApplyBatch = Callable[[Transaction, Materialized], object]
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -42,12 +46,16 @@ class Stream:
     def read(self, table: Table) -> DataFrame:
         return self.warehouse.source.stream(table, self.schedule.max_files_per_batch)
 
+    def checked_payloads(self, feed: Feed) -> DataFrame:
+        """The feed's staged payloads with their typed fields and `reason`."""
+        landed = self.warehouse.source.read(feed.staging)
+        return feed.check(spread(self.read(feed.staging), "id", sized_like=landed))
+
+    def run(self, rows: DataFrame, apply_batch: ApplyBatch, *, output_mode: str = "append") -> None:
+        wait_for(self.start(rows, apply_batch, output_mode=output_mode))
+
     def start(
-        self,
-        rows: DataFrame,
-        apply_batch: Callable[[Transaction, Materialized], object],
-        *,
-        output_mode: str = "append",
+        self, rows: DataFrame, apply_batch: ApplyBatch, *, output_mode: str = "append"
     ) -> StreamingQuery:
         """Call `apply_batch` for every batch that has rows, inside a transaction.
 
@@ -77,3 +85,11 @@ class Stream:
             .foreachBatch(commit_batch)
             .start()
         )
+
+
+def wait_for(query: StreamingQuery) -> None:
+    """Wait until the stream ends. If the wait is interrupted, the stream does not run on."""
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

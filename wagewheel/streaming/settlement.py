@@ -17,12 +17,12 @@ from wagewheel.plans.ledger import merge_ledger
 from wagewheel.plans.loading import merge_couriers, merge_deliveries
 from wagewheel.plans.staging import merge_sightings
 from wagewheel.rules import STANDARD_RULES, Rules
-from wagewheel.schema import COURIER_MONTH, COURIERS, LEDGER, TIME, Table
+from wagewheel.schema import COURIERS, COURIER_MONTH, LEDGER, TIME, Table
 from wagewheel.session import concurrently
 from wagewheel.sources.scratch import Materialized
 from wagewheel.sources.state import find_mark, read_mark, set_mark, set_offset
 from wagewheel.sources.warehouse import Transaction, Warehouse
-from wagewheel.streaming.runner import EVERY_QUARTER_HOUR, UNTIL_DRAINED, Schedule, Stream
+from wagewheel.streaming.runner import EVERY_QUARTER_HOUR, UNTIL_DRAINED, Schedule, Stream, wait_for
 
 
 def open_pages_table(feed: Feed) -> Table:
@@ -50,10 +50,10 @@ def stream_stage_deliveries(
     staged with the batch that completes it. Unlike the batch job, no page is read twice.
     """
     stream = Stream("stage_deliveries", Warehouse(spark, source, warehouse), schedule)
-    stream.start(
+    stream.run(
         _good_pages(stream, DELIVERY_FEED),
         lambda transaction, batch: _stage_batch(transaction, DELIVERY_FEED, batch.rows, rules),
-    ).awaitTermination()
+    )
     return stream.warehouse.read(DELIVERY_FEED.staging)
 
 
@@ -98,7 +98,7 @@ def stream_settlement(
     into batches. They stay in the ledger but are not returned.
     """
     store = Warehouse(spark, source, warehouse)
-    start_settlement_stream(store, rules, schedule).awaitTermination()
+    wait_for(start_settlement_stream(store, rules, schedule))
     if find_mark(store.snapshot(), _start_mark_key(DELIVERY_FEED)) is None:
         _settle_without_pages(store, rules)
     final = store.snapshot()

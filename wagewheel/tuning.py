@@ -23,7 +23,7 @@ class Limit:
 HOT_KEY_ROWS = Limit("spark.wagewheel.hotKeyRows", 100_000)
 # A feed run with more pages than this is followed block by block.
 WALK_LINKS = Limit("spark.wagewheel.walkLinks", 16_384)
-# A table up to this size is joined with a batch as it is, without narrowing it first.
+# A table under this size is joined with a batch as it is, without narrowing it first.
 SMALL_TABLE_BYTES = Limit("spark.wagewheel.smallTableBytes", 1024**3)
 # The most ids or key hashes, at eight bytes each, that are broadcast to spare a shuffle.
 BROADCAST_KEYS = Limit("spark.wagewheel.broadcastKeys", 2_000_000)
