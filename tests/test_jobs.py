@@ -127,7 +127,24 @@ def test_waiting_deliveries_are_loaded_later_unless_overtaken(spark, tmp_path, r
     land(source, courier_pages=feed_run(1, "2026-01-03", [BO]), dm_orders=[(4, "o4", "CLOSED", 1)])
     settlement_run(spark, source, root)
     assert stored(DELIVERIES, "order_id", "rate") == [(1, 5), (2, 2), (4, 4)]
-    assert stored(UNRESOLVED, "order_key") == [("o1",)]
+    assert stored(UNRESOLVED) == []
+
+
+def test_overtaken_delivery_counts_again_once_it_is_served_again(spark, tmp_path, root, stored):
+    by_bo, by_ann = delivery("o1", "bo", 1), delivery("o1", "ann", 5)
+    source = shop(
+        tmp_path,
+        dm_couriers=[(1, "ann", "Ann")],
+        api_deliveries=[(1, compact(by_bo), "2026-01-01"), (2, compact(by_ann), "2026-01-02")],
+    )
+    load_deliveries(spark, source, root)
+    land(source, delivery_pages=feed_run(1, "2026-01-03", [by_bo]))
+    stage_deliveries(spark, source, root)
+    load_deliveries(spark, source, root)
+    assert stored(UNRESOLVED, "id", "update_ts", "superseded") == [(1, at("2026-01-03"), False)]
+    land(source, api_couriers=[(1, compact(BO), "2026-01-04")])
+    load_couriers(spark, source, root)
+    assert rows_of(load_deliveries(spark, source, root), "rate") == [(1,)]
 
 
 def test_staging_takes_the_cutoff_as_a_parameter(spark, tmp_path):

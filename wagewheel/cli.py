@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Mapping, Sequence
 from datetime import datetime
@@ -26,6 +27,8 @@ _RULE_OPTIONS = ("cutoff", "closed_status", "fee_share", "payout_share")
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("wagewheel").setLevel(logging.INFO)
     if args.command == "init":
         initialise(Warehouse(build_session(), args.source, args.warehouse))
     elif args.command == "table":

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wagewheel.operators.grouping import latest_per_key
+from wagewheel.operators.grouping import latest_per_key, summarise
 from wagewheel.operators.narrowing import narrowed_to
-from wagewheel.operators.skew import salted_join
+from wagewheel.operators.skew import with_group_totals
 from wagewheel.schema import RECENCY
-from wagewheel.sources.scratch import Materialized
+from wagewheel.sources.scratch import Materialized, materialize
 
 
 def with_courier_id(payloads: DataFrame, couriers: DataFrame, how: str = "inner") -> DataFrame:
@@ -31,26 +31,45 @@ def with_order_id(winners: Materialized, orders: DataFrame) -> DataFrame:
     return winners.rows.join(narrowed_to(known, winners, ["order_key"]), "order_key")
 
 
-def unresolved_payloads(payloads: Materialized, winners: DataFrame, orders: DataFrame) -> DataFrame:
+def unresolved_payloads(payloads: Materialized, orders: DataFrame) -> DataFrame:
     """The payloads whose courier, order or both are `missing`.
 
-    `payloads` has a null `courier_id` for an unknown courier, and `winners` holds the
-    latest of the others for each order key. A payload is `superseded` if a later one can
-    be loaded for its order; it must then never be loaded, even once its courier arrives.
+    `payloads` has a null `courier_id` for an unknown courier. A payload is `superseded` if
+    a later one can be loaded for its order; it must then never be loaded, even once its
+    courier arrives. The few keys in trouble are found first, without moving any text.
     """
-    recency = f"struct({', '.join(RECENCY)})"
-    known_keys = narrowed_to(orders.select("order_key"), payloads, ["order_key"]).distinct()
-    lookup = known_keys.selectExpr("order_key", "true AS has_order").join(
-        winners.selectExpr("order_key", f"{recency} AS winner"), "order_key", "left"
+    keys = summarise(payloads.rows, ["order_key"], lacks_courier="any(courier_id IS NULL)")
+    known = _known_order_keys(orders, payloads).selectExpr("order_key", "true AS has_order")
+    troubled = materialize(
+        keys.join(known, "order_key", "left").where("lacks_courier OR has_order IS NULL")
+    )
+    versions = payloads.derive(
+        lambda rows: narrowed_to(rows, troubled, ["order_key"]).join(troubled.rows, "order_key")
     )
-    matched = salted_join(payloads, lookup, ["order_key"], "left", spread_by="id")
-    return matched.where("courier_id IS NULL OR has_order IS NULL").selectExpr(
-        "id",
-        "object_value",
-        "update_ts",
-        "order_key",
-        "courier_key",
-        "CASE WHEN has_order THEN 'courier' WHEN courier_id IS NULL THEN 'both' ELSE 'order' END"
-        " AS missing",
-        f"(winner > {recency}) IS TRUE AS superseded",
+    recency = f"struct({', '.join(RECENCY)})"
+    is_resolved = "(has_order IS NOT NULL AND courier_id IS NOT NULL)"
+    winner = f"max(IF({is_resolved}, {recency}, NULL))"
+    return (
+        with_group_totals(versions, ["order_key"], winner=winner)
+        .where(f"NOT {is_resolved}")
+        .selectExpr(
+            "*",
+            """CASE WHEN has_order THEN 'courier'
+                    WHEN courier_id IS NULL THEN 'both'
+                    ELSE 'order' END AS missing""",
+            f"(winner > {recency}) IS TRUE AS superseded",
+        )
     )
+
+
+def keys_with_arrivals(unresolved: DataFrame, couriers: DataFrame, orders: DataFrame) -> DataFrame:
+    """The order keys of those unresolved payloads for which something missing is now there."""
+    wanted = materialize(unresolved.select("order_key", "courier_key", "missing").distinct())
+    courier_came = with_courier_id(wanted.rows.where("missing <> 'order'"), couriers)
+    lacked_order = wanted.rows.where("missing <> 'courier'").select("order_key").distinct()
+    order_came = lacked_order.join(_known_order_keys(orders, wanted), "order_key")
+    return order_came.union(courier_came.select("order_key"))
+
+
+def _known_order_keys(orders: DataFrame, batch: Materialized) -> DataFrame:
+    return narrowed_to(orders.select("order_key"), batch, ["order_key"]).distinct()

@@ -1,6 +1,6 @@
 """Batch jobs that write.
 
 A job takes the folder of its input tables, `source`, and the folder of the `warehouse` that
-it keeps. Without a warehouse it makes a trial run in a fresh folder. The steps that jobs are
-made of take an open transaction, so that several can be committed as one.
+it keeps. Without a warehouse it makes a trial run in a temporary folder. The steps that jobs
+are made of take an open transaction, so that several can be committed as one.
 """

@@ -1,7 +1,7 @@
 """Files for use outside the warehouse. Each job returns its rows as read back from them.
 
 `location` is a warehouse or a folder of tables. Without a `destination` the files go to a
-fresh folder inside the cluster's shared one.
+temporary folder inside the cluster's shared one.
 """
 
 from __future__ import annotations

@@ -6,6 +6,7 @@ held-back settlements with its reason, and leaves that table once it is sound.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -37,6 +38,8 @@ from wagewheel.sources.scratch import Materialized, materialize
 from wagewheel.sources.state import read_mark
 from wagewheel.sources.warehouse import Transaction, Warehouse
 
+_log = logging.getLogger(__name__)
+
 # The month before the standard cut-off and the month that it cuts in two.
 DEFAULT_BACKFILL = ((2025, 5), (2025, 6))
 
@@ -126,8 +129,10 @@ def _judge(computed: DataFrame, strict: bool = False, lasting: bool = False) ->
     judged = materialize(
         computed.selectExpr("*", f"{HOLD_REASON} AS reason"), lasting=lasting, held="count(reason)"
     )
-    if strict and judged.metrics["held"]:
-        raise InvalidRowsError(f"{judged.metrics['held']} settlements are null or negative")
+    if held := judged.metrics["held"]:
+        if strict:
+            raise InvalidRowsError(f"{held} settlements have a null or negative amount")
+        _log.info("%d of %d settlements are held back", held, judged.count)
     return judged
 
 

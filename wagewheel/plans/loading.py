@@ -6,22 +6,26 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wagewheel.errors import InvalidRowsError
 from wagewheel.feeds import COURIER_FEED, DELIVERY_FEED, Feed
 from wagewheel.feeds.payloads import IS_VALID, check_couriers, check_deliveries
 from wagewheel.feeds.resolution import (
+    keys_with_arrivals,
     latest_per_order,
     unresolved_payloads,
     with_courier_id,
     with_order_id,
 )
 from wagewheel.operators.grouping import latest_per_key
-from wagewheel.operators.merge import mirror, upsert
+from wagewheel.operators.merge import delete_matching, upsert
+from wagewheel.operators.narrowing import narrowed_to
 from wagewheel.operators.spreading import spread
 from wagewheel.schema import (
     COURIERS,
     DELIVERIES,
+    DELIVERY_TERMS,
     LEDGER,
     ORDERS,
     QUARANTINE,
@@ -74,30 +78,39 @@ def merge_deliveries(
     """Load the delivery payloads staged after `since`, or all, and move the mark past them.
 
     A payload whose courier or order has not arrived waits in the table of unresolved
-    deliveries, and every later load offers it again. Returns the deliveries that changed.
+    deliveries, and a later load takes it from there. Returns the deliveries that changed.
     """
-    checked = check_deliveries(_offered_deliveries(transaction, since))
-    matched = with_courier_id(
-        checked.drop("order_ts", "delivery_ts", "feed_sum"), transaction.read(COURIERS), "left"
-    )
-    batch = _take_batch(transaction, DELIVERY_FEED, matched, since, strict)
-    if not batch.count:
+    staged = spread(transaction.read_after(STAGED_DELIVERIES, since), "id")
+    checked = _with_delivery_fields(transaction, staged.selectExpr("*", "false AS given_up"))
+    batch = _take_batch(transaction, DELIVERY_FEED, checked, since, strict)
+    offered = batch.where(IS_VALID)
+    revisited = _revisit_unresolved(transaction, offered.rows)
+    if revisited.count:
+        not_served_again = revisited.rows.join(offered.rows, "id", "left_anti")
+        both = offered.rows.unionByName(not_served_again)
+        offered = Materialized(both, offered.count + revisited.count)
+    if not offered.count:
         return Materialized(DELIVERIES.empty(transaction.spark), 0)
+    orders = transaction.read(ORDERS)
 
-    valid, orders = batch.where(IS_VALID), transaction.read(ORDERS)
-    winners = materialize(latest_per_order(valid.rows.where("courier_id IS NOT NULL")))
+    def load_winners() -> Materialized:
+        loadable = offered.rows.where("courier_id IS NOT NULL AND NOT given_up")
+        winners = materialize(latest_per_order(loadable).select("order_key", *DELIVERY_TERMS))
+        return upsert(transaction, DELIVERIES, with_order_id(winners, orders))
 
     def keep_unresolved() -> None:
-        unresolved = unresolved_payloads(valid, winners.rows, orders)
-        given_up = transaction.read(UNRESOLVED).where("superseded")
-        not_served_again = given_up.join(batch.rows, "id", "left_anti")
-        mirror(transaction, UNRESOLVED, unresolved.unionByName(not_served_again))
+        unresolved = unresolved_payloads(offered, orders).withColumn(
+            "superseded", F.expr("superseded OR given_up")
+        )
+        if revisited.count:
+            delete_matching(transaction, UNRESOLVED, revisited.rows.select("id"))
+        transaction.append(UNRESOLVED, unresolved)
 
     changed, *_ = concurrently(
         transaction.spark,
-        lambda: upsert(transaction, DELIVERIES, with_order_id(winners, orders)),
-        lambda: quarantine(transaction, DELIVERY_FEED, batch.rows),
+        load_winners,
         keep_unresolved,
+        lambda: quarantine(transaction, DELIVERY_FEED, batch.rows),
     )
     return changed
 
@@ -132,11 +145,24 @@ def load_deliveries(
     return store.read(DELIVERIES)
 
 
-def _offered_deliveries(transaction: Transaction, since: datetime | None) -> DataFrame:
-    """The newly staged payloads and those that are still waiting for a courier or order."""
-    staged = transaction.read_after(STAGED_DELIVERIES, since)
-    waiting = transaction.read(UNRESOLVED).where("NOT superseded").join(staged, "id", "left_anti")
-    return spread(staged, "id").unionByName(STAGED_DELIVERIES.conform(waiting))
+def _with_delivery_fields(transaction: Transaction, payloads: DataFrame) -> DataFrame:
+    checked = check_deliveries(payloads).drop("order_ts", "delivery_ts", "feed_sum")
+    return with_courier_id(checked, transaction.read(COURIERS), "left")
+
+
+def _revisit_unresolved(transaction: Transaction, fresh: DataFrame) -> Materialized:
+    """The waiting payloads of every order key that has a fresh payload or a new arrival.
+
+    Nothing can have changed for the others, so a long backlog costs only a scan of its keys.
+    """
+    waiting = transaction.read(UNRESOLVED)
+    if not transaction.has_files(UNRESOLVED):
+        return Materialized(waiting, 0)
+    arrivals = keys_with_arrivals(waiting, transaction.read(COURIERS), transaction.read(ORDERS))
+    keys = materialize(arrivals.union(fresh.select("order_key")).distinct())
+    affected = narrowed_to(waiting, keys, ["order_key"]).join(keys.rows, "order_key", "left_semi")
+    payloads = affected.selectExpr(*STAGED_DELIVERIES.columns, "superseded AS given_up")
+    return materialize(_with_delivery_fields(transaction, payloads))
 
 
 def _take_batch(

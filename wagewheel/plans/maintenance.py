@@ -22,6 +22,7 @@ from wagewheel.plans.loading import merge_deliveries
 from wagewheel.schema import (
     COURIERS,
     DELIVERIES,
+    DELIVERY_TERMS,
     ORDERS,
     QUARANTINE,
     RECENCY,
@@ -65,9 +66,7 @@ def unresolved_deliveries(
         valid = DELIVERY_FEED.valid_payloads(transaction)
         keyed = valid.selectExpr(*STAGED_DELIVERIES.columns, "order_key", "courier_key")
         payloads = materialize(with_courier_id(keyed, transaction.read(COURIERS), "left"))
-        winners = latest_per_order(payloads.rows.where("courier_id IS NOT NULL"))
-        unresolved = unresolved_payloads(payloads, winners, transaction.read(ORDERS))
-        transaction.replace(UNRESOLVED, unresolved)
+        transaction.replace(UNRESOLVED, unresolved_payloads(payloads, transaction.read(ORDERS)))
         behind_mark = is_behind_mark(transaction, DELIVERY_FEED.load_workflow)
     return store.read(UNRESOLVED).selectExpr(
         "id", "order_key", "courier_key", "update_ts", "missing", f"{behind_mark} AS behind_mark"
@@ -86,16 +85,15 @@ def late_delivery_retry(
     with store.transaction() as transaction:
         behind_mark = is_behind_mark(transaction, DELIVERY_FEED.load_workflow)
         passed = DELIVERY_FEED.valid_payloads(transaction).where(behind_mark)
-        terms = ["delivery_id", "courier_id", "rate", "tip_sum"]
         winners = materialize(
             latest_per_order(with_courier_id(passed, transaction.read(COURIERS))).selectExpr(
-                "order_key", *terms, "id AS staging_id"
+                "order_key", *DELIVERY_TERMS, "id AS staging_id"
             )
         )
         delivered = transaction.read(DELIVERIES).selectExpr("order_id AS id")
         undelivered = transaction.read(ORDERS).join(delivered, "id", "left_anti")
         recovered = materialize(
-            with_order_id(winners, undelivered).select("order_id", *terms, "staging_id"),
+            with_order_id(winners, undelivered).select("order_id", *DELIVERY_TERMS, "staging_id"),
             lasting=True,
         )
         transaction.append(DELIVERIES, recovered.rows)

@@ -21,6 +21,8 @@ AMOUNTS = (
     "courier_tips_sum",
     "courier_reward_sum",
 )
+# What a delivery says about its order.
+DELIVERY_TERMS = ("delivery_id", "courier_id", "rate", "tip_sum")
 # Of two payloads for one key the later one wins; the text breaks ties, so that the
 # outcome never depends on the order of rows.
 RECENCY = ("update_ts", "object_value")

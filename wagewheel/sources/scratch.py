@@ -19,7 +19,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wagewheel.sources.files import FileSystem
+from wagewheel.sources.files import FileSystem, TemporaryFolder
 
 _log = logging.getLogger(__name__)
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -58,8 +58,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def trial_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh place for the output of a job that was given no destination."""
-    folder = f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+    """A place for the output of a job without a destination. It lasts until Spark exits."""
+    folder = f"{_temporary_folder(spark).path}/{purpose}"
     _log.info("no destination given; the %s goes to %s", purpose, folder)
     return folder
 
@@ -70,8 +70,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     Tables materialized outside any scope back a lazy result and last until Spark exits.
     """
-    parent = shared_folder(spark)
-    folder = FileSystem(spark, parent).make_temporary_folder(parent)
+    folder = _temporary_folder(spark)
     token = _scope_folder.set(folder.path)
     try:
         yield
@@ -99,10 +98,14 @@ def materialize(
     spark = reader or rows.sparkSession
     folder = _scope_folder.get()
     if folder is None or lasting:
-        parent = shared_folder(spark)
-        folder = FileSystem(spark, parent).make_temporary_folder(parent).path
+        folder = _temporary_folder(spark).path
     path = f"{folder}/{uuid4().hex}"
     watched, observation = observed(rows, metrics)
     watched.write.parquet(path)
     figures = observation.get
     return Materialized(spark.read.schema(rows.schema).parquet(path), figures["row_count"], figures)
+
+
+def _temporary_folder(spark: SparkSession) -> TemporaryFolder:
+    parent = shared_folder(spark)
+    return FileSystem(spark, parent).make_temporary_folder(parent)
