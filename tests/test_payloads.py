@@ -127,6 +127,7 @@ def test_tip_that_is_left_out_is_zero(spark):
 def test_malformed_time_is_null_and_does_not_invalidate(spark):
     bad = [
         '"0000-00-00 00:00:00"',
+        '"0000-01-01 00:00:00"',
         '"2025-02-30 10:00:00"',
         '"2025-06-20"',
         '"2025-06-20T10:00:00"',

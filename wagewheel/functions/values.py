@@ -5,7 +5,7 @@ from __future__ import annotations
 from wagewheel.functions.literals import sql_literal
 from wagewheel.schema import MONEY, TIME
 
-TIME_PATTERN = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?"
+TIME_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?"
 _AMOUNT_PATTERN = r"-?\d+(\.\d+)?([eE][+-]?\d{1,3})?"
 
 

@@ -7,8 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagewheel.operators.grouping import summarise
-from wagewheel.pay.orders import settled_orders
+from wagewheel.pay.orders import per_courier
 from wagewheel.rules import STANDARD_RULES, Rules
 from wagewheel.sources.scratch import materialize
 from wagewheel.sources.warehouse import open_tables
@@ -27,9 +26,10 @@ def courier_segments(
     The three traits are scaled to mean 0 and variance 1 and clustered with k-means.
     """
     couriers = materialize(
-        summarise(
-            settled_orders(open_tables(spark, location), rules),
-            ["courier_id"],
+        per_courier(
+            open_tables(spark, location),
+            rules,
+            by=[],
             orders_count="count(*)",
             mean_rate="avg(rate)",
             tipped_share="count_if(tip_sum > 0) / count(*)",

@@ -7,6 +7,8 @@ in which it was placed, and its amount comes from the sales lines, not from the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from wagewheel.operators.grouping import summarise
@@ -77,6 +79,15 @@ def settled_orders(tables: Tables, rules: Rules) -> DataFrame:
     return totalled_orders(tables, rules).join(deliveries, "order_id")
 
 
+def per_courier(tables: Tables, rules: Rules, by: Sequence[str], **aggregates: str) -> DataFrame:
+    """SQL aggregates over the settled orders, per `courier_id` and `by`.
+
+    Unknown couriers are dropped afterwards, so single orders are never shuffled by courier.
+    """
+    groups = summarise(delivered_orders(tables, rules), ["courier_id", *by], **aggregates)
+    return of_known_couriers(groups, tables.read(COURIERS))
+
+
 def priced_orders(settled: DataFrame, tariff: Tariff, *also_keep: str) -> DataFrame:
     """Each settled order with the tier of its courier's month and its unrounded pay."""
     orders = materialize(

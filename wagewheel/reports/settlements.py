@@ -7,9 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from wagewheel.functions.literals import sql_literal
-from wagewheel.operators.grouping import summarise
 from wagewheel.pay.ledger import IS_PAYABLE, MONTH_RATING, mean_in_tenths, settle, settlements
-from wagewheel.pay.orders import priced_orders, settled_orders, totalled_orders
+from wagewheel.pay.orders import per_courier, priced_orders, settled_orders, totalled_orders
 from wagewheel.rules import STANDARD_RULES, TOP_RATE, Rules, Tier
 from wagewheel.schema import COURIERS, COURIER_MONTH, LEDGER, MEASURES, PERIOD, TOTAL
 from wagewheel.sources.scratch import materialize
@@ -42,9 +41,10 @@ def courier_month_rating(
     spark: SparkSession, location: str, *, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Each courier's monthly rating and tier, and how many top ratings the next tier needs."""
-    return summarise(
-        settled_orders(open_tables(spark, location), rules),
-        COURIER_MONTH,
+    return per_courier(
+        open_tables(spark, location),
+        rules,
+        PERIOD,
         orders_count="count(*)",
         rate_sum="sum(rate)",
         rate_avg=f"try_cast({mean_in_tenths(*MONTH_RATING)} AS {MEASURES['rate_avg']})",

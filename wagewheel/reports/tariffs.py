@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wagewheel.functions.literals import sql_literal
 from wagewheel.operators.grouping import latest_per_key, summarise
 from wagewheel.pay.ledger import MONTH_RATING, in_month_tier, mean_in_tenths, summed_pay
-from wagewheel.pay.orders import priced_orders, settled_orders
+from wagewheel.pay.orders import per_courier, priced_orders, settled_orders
 from wagewheel.rules import STANDARD_RULES, Rules, Tariff
-from wagewheel.schema import COURIER_MONTH, EXACT_PAY, MONEY, PERIOD, TOTAL
+from wagewheel.schema import EXACT_PAY, MONEY, PERIOD, TOTAL
 from wagewheel.sources.warehouse import open_tables
 
 
@@ -49,9 +49,10 @@ def tariff_tier_costs(
 ) -> DataFrame:
     """What each tier costs per month, and how much of that tops orders up to the minimum."""
     tariff = rules.tariff
-    months = summarise(
-        settled_orders(open_tables(spark, location), rules),
-        COURIER_MONTH,
+    months = per_courier(
+        open_tables(spark, location),
+        rules,
+        PERIOD,
         tier=tariff.tier_number(*MONTH_RATING),
         orders="count(*)",
         at_minimum=in_month_tier(tariff, lambda tier: f"count_if({tier.at_minimum('total_sum')})"),
@@ -94,9 +95,10 @@ def tariff_what_if(
         f"named_struct('scenario', {sql_literal(name)}, 'pay', {scenario.month_pay})"
         for name, scenario in {**alternatives, "current": current}.items()
     )
-    months = summarise(
-        settled_orders(open_tables(spark, location), rules),
-        COURIER_MONTH,
+    months = per_courier(
+        open_tables(spark, location),
+        rules,
+        PERIOD,
         current_pay=current.month_pay,
         priced=f"array({priced})",
     )

@@ -10,7 +10,7 @@ from wagewheel.functions.values import month_number
 from wagewheel.operators.grouping import summarise
 from wagewheel.operators.ordered import scan_groups
 from wagewheel.pay.ledger import IS_PAYABLE, MONTH_RATING, settlements, summed_pay
-from wagewheel.pay.orders import settled_orders
+from wagewheel.pay.orders import per_courier, settled_orders
 from wagewheel.rules import STANDARD_RULES, Rules
 from wagewheel.schema import AMOUNTS, COURIER_MONTH, EXACT_PAY, LEDGER, PERIOD, TOTAL
 from wagewheel.sources.scratch import materialize
@@ -61,9 +61,10 @@ def tier_transitions(
     spark: SparkSession, location: str, *, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """How many couriers move between tiers from month to month; tier 0 means no orders."""
-    months = summarise(
-        settled_orders(open_tables(spark, location), rules),
-        ["courier_id", f"{month_number(*PERIOD)} AS worked"],
+    months = per_courier(
+        open_tables(spark, location),
+        rules,
+        [f"{month_number(*PERIOD)} AS worked"],
         tier=rules.tariff.tier_number(*MONTH_RATING),
     )
     # A month's tier is where the courier arrives in it and comes from in the next.
