@@ -204,11 +204,16 @@ def test_reassigned_order_reprices_both_couriers_and_nothing_else(spark, tmp_pat
 
 
 def test_backfill_replaces_only_the_folders_of_its_months(spark, messy, root):
+    def files() -> set[str]:
+        return set(Warehouse.open(spark, root).manifest().files[LEDGER.name])
+
     first = rows_of(ledger_backfill(spark, messy, root, periods=[(2025, 6)]))
-    files = set(Warehouse.open(spark, root).manifest().files[LEDGER.name])
     assert rows_of(ledger_backfill(spark, messy, root, periods=[(2025, 6)])) == first
-    swapped = files ^ set(Warehouse.open(spark, root).manifest().files[LEDGER.name])
-    assert {tuple(file.split("/")[2:4]) for file in swapped} == {("year=2025", "month=6")}
+    for month in (6, 7):
+        before = files()
+        ledger_backfill(spark, messy, root, periods=[(2025, month)])
+        swapped = {tuple(file.split("/")[2:4]) for file in before ^ files()}
+        assert swapped == {("year=2025", f"month={month}")}
 
 
 def test_initialise_empties_every_layer(spark, messy, root, stored):

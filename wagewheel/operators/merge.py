@@ -44,9 +44,9 @@ def upsert(
     if transaction.has_files(table):
         changes = _changes(table, transaction.read(table), rows, keep, newer_by)
     else:
-        changes = rows.selectExpr("*", "string(NULL) AS file_name")
+        changes = rows.selectExpr("*", "string(NULL) AS file_path")
     changed = transaction.write(
-        table, changes, taken_ids, touched="collect_set(file_name)", **metrics
+        table, changes, taken_ids, touched="collect_set(file_path)", **metrics
     )
     _log.info("%s: %d rows inserted or updated", table.name, changed.count)
     if changed.count:
@@ -95,10 +95,10 @@ def delete_matching(transaction: Transaction, table: Table, keys: DataFrame) ->
 def _changes(
     table: Table, stored: DataFrame, rows: DataFrame, keep: Sequence[str], newer_by: Sequence[str]
 ) -> DataFrame:
-    """The rows that are new or differ, with the `file_name` of the row that each replaces."""
+    """The rows that are new or differ, with the `file_path` of the row that each replaces."""
     values = [column for column in table.columns if column not in table.key]
     stored = stored.selectExpr(
-        *table.key, f"struct({', '.join(values)}, _metadata.file_name) AS _stored"
+        *table.key, f"struct({', '.join(values)}, _metadata.file_path) AS _stored"
     )
     if is_large(stored):
         batch = materialize(rows)
@@ -116,7 +116,7 @@ def _changes(
             *table.key,
             *updated,
             *(f"coalesce(_stored.{column}, {column}) AS {column}" for column in keep),
-            *(f"_stored.{column}" for column in (*serial, "file_name")),
+            *(f"_stored.{column}" for column in (*serial, "file_path")),
         )
     )
 
@@ -138,7 +138,7 @@ def _delete(
 ) -> None:
     if not transaction.has_files(table):
         return
-    located = doomed(transaction.read(table).selectExpr("*", "_metadata.file_name"))
-    touched = [row.file_name for row in located.select("file_name").distinct().collect()]
+    located = doomed(transaction.read(table).selectExpr("*", "_metadata.file_path"))
+    touched = [row.file_path for row in located.select("file_path").distinct().collect()]
     if touched:
         transaction.revise(table, touched=touched, survivors=survivors)

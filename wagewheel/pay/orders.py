@@ -15,8 +15,8 @@ from wagewheel.operators.grouping import summarise
 from wagewheel.operators.skew import with_group_totals
 from wagewheel.rules import Rules, Tariff
 from wagewheel.schema import (
-    COURIERS,
     COURIER_MONTH,
+    COURIERS,
     DELIVERIES,
     EXACT_PAY,
     ORDERS,

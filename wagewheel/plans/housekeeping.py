@@ -7,10 +7,16 @@ from wagewheel.sources.warehouse import Warehouse
 
 
 def repack(warehouse: Warehouse, table: Table) -> None:
-    """Rewrite a table into evenly sized files. Each commit adds some, so do this now and then."""
+    """Rewrite a table into evenly sized files. Each commit adds some, so do this now and then.
+
+    Each file takes a range of times or keys, so that later changes touch few of them.
+    """
+    ranges = (table.clock, "id") if table.clock else table.key
     with warehouse.transaction() as transaction:
         if transaction.keeps(table):
-            transaction.replace(table, transaction.read(table).hint("rebalance"))
+            rows = transaction.read(table)
+            packed = rows.repartitionByRange(*ranges) if ranges else rows.hint("rebalance")
+            transaction.replace(table, packed)
 
 
 def retired_files(warehouse: Warehouse, keep_versions: int, since_version: int = 1) -> list[str]:

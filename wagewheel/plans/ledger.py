@@ -21,8 +21,8 @@ from wagewheel.pay.orders import delivered_orders, due_orders, sales_per_order
 from wagewheel.plans.loading import merge_deliveries
 from wagewheel.rules import STANDARD_RULES, Rules
 from wagewheel.schema import (
-    COURIERS,
     COURIER_MONTH,
+    COURIERS,
     DELIVERIES,
     HELD_BACK,
     LEDGER,

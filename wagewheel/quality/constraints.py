@@ -20,8 +20,8 @@ from wagewheel.operators.grouping import summarise
 from wagewheel.rules import STANDARD_RULES, TOP_RATE, Rules
 from wagewheel.schema import (
     AMOUNTS,
-    COURIERS,
     COURIER_MONTH,
+    COURIERS,
     DELIVERIES,
     LEDGER,
     ORDERS,

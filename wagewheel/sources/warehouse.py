@@ -19,6 +19,7 @@ from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -241,13 +242,12 @@ class Transaction(Snapshot):
         touched: Collection[str] = (),
         survivors: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
-        """Add files to the table and rewrite those named in `touched` as `survivors` of them.
+        """Add files to the table and rewrite those at the `touched` URIs as their `survivors`.
 
         All other files stay in place, so the cost follows the size of the change.
         """
-        names = set(touched)
         current = self.manifest.files.get(table.name, {})
-        stale = {file for file in current if file.rpartition("/")[2] in names}
+        stale = current.keys() & {_relative(table, unquote(uri)) for uri in touched}
         files = {file: newest for file, newest in current.items() if file not in stale}
         if stale or self._is_inherited(table):
             rows = survivors(self._read_files(table, stale) if stale else self.read(table))
@@ -255,21 +255,21 @@ class Transaction(Snapshot):
         self.manifest.files[table.name] = files | (added.files if added else {})
 
     def _write_files(self, table: Table, rows: DataFrame, metrics: dict[str, str]) -> Written:
-        folder = f"{table.name}/{uuid4().hex}"
+        folder = f"{self._root}/{table.name}/{uuid4().hex}"
         clock = {"_newest": f"string(max({table.clock}))"} if table.clock else {}
         rows, observation = observed(rows, metrics | clock)
         rows = table.conform(rows)
         # Folders are named after copies of their columns, so that every file is complete.
         folders = {name: F.col(column) for name, column in table.folders.items()}
         writer = rows.withColumns(folders).write.partitionBy(*folders) if folders else rows.write
-        writer.parquet(f"{self._root}/{folder}")
+        writer.parquet(folder)
 
         figures = observation.get
         if not figures["row_count"]:
             return Written(table.empty(self.spark), 0, figures)
         reader = self.spark.read.schema(table.ddl).option("recursiveFileLookup", True)
-        stored = reader.parquet(f"{self._root}/{folder}")
-        paths = [path[path.rindex(folder) :] for path in files_behind(stored)]
+        stored = reader.parquet(folder)
+        paths = [_relative(table, path) for path in files_behind(stored)]
         files = dict.fromkeys(paths, figures.get("_newest"))
         return Written(stored, figures["row_count"], figures, files)
 
@@ -281,6 +281,11 @@ def open_tables(spark: SparkSession, location: str) -> Tables:
     return TableFolder(spark, location)
 
 
+def _relative(table: Table, path: str) -> str:
+    """A data file's path from the table's folder on, as a manifest has it."""
+    return f"{table.name}/{path.rpartition(f'/{table.name}/')[2]}"
+
+
 def _grouped_by_folder(table: Table, rows: DataFrame) -> DataFrame:
     """Gives each folder few files, yet spreads a large one over many tasks."""
     return rows.hint("rebalance", *table.folders.values()) if table.folders else rows
