@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from wagewheel.operators.grouping import latest_per_key, summarise
 from wagewheel.operators.narrowing import narrowed_to
-from wagewheel.operators.skew import with_group_totals
+from wagewheel.operators.skew import salted_join, with_group_totals
 from wagewheel.schema import RECENCY
 from wagewheel.sources.scratch import Materialized, materialize
 
@@ -43,8 +43,9 @@ def unresolved_payloads(payloads: Materialized, orders: DataFrame) -> DataFrame:
     troubled = materialize(
         keys.join(known, "order_key", "left").where("lacks_courier OR has_order IS NULL")
     )
-    versions = payloads.derive(
-        lambda rows: narrowed_to(rows, troubled, ["order_key"]).join(troubled.rows, "order_key")
+    candidates = payloads.derive(lambda rows: narrowed_to(rows, troubled, ["order_key"]))
+    versions = materialize(
+        salted_join(candidates, troubled.rows, ["order_key"], "inner", spread_by="id")
     )
     recency = f"struct({', '.join(RECENCY)})"
     is_resolved = "(has_order IS NOT NULL AND courier_id IS NOT NULL)"
