@@ -8,11 +8,12 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import at, frame, land, rows_of, write_tables
+from tests.support import at, compact, frame, land, rows_of, write_tables
 from wagewheel.errors import CommitConflictError
 from wagewheel.operators.merge import delete_where, mirror, upsert
 from wagewheel.plans.housekeeping import repack, retired_files
 from wagewheel.schema import COURIERS, ORDERS, STAGED_COURIERS, TIME, WORKFLOW_STATE, Table
+from wagewheel.sources.files import FileSystem
 from wagewheel.sources.scratch import materialize, scratch_scope, shared_folder
 from wagewheel.sources.state import INITIAL_MARK, read_mark, set_mark
 from wagewheel.sources.warehouse import Warehouse, open_tables
@@ -84,6 +85,21 @@ def test_second_writer_of_a_table_is_refused(spark, warehouse):
     assert warehouse.read(NOTES).count() == 5
 
 
+def test_commit_moves_on_if_another_process_takes_its_number(spark, warehouse, monkeypatch):
+    publish = FileSystem.publish_text
+
+    def publish_after_a_rival(self, path: str, text: str) -> None:
+        monkeypatch.undo()
+        publish(self, path, compact({"source": "x", "version": 1, "batches": {"rival": 0}}))
+        publish(self, path, text)
+
+    monkeypatch.setattr(FileSystem, "publish_text", publish_after_a_rival)
+    with warehouse.transaction() as transaction:
+        transaction.append(NOTES, spark.range(2))
+    assert (warehouse.manifest().version, warehouse.manifest().batches) == (2, {"rival": 0})
+    assert warehouse.read(NOTES).count() == 2
+
+
 def test_every_version_is_found_and_a_batch_counts_once(warehouse):
     for batch_id in range(10):
         with warehouse.transaction() as transaction:

@@ -62,6 +62,7 @@ PAYOUT_FILES = PartitionedFiles(
         "ignoreTrailingWhiteSpace": "false",
     },
 )
+_PAGES_PER_CHUNK = 1024
 # A valid payload without any single quote is JSON already.
 _VALID_PAYLOAD_AS_JSON = (
     f"IF(contains(object_value, '\\''), {compact_object('object_value')}, object_value)"
@@ -78,9 +79,11 @@ def archive_delivery_records(
     """
     destination = destination or trial_folder(spark, "archive")
     pages = distinct_pages(open_tables(spark, location).read(DELIVERY_PAGES))
-    # Rebalancing gives a date few files, yet spreads a very large one over many tasks.
-    by_date = pages.selectExpr("*", "date(run_ts) AS run_date").hint("rebalance", "run_date")
-    records = all_records(by_date).selectExpr("*", "page_offset + position AS record_offset")
+    # A date gets few files, yet one with a very long run is spread over many tasks.
+    chunks = pages.selectExpr(
+        "*", "date(run_ts) AS run_date", f"page_id DIV {_PAGES_PER_CHUNK} AS chunk"
+    ).hint("rebalance", "run_date", "chunk")
+    records = all_records(chunks).selectExpr("*", "page_offset + position AS record_offset")
     RECORD_ARCHIVE.write(records, destination)
     return RECORD_ARCHIVE.read(spark, destination)
 

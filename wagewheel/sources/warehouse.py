@@ -15,7 +15,7 @@ import json
 import threading
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
@@ -34,6 +34,8 @@ from wagewheel.sources.folder import TableFolder, Tables
 from wagewheel.sources.scratch import Materialized, observed, scratch_scope, trial_folder
 
 _COMMITS = "_commits"
+_COMMIT_ATTEMPTS = 5
+_commit_lock = threading.Lock()
 
 # Paths relative to the warehouse's root. If the table has a clock, each comes with a time
 # that none of its rows exceeds.
@@ -75,7 +77,6 @@ class Warehouse:
         root = root or trial_folder(spark, "warehouse")
         self._fs = FileSystem(spark, root)
         self.root = self._fs.absolute(root)
-        self._commit_lock = threading.Lock()
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> Warehouse:
@@ -106,22 +107,25 @@ class Warehouse:
         with scratch_scope(self.spark):
             yield transaction
         if transaction.manifest != base or transaction.new_state:
-            with self._commit_lock:
+            with _commit_lock:
                 self._commit(base, transaction)
 
     def _commit(self, base: Manifest, transaction: Transaction) -> None:
         """Publish the changes on top of whatever was committed to other tables meanwhile."""
-        latest = self.manifest()
-        _carry_changes(base.files, transaction.manifest.files, latest.files)
-        _carry_changes(base.batches, transaction.manifest.batches, latest.batches)
-        if transaction.new_state:
-            _write_state(Transaction(self, latest), transaction.new_state)
-        latest.version += 1
-        latest.source = self.source.path
-        try:
-            self._fs.publish_text(self._manifest_path(latest.version), json.dumps(asdict(latest)))
-        except FileExistsError as error:
-            raise CommitConflictError(f"version {latest.version} is taken") from error
+        for _ in range(_COMMIT_ATTEMPTS):
+            latest = self.manifest()
+            _carry_changes(base.files, transaction.manifest.files, latest.files)
+            _carry_changes(base.batches, transaction.manifest.batches, latest.batches)
+            if transaction.new_state:
+                _write_state(Transaction(self, latest), transaction.new_state)
+            latest.version += 1
+            latest.source = self.source.path
+            # Another process may take the version's number first.
+            with suppress(FileExistsError):
+                path = self._manifest_path(latest.version)
+                self._fs.publish_text(path, json.dumps(asdict(latest)))
+                return
+        raise CommitConflictError("other writers kept committing first")
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/{_COMMITS}/{version:010d}.json"
