@@ -14,7 +14,8 @@ from wagewheel import tuning
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        # A task that fails is tried once more, as on a cluster.
+        SparkSession.builder.master("local[*,2]")
         .appName("wagewheel tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")

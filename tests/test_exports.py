@@ -15,6 +15,7 @@ from wagewheel.plans.staging import stage_deliveries
 from wagewheel.reports.payloads import parse_deliveries
 
 NAMES = ["", " ", " pad ", 'a "b", c', '""', "a\nb", "a\r\nb", "a\r", "a\\", "#1", "é🚲", "null"]
+NAMES += [f"{chr(code)}a{chr(code)}" for code in (0, 0x1A, 0x85, 0x2028, 0xFEFF)] + ["x" * 50_000]
 
 
 def one_order_each(folder, names: list[str], months: list[int]) -> str:
@@ -54,7 +55,7 @@ def test_exporting_a_month_again_replaces_only_its_folder(spark, tmp_path):
 
 
 def test_archive_is_json_lines_by_date_and_can_be_written_again(spark, tmp_path):
-    record = {"address": 'gate [B]\n"ring"  🚲', "nested": {"x": None}}
+    record = {"address": 'gate [B]\n"ring"\u2028 🚲', "nested": {"x": None}}
     pages = feed_run(1, "2026-01-01 23:59", [record, record]) + feed_run(2, "2026-01-02", [record])
     source = write_tables(tmp_path / "source", delivery_pages=pages)
     destination = tmp_path / "archive"

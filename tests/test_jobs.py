@@ -160,7 +160,7 @@ def test_new_courier_never_inherits_an_id_that_is_still_named(spark, tmp_path):
         tmp_path,
         api_couriers=[(1, compact(BO), "2026-01-01")],
         dm_couriers=[(1, "ann", "Ann")],
-        dm_courier_ledger=[ledger_row(n, str(n), "Gone", 7) for n in range(2, 40)],
+        dm_courier_ledger=[ledger_row(n, str(n), "Gone", 7) for n in [*range(2, 40), 2**63 - 1]],
     )
     assert load_couriers(spark, source).where("courier_id = 'bo'").first().id >= 40
 

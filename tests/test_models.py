@@ -9,7 +9,15 @@ from statistics import mean
 import numpy as np
 import pytest
 
-from tests.support import at, compact, delivery, rows_of, stated_rows, write_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    compact,
+    delivery,
+    rows_of,
+    stated_rows,
+    write_tables,
+)
 from wagewheel.models.anomalies import suspicious_settlements
 from wagewheel.models.forecast import month_end_reward_forecast
 from wagewheel.models.ratings import low_rating_model
@@ -80,6 +88,15 @@ def test_low_rating_model_with_nothing_to_learn(spark, tmp_path, past_rates, cha
     assert rows_of(low_rating_model(spark, folder), "low_chance") == chances
 
 
+def test_forecast_covers_exactly_the_months_that_are_payable_twice(spark, sample, messy):
+    for folder in (sample, messy):
+        forecasts = month_end_reward_forecast(spark, folder)
+        assert_same_rows(
+            forecasts.drop("forecast_reward"), stated_rows("mid_and_final_rewards", folder)
+        )
+        assert np.isfinite(rows_of(forecasts, "forecast_reward")).all()
+
+
 def test_forecast_beats_doubling(spark, sample):
     rewards = {
         tuple(row[column] for column in COURIER_MONTH): row["courier_reward_sum"]

@@ -75,6 +75,7 @@ def test_only_one_whole_object_is_readable(spark):
         '{"_id":"a","name":"raw\ttab"}',
         "{'_id': 'a', 'name': 'b', 'x': True}",
         "{'_id': 'a', 'name': {'x': None}}",
+        '{"_id":"a","name":' + "[" * 50_000,
     ]
     reasons = outcomes(spark, check_couriers, [*unreadable, f" \n{sound}\t"], "reason")
     assert reasons == dict.fromkeys(unreadable, "unreadable") | {f" \n{sound}\t": None}

@@ -7,6 +7,8 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tests.support import at, compact, frame, land, rows_of, write_tables
 from wagewheel.errors import CommitConflictError
@@ -146,6 +148,20 @@ def test_upsert_can_keep_columns_and_ignore_older_rows(warehouse):
     assert merged == [("a", "old", 6), ("b", "old", 5), ("c", "new", 1)]
 
 
+def test_retried_tasks_neither_double_rows_nor_reuse_ids(spark, warehouse):
+    @F.udf("string")
+    def key_with_faults(number: int) -> str:
+        if number % 500 == 450 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("simulated fault")
+        return f"key {number}"
+
+    keys = spark.range(2000, numPartitions=4).select(key_with_faults("id").alias("key"))
+    with warehouse.transaction() as transaction:
+        changed = upsert(transaction, ITEMS, keys.selectExpr("key", "'x' AS name", "1 AS size"))
+    ids = rows_of(warehouse.read(ITEMS), "id")
+    assert changed.count == len(ids) == len(set(ids)) == 2000
+
+
 def test_mirror_and_delete(warehouse):
     merge_items(warehouse, ("a", "x", 1), ("b", "x", 2), ("c", "x", None))
     wanted = [("b", "y", 2), ("c", "x", None), ("d", "x", 4)]

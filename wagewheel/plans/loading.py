@@ -55,8 +55,10 @@ def upsert_couriers(transaction: Transaction, winners: DataFrame) -> Materialize
     """
     in_ledger = transaction.read(LEDGER).selectExpr("try_cast(courier_id AS bigint) AS id")
     in_deliveries = transaction.read(DELIVERIES).selectExpr("courier_id AS id")
+    # A stray number near the end of the range will never be reached, and must not use it up.
+    named = in_ledger.union(in_deliveries).where(f"id < {2**62}")
     couriers = winners.selectExpr("courier_key AS courier_id", "courier_name")
-    return upsert(transaction, COURIERS, couriers, taken_ids=in_ledger.union(in_deliveries))
+    return upsert(transaction, COURIERS, couriers, taken_ids=named)
 
 
 def merge_couriers(transaction: Transaction, since: datetime | None, strict: bool = False) -> None:

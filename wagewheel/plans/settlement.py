@@ -126,8 +126,9 @@ def rebuild_from_staging(
 ) -> DataFrame:
     """Rebuild core and ledger from all of staging and return the ledger.
 
-    Use it after a loss or a schema change. All ids are given anew, and the marks end at the
-    latest staged rows. It is one commit, so readers never see the emptied tables.
+    Use it after a loss or a schema change. All ids are given anew, the marks end at the
+    latest staged rows, and months before the cut-off need a backfill afterwards. It is one
+    commit, so readers never see the emptied tables.
     """
     store = Warehouse(spark, source, warehouse)
     with store.transaction() as transaction:
