@@ -8,12 +8,12 @@ to broadcast it.
 from __future__ import annotations
 
 import logging
-import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -36,6 +36,12 @@ class Materialized:
     rows: DataFrame
     count: int
     metrics: Mapping[str, Any] = field(default_factory=dict)
+    folder: TemporaryFolder | None = None
+
+    def release(self) -> None:
+        """Give up the written files now. Nothing may read the rows afterwards."""
+        if self.folder is not None:
+            self.folder.release()
 
     def derive(self, step: Callable[[DataFrame], DataFrame], growth: int = 1) -> Materialized:
         """Apply a cheap step that yields at most `growth` rows for each row."""
@@ -46,20 +52,22 @@ class Materialized:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may go without one."""
+    """The folder that every executor can reach.
+
+    Only a local session may go without one; it uses its `spark.sql.warehouse.dir` instead.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wagewheel-"))
-    return context.getCheckpointDir()
+    return unquote(spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def trial_folder(spark: SparkSession, purpose: str) -> str:
     """A place for the output of a job without a destination. It lasts until Spark exits."""
-    folder = f"{_temporary_folder(spark).path}/{purpose}"
+    folder = f"{temporary_folder(spark).path}/{purpose}"
     _log.info("no destination given; the %s goes to %s", purpose, folder)
     return folder
 
@@ -70,7 +78,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     Tables materialized outside any scope back a lazy result and last until Spark exits.
     """
-    folder = _temporary_folder(spark)
+    folder = temporary_folder(spark)
     token = _scope_folder.set(folder.path)
     try:
         yield
@@ -96,16 +104,16 @@ def materialize(
     A `lasting` table outlives the current scope.
     """
     spark = reader or rows.sparkSession
-    folder = _scope_folder.get()
-    if folder is None or lasting:
-        folder = _temporary_folder(spark).path
-    path = f"{folder}/{uuid4().hex}"
+    folder = temporary_folder(spark, None if lasting else _scope_folder.get())
+    path = f"{folder.path}/rows"
     watched, observation = observed(rows, metrics)
     watched.write.parquet(path)
     figures = observation.get
-    return Materialized(spark.read.schema(rows.schema).parquet(path), figures["row_count"], figures)
+    written = spark.read.schema(rows.schema).parquet(path)
+    return Materialized(written, figures["row_count"], figures, folder)
 
 
-def _temporary_folder(spark: SparkSession) -> TemporaryFolder:
-    parent = shared_folder(spark)
+def temporary_folder(spark: SparkSession, parent: str | None = None) -> TemporaryFolder:
+    """A new folder, by default directly in the shared one."""
+    parent = parent or shared_folder(spark)
     return FileSystem(spark, parent).make_temporary_folder(parent)
