@@ -17,8 +17,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-# The linear programme stops once it is provably within this share of its optimum.
+# The linear programme stops once it is provably within this share of its optimum, or once
+# `_PATIENCE` searches for configurations in a row have gained less than that share.
 _OPTIMALITY_GAP = 2e-4
+_PATIENCE = 20
+_STEADINESS = 0.9
 
 
 class Layout(NamedTuple):
@@ -74,18 +77,24 @@ def _rounded_groups(large: Mapping[int, int], groups: int) -> dict[int, Counter]
 def _cheapest_configurations(
     sizes: np.ndarray, demand: np.ndarray, capacity: int
 ) -> list[tuple[int, np.ndarray]]:
-    """How often, rounded down, to use which counts of each size; by column generation."""
-    basis = np.diag(capacity // sizes)
-    inverse = np.linalg.inv(basis)
+    """How often, rounded down, to use which counts of each size; by column generation.
+
+    The prices of the simplex method swing wildly, so new configurations are sought at a blend
+    with `steady` prices, at which none is worth over one sequence. These also give the bound.
+    """
     # Equal demands would make the simplex method stall, so each is nudged differently.
     nudged = demand + np.random.default_rng(0).uniform(1e-4, 2e-4, len(sizes))
-    uses = inverse @ nudged
-    while True:
-        prices = inverse.sum(axis=0)
-        offers = _dearest_configurations(sizes, prices, capacity)
-        if (offers @ prices).max() <= 1 + _OPTIMALITY_GAP:
+    basis, uses = _largest_first(sizes, nudged, capacity)
+    inverse, steady, totals = np.linalg.inv(basis.T), sizes / capacity, [np.inf] * _PATIENCE
+    while uses.sum() > (1 + _OPTIMALITY_GAP) * (steady @ nudged):
+        if uses.sum() > (1 - _OPTIMALITY_GAP) * totals[-_PATIENCE]:
             break
-        while (worth := offers @ prices).max() > 1 + _OPTIMALITY_GAP:
+        totals.append(uses.sum())
+        prices = inverse.sum(axis=0)
+        blend = _STEADINESS * steady + (1 - _STEADINESS) * prices
+        offers = _dearest_configurations(sizes, blend, capacity)
+        steady = max(steady, blend / (offers @ blend).max(), key=nudged.dot)
+        while (worth := offers @ prices).max() > 1 + _OPTIMALITY_GAP / 2:
             entering = offers[worth.argmax()]
             direction = inverse @ entering
             limiting = np.flatnonzero(direction > 1e-7)
@@ -99,6 +108,23 @@ def _cheapest_configurations(
     return [(int(count + 0.01), row) for count, row in zip(uses, basis) if count >= 0.99]
 
 
+def _largest_first(
+    sizes: np.ndarray, demand: np.ndarray, capacity: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """A starting basis: the largest sizes left that fit together, until one of them runs out."""
+    basis, uses = np.zeros((len(sizes), len(sizes)), int), np.zeros(len(sizes))
+    left, available = demand.copy(), dict(enumerate(sizes.tolist()))
+    for step, configuration in enumerate(basis):
+        room = capacity
+        for item, size in available.items():
+            configuration[item], room = divmod(room, size)
+        scarcest = min(np.flatnonzero(configuration), key=lambda i: left[i] / configuration[i])
+        uses[step] = left[scarcest] / configuration[scarcest]
+        left -= uses[step] * configuration
+        del available[scarcest]
+    return basis, uses
+
+
 def _dearest_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """For each size, the configuration of highest price that has it: an unbounded knapsack."""
     value, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
