@@ -12,6 +12,7 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Mapping
+from functools import partial
 from math import ceil
 from typing import NamedTuple
 
@@ -84,45 +85,57 @@ def _cheapest_configurations(
     """
     # Equal demands would make the simplex method stall, so each is nudged differently.
     nudged = demand + np.random.default_rng(0).uniform(1e-4, 2e-4, len(sizes))
-    basis, uses = _largest_first(sizes, nudged, capacity)
-    inverse, steady, totals = np.linalg.inv(basis.T), sizes / capacity, [np.inf] * _PATIENCE
-    while uses.sum() > (1 + _OPTIMALITY_GAP) * (steady @ nudged):
-        if uses.sum() > (1 - _OPTIMALITY_GAP) * totals[-_PATIENCE]:
+    basis = _Basis(nudged)
+    available = dict(enumerate(sizes.tolist()))
+    while available:
+        largest_first, room = np.zeros(len(sizes)), capacity
+        for item, size in available.items():
+            largest_first[item], room = divmod(room, size)
+        del available[basis.enter(largest_first)]
+
+    steady, totals = sizes / capacity, [np.inf] * _PATIENCE
+    while (total := basis.uses.sum()) > (1 + _OPTIMALITY_GAP) * _worth(nudged, steady):
+        if total > (1 - _OPTIMALITY_GAP) * totals[-_PATIENCE]:
             break
-        totals.append(uses.sum())
-        prices = inverse.sum(axis=0)
-        blend = _STEADINESS * steady + (1 - _STEADINESS) * prices
+        totals.append(total)
+        blend = _STEADINESS * steady + (1 - _STEADINESS) * basis.prices
         offers = _dearest_configurations(sizes, blend, capacity)
-        steady = max(steady, blend / (offers @ blend).max(), key=nudged.dot)
-        while (worth := offers @ prices).max() > 1 + _OPTIMALITY_GAP / 2:
-            entering = offers[worth.argmax()]
-            direction = inverse @ entering
-            limiting = np.flatnonzero(direction > 1e-7)
-            leaving = limiting[np.argmin(uses[limiting] / direction[limiting])]
-            pivot, step = inverse[leaving] / direction[leaving], uses[leaving] / direction[leaving]
-            changed = np.flatnonzero(np.abs(direction) > 1e-12)
-            inverse[changed] -= np.outer(direction[changed], pivot)
-            uses -= step * direction
-            prices += (1 - worth.max()) * pivot
-            basis[leaving], inverse[leaving], uses[leaving] = entering, pivot, step
-    return [(int(count + 0.01), row) for count, row in zip(uses, basis) if count >= 0.99]
-
-
-def _largest_first(
-    sizes: np.ndarray, demand: np.ndarray, capacity: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """A starting basis: the largest sizes left that fit together, until one of them runs out."""
-    basis, uses = np.zeros((len(sizes), len(sizes)), int), np.zeros(len(sizes))
-    left, available = demand.copy(), dict(enumerate(sizes.tolist()))
-    for step, configuration in enumerate(basis):
-        room = capacity
-        for item, size in available.items():
-            configuration[item], room = divmod(room, size)
-        scarcest = min(np.flatnonzero(configuration), key=lambda i: left[i] / configuration[i])
-        uses[step] = left[scarcest] / configuration[scarcest]
-        left -= uses[step] * configuration
-        del available[scarcest]
-    return basis, uses
+        steady = max(steady, blend / _worth(offers, blend).max(), key=partial(_worth, nudged))
+        for _ in offers:
+            if (worth := _worth(offers, basis.prices)).max() <= 1 + _OPTIMALITY_GAP / 2:
+                break
+            basis.enter(offers[worth.argmax()])
+    whole = np.floor(basis.uses + 0.01).astype(int).tolist()
+    return [(uses, row) for uses, row in zip(whole, basis.configurations) if uses > 0]
+
+
+class _Basis:
+    """As many configurations as sizes, whose `uses` meet the demand. At first, single pieces."""
+
+    def __init__(self, demand: np.ndarray) -> None:
+        self.configurations = np.eye(len(demand), dtype=int)
+        self.uses = demand.copy()
+        self.prices = np.ones(len(demand))
+        self._inverse = np.eye(len(demand))
+
+    def enter(self, configuration: np.ndarray) -> int:
+        """Use a configuration as often as possible; return the row of the one it drives out."""
+        items = np.flatnonzero(configuration)
+        direction = _worth(self._inverse[:, items], configuration[items])
+        limiting = np.flatnonzero(direction > 1e-7)
+        row = limiting[np.argmin(self.uses[limiting] / direction[limiting])]
+        pivot, step = self._inverse[row] / direction[row], self.uses[row] / direction[row]
+        changed = np.flatnonzero(np.abs(direction) > 1e-12)
+        self._inverse[changed] -= np.outer(direction[changed], pivot)
+        self.uses -= step * direction
+        self.prices += (1 - direction.sum()) * pivot
+        self.configurations[row], self._inverse[row], self.uses[row] = configuration, pivot, step
+        return row
+
+
+def _worth(counts: np.ndarray, prices: np.ndarray) -> np.ndarray:
+    """`counts @ prices` without BLAS, whose threads stall on a machine that Spark keeps busy."""
+    return np.einsum("...i,i", counts, prices)
 
 
 def _dearest_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
