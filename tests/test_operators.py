@@ -158,6 +158,14 @@ def test_sample_has_the_exact_size_whatever_the_row_order(spark):
     assert Counter(stratum for stratum, _ in samples[0]) == {0: 300, 1: 100, 9: 1}
 
 
+def test_other_strata_have_no_effect_on_a_stratums_sample(spark):
+    def drawn(total: int) -> list[tuple]:
+        rows = materialize(spark.range(total).selectExpr("id", "id < 900 AS is_july"))
+        return rows_of(stratified_sample(rows, ["is_july"], "id", one_in=50).where("is_july"))
+
+    assert drawn(900) == drawn(1999) == drawn(2000) == drawn(9000)
+
+
 def test_narrowing_broadcasts_only_a_batch_within_the_limit(spark, skewed, as_if_large):
     batch = materialize(frame(spark, [(1,), (2,), (500,)], key="int"))
     narrowed = narrowed_to(skewed.rows, batch, ["key"])

@@ -6,13 +6,13 @@ from wagewheel.functions.literals import sql_literal
 from wagewheel.schema import MONEY, TIME
 
 TIME_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?"
-_AMOUNT_PATTERN = r"-?\d+(\.\d+)?([eE][+-]?\d{1,3})?"
+_AMOUNT_PATTERN = r"-?\d+(\.\d+)?([eE][+-]?\d+)?"
 
 
-def _cast_if(text: str, pattern: str, kind: str) -> str:
+def _if_written_as(text: str, pattern: str, value: str) -> str:
     """Spark's casts forgive padding and other spellings, so the form is checked first."""
     whole = sql_literal(rf"^{pattern}\z")
-    return f"IF({text} RLIKE {whole}, try_cast({text} AS {kind}), NULL)"
+    return f"IF({text} RLIKE {whole}, {value}, NULL)"
 
 
 def as_rate(text: str) -> str:
@@ -22,12 +22,17 @@ def as_rate(text: str) -> str:
 
 def as_money(text: str) -> str:
     """A number of any sign, rounded half away from zero to cents."""
-    return _cast_if(text, _AMOUNT_PATTERN, MONEY)
+    exact, size = f"try_cast({text} AS {MONEY})", f"abs(try_cast({text} AS double))"
+    # The exact cast would work through every zero that an extreme exponent stands for.
+    amount = f"""CASE WHEN NOT (contains({text}, 'e') OR contains({text}, 'E')) THEN {exact}
+                      WHEN {size} < 0.001 THEN CAST(0 AS {MONEY})
+                      WHEN {size} < 1e13 THEN {exact} END"""
+    return _if_written_as(text, _AMOUNT_PATTERN, amount)
 
 
 def as_time(text: str) -> str:
     """A time written as YYYY-MM-DD HH:MM:SS with an optional fraction."""
-    return _cast_if(text, TIME_PATTERN, TIME)
+    return _if_written_as(text, TIME_PATTERN, f"try_cast({text} AS {TIME})")
 
 
 def month_number(year: str, month: str) -> str:

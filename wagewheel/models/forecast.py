@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wagewheel.operators.grouping import summarise
 from wagewheel.pay.ledger import IS_PAYABLE, month_measures
-from wagewheel.pay.orders import settled_orders
+from wagewheel.pay.orders import delivered_orders, of_known_couriers
 from wagewheel.rules import STANDARD_RULES, Rules
-from wagewheel.schema import COURIER_MONTH, PERIOD
+from wagewheel.schema import COURIER_MONTH, COURIERS, PERIOD
 from wagewheel.sources.scratch import materialize
 from wagewheel.sources.warehouse import open_tables
 
 _KNOWN_DAYS = 15
-_HISTORY_MONTHS = 6
 _WEIGHT_STEPS = 10
 
 
@@ -34,7 +33,9 @@ def month_end_reward_forecast(
     there is no forecast.
     """
     period = f"array({', '.join(PERIOD)})"
-    rewards = _mid_and_final_rewards(settled_orders(open_tables(spark, location), rules), rules)
+    tables = open_tables(spark, location)
+    rewards = _mid_and_final_rewards(delivered_orders(tables, rules), rules)
+    rewards = of_known_couriers(rewards, tables.read(COURIERS))
     rewards = rewards.where(f"{period} <= array({last[0]:d}, {last[1]:d})").selectExpr(
         "*", f"{period} < array({first[0]:d}, {first[1]:d}) AS is_training"
     )
@@ -63,7 +64,7 @@ def _mid_and_final_rewards(orders: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _with_paces(rewards: DataFrame) -> DataFrame:
-    """Add `usual`: the median reward per 15 days over the courier's recent half-months.
+    """Add `usual`: the median reward per 15 days over all the courier's half-months so far.
 
     The second half of a month that is to be forecast is never among them.
     """
@@ -71,7 +72,7 @@ def _with_paces(rewards: DataFrame) -> DataFrame:
     halves = "IF(is_training, array(so_far, rest / rest_length), array(so_far))"
     earlier = (
         f"PARTITION BY courier_id ORDER BY {', '.join(PERIOD)} "
-        f"ROWS BETWEEN {_HISTORY_MONTHS} PRECEDING AND 1 PRECEDING"
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     )
     paces = f"sort_array(array_append(flatten(collect_list({halves}) OVER ({earlier})), so_far))"
     median = "(paces[(size(paces) - 1) >> 1] + paces[size(paces) >> 1]) / 2"

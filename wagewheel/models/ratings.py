@@ -19,8 +19,8 @@ from wagewheel.sources.warehouse import open_tables
 
 # A courier's record is blended with this many orders at the overall share of low ratings.
 _PRIOR_ORDERS = 10
-# A delivery that seems to take longer says more about the clocks than about the wait.
-_LONGEST_MINUTES = 240
+# Waits around which the chance of a low rating may rise.
+_PATIENCE_MINUTES = (30, 60, 120)
 
 
 def low_rating_model(
@@ -72,6 +72,7 @@ def _with_features(orders: Materialized, low_share: float) -> DataFrame:
     )
     lows = f"(trained_low - {own_low} + {_PRIOR_ORDERS * low_share}D)"
     total = f"(trained - {own} + {_PRIOR_ORDERS})"
-    wait = f"least(minutes, {_LONGEST_MINUTES})"
-    features = f"array({wait}, ln(1 + {wait}), ln({lows} / ({total} - {lows})))"
+    # Each rises smoothly from 0 to 1, so that a freak wait cannot dominate the fit.
+    waits = ", ".join(f"1 - 1 / (1 + pow(minutes / {edge}, 3))" for edge in _PATIENCE_MINUTES)
+    features = f"array({waits}, ln({lows} / ({total} - {lows})))"
     return with_record.selectExpr("*", f"{features} AS features")

@@ -2,28 +2,42 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagewheel.operators.grouping import summarise
 from wagewheel.pay.orders import per_courier
 from wagewheel.rules import STANDARD_RULES, Rules
-from wagewheel.sources.scratch import materialize
+from wagewheel.sources.scratch import Materialized, materialize
 from wagewheel.sources.warehouse import open_tables
 
 _TRAITS = {"workload": "ln(orders_count)", "rating": "mean_rate", "tipping": "tipped_share"}
-# A fit that leaves more of the variance within its segments is tried again from another start.
-_ACCEPTED_VARIANCE_SHARE = 0.6
-_MAX_STARTS = 5
+# A sound fit leaves at most this much of the variance within its segments, and has at least
+# this share of the couriers nearer to the mean of their own segment than to any other.
+_MOST_VARIANCE_SHARE = 0.6
+_LEAST_SETTLED_SHARE = 0.95
+_UNTIL_CONVERGED = {"maxIter": 2**31 - 1, "tol": 1e-9}
+
+_log = logging.getLogger(__name__)
 
 
 def courier_segments(
-    spark: SparkSession, location: str, *, segments: int = 4, rules: Rules = STANDARD_RULES
+    spark: SparkSession,
+    location: str,
+    *,
+    segments: int = 4,
+    starts: int = 10,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Cluster couriers by workload, rating and tipping, to see whom a tariff change affects.
 
-    The three traits are scaled to mean 0 and variance 1 and clustered with k-means.
+    The three traits are scaled to mean 0 and variance 1, and k-means runs until it converges.
+    It can end in a poor optimum, and then begins anew. If none of the `starts` gives a sound
+    fit, the tightest one is returned with a warning.
     """
     couriers = materialize(
         per_courier(
@@ -44,20 +58,34 @@ def courier_segments(
     if not scaled:
         return couriers.rows.selectExpr("*", "0 AS segment")
 
-    features = array_to_vector(F.expr(f"array({', '.join(scaled)})"))
-    points = couriers.rows.withColumn("features", features)
-    model = _fit(points, segments, total_variance=couriers.count * len(scaled))
-    return model.transform(points).drop("features")
-
-
-def _fit(points: DataFrame, segments: int, total_variance: float) -> KMeansModel:
-    """K-means can end in a poor optimum or with an empty segment; then start it again."""
+    point = F.expr(f"array({', '.join(scaled)})")
+    points = couriers.derive(
+        lambda rows: rows.withColumns({"point": point, "features": array_to_vector(point)})
+    )
     models = []
-    for seed in range(_MAX_STARTS):
-        k_means = KMeans(k=segments, predictionCol="segment", seed=seed, maxIter=50, tol=0.02)
-        models.append(k_means.fit(points))
-        summary = models[-1].summary
-        is_tight = summary.trainingCost <= _ACCEPTED_VARIANCE_SHARE * total_variance
-        if is_tight and (all(summary.clusterSizes) or not summary.trainingCost):
+    for seed in range(starts):
+        k_means = KMeans(k=segments, predictionCol="segment", seed=seed, **_UNTIL_CONVERGED)
+        models.append(best := k_means.fit(points.rows))
+        if _is_sound(best, points, len(scaled)):
             break
-    return min(models, key=lambda model: model.summary.trainingCost)
+    else:
+        _log.warning("the couriers do not fall into %d clear segments", segments)
+        best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(points.rows).drop("point", "features")
+
+
+def _is_sound(model: KMeansModel, points: Materialized, traits: int) -> bool:
+    summary = model.summary
+    if summary.trainingCost < _UNTIL_CONVERGED["tol"]:
+        return True
+    is_tight = summary.trainingCost <= _MOST_VARIANCE_SHARE * points.count * traits
+    if not is_tight or not all(summary.clusterSizes):
+        return False
+    assigned = model.transform(points.rows)
+    mean = f"array({', '.join(f'avg(point[{trait}])' for trait in range(traits))})"
+    distances = ", ".join(
+        " + ".join(f"pow(point[{trait}] - {value}D, 2)" for trait, value in enumerate(centre))
+        for _, centre in sorted(summarise(assigned, ["segment"], centre=mean).collect())
+    )
+    is_settled = f"array({distances})[segment] <= array_min(array({distances}))"
+    return assigned.where(is_settled).count() >= _LEAST_SETTLED_SHARE * points.count

@@ -10,7 +10,7 @@ from wagewheel.operators.grouping import summarise
 from wagewheel.sources.scratch import Materialized
 
 _ROWS_PER_BUCKET = 1_000
-_MAX_BUCKETS = 65_536
+_MOST_BUCKET_BITS = 16
 
 
 def stratified_sample(
@@ -24,9 +24,10 @@ def stratified_sample(
     """
     if one_in < 1:
         raise ValueError("one_in must be at least 1")
-    buckets = min(_MAX_BUCKETS, source.count // _ROWS_PER_BUCKET + 1)
+    # Buckets are ranges of hashes, so their number has no effect on what is drawn.
+    bits = min(_MOST_BUCKET_BITS, (source.count // _ROWS_PER_BUCKET + 1).bit_length())
     lot = f"xxhash64({seed:d}L, {identity})"
-    rows = source.rows.selectExpr("*", f"pmod({lot}, {buckets}) AS _bucket")
+    rows = source.rows.selectExpr("*", f"shiftright({lot}, {64 - bits}) AS _bucket")
 
     stratum = f"PARTITION BY {', '.join(strata)}"
     size = f"sum(size) OVER ({stratum})"

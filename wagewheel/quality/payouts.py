@@ -13,7 +13,7 @@ from wagewheel.pay.ledger import HOLD_REASON, month_measures
 from wagewheel.pay.orders import priced_orders, settled_orders
 from wagewheel.rules import STANDARD_RULES, Rules
 from wagewheel.schema import COURIER_MONTH
-from wagewheel.sources.scratch import materialize
+from wagewheel.sources.scratch import materialize, scratch_scope
 from wagewheel.sources.warehouse import open_tables
 
 
@@ -51,12 +51,13 @@ def double_paid_deliveries(
     ids. `first_order_id` is the lowest of the settled orders with that delivery.
     """
     settled = settled_orders(open_tables(spark, location), rules)
-    priced = priced_orders(settled, rules.tariff, "delivery_id")
-    orders = materialize(
-        priced.select("order_id", "delivery_id", *COURIER_MONTH, "order_pay", "tip_sum")
-    )
-    copies = with_group_totals(orders, ["delivery_id"], first_order_id="min(order_id)")
-    return copies.where("order_id > first_order_id")
+    with scratch_scope(spark):
+        priced = priced_orders(settled, rules.tariff, "delivery_id")
+        orders = materialize(
+            priced.select("order_id", "delivery_id", *COURIER_MONTH, "order_pay", "tip_sum")
+        )
+        copies = with_group_totals(orders, ["delivery_id"], first_order_id="min(order_id)")
+        return materialize(copies.where("order_id > first_order_id"), lasting=True).rows
 
 
 def courier_peak_load(spark: SparkSession, location: str) -> DataFrame:

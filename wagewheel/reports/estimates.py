@@ -16,7 +16,7 @@ from wagewheel.operators.sampling import stratified_sample
 from wagewheel.reports.settlements import order_pay
 from wagewheel.rules import STANDARD_RULES, Rules
 from wagewheel.schema import COURIER_MONTH, DELIVERY_PAGES, EXACT_PAY, PERIOD, SALES
-from wagewheel.sources.scratch import materialize
+from wagewheel.sources.scratch import materialize, scratch_scope
 from wagewheel.sources.warehouse import open_tables
 
 # Ranks are off by at most one part in this many.
@@ -120,8 +120,11 @@ def audit_sample(
     rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """A repeatable random sample of settled orders from every month and tier, for a pay audit."""
-    orders = materialize(order_pay(spark, location, rules=rules).drop("at_minimum", "tip_sum"))
-    sample = stratified_sample(orders, [*PERIOD, "tier"], "order_id", one_in=one_in, seed=seed)
+    with scratch_scope(spark):
+        priced = order_pay(spark, location, rules=rules).drop("at_minimum", "tip_sum")
+        orders = materialize(priced)
+        drawn = stratified_sample(orders, [*PERIOD, "tier"], "order_id", one_in=one_in, seed=seed)
+        sample = materialize(drawn, lasting=True).rows
     return sample.selectExpr(
         "order_id",
         *COURIER_MONTH,
