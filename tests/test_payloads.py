@@ -65,6 +65,9 @@ def test_only_one_whole_object_is_readable(spark):
         f"{sound},{sound}",
         f"{sound}]}}",
         f"{sound},null",
+        f"{sound},null]}} junk",
+        f'{sound},null],"other":[1',
+        f'null],"items":[null,{sound}',
         sound[:-1],
         '{"_id":"a","name":"b",}',
         '{_id:"a",name:"b"}',
@@ -88,6 +91,8 @@ def test_courier_fields_are_taken_exactly(spark):
         r'{"_id":" A ","name":"\u00e9\ud83d\udeb2"}': (" A ", "é🚲", None),
         '{"_id":"","name":""}': ("", "", None),
         '{"_id":1.50,"name":{"x":[1e2]}}': ("1.50", '{"x":[1e2]}', None),
+        '{"_id":[-0],"name":1e400}': ("[-0]", "1e400", None),
+        r'{"_id":"[\\u00E9]","name":["🚲"]}': (r"[\u00E9]", '["🚲"]', None),
         '{"_id":"a","name":"first","name":"last"}': ("a", "last", None),
         '{"_id":"a","name":"first","name":null}': ("a", None, "missing_name"),
         '{"_id":"a","x":{"name":"nested"}}': ("a", None, "missing_name"),
@@ -112,6 +117,10 @@ def test_tip_is_rounded_exactly_before_it_is_judged(spark):
         "-0.004": "0",
         "1e2": "100",
         "25E-1": "2.5",
+        "1.2345e0001": "12.35",
+        '"1e0001"': "10",
+        '"1e-999999999"': "0",
+        '"0e99999999999"': "0",
         "0.00499999999999999999999": "0",
         "999999999999.99499999": "999999999999.99",
     }
@@ -146,7 +155,7 @@ def test_malformed_time_is_null_and_does_not_invalidate(spark):
 
 def test_page_is_good_only_as_a_json_array_of_objects(spark):
     bad = [None, "", "null", "{}", "[1]", "[null]", '["{}"]', "[[]]", "[{},2]"]
-    bad += ["[{}", "[{}] x", "[][]", "[{'a':1}]"]
+    bad += ["[{}", "[{}] x", "[][]", "[{'a':1}]", "[{}],null]}<html>"]
     expected = dict.fromkeys(bad) | {"[]": 0, " [ ] ": 0, '[{},{"a":"},{"}]': 2}
     assert outcomes(spark, with_record_count, expected, "records", given_as="body") == expected
 
@@ -178,6 +187,7 @@ def test_any_record_migrates_to_the_same_json_from_either_form(spark, records):
 
 def test_text_that_is_no_object_does_not_migrate(spark):
     texts = ["None", "[{'a': None}]", '"{}"', "{'a': Nothing}", "{'a': 1} {'b': 2}", "{'a': 'cut"]
+    texts.append('{"a":1},null]} junk')
     assert outcomes(spark, as_json, texts, "json") == dict.fromkeys(texts)
 
 

@@ -22,6 +22,9 @@ OPTIONAL_DELIVERY_FIELDS = ("order_ts", "delivery_ts", "sum")
 # What a field that is left out stands for. One that is given as null stays null.
 FIELD_DEFAULTS = {"tip_sum": "0"}
 
+_WHOLE_FIELDS = ("rate", "order_ts", "delivery_ts")
+_MONEY_FIELDS = ("tip_sum", "sum")
+
 IS_READABLE = "fields IS NOT NULL"
 IS_VALID = "reason IS NULL"
 
@@ -38,6 +41,8 @@ def with_fields(
 
     def exact_text(name: str) -> str:
         text = json_text.restore_numbers(f"exact.{name}")
+        if name not in _WHOLE_FIELDS + _MONEY_FIELDS:
+            text = json_text.as_written("object_value", name, f"exact.{name}")
         if name not in defaults:
             return text
         is_given = json_text.has_field("object_value", name)
@@ -52,7 +57,7 @@ def with_fields(
     doubts += [f"plain.{name} IS NULL" for name in names if name in defaults]
     fields = json_text.let(
         "plain",
-        json_text.parse_whole("object_value", data_type),
+        json_text.parse_whole("object_value", data_type, names[:1]),
         f"IF(plain IS NOT NULL AND ({' OR '.join(doubts)}), {exact}, plain)",
     )
     return with_computed_once(staged, "fields", fields)
@@ -104,11 +109,13 @@ def check_deliveries(staged: DataFrame) -> DataFrame:
 
 
 def _may_be_respelled(name: str, text: str) -> str:
-    """Whether passing through a double may have changed a field in a way that matters."""
-    if name in ("rate", "order_ts", "delivery_ts"):
+    """Whether the parser may have changed the text of a field in a way that matters."""
+    if name in _WHOLE_FIELDS:
         # A number with a fraction is malformed here, however it is spelled.
         return "false"
-    if name in ("tip_sum", "sum"):
+    if name in _MONEY_FIELDS:
         # Lost digits can change the cents only if there is something to round.
         return f"instr({text}, '.') BETWEEN 1 AND length({text}) - 3"
-    return f"contains({text}, '.') OR {text} = '0'"
+    # All that the parser prints anew is an object, an array, a double or a zero without its sign.
+    signs = " OR ".join(f"contains({text}, '{sign}')" for sign in ("{", "[", ".", "Infinity"))
+    return f"{signs} OR {text} = '0'"

@@ -8,6 +8,9 @@ emoji. The repairs sit behind cheap tests, so that ordinary text does not pay fo
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+
 from wagewheel.functions.literals import sql_literal
 
 _DOUBLE_QUOTED_REST = r'(?:[^"\\]++|\\.)*+"'
@@ -34,19 +37,46 @@ def parse(text: str, data_type: str, *, single_quotes: bool = True) -> str:
     return f"from_json({text}, {sql_literal(data_type)}, {options})"
 
 
-def parse_whole(text: str, data_type: str, *, single_quotes: bool = True) -> str:
+def parse_whole(
+    text: str, data_type: str, string_at: Sequence[str | int] = (), *, single_quotes: bool = True
+) -> str:
     """Parse untrusted text; null unless it is exactly one value of the given type.
 
-    The text is put in an envelope before a closing null, which the parser reaches only
-    if nothing is missing from the value and nothing follows it.
+    The text is put in an array between two seals that hold its digest, which it cannot contain
+    itself. Only a text that is one whole value leaves the seals first and third. The seals are
+    of `data_type` too; `string_at` is the path of names and indices to a string in that type.
     """
+    seal: object = "DIGEST"
+    for step in reversed(string_at):
+        seal = {step: seal} if isinstance(step, str) else [seal]
+    opening, closing = map(sql_literal, json.dumps(seal).split("DIGEST"))
+    sealed = f"{opening}, digest, {closing}"
     envelope = parse(
-        f"""concat('{{"items":[', {text}, ',null]}}')""",
+        f"""concat('{{"items":[', {sealed}, ',', {text}, ',', {sealed}, ']}}')""",
         f"items array<{data_type}>, _corrupt_record string",
         single_quotes=single_quotes,
     )
-    is_whole = "e._corrupt_record IS NULL AND size(e.items) = 2 AND get(e.items, 1) IS NULL"
-    return let("e", envelope, f"IF({is_whole}, get(e.items, 0), NULL)")
+
+    def is_sealed(item: int) -> str:
+        value = "e.items"
+        for step in (item, *string_at):
+            value = f"{value}.`{step}`" if isinstance(step, str) else f"get({value}, {step})"
+        return f"{value} = digest"
+
+    is_whole = f"e._corrupt_record IS NULL AND {is_sealed(0)} AND {is_sealed(2)}"
+    value = let("e", envelope, f"IF({is_whole}, get(e.items, 1), NULL)")
+    return let("digest", f"sha1({text})", value)
+
+
+def as_written(text: str, name: str, printed: str) -> str:
+    """A field of a well-formed object, as `printed` by a parse after `protect_numbers`.
+
+    A string gives its content, and any other value its compact JSON text.
+    """
+    tagged = f"{parse(tag_strings(text), f'`s{name}` string')}.`s{name}`"
+    is_nested = f"left({tagged}, 1) IN ('[', '{{')"
+    is_escaped = rf"contains({printed}, '\\u') AND {is_nested}"
+    return f"IF({is_escaped}, {_repair(printed)}, {restore_numbers(printed)})"
 
 
 def has_field(text: str, name: str) -> str:

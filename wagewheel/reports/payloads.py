@@ -40,7 +40,8 @@ def payload_field_profile(spark: SparkSession, location: str) -> DataFrame:
     """
     tables = open_tables(spark, location)
     staged = for_both_feeds(lambda feed: feed.payloads(tables))
-    tagged = json_text.parse_whole(json_text.tag_strings("object_value"), "map<string,string>")
+    text = json_text.tag_strings("object_value")
+    tagged = json_text.parse_whole(text, "map<string,string>", ["seal"])
     parsed = with_computed_once(staged, "fields", tagged)
     names = "map_keys(fields)"
     last_position = f"size(fields) - array_position(reverse({names}), name)"
