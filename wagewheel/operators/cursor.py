@@ -14,21 +14,29 @@ _BLOCK_GROWTH = 256
 _MAX_OFFSET = 2**63 - 1
 
 _SORTED_LINKS = "sort_array(collect_list(struct(start, next, closes, label)))"
-# One pass over `links` from the offset `entry`: a link at the cursor moves it on, and a
-# link that the cursor has jumped over is a stray.
-_VISITED = """
-    aggregate(
-        links,
-        named_struct('cursor', entry, 'strays', CAST(array() AS array<bigint>)),
-        (walk, link) -> CASE
-            WHEN link.start = walk.cursor
-                THEN named_struct('cursor', link.next, 'strays', walk.strays)
-            WHEN link.start BETWEEN entry AND walk.cursor THEN named_struct(
-                'cursor', walk.cursor, 'strays', array_append(walk.strays, link.start))
-            ELSE walk END,
-        walk -> filter(links, link -> link.start BETWEEN entry AND walk.cursor
-            AND NOT array_contains(walk.strays, link.start)))
-"""
+_DOUBLINGS = "sequence(CAST(log2(size(links)) AS int), 0, -1)"
+
+
+def _index_of(offset: str) -> str:
+    """Where among the sorted `links` the one at the offset is, if anywhere; by bisection."""
+    probe = "low + shiftleft(1, bit)"
+    return f"""aggregate({_DOUBLINGS}, 0,
+        (low, bit) -> IF(get(links, {probe}).start <= {offset}, {probe}, low),
+        low -> IF(links[low].start = {offset}, low, NULL))"""
+
+
+_SUCCESSORS = f"""transform(links, (link, i) -> CASE
+    WHEN get(links, i + 1).start = link.next THEN i + 1
+    WHEN NOT link.closes THEN {_index_of("link.next")} END)"""
+# The links on the path from the offset `entry`. Each pass doubles the known part of the path
+# and the length of the jumps, so the cost does not depend on how many links are strays.
+_VISITED = f"""aggregate(
+    {_DOUBLINGS},
+    named_struct('path', array({_index_of("entry")}), 'jumps', {_SUCCESSORS}),
+    (walk, bit) -> named_struct(
+        'path', concat(walk.path, transform(walk.path, i -> get(walk.jumps, i))),
+        'jumps', transform(walk.jumps, i -> get(walk.jumps, i))),
+    walk -> transform(filter(walk.path, i -> i IS NOT NULL), i -> links[i]))"""
 
 
 def follow_chains(links: Materialized) -> DataFrame:
