@@ -15,6 +15,7 @@ from tests.support import at, compact
 COURIER_MARK = at("2026-05-10 12:00:00")
 DELIVERY_MARK = at("2026-05-12 08:30:00.250000")
 
+_SALES_MARK = at("2026-10-01")
 _CUTOFF = at("2025-06-20")
 _TICK = timedelta(microseconds=1)
 _MONTHS = [(2025, 5), (2025, 6), (2025, 7), (2025, 12), (2026, 1), (2026, 4), (2026, 5)]
@@ -39,10 +40,13 @@ def messy_tables(seed: int = 7) -> dict[str, list[tuple]]:
         for number in range(1, _ORDERS + 1)
     ]
     page_ids, run_ids = count(1), count(1)
+    sales = _sales(random)
+    stored = [_SALES_MARK + _TICK, _SALES_MARK + timedelta(days=3), *[_SALES_MARK] * 20]
     return {
         "dm_timestamps": times,
         "dm_orders": orders,
-        "fct_product_sales": _sales(random),
+        "fct_product_sales": sales,
+        "sales_journal": [(n, *line, stored[n % len(stored)]) for n, line in enumerate(sales)],
         "dm_couriers": [
             (2 * n + 1, key, random.choice(_NAMES)) for n, key in enumerate(_STORED_COURIERS)
         ],

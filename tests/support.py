@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
@@ -31,6 +32,7 @@ SOURCE_TABLES = {
         schema.ORDERS,
         schema.TIMES,
         schema.SALES,
+        schema.SALES_JOURNAL,
         schema.LEDGER,
     )
 }
@@ -140,6 +142,34 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession, folder: Path):
+    """Yields a function that tells afterwards, from an event log, how many rows were shuffled."""
+    context, jvm, events = spark.sparkContext._jsc.sc(), spark._jvm, folder / "events"
+    events.mkdir()
+    plain = jvm.SparkConf().set("spark.eventLog.compress", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "log",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(events.as_uri()),
+        plain.set("spark.eventLog.rolling.enabled", "false"),
+    )
+
+    def total() -> int:
+        counts = re.findall(r'"Shuffle Records Written":(\d+)', (events / "log").read_text())
+        return sum(map(int, counts))
+
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield total
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]):
     before = {key: spark.conf.get(key, None) for key in values}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import csv
 import json
 
-from tests.support import compact, feed_run, rows_of, write_tables
+from tests.support import compact, delivery, feed_run, rows_of, write_tables
 from wagewheel.plans.exports import (
     archive_delivery_records,
     export_delivery_pages,
@@ -48,7 +48,9 @@ def test_exporting_a_month_again_replaces_only_its_folder(spark, tmp_path):
     source = one_order_each(tmp_path / "b", ["new"], [2, 3])
     exported = export_payout_files(spark, source, str(destination))
     months = rows_of(exported, "settlement_month", "courier_name")
-    assert months == [(1, "old"), (2, "new"), (3, "new")]
+    assert months == [(2, "new"), (3, "new")]
+    (untouched,) = destination.glob("settlement_year=2026/settlement_month=1/*.csv")
+    assert '"old"' in untouched.read_text()
     (replaced,) = destination.glob("_replaced/**/*.csv")
     assert replaced.parent.name == "settlement_month=2"
     assert (destination / "_readme.txt").exists()
@@ -66,9 +68,20 @@ def test_archive_is_json_lines_by_date_and_can_be_written_again(spark, tmp_path)
     assert [json.loads(line)["record_offset"] for line in file.read_bytes().splitlines()] == [0, 1]
 
 
+def test_two_exports_are_two_runs_for_the_receiver(spark, tmp_path):
+    replay = str(tmp_path / "replay")
+    for number in (1, 2):
+        record = delivery(f"o{number}", "ann", order_ts="2026-01-01 00:00:00")
+        staged = [(1, compact(record), "2026-01-02")]
+        source = write_tables(tmp_path / f"source{number}", api_deliveries=staged)
+        assert export_delivery_pages(spark, source, replay).count() == 2
+        assert stage_deliveries(spark, replay, str(tmp_path / "other")).count() == number
+
+
 def test_exported_pages_replay_into_another_warehouse(spark, messy, tmp_path):
     replay, other = str(tmp_path / "replay"), str(tmp_path / "other")
-    export_delivery_pages(spark, messy, replay, page_size=7)
+    first, again = (rows_of(export_delivery_pages(spark, messy, replay, page_size=7)) for _ in "12")
+    assert first == again
     stage_deliveries(spark, replay, other)
     original = parse_deliveries(spark, messy).where("order_ts >= '2025-06-20'")
     replayed = parse_deliveries(spark, other)

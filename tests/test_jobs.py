@@ -165,6 +165,16 @@ def test_new_courier_never_inherits_an_id_that_is_still_named(spark, tmp_path):
     assert load_couriers(spark, source).where("courier_id = 'bo'").first().id >= 40
 
 
+def test_new_courier_steps_over_a_named_id_however_high(spark, tmp_path):
+    source = shop(
+        tmp_path,
+        api_couriers=[(1, compact(BO), "2026-01-01")],
+        dm_couriers=[(2**62, "ann", "Ann")],
+        dm_courier_ledger=[ledger_row(1, str(2**62 + 1), "Gone", 7)],
+    )
+    assert load_couriers(spark, source).where("courier_id = 'bo'").first().id > 2**62 + 1
+
+
 def test_held_back_row_keeps_its_stored_figures_until_it_is_sound(spark, tmp_path, root, stored):
     source = shop(
         tmp_path,
@@ -212,7 +222,7 @@ def test_backfill_replaces_only_the_folders_of_its_months(spark, messy, root):
     for month in (6, 7):
         before = files()
         ledger_backfill(spark, messy, root, periods=[(2025, month)])
-        swapped = {tuple(file.split("/")[2:4]) for file in before ^ files()}
+        swapped = {tuple(file.split("/")[1:3]) for file in before ^ files()}
         assert swapped == {("year=2025", f"month={month}")}
 
 

@@ -39,6 +39,10 @@ ONE_FILE_AT_A_TIME = Schedule(interval=None, max_files_per_batch=1)
 # Each stream with the statement of its result and the tables that it reads as streams.
 CASES = {
     "stream_settlement": ("stream_settlement", ["courier_pages", "delivery_pages"]),
+    "stream_upstream_settlement": (
+        "stream_upstream_settlement",
+        ["dm_orders", "dm_timestamps", "fct_product_sales"],
+    ),
     "stream_stage_deliveries": ("stage_deliveries", ["delivery_pages"]),
     "stream_load_couriers": ("stream_load_couriers", ["api_couriers"]),
     "stream_late_orders": ("stream_late_orders", ["api_deliveries", "dm_orders"]),

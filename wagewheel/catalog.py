@@ -12,7 +12,7 @@ from wagewheel.models import anomalies, forecast, ratings, segments, tips
 from wagewheel.plans import exports, ledger, loading, maintenance, settlement, staging
 from wagewheel.quality import constraints, payouts, reconciliation
 from wagewheel.reports import estimates, feeds, history, payloads, settlements, tariffs, trends
-from wagewheel.streaming import aggregates, core
+from wagewheel.streaming import aggregates, core, upstream
 from wagewheel.streaming import ledger as streaming_ledger
 from wagewheel.streaming import settlement as streaming_settlement
 
@@ -26,6 +26,7 @@ def _by_name(*queries: Query) -> dict[str, Query]:
 # Called as job(spark, source, warehouse).
 JOBS = _by_name(
     settlement.settlement_run,
+    settlement.settlement_catch_up,
     settlement.settlement_first_run,
     settlement.settlement_restart,
     settlement.rebuild_from_staging,
@@ -35,6 +36,7 @@ JOBS = _by_name(
     loading.load_deliveries,
     ledger.refresh_ledger,
     ledger.ledger_incremental,
+    ledger.ledger_sales_corrections,
     ledger.ledger_backfill,
     maintenance.payload_quarantine,
     maintenance.unresolved_deliveries,
@@ -49,6 +51,7 @@ JOBS = _by_name(
 # Called as stream(spark, source, warehouse, schedule=...).
 STREAMS = _by_name(
     streaming_settlement.stream_settlement,
+    upstream.stream_upstream_settlement,
     streaming_settlement.stream_stage_deliveries,
     core.stream_load_couriers,
     core.stream_late_orders,
@@ -124,13 +127,13 @@ TABLES = {
         schema.STAGED_DELIVERIES,
         schema.COURIERS,
         schema.DELIVERIES,
-        schema.TIMES,
+        schema.ADDED_TIMES,
         schema.LEDGER,
         schema.QUARANTINE,
         schema.UNRESOLVED,
         schema.HELD_BACK,
         *map(streaming_settlement.open_pages_table, FEEDS),
-        *map(streaming_settlement.finished_runs_table, FEEDS),
+        *map(staging.finished_runs_table, FEEDS),
         core.LATEST_COURIER_PAYLOADS,
         core.LATEST_DELIVERY_PAYLOADS,
         core.ARRIVED_ORDERS,
@@ -138,7 +141,6 @@ TABLES = {
         aggregates.ORDER_TOTALS,
         aggregates.INTAKE_WINDOWS,
         streaming_ledger.LIVE_LEDGER,
-        streaming_ledger.MONTH_RATINGS,
         streaming_ledger.TIER_CHANGES,
     )
 }

@@ -86,7 +86,6 @@ def _parser() -> ArgumentParser:
 
     job = _query_command(commands, "run", "run a batch job", catalog.JOBS)
     _add_folders(job)
-    job.add_argument("--strict", action="store_const", const=True, help="fail on an invalid row")
     job.add_argument("--periods", nargs="+", type=_period, metavar="YYYY-MM", help="to backfill")
 
     stream = _query_command(commands, "stream", "run a streaming job", catalog.STREAMS)
@@ -94,6 +93,8 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--every", default=EVERY_QUARTER_HOUR.interval, help="time between batches")
     stream.add_argument("--until-drained", action="store_true", help="stop when no file is left")
     stream.add_argument("--max-files-per-batch", type=int)
+    for command in (job, stream):
+        command.add_argument("--strict", action="store_const", const=True, help="fail on a bad row")
 
     report = _query_command(commands, "report", "run a read-only query", catalog.REPORTS)
     report.add_argument("location", help="a warehouse, or a folder of tables")

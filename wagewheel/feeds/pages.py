@@ -15,13 +15,16 @@ from wagewheel.functions.values import as_time
 from wagewheel.operators.columns import with_computed_once
 from wagewheel.operators.cursor import follow_chains
 from wagewheel.operators.grouping import summarise
+from wagewheel.operators.narrowing import with_ids_among
 from wagewheel.rules import Rules
 from wagewheel.sources.scratch import Materialized, materialize
 
 
 def with_record_count(pages: DataFrame) -> DataFrame:
     """Add `records`: the page's size, or null if its body is no JSON array of objects."""
-    objects = json_text.parse_whole("body", "array<struct<>>", single_quotes=False)
+    objects = json_text.parse_whole(
+        "body", "array<struct<seal: string>>", [0, "seal"], single_quotes=False
+    )
     count = "IF(forall(objects, o -> o IS NOT NULL), bigint(size(objects)), NULL)"
     return with_computed_once(pages, "records", json_text.let("objects", objects, count))
 
@@ -54,15 +57,9 @@ def followed_pages(counted: Materialized) -> DataFrame:
 
 
 def finished_paths(feed: Feed, counted: DataFrame) -> Materialized:
-    """The pages on the paths of finished runs, including the empty page that ends each.
-
-    The metric `last_offset` is where the latest of these runs ended.
-    """
+    """The pages on the paths of finished runs, including the empty page that ends each."""
     followed = followed_pages(materialize(feed.tag(counted.drop("body"))))
-    return materialize(
-        followed.where("finished"),
-        last_offset="max_by(page_offset, IF(records = 0, struct(run_ts, run_id), NULL))",
-    )
+    return materialize(followed.where("finished"))
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
@@ -80,13 +77,17 @@ def all_records(pages: DataFrame) -> DataFrame:
     return split_records(with_record_count(pages).where("records > 0").drop("records"))
 
 
-def sightings(feed: Feed, pages: DataFrame, paths: DataFrame, rules: Rules) -> DataFrame:
-    """Every record served on the paths: `run_id`, `run_ts` and its text, `object_value`.
+def pages_on(paths: Materialized, pages: DataFrame) -> DataFrame:
+    """The pages that lie on the paths, as often as they have landed."""
+    return with_ids_among(pages, paths.where("records > 0"), "page_id")
+
+
+def sightings(feed: Feed, served: DataFrame, rules: Rules) -> DataFrame:
+    """Every record of the served pages: `run_id`, `run_ts` and its text, `object_value`.
 
     Records from before the cut-off are dropped. One whose time cannot be read stays,
     because staging does not judge payloads.
     """
-    served = distinct_pages(pages).join(paths, "page_id", "left_semi")
     records = split_records(served.select("run_id", "run_ts", "body"))
     if feed.time_field and rules.cutoff:
         record = json_text.parse("payload", f"`{feed.time_field}` string")

@@ -59,16 +59,18 @@ def upsert(
     return changed
 
 
-def mirror(transaction: Transaction, table: Table, rows: DataFrame) -> None:
-    """Make the table hold exactly these rows."""
+def mirror(
+    transaction: Transaction, table: Table, rows: DataFrame, within: Materialized | None = None
+) -> None:
+    """Make the table hold exactly these rows, or only its part that agrees with `within`."""
     if transaction.has_files(table):
-        rows, key = materialize(rows).rows, list(table.key)
-        _delete(
-            transaction,
-            table,
-            doomed=lambda stored: stored.join(rows, key, "left_anti"),
-            survivors=lambda stored: stored.join(rows, key, "left_semi"),
-        )
+        rows, stored = materialize(rows).rows, transaction.read(table)
+        if within is not None:
+            scope = within.rows.columns
+            stored = narrowed_to(stored, within, scope).join(within.rows, scope, "left_semi")
+        gone = materialize(stored.select(*table.key).join(rows, list(table.key), "left_anti"))
+        if gone.count:
+            delete_matching(transaction, table, gone.rows)
     upsert(transaction, table, rows)
 
 

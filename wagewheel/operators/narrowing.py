@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagewheel.functions.literals import sql_literal
 from wagewheel.sources.files import FileSystem, files_behind
-from wagewheel.sources.scratch import Materialized
+from wagewheel.sources.scratch import Materialized, materialize
 from wagewheel.tuning import BROADCAST_KEYS, SMALL_TABLE_BYTES
 
 
@@ -20,13 +21,38 @@ def is_large(table: DataFrame) -> bool:
 
 
 def narrowed_to(table: DataFrame, batch: Materialized, keys: Sequence[str]) -> DataFrame:
-    """Drop, while scanning, rows whose keys cannot be in the batch.
+    """Drop, while scanning, rows whose keys cannot be in the batch. An exact join has to follow.
 
-    Only key hashes are broadcast, and only for a batch whose counted size is within the
-    limit; otherwise the table is returned whole. Either way an exact join has to follow.
+    The range of an id key reaches the scan, which skips the row groups outside it. Key hashes
+    are broadcast as well, but only for a batch whose counted size is within the limit.
     """
-    if batch.count > BROADCAST_KEYS.get(table.sparkSession) or not is_large(table):
+    if not is_large(table):
+        return table
+    if dict(table.dtypes)[keys[0]] == "bigint":
+        low, high = batch.rows.selectExpr(f"min({keys[0]})", f"max({keys[0]})").first()
+        table = table.where(f"{keys[0]} >= {sql_literal(low)} AND {keys[0]} <= {sql_literal(high)}")
+    if batch.count > BROADCAST_KEYS.get(table.sparkSession):
         return table
     key_hash = f"xxhash64({', '.join(keys)})"
     wanted = F.broadcast(batch.rows.selectExpr(f"{key_hash} AS _wanted").distinct())
     return table.join(wanted, F.expr(f"{key_hash} = _wanted"), "left_semi")
+
+
+def look_up(
+    few: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Inner join with `reduce` of a table, which is narrowed to the keys first if it is large."""
+    if is_large(table):
+        batch = materialize(few)
+        few, table = batch.rows, narrowed_to(table, batch, keys)
+    return few.join(reduce(table), list(keys))
+
+
+def with_ids_among(rows: DataFrame, wanted: Materialized, column: str) -> DataFrame:
+    """The rows whose id is wanted. Unless these are too many to broadcast, no row is shuffled."""
+    ids = wanted.rows.select(column)
+    are_few = wanted.count <= BROADCAST_KEYS.get(rows.sparkSession)
+    return rows.join(F.broadcast(ids) if are_few else ids, column, "left_semi")

@@ -30,6 +30,21 @@ def with_new_ids(rows: DataFrame, taken_ids: DataFrame) -> DataFrame:
     return rows.coalesce(tasks).withColumn("id", new_id)
 
 
+def gap_for_new_ids(count: int, above: int, named_ids: DataFrame) -> int:
+    """An id from `above` on, after which `with_new_ids` can number `count` rows unhindered.
+
+    Only the `id`s of `named_ids` that lie in the way are stepped over, so that a stray huge
+    one does not use up the range.
+    """
+    width = count * parallelism(named_ids.sparkSession)
+    while True:
+        in_the_way = named_ids.where(f"id > {above} AND id <= {min(above + width, 2**63 - 1)}")
+        (highest,) = in_the_way.selectExpr("max(id)").first()
+        if highest is None:
+            return above
+        above, width = highest, 16 * width
+
+
 def with_row_numbers(source: Materialized, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 0 in the given total order.
 

@@ -66,6 +66,10 @@ def with_courier_names(months: DataFrame, couriers: DataFrame) -> DataFrame:
     return named.selectExpr("string(courier_id) AS courier_id", "courier_name", *PERIOD, *MEASURES)
 
 
+def as_ledger_keys(months: DataFrame) -> DataFrame:
+    return months.selectExpr("string(courier_id) AS courier_id", *PERIOD)
+
+
 def settle(orders: DataFrame, couriers: DataFrame, rules: Rules) -> DataFrame:
     """One settlement per courier and month of the given delivered orders."""
     return with_courier_names(month_measures(orders, rules), couriers)

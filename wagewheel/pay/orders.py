@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wagewheel.operators.grouping import summarise
+from wagewheel.operators.narrowing import is_large
 from wagewheel.operators.skew import with_group_totals
 from wagewheel.rules import Rules, Tariff
 from wagewheel.schema import (
@@ -30,15 +31,20 @@ from wagewheel.sources.scratch import materialize
 HAS_TIME = "(order_ts IS NOT NULL AND settlement_year IS NOT NULL AND settlement_month IS NOT NULL)"
 
 
-def with_times(orders: DataFrame, times: DataFrame) -> DataFrame:
-    """Every order with its time and settlement period, which are null where unknown."""
-    periods = times.selectExpr(
+def as_periods(times: DataFrame) -> DataFrame:
+    """The time rows under the names that their columns have on an order."""
+    return times.selectExpr(
         "id AS timestamp_id",
         "ts AS order_ts",
         "ts_year AS settlement_year",
         "ts_month AS settlement_month",
     )
-    return orders.withColumnRenamed("id", "order_id").join(periods, "timestamp_id", "left")
+
+
+def with_times(orders: DataFrame, times: DataFrame) -> DataFrame:
+    """Every order with its time and settlement period, which are null where unknown."""
+    renamed = orders.withColumnRenamed("id", "order_id")
+    return renamed.join(as_periods(times), "timestamp_id", "left")
 
 
 def due_orders(orders: DataFrame, times: DataFrame, rules: Rules) -> DataFrame:
@@ -74,9 +80,18 @@ def of_known_couriers(rows: DataFrame, couriers: DataFrame) -> DataFrame:
 
 
 def settled_orders(tables: Tables, rules: Rules) -> DataFrame:
-    """One row per order for which a courier is paid."""
-    deliveries = of_known_couriers(tables.read(DELIVERIES), tables.read(COURIERS))
-    return totalled_orders(tables, rules).join(deliveries, "order_id")
+    """One row per order for which a courier is paid.
+
+    Many orders are not shuffled by courier just to check it: the unknown couriers, of which
+    there are few or none, are found first.
+    """
+    orders, deliveries = delivered_orders(tables, rules), tables.read(DELIVERIES)
+    if not is_large(deliveries):
+        return of_known_couriers(orders, tables.read(COURIERS))
+    known = tables.read(COURIERS).selectExpr("id AS courier_id")
+    unknown = deliveries.select("courier_id").distinct().join(known, "courier_id", "left_anti")
+    strays = materialize(unknown)
+    return orders.join(strays.rows, "courier_id", "left_anti") if strays.count else orders
 
 
 def per_courier(tables: Tables, rules: Rules, by: Sequence[str], **aggregates: str) -> DataFrame:

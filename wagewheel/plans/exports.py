@@ -15,9 +15,10 @@ from wagewheel.functions.literals import sql_literal
 from wagewheel.operators.grouping import summarise
 from wagewheel.operators.numbering import with_row_numbers
 from wagewheel.pay.ledger import IS_PAYABLE, settlements, with_courier_keys
+from wagewheel.pay.months import in_periods
 from wagewheel.rules import STANDARD_RULES, Rules
 from wagewheel.schema import COURIERS, DELIVERY_PAGES, MONEY, PERIOD, STAGED_DELIVERIES, Table
-from wagewheel.sources.partitioned import PartitionedFiles
+from wagewheel.sources.partitioned import Handover, PartitionedFiles
 from wagewheel.sources.scratch import materialize, scratch_scope, trial_folder
 from wagewheel.sources.state import INITIAL_MARK
 from wagewheel.sources.warehouse import open_tables
@@ -97,14 +98,20 @@ def export_payout_files(
 ) -> DataFrame:
     """Write the payable rewards as CSV files for payroll, a folder per year and month.
 
-    Exporting a month again replaces its folder.
+    Exporting a month again replaces its folder, with nothing if all of its rewards are now
+    held back. Only the months of this export are returned.
     """
     destination = destination or trial_folder(spark, "payouts")
     tables = open_tables(spark, location)
-    payable = with_courier_keys(settlements(tables, rules).where(IS_PAYABLE), tables.read(COURIERS))
-    PAYOUT_FILES.write(payable.hint("rebalance", *PERIOD), destination)
+    with scratch_scope(spark):
+        computed = materialize(
+            settlements(tables, rules), periods=f"collect_set(array({', '.join(PERIOD)}))"
+        )
+        periods = computed.metrics["periods"]
+        payable = with_courier_keys(computed.rows.where(IS_PAYABLE), tables.read(COURIERS))
+        PAYOUT_FILES.write(payable.hint("rebalance", *PERIOD), destination, also_clear=periods)
     # The CSV reader takes an empty text for null, and no exported text is null.
-    return PAYOUT_FILES.read(spark, destination).fillna("")
+    return PAYOUT_FILES.read(spark, destination).where(in_periods(periods)).fillna("")
 
 
 def export_delivery_pages(
@@ -114,12 +121,16 @@ def export_delivery_pages(
     *,
     rules: Rules = STANDARD_RULES,
     page_size: int = 50,
+    run_id: int | None = None,
 ) -> DataFrame:
     """Export the valid staged deliveries since the cut-off as one finished feed run.
 
     All versions are sorted by order time and cut into pages, followed by the empty page.
     They are written as the table `delivery_pages` of `destination`, which another
     warehouse can then use as its source. Returns each page's extent, without its body.
+
+    Exporting a `run_id` again replaces that run's files. By default the id follows from the
+    content, so that the receiver takes a changed export as a new run and an equal one as known.
     """
     if page_size < 1:
         raise ValueError("page_size must be at least 1")
@@ -131,7 +142,9 @@ def export_delivery_pages(
                 *STAGED_DELIVERIES.columns, "order_ts"
             ),
             newest="max(update_ts)",
+            content=f"nvl(bit_xor(xxhash64({page_size:d}, id, object_value, update_ts)), 0) >>> 1",
         )
+        run_id = exported.metrics["content"] if run_id is None else run_id
         numbered = with_row_numbers(exported, ["order_ts", "id"], "position")
         full_pages = summarise(
             numbered.selectExpr("*", f"{_VALID_PAYLOAD_AS_JSON} AS json"),
@@ -144,16 +157,22 @@ def export_delivery_pages(
             body="'[' || array_join(sort_array(collect_list((position, json))).json, ',') || ']'",
         )
         empty_page = spark.sql(f"SELECT {exported.count}L AS page_offset, 0L records, '[]' body")
-        full_pages.unionByName(empty_page, allowMissingColumns=True).selectExpr(
+        pages = full_pages.unionByName(empty_page, allowMissingColumns=True).selectExpr(
             "*",
-            "page_offset AS page_id",
-            "1L AS run_id",
+            f"(xxhash64({run_id:d}L) >>> 2) + page_offset AS page_id",
+            f"{run_id:d}L AS run_id",
             f"{sql_literal(exported.metrics['newest'] or INITIAL_MARK)} AS run_ts",
-        ).write.parquet(path)
+        )
+        with Handover(spark, path) as handover:
+            pages.write.parquet(handover.draft)
+            handover.withdraw(f"run-{run_id:d}-part-*")
+            for file in handover.drafted("part-*"):
+                handover.publish(file, f"run-{run_id:d}-{file}")
 
     return (
-        spark.read.schema(full_pages.schema)
+        spark.read.schema(pages.schema)
         .parquet(path)
+        .where(f"run_id = {run_id:d}L")
         .selectExpr(
             "page_offset",
             "records",

@@ -11,12 +11,10 @@ def repack(warehouse: Warehouse, table: Table) -> None:
 
     Each file takes a range of times or keys, so that later changes touch few of them.
     """
-    ranges = (table.clock, "id") if table.clock else table.key
     with warehouse.transaction() as transaction:
         if transaction.keeps(table):
             rows = transaction.read(table)
-            packed = rows.repartitionByRange(*ranges) if ranges else rows.hint("rebalance")
-            transaction.replace(table, packed)
+            transaction.replace(table, rows if table.clustering else rows.hint("rebalance"))
 
 
 def retired_files(warehouse: Warehouse, keep_versions: int, since_version: int = 1) -> list[str]:

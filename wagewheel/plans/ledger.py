@@ -1,4 +1,4 @@
-"""Core to ledger: a full refresh, a refresh of what one load touched, and a backfill.
+"""Core to ledger: a full refresh, a refresh of what a change touched, and a backfill.
 
 A settlement with a null or a negative amount is never paid. It goes to the table of
 held-back settlements with its reason, and leaves that table once it is sound.
@@ -9,39 +9,45 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wagewheel.errors import InvalidRowsError
 from wagewheel.feeds import DELIVERY_FEED
 from wagewheel.operators.merge import delete_where, mirror, upsert
-from wagewheel.operators.narrowing import narrowed_to
-from wagewheel.pay.ledger import HOLD_REASON, settle, settlements
-from wagewheel.pay.orders import delivered_orders, due_orders, sales_per_order
+from wagewheel.pay.ledger import HOLD_REASON, as_ledger_keys, settle, settlements
+from wagewheel.pay.months import (
+    in_periods,
+    orders_of_months,
+    orders_when,
+    repriced_deliveries,
+    touched_months,
+    with_couriers,
+    with_totals,
+)
 from wagewheel.plans.loading import merge_deliveries
 from wagewheel.rules import STANDARD_RULES, Rules
 from wagewheel.schema import (
-    COURIER_MONTH,
     COURIERS,
     DELIVERIES,
     HELD_BACK,
     LEDGER,
-    ORDERS,
-    PERIOD,
     SALES,
+    SALES_JOURNAL,
     SETTLEMENT,
-    TIMES,
+    Table,
 )
 from wagewheel.session import concurrently
-from wagewheel.sources.folder import Tables
 from wagewheel.sources.scratch import Materialized, materialize
-from wagewheel.sources.state import read_mark
+from wagewheel.sources.state import find_mark, read_mark, set_mark
 from wagewheel.sources.warehouse import Transaction, Warehouse
 
 _log = logging.getLogger(__name__)
 
 # The month before the standard cut-off and the month that it cuts in two.
 DEFAULT_BACKFILL = ((2025, 5), (2025, 6))
+SALES_WORKFLOW = "ledger_sales_corrections"
 
 
 def merge_ledger(transaction: Transaction, rules: Rules, strict: bool = False) -> None:
@@ -49,6 +55,28 @@ def merge_ledger(transaction: Transaction, rules: Rules, strict: bool = False) -
     _publish(transaction, _judge(settlements(transaction, rules), strict))
 
 
+def reprice(
+    transaction: Transaction,
+    affected: DataFrame,
+    rules: Rules,
+    strict: bool = False,
+    *,
+    sales: Table = SALES,
+    lasting: bool = False,
+) -> DataFrame:
+    """Recompute and upsert the months of the affected `order_id`s and their `courier_ids`.
+
+    Returns the payable ones, which can be read after the commit only if they are `lasting`.
+    """
+    months = touched_months(transaction, affected, rules)
+    if not months.count:
+        return LEDGER.empty(transaction.spark).select(*SETTLEMENT)
+    orders = with_totals(transaction, orders_of_months(transaction, months, rules), sales)
+    judged = _judge(settle(orders, transaction.read(COURIERS), rules), strict, lasting)
+    _publish(transaction, judged, months.derive(as_ledger_keys))
+    return _payable(judged).select(*SETTLEMENT)
+
+
 def refresh_ledger(
     spark: SparkSession,
     source: str,
@@ -70,27 +98,50 @@ def refresh_ledger(
 
 
 def ledger_incremental(
-    spark: SparkSession, source: str, warehouse: str | None = None, *, rules: Rules = STANDARD_RULES
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    *,
+    rules: Rules = STANDARD_RULES,
+    strict: bool = False,
 ) -> DataFrame:
     """Load new deliveries, reprice only the courier-months they touch, and return those.
 
     A new delivery, or one with another courier, rating or tip, touches its order's month
     for both the new courier and the old one. Load and ledger are one commit, so no touched
-    month is forgotten in a crash. Changes to orders or sales lines need `refresh_ledger`.
+    month is forgotten in a crash. With `strict`, an invalid payload or an unpayable settlement
+    raises InvalidRowsError and nothing changes.
     """
-    store = Warehouse(spark, source, warehouse)
-    repriced = LEDGER.empty(spark)
-    with store.transaction() as transaction:
+    with Warehouse(spark, source, warehouse).transaction() as transaction:
         before = transaction.read(DELIVERIES)
-        changed = merge_deliveries(transaction, read_mark(transaction, DELIVERY_FEED.load_workflow))
-        touched = _touched_months(transaction, before, changed, rules)
-        if touched.count:
-            judged = _judge(_settle_months(transaction, touched, rules), lasting=True)
-            keys = touched.rows.selectExpr("string(courier_id) AS courier_id", *PERIOD)
-            still_held = transaction.read(HELD_BACK).join(keys, list(COURIER_MONTH), "left_anti")
-            _publish(transaction, judged, still_held)
-            repriced = _payable(judged)
-    return repriced.selectExpr(*SETTLEMENT)
+        mark = read_mark(transaction, DELIVERY_FEED.load_workflow)
+        affected = repriced_deliveries(before, merge_deliveries(transaction, mark, strict).changed)
+        return reprice(transaction, affected, rules, strict, lasting=True)
+
+
+def ledger_sales_corrections(
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    *,
+    first_mark: datetime = datetime(2026, 10, 1),
+    rules: Rules = STANDARD_RULES,
+    strict: bool = False,
+) -> DataFrame:
+    """Reprice the courier-months that have new sales lines or refunds, and return those.
+
+    A line of the sales journal is new if it was stored after the job's mark, which starts at
+    `first_mark`. However old its order, that month is computed again from all of its lines.
+    Ledger and mark are one commit, so a second run returns and changes nothing.
+    """
+    with Warehouse(spark, source, warehouse).transaction() as transaction:
+        mark = find_mark(transaction, SALES_WORKFLOW) or first_mark
+        lines = transaction.read_after(SALES_JOURNAL, mark).select("order_id", "stored_ts")
+        new = materialize(lines, newest="max(stored_ts)")
+        if new.count:
+            set_mark(transaction, SALES_WORKFLOW, new.metrics["newest"])
+        affected = with_couriers(transaction, new.rows)
+        return reprice(transaction, affected, rules, strict, sales=SALES_JOURNAL, lasting=True)
 
 
 def ledger_backfill(
@@ -106,24 +157,19 @@ def ledger_backfill(
     The cut-off does not apply, so this repairs the month that it leaves partial. The new
     rows carry the couriers' current names. The folders of other months are not rewritten.
     """
-    in_periods = _in_periods(periods)
-    uncut = replace(rules, cutoff=None)
+    is_replaced, uncut = in_periods(periods), replace(rules, cutoff=None)
     store = Warehouse(spark, source, warehouse)
     with store.transaction() as transaction:
-        orders = delivered_orders(transaction, uncut).where(in_periods)
+        orders = with_totals(transaction, orders_when(transaction, is_replaced, uncut))
         judged = _judge(settle(orders, transaction.read(COURIERS), uncut))
         replacement = transaction.write(LEDGER, _payable(judged))
-        delete_where(transaction, LEDGER, in_periods)
+        for table in (LEDGER, HELD_BACK):
+            delete_where(transaction, table, is_replaced)
         transaction.revise(LEDGER, added=replacement)
-        _hold_back(transaction, judged, transaction.read(HELD_BACK).where(f"NOT {in_periods}"))
+        transaction.append(HELD_BACK, _held(judged))
     return store.read(LEDGER).drop("id")
 
 
-def _in_periods(periods: Sequence[tuple[int, int]]) -> str:
-    tests = [f"settlement_year = {y:d} AND settlement_month = {m:d}" for y, m in periods]
-    return f"({' OR '.join(tests) or 'false'})"
-
-
 def _judge(computed: DataFrame, strict: bool = False, lasting: bool = False) -> Materialized:
     """Add the `reason` for which a settlement is held back, before anything is written."""
     judged = materialize(
@@ -140,59 +186,21 @@ def _payable(judged: Materialized) -> DataFrame:
     return judged.rows.where("reason IS NULL")
 
 
-def _publish(
-    transaction: Transaction, judged: Materialized, still_held: DataFrame | None = None
-) -> None:
-    concurrently(
-        transaction.spark,
-        lambda: upsert(transaction, LEDGER, _payable(judged), keep=["courier_name"]),
-        lambda: _hold_back(transaction, judged, still_held),
-    )
+def _held(judged: Materialized) -> DataFrame:
+    return judged.rows.where("reason IS NOT NULL")
 
 
-def _hold_back(
-    transaction: Transaction, judged: Materialized, still_held: DataFrame | None
+def _publish(
+    transaction: Transaction, judged: Materialized, recomputed: Materialized | None = None
 ) -> None:
-    """`still_held` are the held-back rows outside what was recomputed."""
-    if judged.metrics["held"] or transaction.has_files(HELD_BACK):
-        held = judged.rows.where("reason IS NOT NULL")
-        mirror(transaction, HELD_BACK, held if still_held is None else held.unionByName(still_held))
-
-
-def _touched_months(
-    tables: Tables, before: DataFrame, changed: Materialized, rules: Rules
-) -> Materialized:
-    """The courier-months whose pay the changed deliveries can affect, and their `periods`."""
-
-    def of_changed(rows: DataFrame) -> DataFrame:
-        return narrowed_to(rows, changed, ["order_id"])
-
-    terms = "struct(courier_id, rate, tip_sum)"
-    old_terms = of_changed(before).selectExpr("order_id", f"{terms} AS old")
-    affected = (
-        changed.rows.join(old_terms, "order_id", "left")
-        .where(f"old IS DISTINCT FROM {terms}")
-        .selectExpr("order_id", "explode(array(courier_id, old.courier_id)) AS courier_id")
-        .where("courier_id IS NOT NULL")
-    )
-    due = of_changed(due_orders(tables.read(ORDERS), tables.read(TIMES), rules))
-    sold = of_changed(tables.read(SALES).select("order_id")).distinct()
-    touched = affected.join(due, "order_id").join(sold, "order_id")
-    return materialize(
-        touched.select(*COURIER_MONTH).distinct(),
-        periods=f"collect_set(array({', '.join(PERIOD)}))",
-    )
+    """`recomputed` names the courier-months that were looked at, unless that is all of them."""
 
+    def hold_back() -> None:
+        if judged.metrics["held"] or transaction.has_files(HELD_BACK):
+            mirror(transaction, HELD_BACK, _held(judged), recomputed)
 
-def _settle_months(tables: Tables, months: Materialized, rules: Rules) -> DataFrame:
-    """Settle only the given courier-months, summing only the sales lines of their orders."""
-    due = due_orders(tables.read(ORDERS), tables.read(TIMES), rules)
-    deliveries = narrowed_to(tables.read(DELIVERIES), months, ["courier_id"])
-    orders = materialize(
-        due.where(_in_periods(months.metrics["periods"]))
-        .join(deliveries, "order_id")
-        .join(months.rows, list(COURIER_MONTH), "left_semi")
-        .select("order_id", *COURIER_MONTH, "rate", "tip_sum")
+    concurrently(
+        transaction.spark,
+        lambda: upsert(transaction, LEDGER, _payable(judged), keep=["courier_name"]),
+        hold_back,
     )
-    totals = sales_per_order(narrowed_to(tables.read(SALES), orders, ["order_id"]))
-    return settle(orders.rows.join(totals, "order_id"), tables.read(COURIERS), rules)

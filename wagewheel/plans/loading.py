@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from wagewheel.feeds.resolution import (
 from wagewheel.operators.grouping import latest_per_key
 from wagewheel.operators.merge import delete_matching, upsert
 from wagewheel.operators.narrowing import narrowed_to
+from wagewheel.operators.numbering import gap_for_new_ids
 from wagewheel.operators.spreading import spread
 from wagewheel.schema import (
     COURIERS,
@@ -42,12 +44,23 @@ from wagewheel.sources.warehouse import Transaction, Warehouse
 _log = logging.getLogger(__name__)
 
 
+class DeliveryLoad(NamedTuple):
+    """The deliveries that a load `changed`, and the `update_ts` of each order's `winners`."""
+
+    changed: Materialized
+    winners: DataFrame
+
+
 def quarantine(transaction: Transaction, feed: Feed, checked: DataFrame) -> None:
     """Set aside those of the checked payloads that have a `reason`."""
     upsert(transaction, QUARANTINE, feed.tag(checked.where(f"NOT {IS_VALID}")))
 
 
-def upsert_couriers(transaction: Transaction, winners: DataFrame) -> Materialized:
+def latest_valid_couriers(checked: DataFrame) -> DataFrame:
+    return latest_per_key(checked.where(IS_VALID), ["courier_key"], RECENCY)
+
+
+def upsert_couriers(transaction: Transaction, winners: Materialized) -> Materialized:
     """Store one name per `courier_key`.
 
     A new courier never gets an id that the ledger or a delivery still names, or they would
@@ -55,10 +68,12 @@ def upsert_couriers(transaction: Transaction, winners: DataFrame) -> Materialize
     """
     in_ledger = transaction.read(LEDGER).selectExpr("try_cast(courier_id AS bigint) AS id")
     in_deliveries = transaction.read(DELIVERIES).selectExpr("courier_id AS id")
-    # A stray number near the end of the range will never be reached, and must not use it up.
-    named = in_ledger.union(in_deliveries).where(f"id < {2**62}")
-    couriers = winners.selectExpr("courier_key AS courier_id", "courier_name")
-    return upsert(transaction, COURIERS, couriers, taken_ids=named)
+    (highest,) = transaction.read(COURIERS).selectExpr("greatest(max(id), 0L)").first()
+    # Only ids above the highest are sought, so Parquet's statistics answer for the deliveries.
+    start = gap_for_new_ids(winners.count, highest, in_ledger.union(in_deliveries))
+    couriers = winners.rows.selectExpr("courier_key AS courier_id", "courier_name")
+    taken = transaction.spark.sql(f"SELECT {start}L AS id")
+    return upsert(transaction, COURIERS, couriers, taken_ids=taken)
 
 
 def merge_couriers(transaction: Transaction, since: datetime | None, strict: bool = False) -> None:
@@ -66,7 +81,7 @@ def merge_couriers(transaction: Transaction, since: datetime | None, strict: boo
     staged = spread(transaction.read_after(STAGED_COURIERS, since), "id")
     batch = _take_batch(transaction, COURIER_FEED, check_couriers(staged), since, strict)
     if batch.count:
-        winners = latest_per_key(batch.rows.where(IS_VALID), ["courier_key"], RECENCY)
+        winners = batch.derive(latest_valid_couriers)
         concurrently(
             transaction.spark,
             lambda: upsert_couriers(transaction, winners),
@@ -76,11 +91,11 @@ def merge_couriers(transaction: Transaction, since: datetime | None, strict: boo
 
 def merge_deliveries(
     transaction: Transaction, since: datetime | None, strict: bool = False
-) -> Materialized:
+) -> DeliveryLoad:
     """Load the delivery payloads staged after `since`, or all, and move the mark past them.
 
     A payload whose courier or order has not arrived waits in the table of unresolved
-    deliveries, and a later load takes it from there. Returns the deliveries that changed.
+    deliveries, and a later load takes it from there.
     """
     staged = spread(transaction.read_after(STAGED_DELIVERIES, since), "id")
     checked = _with_delivery_fields(transaction, staged.selectExpr("*", "false AS given_up"))
@@ -92,13 +107,15 @@ def merge_deliveries(
         both = offered.rows.unionByName(not_served_again)
         offered = Materialized(both, offered.count + revisited.count)
     if not offered.count:
-        return Materialized(DELIVERIES.empty(transaction.spark), 0)
+        nothing = Materialized(DELIVERIES.empty(transaction.spark), 0)
+        return DeliveryLoad(nothing, with_order_id(offered, transaction.read(ORDERS)))
     orders = transaction.read(ORDERS)
 
-    def load_winners() -> Materialized:
+    def load_winners() -> DeliveryLoad:
         loadable = offered.rows.where("courier_id IS NOT NULL AND NOT given_up")
-        winners = materialize(latest_per_order(loadable).select("order_key", *DELIVERY_TERMS))
-        return upsert(transaction, DELIVERIES, with_order_id(winners, orders))
+        latest = latest_per_order(loadable).select("order_key", *DELIVERY_TERMS, "update_ts")
+        winners = with_order_id(materialize(latest), orders)
+        return DeliveryLoad(upsert(transaction, DELIVERIES, winners), winners)
 
     def keep_unresolved() -> None:
         unresolved = unresolved_payloads(offered, orders).withColumn(
@@ -108,13 +125,13 @@ def merge_deliveries(
             delete_matching(transaction, UNRESOLVED, revisited.rows.select("id"))
         transaction.append(UNRESOLVED, unresolved)
 
-    changed, *_ = concurrently(
+    load, *_ = concurrently(
         transaction.spark,
         load_winners,
         keep_unresolved,
         lambda: quarantine(transaction, DELIVERY_FEED, batch.rows),
     )
-    return changed
+    return load
 
 
 def load_couriers(

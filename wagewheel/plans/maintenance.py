@@ -20,6 +20,7 @@ from wagewheel.operators.columns import with_computed_once
 from wagewheel.operators.grouping import latest_per_key, summarise
 from wagewheel.plans.loading import merge_deliveries
 from wagewheel.schema import (
+    ADDED_TIMES,
     COURIERS,
     DELIVERIES,
     DELIVERY_TERMS,
@@ -35,6 +36,9 @@ from wagewheel.sources.scratch import materialize
 from wagewheel.sources.state import format_mark, is_behind_mark, read_mark, set_mark
 from wagewheel.sources.warehouse import Transaction, Warehouse
 
+# The ids of added times lie above this one, out of reach of the job that keeps the dimension.
+_OWN_TIME_IDS = 10**15
+
 
 def payload_quarantine(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild the quarantine from all of staging and return it.
@@ -107,7 +111,7 @@ def replay_deliveries(spark: SparkSession, source: str, warehouse: str | None =
     late. Unlike a rebuild it keeps all ids, and the deliveries that no payload backs.
     """
     with Warehouse(spark, source, warehouse).transaction() as transaction:
-        changed = merge_deliveries(transaction, since=None)
+        changed = merge_deliveries(transaction, since=None).changed
     return changed.rows.drop("id")
 
 
@@ -174,16 +178,16 @@ def extend_time_dimension(
 ) -> DataFrame:
     """Add the order times that valid payloads name and the dimension lacks; return them.
 
-    This is for a warehouse that is to keep the time dimension itself: once extended, it
-    is read from the warehouse and no longer from the source.
+    Another job keeps the dimension and goes on adding to it. The new rows are therefore
+    stored apart, with ids far above that job's, and every read sees both together.
     """
     with Warehouse(spark, source, warehouse).transaction() as transaction:
         payloads = DELIVERY_FEED.valid_payloads(transaction)
         named = payloads.selectExpr("order_ts AS ts").distinct().where("ts IS NOT NULL")
         missing = named.join(transaction.read(TIMES).select("ts").distinct(), "ts", "left_anti")
-        added = transaction.append(
-            TIMES, missing.selectExpr("ts", "year(ts) AS ts_year", "month(ts) AS ts_month")
-        )
+        times = missing.selectExpr("ts", "year(ts) AS ts_year", "month(ts) AS ts_month")
+        taken = transaction.read(TIMES).select("id").union(spark.sql(f"SELECT {_OWN_TIME_IDS}L"))
+        added = transaction.append(ADDED_TIMES, times, taken)
     return added.rows
 
 

@@ -2,30 +2,40 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagewheel.feeds import COURIER_FEED, DELIVERY_FEED, FEEDS
+from wagewheel.feeds import COURIER_FEED, DELIVERY_FEED, FEEDS, Feed
+from wagewheel.functions.literals import sql_literal
+from wagewheel.operators.grouping import summarise
 from wagewheel.pay.ledger import with_courier_keys
+from wagewheel.pay.months import having_sales, repriced_deliveries, with_periods
 from wagewheel.plans.ledger import merge_ledger
 from wagewheel.plans.loading import merge_couriers, merge_deliveries
-from wagewheel.plans.staging import stage_feed
+from wagewheel.plans.staging import Staged, stage_feed
 from wagewheel.rules import STANDARD_RULES, Rules
 from wagewheel.schema import (
+    COURIER_MONTH,
     COURIERS,
     DELIVERIES,
     HELD_BACK,
     LEDGER,
+    PERIOD,
     QUARANTINE,
     UNRESOLVED,
     WORKFLOW_STATE,
 )
 from wagewheel.session import concurrently
+from wagewheel.sources.scratch import materialize
 from wagewheel.sources.state import INITIAL_MARK, read_mark, set_mark, set_offset
-from wagewheel.sources.warehouse import Transaction, Warehouse
+from wagewheel.sources.warehouse import Snapshot, Transaction, Warehouse
 
+_log = logging.getLogger(__name__)
 _DERIVED_FROM_STAGING = (COURIERS, DELIVERIES, LEDGER, QUARANTINE, UNRESOLVED, HELD_BACK)
 
 
@@ -78,8 +88,50 @@ def settlement_run(
     return _ledger_by_courier_key(store)
 
 
+def settlement_catch_up(
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    *,
+    rules: Rules = STANDARD_RULES,
+    strict: bool = False,
+) -> DataFrame:
+    """Run the whole job on all of staging, whatever the marks, and return the ledger.
+
+    This pays what ordinary runs pass over: feed runs that landed behind a mark, skipped
+    corrections, and deliveries whose courier or order came late. Ids stay, and no mark moves
+    back. `caught_up_orders` counts the settled orders that a payload behind the mark added or
+    repriced. How many payloads each feed staged behind its mark is logged.
+    """
+    store = Warehouse(spark, source, warehouse)
+    for feed, staged in zip(FEEDS, _stage_feeds(store, rules), strict=True):
+        _log.info("%s: catching up on %d newly staged payloads", feed.name, staged.behind_mark)
+    with _catching_up(store, COURIER_FEED) as (transaction, _):
+        merge_couriers(transaction, None, strict)
+    with _catching_up(store, DELIVERY_FEED) as (transaction, mark):
+        before = transaction.read(DELIVERIES)
+        changed, winners = merge_deliveries(transaction, None, strict)
+        passed_over = winners.where(f"update_ts <= {sql_literal(mark)}")
+        orders = passed_over.join(repriced_deliveries(before, changed), "order_id", "left_semi")
+        due = with_periods(transaction, orders.select("order_id", "courier_id"), rules)
+        counts = summarise(having_sales(transaction, due), COURIER_MONTH, caught_up="count(*)")
+        keyed = counts.join(_courier_keys(transaction), "courier_id")
+        caught_up = materialize(keyed, lasting=True).rows
+    with store.transaction() as transaction:
+        merge_ledger(transaction, rules, strict)
+    ledger = _ledger_by_courier_key(store)
+    return ledger.join(caught_up, ["courier_key", *PERIOD], "left").selectExpr(
+        *ledger.columns, "coalesce(caught_up, 0) AS caught_up_orders"
+    )
+
+
 def settlement_first_run(
-    spark: SparkSession, source: str, warehouse: str | None = None, *, rules: Rules = STANDARD_RULES
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    *,
+    rules: Rules = STANDARD_RULES,
+    strict: bool = False,
 ) -> DataFrame:
     """Set up an empty warehouse, fill every layer from the landed pages, return the ledger.
 
@@ -87,7 +139,7 @@ def settlement_first_run(
     """
     store = Warehouse(spark, source, warehouse)
     initialise(store)
-    run_tasks(store, rules)
+    run_tasks(store, rules, strict)
     return _ledger_by_courier_key(store)
 
 
@@ -116,13 +168,17 @@ def settlement_restart(
     if store.manifest() != finished.manifest:
         raise RuntimeError("a run without new input changed the warehouse")
 
-    keys = finished.read(COURIERS).selectExpr("courier_id AS courier_key", "id AS courier_id")
-    deliveries = finished.read(DELIVERIES).join(keys, "courier_id", "left")
+    deliveries = finished.read(DELIVERIES).join(_courier_keys(finished), "courier_id", "left")
     return deliveries.select("order_id", "delivery_id", "courier_key", "rate", "tip_sum")
 
 
 def rebuild_from_staging(
-    spark: SparkSession, source: str, warehouse: str | None = None, *, rules: Rules = STANDARD_RULES
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    *,
+    rules: Rules = STANDARD_RULES,
+    strict: bool = False,
 ) -> DataFrame:
     """Rebuild core and ledger from all of staging and return the ledger.
 
@@ -133,14 +189,29 @@ def rebuild_from_staging(
     store = Warehouse(spark, source, warehouse)
     with store.transaction() as transaction:
         _reset_core(transaction)
-        merge_couriers(transaction, since=None)
-        merge_deliveries(transaction, since=None)
-        merge_ledger(transaction, rules)
+        merge_couriers(transaction, None, strict)
+        merge_deliveries(transaction, None, strict)
+        merge_ledger(transaction, rules, strict)
     return _ledger_by_courier_key(store)
 
 
+def _stage_feeds(warehouse: Warehouse, rules: Rules) -> list[Staged]:
+    tasks = (partial(stage_feed, warehouse, feed, rules) for feed in FEEDS)
+    return concurrently(warehouse.spark, *tasks)
+
+
+@contextmanager
+def _catching_up(warehouse: Warehouse, feed: Feed) -> Iterator[tuple[Transaction, datetime]]:
+    """A transaction and the load's mark, which stays unless some payload lies after it."""
+    with warehouse.transaction() as transaction:
+        mark = read_mark(transaction, feed.load_workflow)
+        yield transaction, mark
+        if transaction.read_after(feed.staging, mark).isEmpty():
+            transaction.new_state.pop(feed.load_workflow, None)
+
+
 def _prepare_delivery_load(warehouse: Warehouse, rules: Rules, strict: bool = False) -> None:
-    concurrently(warehouse.spark, *(partial(stage_feed, warehouse, feed, rules) for feed in FEEDS))
+    _stage_feeds(warehouse, rules)
     with warehouse.transaction() as transaction:
         merge_couriers(transaction, read_mark(transaction, COURIER_FEED.load_workflow), strict)
 
@@ -152,6 +223,10 @@ def _reset_core(transaction: Transaction) -> None:
         set_mark(transaction, feed.load_workflow, INITIAL_MARK)
 
 
+def _courier_keys(tables: Snapshot) -> DataFrame:
+    return tables.read(COURIERS).selectExpr("courier_id AS courier_key", "id AS courier_id")
+
+
 def _ledger_by_courier_key(warehouse: Warehouse) -> DataFrame:
     snapshot = warehouse.snapshot()
     return with_courier_keys(snapshot.read(LEDGER), snapshot.read(COURIERS))

@@ -2,36 +2,101 @@
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wagewheel.feeds import COURIER_FEED, DELIVERY_FEED, Feed
-from wagewheel.feeds.pages import finished_paths, sightings, with_record_count
+from wagewheel.feeds.pages import finished_paths, pages_on, sightings, with_record_count
+from wagewheel.functions.literals import sql_literal
 from wagewheel.operators.grouping import summarise
 from wagewheel.operators.merge import upsert
+from wagewheel.operators.narrowing import narrowed_to, with_ids_among
+from wagewheel.operators.spreading import spread
 from wagewheel.rules import STANDARD_RULES, Rules
-from wagewheel.sources.state import set_offset
+from wagewheel.schema import TIME, Table
+from wagewheel.session import concurrently
+from wagewheel.sources.folder import Tables
+from wagewheel.sources.scratch import Materialized, materialize
+from wagewheel.sources.state import is_behind_mark, set_offset
 from wagewheel.sources.warehouse import Transaction, Warehouse
 
+_log = logging.getLogger(__name__)
 
-def merge_sightings(transaction: Transaction, feed: Feed, seen: DataFrame) -> datetime | None:
-    """Upsert sightings into staging; return the earliest time that a row was given, if any."""
-    payloads = summarise(seen, ["object_value"], update_ts="max(run_ts)")
-    changed = upsert(
-        transaction, feed.staging, payloads, newer_by=["update_ts"], earliest="min(update_ts)"
-    )
-    return changed.metrics["earliest"]
 
+@dataclass(frozen=True)
+class Staged:
+    """The `earliest` time given to a row, and how many rows their load's mark has passed."""
 
-def stage_feed(warehouse: Warehouse, feed: Feed, rules: Rules = STANDARD_RULES) -> None:
-    """Stage all finished runs of a feed and commit the table together with the offset."""
+    earliest: datetime | None = None
+    behind_mark: int = 0
+
+
+def finished_runs_table(feed: Feed) -> Table:
+    """The runs that have been staged, and from which cut-off on."""
+    columns = {"run_id": "bigint", "run_ts": TIME, "last_offset": "bigint", "cutoff": TIME}
+    return Table(f"finished_runs_{feed.name}", columns)
+
+
+def staged_runs(tables: Tables, feed: Feed, rules: Rules) -> DataFrame:
+    """The runs whose pages can add nothing, because they were staged with no later cut-off."""
+    runs = tables.read(finished_runs_table(feed))
+    return runs.where(f"cutoff IS NULL OR cutoff <= {sql_literal(rules.cutoff)}").select("run_id")
+
+
+def stage_paths(
+    transaction: Transaction, feed: Feed, pages: DataFrame, paths: Materialized, rules: Rules
+) -> Staged:
+    """Upsert the records on the paths into staging, and note their runs and the last offset.
+
+    Bodies are split where they are read. A page that landed twice only repeats its payloads,
+    and these are combined before they are shuffled.
+    """
+    served = spread(pages_on(paths, pages), "page_id", sized_like=pages)
+    payloads = summarise(sightings(feed, served, rules), ["object_value"], update_ts="max(run_ts)")
+
+    def merge_payloads() -> Staged:
+        figures = upsert(
+            transaction,
+            feed.staging,
+            payloads,
+            newer_by=["update_ts"],
+            earliest="min(update_ts)",
+            behind_mark=f"count_if({is_behind_mark(transaction, feed.load_workflow)})",
+        ).metrics
+        return Staged(figures["earliest"], figures["behind_mark"])
+
+    def note_runs() -> None:
+        cutoff = sql_literal(rules.cutoff if feed.time_field else None)
+        ended = paths.rows.where("records = 0")
+        runs = ended.selectExpr("*", "page_offset AS last_offset", f"{cutoff} AS cutoff")
+        transaction.append(finished_runs_table(feed), runs)
+        latest = "max_by(last_offset, struct(run_ts, run_id))"
+        (offset,) = transaction.read(finished_runs_table(feed)).selectExpr(latest).first()
+        set_offset(transaction, feed.stage_workflow, offset)
+
+    return concurrently(transaction.spark, merge_payloads, note_runs)[0]
+
+
+def stage_feed(warehouse: Warehouse, feed: Feed, rules: Rules = STANDARD_RULES) -> Staged:
+    """Stage a feed's newly finished runs and commit the table together with the offset."""
     with warehouse.transaction() as transaction:
         pages = transaction.read(feed.pages)
+        if transaction.has_files(finished_runs_table(feed)):
+            landed, done = pages.select("run_id").distinct(), staged_runs(transaction, feed, rules)
+            waiting = materialize(landed.join(done, "run_id", "left_anti"))
+            pages = with_ids_among(narrowed_to(pages, waiting, ["run_id"]), waiting, "run_id")
         paths = finished_paths(feed, with_record_count(pages))
-        if paths.count:
-            merge_sightings(transaction, feed, sightings(feed, pages, paths.rows, rules))
-            set_offset(transaction, feed.stage_workflow, paths.metrics["last_offset"])
+        staged = stage_paths(transaction, feed, pages, paths, rules) if paths.count else Staged()
+    if staged.behind_mark:
+        _log.warning(
+            "%s: %d payloads were staged behind the mark; settlement_catch_up loads them",
+            feed.name,
+            staged.behind_mark,
+        )
+    return staged
 
 
 def stage_couriers(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:

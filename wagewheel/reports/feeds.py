@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wagewheel.feeds import COURIER_FEED, DELIVERY_FEED, for_both_feeds
-from wagewheel.feeds.pages import finished_paths, followed_pages, sightings, with_record_count
+from wagewheel.feeds.pages import (
+    distinct_pages,
+    finished_paths,
+    followed_pages,
+    pages_on,
+    sightings,
+    with_record_count,
+)
 from wagewheel.feeds.payloads import IS_VALID, check_couriers
 from wagewheel.operators.grouping import latest_per_key, summarise
 from wagewheel.operators.skew import with_group_totals
@@ -71,9 +78,10 @@ def feed_reread_stats(
     """
     tables = open_tables(spark, location)
     pages = tables.read(DELIVERY_PAGES)
-    paths = finished_paths(DELIVERY_FEED, with_record_count(pages)).rows
+    paths = finished_paths(DELIVERY_FEED, with_record_count(pages))
     digest = "unhex(sha2(object_value, 256)) AS digest"
-    seen = sightings(DELIVERY_FEED, pages, paths, rules).selectExpr("run_id", "run_ts", digest)
+    once_each = distinct_pages(pages_on(paths, pages))
+    seen = sightings(DELIVERY_FEED, once_each, rules).selectExpr("run_id", "run_ts", digest)
     served = materialize(
         summarise(seen, ["run_id", "digest"], run_ts="min(run_ts)", records="count(*)")
     ).rows
@@ -83,7 +91,7 @@ def feed_reread_stats(
     entries = (
         served.select("run_id", "records")
         .unionByName(new, allowMissingColumns=True)
-        .unionByName(paths.select("run_id"), allowMissingColumns=True)
+        .unionByName(paths.rows.select("run_id"), allowMissingColumns=True)
     )
     return summarise(
         entries,
@@ -98,8 +106,8 @@ def courier_roster_diff(spark: SparkSession, location: str) -> DataFrame:
     """The couriers who are `new` in the landed feed, `renamed` in it or `absent` from it."""
     tables = open_tables(spark, location)
     pages = tables.read(COURIER_PAGES)
-    paths = finished_paths(COURIER_FEED, with_record_count(pages)).rows
-    seen = sightings(COURIER_FEED, pages, paths, STANDARD_RULES)
+    paths = finished_paths(COURIER_FEED, with_record_count(pages))
+    seen = sightings(COURIER_FEED, pages_on(paths, pages), STANDARD_RULES)
     served = check_couriers(seen.withColumnRenamed("run_ts", "update_ts")).where(IS_VALID)
     roster = latest_per_key(served, ["courier_key"], RECENCY).selectExpr(
         "courier_key", "courier_name AS feed_name", "update_ts AS last_seen"

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wagewheel.functions.literals import sql_literal
+from wagewheel.operators.grouping import summarise
 from wagewheel.pay.ledger import IS_PAYABLE, MONTH_RATING, mean_in_tenths, settle, settlements
-from wagewheel.pay.orders import per_courier, priced_orders, settled_orders, totalled_orders
+from wagewheel.pay.months import having_sales, orders_when, with_totals
+from wagewheel.pay.orders import (
+    of_known_couriers,
+    per_courier,
+    priced_orders,
+    settled_orders,
+    totalled_orders,
+)
 from wagewheel.rules import STANDARD_RULES, TOP_RATE, Rules, Tier
-from wagewheel.schema import COURIER_MONTH, COURIERS, LEDGER, MEASURES, PERIOD, TOTAL
-from wagewheel.sources.scratch import materialize
+from wagewheel.schema import COURIER_MONTH, COURIERS, LEDGER, MEASURES, PERIOD, TIMES, TOTAL
+from wagewheel.sources.folder import Tables
+from wagewheel.sources.scratch import materialize, scratch_scope
 from wagewheel.sources.warehouse import open_tables
 
 
@@ -58,16 +67,13 @@ def ledger_last_week(
 ) -> DataFrame:
     """An interim settlement over the last days, up to the day of the latest settled order."""
     tables = open_tables(spark, location)
-    orders = materialize(
-        settled_orders(tables, rules).selectExpr(
-            *COURIER_MONTH, "total_sum", "rate", "tip_sum", "date(order_ts) AS day"
-        ),
-        last_day="max(day)",
-    )
-    first_day = orders.metrics["last_day"] - timedelta(days=days - 1) if orders.count else None
-    start = f"date({sql_literal(first_day)})"
-    interim = settle(orders.rows.where(f"day >= {start}"), tables.read(COURIERS), rules)
-    return interim.selectExpr("*", f"{start} AS window_start")
+    with scratch_scope(spark):
+        latest = _latest_settled_time(tables, rules)
+        first_day = latest and latest.date() - timedelta(days=days - 1)
+        midnight = sql_literal(first_day and datetime.combine(first_day, time.min))
+        orders = with_totals(tables, orders_when(tables, f"order_ts >= {midnight}", rules))
+        interim = materialize(settle(orders, tables.read(COURIERS), rules), lasting=True)
+    return interim.rows.selectExpr("*", f"date({sql_literal(first_day)}) AS window_start")
 
 
 def ledger_adjustments(
@@ -103,6 +109,18 @@ def ledger_adjustments(
     )
 
 
+def _latest_settled_time(tables: Tables, rules: Rules) -> datetime | None:
+    """It nearly always lies in the last month of the time dimension, so that is searched first."""
+    (end,) = tables.read(TIMES).selectExpr("try_subtract(max(ts), INTERVAL 1 MONTH)").first()
+    for condition in (f"order_ts >= {sql_literal(end)}", "true"):
+        sold = having_sales(tables, orders_when(tables, condition, rules))
+        by_courier = summarise(sold, ["courier_id"], latest="max(order_ts)")
+        known = of_known_couriers(by_courier, tables.read(COURIERS))
+        if latest := known.selectExpr("max(latest)").first()[0]:
+            return latest
+    return None
+
+
 def _top_ratings_to_leave(tier: Tier) -> str:
     """The least k for which (sum + 5k) / (count + k) lies beyond the tier's upper edge."""
     if tier.upper is None or tier.upper >= TOP_RATE:

@@ -38,6 +38,7 @@ class Table:
         upstream: Whether another job supplies the table, so that it has to exist.
         folders: Folder name to column, for a table that is kept in one folder per value.
         clock: A time column that is never null and by which the table is read incrementally.
+        overlay: Where the warehouse keeps the rows that it adds to another job's table.
     """
 
     name: str
@@ -47,6 +48,12 @@ class Table:
     upstream: bool = False
     folders: Mapping[str, str] = field(default_factory=dict)
     clock: str | None = None
+    overlay: Table | None = None
+
+    @property
+    def clustering(self) -> tuple[str, ...]:
+        """The columns of which each file holds a range, so that a change touches few files."""
+        return (self.clock, *self.key) if self.clock else self.key
 
     @property
     def ddl(self) -> str:
@@ -82,11 +89,7 @@ STAGED_COURIERS = Table(
 )
 STAGED_DELIVERIES = replace(STAGED_COURIERS, name="api_deliveries")
 
-WORKFLOW_STATE = Table(
-    "srv_wf_settings",
-    {"workflow_key": "string", "workflow_settings": "string"},
-    key=("workflow_key",),
-)
+WORKFLOW_STATE = Table("srv_wf_settings", {"workflow_key": "string", "workflow_settings": "string"})
 
 # Core.
 
@@ -114,12 +117,12 @@ ORDERS = Table(
     {"id": "bigint", "order_key": "string", "order_status": "string", "timestamp_id": "bigint"},
     upstream=True,
 )
-TIMES = Table(
-    "dm_timestamps",
+ADDED_TIMES = Table(
+    "added_timestamps",
     {"id": "bigint", "ts": TIME, "ts_year": "int", "ts_month": "int"},
     serial=True,
-    upstream=True,
 )
+TIMES = Table("dm_timestamps", ADDED_TIMES.columns, upstream=True, overlay=ADDED_TIMES)
 SALES = Table(
     "fct_product_sales",
     {
@@ -131,6 +134,13 @@ SALES = Table(
     },
     upstream=True,
 )
+# The same lines, each with the time at which it was stored.
+SALES_JOURNAL = Table(
+    "sales_journal",
+    {"id": "bigint", **SALES.columns, "stored_ts": TIME},
+    upstream=True,
+    clock="stored_ts",
+)
 
 # Mart: one row per courier and month.
 

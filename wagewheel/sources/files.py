@@ -61,8 +61,13 @@ class FileSystem:
             error = FileExistsError if self._fs.exists(destination) else OSError
             raise error(f"cannot move {path} to {target}")
 
-    def make_temporary_folder(self, parent: str) -> TemporaryFolder:
-        return TemporaryFolder(self._fs, self._path(f"{parent}/scratch-{uuid4().hex}"))
+    def make_temporary_folder(self, parent: str, *, until_exit: bool = True) -> TemporaryFolder:
+        """Without `until_exit`, the folder is left to go with its parent."""
+        path = self._path(f"{parent}/scratch-{uuid4().hex}")
+        if until_exit:
+            self._fs.mkdirs(path)
+            self._fs.deleteOnExit(path)
+        return TemporaryFolder(self._fs, path)
 
 
 class TemporaryFolder:
@@ -72,8 +77,6 @@ class TemporaryFolder:
         self._fs = hadoop_fs
         self._folder = hadoop_path
         self.path: str = hadoop_path.toString()
-        self._fs.mkdirs(self._folder)
-        self._fs.deleteOnExit(self._folder)
 
     def release(self) -> None:
         self._fs.cancelDeleteOnExit(self._folder)

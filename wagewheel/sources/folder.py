@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from wagewheel.schema import Table
 from wagewheel.sources.files import FileSystem
@@ -18,6 +19,11 @@ class Tables(Protocol):
     def read(self, table: Table) -> DataFrame: ...
 
 
+def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
+    """By default Spark would skip a file whose time is a week older than the newest one seen."""
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+
 class TableFolder:
     """Holds each table as `<name>.parquet`, which may be one file or a folder of files."""
 
@@ -36,9 +42,7 @@ class TableFolder:
 
     def stream(self, table: Table, max_files_per_batch: int | None = None) -> DataFrame:
         """The table as a file stream, which also picks up files that land later."""
-        reader = self.spark.readStream.schema(table.ddl)
-        # By default Spark skips a file whose time is a week older than the newest one seen.
-        reader = reader.option("maxFileAge", "36500d")
+        reader = file_stream(self.spark, table.ddl)
         if max_files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         # A file stream refuses the path of a single file, but accepts a pattern for it.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from uuid import uuid4
@@ -13,6 +13,37 @@ from wagewheel.schema import Table
 from wagewheel.sources.files import FileSystem
 
 
+class Handover:
+    """Files that are written to `draft`, out of sight, and then moved into a destination."""
+
+    def __init__(self, spark: SparkSession, destination: str) -> None:
+        self._fs = FileSystem(spark, destination)
+        self._root = self._fs.absolute(destination)
+        self._edition = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+        self._own = self._fs.make_temporary_folder(f"{self._root}/_incoming")
+        self.draft = f"{self._own.path}/draft"
+
+    def __enter__(self) -> Handover:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._own.release()
+
+    def drafted(self, pattern: str) -> list[str]:
+        return self._names(self.draft, pattern)
+
+    def withdraw(self, pattern: str) -> None:
+        """Move what matches in the destination to `_replaced`."""
+        for name in self._names(self._root, pattern):
+            self._fs.move(f"{self._root}/{name}", f"{self._root}/_replaced/{self._edition}/{name}")
+
+    def publish(self, drafted: str, name: str) -> None:
+        self._fs.move(f"{self.draft}/{drafted}", f"{self._root}/{name}")
+
+    def _names(self, folder: str, pattern: str) -> list[str]:
+        return [path.removeprefix(f"{folder}/") for path in self._fs.glob(f"{folder}/{pattern}")]
+
+
 @dataclass(frozen=True)
 class PartitionedFiles:
     """A table kept as `column=value` folders of files in one format."""
@@ -22,28 +53,24 @@ class PartitionedFiles:
     format: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def write(self, rows: DataFrame, destination: str) -> None:
-        """Replace the folders for which there are rows, and leave all others alone.
+    def write(self, rows: DataFrame, destination: str, also_clear: Iterable[Sequence] = ()) -> None:
+        """Replace the folders for which there are rows, and those of the values in `also_clear`.
 
-        What was handed out earlier is not destroyed: a replaced folder moves to
-        `_replaced/<time>`, which Spark and Hive readers skip.
+        All others are left alone. What was handed out earlier is not destroyed: a replaced
+        folder moves to `_replaced/<time>`, which Spark and Hive readers skip.
         """
-        fs = FileSystem(rows.sparkSession, destination)
         writer = self.table.conform(rows).write.format(self.format).options(**self.options)
-        writer = writer.partitionBy(*self.partition_by)
-        if not fs.exists(destination):
-            writer.save(destination)
-            return
-        edition = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
-        incoming = fs.absolute(f"{destination}/_incoming/{edition}")
-        writer.save(incoming)
+        cleared = [
+            "/".join(map("{}={}".format, self.partition_by, values)) for values in also_clear
+        ]
         pattern = "/".join(f"{column}=*" for column in self.partition_by)
-        for folder in fs.glob(f"{incoming}/{pattern}"):
-            partition = folder.removeprefix(f"{incoming}/")
-            target = f"{destination}/{partition}"
-            if fs.exists(target):
-                fs.move(target, f"{destination}/_replaced/{edition}/{partition}")
-            fs.move(folder, target)
+        with Handover(rows.sparkSession, destination) as handover:
+            writer.partitionBy(*self.partition_by).save(handover.draft)
+            written = handover.drafted(pattern)
+            for folder in sorted({*written, *cleared}):
+                handover.withdraw(folder)
+                if folder in written:
+                    handover.publish(folder, folder)
 
     def read(self, spark: SparkSession, destination: str) -> DataFrame:
         reader = spark.read.format(self.format).schema(self.table.ddl)

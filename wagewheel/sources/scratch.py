@@ -14,7 +14,6 @@ from contextvars import ContextVar
 from dataclasses import dataclass, field
 from typing import Any
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -113,7 +112,7 @@ def materialize(
     return Materialized(written, figures["row_count"], figures, folder)
 
 
-def temporary_folder(spark: SparkSession, parent: str | None = None) -> TemporaryFolder:
-    """A new folder, by default directly in the shared one."""
-    parent = parent or shared_folder(spark)
-    return FileSystem(spark, parent).make_temporary_folder(parent)
+def temporary_folder(spark: SparkSession, scope: str | None = None) -> TemporaryFolder:
+    """A new folder inside that of a scope, or else directly in the shared one."""
+    parent = scope or shared_folder(spark)
+    return FileSystem(spark, parent).make_temporary_folder(parent, until_exit=scope is None)

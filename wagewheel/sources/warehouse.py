@@ -27,11 +27,18 @@ from pyspark.sql import functions as F
 
 from wagewheel.errors import CommitConflictError
 from wagewheel.functions.literals import sql_literal
+from wagewheel.operators.narrowing import is_large
 from wagewheel.operators.numbering import with_new_ids
 from wagewheel.schema import WORKFLOW_STATE, Table
 from wagewheel.sources.files import FileSystem, files_behind
-from wagewheel.sources.folder import TableFolder, Tables
-from wagewheel.sources.scratch import Materialized, observed, scratch_scope, trial_folder
+from wagewheel.sources.folder import TableFolder, Tables, file_stream
+from wagewheel.sources.scratch import (
+    Materialized,
+    materialize,
+    observed,
+    scratch_scope,
+    trial_folder,
+)
 
 _COMMITS = "_commits"
 _COMMIT_ATTEMPTS = 5
@@ -50,17 +57,19 @@ class Manifest:
         source: The folder from which the tables missing in `files` are read.
         files: The data files of each table.
         batches: The last micro-batch that each stream has committed.
+        highest_ids: The highest id in each serial table, which spares each write a scan.
     """
 
     source: str
     version: int = 0
     files: dict[str, DataFiles] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
+    highest_ids: dict[str, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class Written(Materialized):
-    """New data files of a table."""
+    """New rows of a table, and their data files unless the table is kept in folders."""
 
     files: DataFiles = field(default_factory=dict)
 
@@ -99,6 +108,12 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 
+    def commits(self) -> DataFrame:
+        """A stream with the `path` of every manifest, as it is published."""
+        schema = "path string, modificationTime timestamp, length long, content binary"
+        reader = file_stream(self.spark, schema).format("binaryFile")
+        return reader.load(f"{self.root}/{_COMMITS}/*.json").select("path")
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the block's changes if it ends normally, and nothing if it raises."""
@@ -116,6 +131,7 @@ class Warehouse:
             latest = self.manifest()
             _carry_changes(base.files, transaction.manifest.files, latest.files)
             _carry_changes(base.batches, transaction.manifest.batches, latest.batches)
+            _carry_changes(base.highest_ids, transaction.manifest.highest_ids, latest.highest_ids)
             if transaction.new_state:
                 _write_state(Transaction(self, latest), transaction.new_state)
             latest.version += 1
@@ -153,8 +169,16 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         if self._is_inherited(table):
-            return self._source.read(table)
-        return self._read_files(table, self.manifest.files.get(table.name, ()))
+            rows = self._source.read(table)
+        else:
+            rows = self._read_files(table, self.manifest.files.get(table.name, ()))
+        has_overlay = table.overlay and self.keeps(table.overlay)
+        return rows.unionByName(self.read(table.overlay)) if has_overlay else rows
+
+    def read_unshared(self, table: Table, other: Snapshot) -> DataFrame:
+        """The rows in those files of a kept table that the other version does not have."""
+        ours, theirs = (version.manifest.files.get(table.name, {}) for version in (self, other))
+        return self._read_files(table, ours.keys() - theirs.keys())
 
     def read_after(self, table: Table, time: datetime | None) -> DataFrame:
         """The rows whose clock is after the time, or all rows.
@@ -212,14 +236,16 @@ class Transaction(Snapshot):
 
     def truncate(self, table: Table) -> None:
         self.manifest.files[table.name] = {}
+        if table.serial:
+            self.manifest.highest_ids[table.name] = 0
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make these the table's only rows. They bring their ids with them."""
-        written = self._write_files(table, _grouped_by_folder(table, rows), {})
-        self.manifest.files[table.name] = written.files
+        self.truncate(table)
+        self._add(table, self._write_files(table, _clustered(table, rows), {}))
 
-    def append(self, table: Table, rows: DataFrame) -> Written:
-        written = self.write(table, rows)
+    def append(self, table: Table, rows: DataFrame, taken_ids: DataFrame | None = None) -> Written:
+        written = self.write(table, rows, taken_ids)
         if written.count:
             self.revise(table, added=written)
         return written
@@ -232,11 +258,17 @@ class Transaction(Snapshot):
         In a serial table, rows without an id get one above the table's own ids and above
         `taken_ids`. `metrics` may also use columns that the table does not have.
         """
-        rows = _grouped_by_folder(table, rows)
+        rows = _clustered(table, rows)
         if table.serial:
-            ids = self.read(table).select("id")
+            highest = self.manifest.highest_ids.get(table.name)
+            own = self.read(table) if highest is None else self.spark.sql(f"SELECT {highest}L id")
+            ids = own.select("id")
             rows = with_new_ids(rows, ids if taken_ids is None else ids.union(taken_ids))
-        return self._write_files(table, rows, metrics)
+        if not table.folders:
+            return self._write_files(table, rows, metrics)
+        # These rows get their files together with the other rows of their folders.
+        held = materialize(rows, _folders=f"collect_set({_folder_of_row(table)})", **metrics)
+        return Written(table.conform(held.rows), held.count, held.metrics)
 
     def revise(
         self,
@@ -246,36 +278,57 @@ class Transaction(Snapshot):
         touched: Collection[str] = (),
         survivors: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
-        """Add files to the table and rewrite those at the `touched` URIs as their `survivors`.
+        """Add rows to the table and rewrite the files at the `touched` URIs as their `survivors`.
 
-        All other files stay in place, so the cost follows the size of the change.
+        All other files stay in place. In a table with folders, each one that changes is
+        written whole, so that it has a single live edition.
         """
         current = self.manifest.files.get(table.name, {})
         stale = current.keys() & {_relative(table, unquote(uri)) for uri in touched}
-        files = {file: newest for file, newest in current.items() if file not in stale}
-        if stale or self._is_inherited(table):
-            rows = survivors(self._read_files(table, stale) if stale else self.read(table))
-            files |= self._write_files(table, _grouped_by_folder(table, rows), {}).files
-        self.manifest.files[table.name] = files | (added.files if added else {})
+        if table.folders:
+            folders = {_folder_of_file(table, file) for file in stale}
+            folders.update(added.metrics["_folders"] if added else ())
+            stale = {file for file in current if _folder_of_file(table, file) in folders}
+        is_taken_over = self._is_inherited(table)
+        stored = self.read(table) if is_taken_over else self._read_files(table, stale)
+        if not current:
+            self.truncate(table)
+        self.manifest.files[table.name] = {f: current[f] for f in current if f not in stale}
+
+        if table.folders:
+            rows = survivors(stored).unionByName(added.rows) if added else survivors(stored)
+            self._add(table, self._write_files(table, _clustered(table, rows), {}))
+            return
+        if stale or is_taken_over:
+            rows = _clustered(table, survivors(stored)) if is_large(stored) else survivors(stored)
+            self._add(table, self._write_files(table, rows, {}))
+        if added:
+            self._add(table, added)
+
+    def _add(self, table: Table, written: Written) -> None:
+        self.manifest.files[table.name] |= written.files
+        highest = self.manifest.highest_ids
+        if written.count and table.name in highest:
+            highest[table.name] = max(highest[table.name], written.metrics["_highest_id"])
 
     def _write_files(self, table: Table, rows: DataFrame, metrics: dict[str, str]) -> Written:
-        folder = f"{self._root}/{table.name}/{uuid4().hex}"
+        parent, edition = f"{self._root}/{table.name}", uuid4().hex
         clock = {"_newest": f"string(max({table.clock}))"} if table.clock else {}
-        rows, observation = observed(rows, metrics | clock)
-        rows = table.conform(rows)
-        # Folders are named after copies of their columns, so that every file is complete.
-        folders = {name: F.col(column) for name, column in table.folders.items()}
-        writer = rows.withColumns(folders).write.partitionBy(*folders) if folders else rows.write
-        writer.parquet(folder)
+        serial = {"_highest_id": "max(id)"} if table.serial else {}
+        rows, observation = observed(rows, metrics | clock | serial)
+        if table.folders:
+            folders = _write_in_folders(table, table.conform(rows), parent, edition)
+        else:
+            folders = [f"{parent}/{edition}"]
+            table.conform(rows).write.parquet(*folders)
 
         figures = observation.get
         if not figures["row_count"]:
             return Written(table.empty(self.spark), 0, figures)
-        reader = self.spark.read.schema(table.ddl).option("recursiveFileLookup", True)
-        stored = reader.parquet(folder)
+        stored = self.spark.read.schema(table.ddl).parquet(*folders)
         paths = [_relative(table, path) for path in files_behind(stored)]
         files = dict.fromkeys(paths, figures.get("_newest"))
-        return Written(stored, figures["row_count"], figures, files)
+        return Written(stored, figures["row_count"], figures, files=files)
 
 
 def open_tables(spark: SparkSession, location: str) -> Tables:
@@ -290,9 +343,35 @@ def _relative(table: Table, path: str) -> str:
     return f"{table.name}/{path.rpartition(f'/{table.name}/')[2]}"
 
 
-def _grouped_by_folder(table: Table, rows: DataFrame) -> DataFrame:
-    """Gives each folder few files, yet spreads a large one over many tasks."""
-    return rows.hint("rebalance", *table.folders.values()) if table.folders else rows
+def _clustered(table: Table, rows: DataFrame) -> DataFrame:
+    """Give each task one range of the table. A folder gets few files, unless it is large."""
+    if table.folders:
+        return rows.hint("rebalance", *table.folders.values())
+    return rows.repartitionByRange(*table.clustering) if table.clustering else rows
+
+
+def _write_in_folders(table: Table, rows: DataFrame, parent: str, edition: str) -> list[str]:
+    """Write to `<name>=<value>/.../<edition>` below `parent`, and return these folders."""
+    # Folders are named after copies of their columns, so that every file is complete.
+    copies = {name: F.col(column) for name, column in table.folders.items()}
+    fs = FileSystem(rows.sparkSession, parent)
+    draft = fs.make_temporary_folder(f"{parent}/_drafts")
+    rows.withColumns(copies).write.partitionBy(*copies).parquet(f"{draft.path}/{edition}")
+    folders = []
+    for written in fs.glob("/".join([draft.path, edition, *(f"{name}=*" for name in copies)])):
+        folders.append(f"{parent}/{written.rpartition(f'/{edition}/')[2]}/{edition}")
+        fs.move(written, folders[-1])
+    draft.release()
+    return folders
+
+
+def _folder_of_row(table: Table) -> str:
+    parts = ", ".join(f"'{name}=' || {column}" for name, column in table.folders.items())
+    return f"concat_ws('/', {parts})"
+
+
+def _folder_of_file(table: Table, file: str) -> str:
+    return "/".join(part for part in file.split("/") if part.partition("=")[0] in table.folders)
 
 
 def _carry_changes(base: dict, ours: dict, latest: dict) -> None:

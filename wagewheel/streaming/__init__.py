@@ -1,5 +1,6 @@
-"""Structured Streaming jobs over the files of a source folder.
+"""Structured Streaming jobs over landed files and the warehouse's own commits.
 
-No job uses a watermark: a correction may come a year late and must still be paid. Each
-micro-batch is one warehouse commit, so a stream can be stopped at any point and resumed.
+No job uses a watermark: a correction may come a year late and must still be paid. For the
+same reason, running figures live in tables and not in Spark's state store, where they could
+never expire. Each micro-batch is one commit, so a stream can be stopped and resumed at will.
 """

@@ -1,4 +1,4 @@
-"""Running figures, kept in Spark's state store and upserted whenever they change."""
+"""Running figures, to which each batch adds its own sums."""
 
 from __future__ import annotations
 
@@ -8,15 +8,23 @@ from wagewheel.feeds import DELIVERY_FEED
 from wagewheel.feeds.payloads import IS_VALID
 from wagewheel.operators.grouping import summarise
 from wagewheel.operators.merge import upsert
-from wagewheel.pay.orders import sales_per_order
+from wagewheel.operators.narrowing import narrowed_to
 from wagewheel.rules import LOW_RATING
 from wagewheel.schema import SALES, TIME, TOTAL, Table
-from wagewheel.sources.warehouse import Warehouse
-from wagewheel.streaming.runner import UNTIL_DRAINED, Schedule, Stream
+from wagewheel.sources.scratch import materialize
+from wagewheel.sources.warehouse import Transaction, Warehouse
+from wagewheel.streaming.changes import Change, follow
+from wagewheel.streaming.runner import UNTIL_DRAINED, Schedule, Stream, wait_for
 
 ORDER_TOTALS = Table(
     "running_order_totals",
-    {"order_id": "bigint", "lines_count": "bigint", "unpriced_lines": "bigint", "total_sum": TOTAL},
+    {
+        "order_id": "bigint",
+        "lines_count": "bigint",
+        "unpriced_lines": "bigint",
+        # Wider than what is reported, so that a refund can bring an overflowing total back.
+        "total_sum": "decimal(28,2)",
+    },
     key=("order_id",),
 )
 INTAKE_WINDOWS = Table(
@@ -41,8 +49,13 @@ def stream_order_totals(
 ) -> DataFrame:
     """Keep a running total per order from a stream of sales lines, refunds included."""
     stream = Stream("order_totals", Warehouse(spark, source, warehouse), schedule)
-    totals = sales_per_order(stream.read(SALES).where("order_id IS NOT NULL"))
-    return _keep_current(stream, ORDER_TOTALS, totals)
+    lines = stream.read(SALES).where("order_id IS NOT NULL")
+    entries = lines.selectExpr(
+        "order_id", "1 AS lines_count", "int(total_sum IS NULL) AS unpriced_lines", "total_sum"
+    )
+    wait_for(stream.start(entries, lambda changes, batch: _add(changes, ORDER_TOTALS, batch.rows)))
+    totals = stream.warehouse.read(ORDER_TOTALS)
+    return totals.withColumn("total_sum", totals["total_sum"].try_cast(TOTAL))
 
 
 def stream_intake_windows(
@@ -52,25 +65,40 @@ def stream_intake_windows(
     *,
     schedule: Schedule = UNTIL_DRAINED,
 ) -> DataFrame:
-    """Monitor delivery staging per quarter hour: volume, invalid rows, low ratings and tips."""
+    """Monitor delivery staging per quarter hour: volume, invalid rows, low ratings and tips.
+
+    A payload that is staged again moves to the window in which it was last seen.
+    """
     stream = Stream("intake_windows", Warehouse(spark, source, warehouse), schedule)
-    windows = summarise(
-        stream.checked_payloads(DELIVERY_FEED),
-        ["window(update_ts, '15 minutes') AS quarter_hour"],
-        payloads="count(*)",
-        invalid_payloads="count(reason)",
-        low_ratings=f"count_if({IS_VALID} AND {LOW_RATING})",
-        tips_sum=f"sum(IF({IS_VALID}, tip_sum, 0))",
-    )
-    return _keep_current(
-        stream, INTAKE_WINDOWS, windows.selectExpr("quarter_hour.start AS window_start", "*")
-    )
+    follow(stream, DELIVERY_FEED.staging, _count_intake, prepare=_intake_entries)
+    return stream.warehouse.read(INTAKE_WINDOWS).where("payloads > 0")
 
 
-def _keep_current(stream: Stream, table: Table, aggregate: DataFrame) -> DataFrame:
-    stream.run(
-        aggregate,
-        lambda transaction, changed: upsert(transaction, table, changed.rows),
-        output_mode="update",
+def _intake_entries(staged: DataFrame) -> DataFrame:
+    return DELIVERY_FEED.check(staged).selectExpr(
+        "window(update_ts, '15 minutes').start AS window_start",
+        "1 AS payloads",
+        f"int(NOT {IS_VALID}) AS invalid_payloads",
+        f"int({IS_VALID} AND {LOW_RATING}) AS low_ratings",
+        f"IF({IS_VALID}, tip_sum, 0) AS tips_sum",
     )
-    return stream.warehouse.read(table)
+
+
+def _count_intake(transaction: Transaction, change: Change) -> None:
+    if change.starts_over:
+        transaction.truncate(INTAKE_WINDOWS)
+    window, *figures = INTAKE_WINDOWS.columns
+    taken_back = change.removed.selectExpr(window, *(f"-{name} AS {name}" for name in figures))
+    _add(transaction, INTAKE_WINDOWS, change.added.rows.unionByName(taken_back))
+
+
+def _add(transaction: Transaction, table: Table, entries: DataFrame) -> None:
+    """Add the entries' figures to those stored under their keys."""
+    sums = {name: f"sum({name})" for name in table.columns if name not in table.key}
+    totals = summarise(entries, table.key, **sums)
+    if transaction.has_files(table):
+        batch = materialize(totals)
+        stored = narrowed_to(transaction.read(table), batch, table.key)
+        earlier = stored.join(batch.rows, list(table.key), "left_semi")
+        totals = summarise(earlier.unionByName(batch.rows), table.key, **sums)
+    upsert(transaction, table, totals)

@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from wagewheel.feeds import COURIER_FEED, DELIVERY_FEED
 from wagewheel.feeds.payloads import IS_VALID
 from wagewheel.feeds.resolution import latest_per_order, with_courier_id, with_order_id
-from wagewheel.operators.grouping import latest_per_key
 from wagewheel.operators.merge import upsert
 from wagewheel.operators.narrowing import narrowed_to
 from wagewheel.operators.skew import salted_join
-from wagewheel.plans.loading import quarantine, upsert_couriers
+from wagewheel.plans.loading import latest_valid_couriers, quarantine, upsert_couriers
 from wagewheel.schema import COURIERS, MONEY, ORDERS, RECENCY, TIME, Table
 from wagewheel.session import concurrently
-from wagewheel.sources.scratch import Materialized
+from wagewheel.sources.scratch import materialize
 from wagewheel.sources.warehouse import Transaction, Warehouse
+from wagewheel.streaming.changes import Change, follow, gained_rows
 from wagewheel.streaming.runner import UNTIL_DRAINED, Schedule, Stream
 
 _DELIVERY = {
@@ -60,7 +60,7 @@ def stream_load_couriers(
     No mark applies. A courier's id never changes once it is given.
     """
     stream = Stream("load_couriers", Warehouse(spark, source, warehouse), schedule)
-    stream.run(stream.checked_payloads(COURIER_FEED), _load_courier_batch)
+    follow(stream, COURIER_FEED.staging, _load_couriers, prepare=COURIER_FEED.check)
     return stream.warehouse.read(COURIERS)
 
 
@@ -78,36 +78,48 @@ def stream_late_orders(
     latest payload of a key waits. A payload whose courier is unknown is quarantined.
     """
     stream = Stream("late_orders", Warehouse(spark, source, warehouse), schedule)
-    payloads = stream.checked_payloads(DELIVERY_FEED).drop("order_ts", "delivery_ts", "feed_sum")
     orders = ARRIVED_ORDERS.conform(stream.read(ORDERS).where("order_key IS NOT NULL"))
-    both = payloads.selectExpr("false AS is_order", "*").unionByName(
-        orders.selectExpr("true AS is_order", "*"), allowMissingColumns=True
-    )
-    stream.run(both, _match_batch)
+    follow(stream, DELIVERY_FEED.staging, _match, prepare=_checked_deliveries, beside=orders)
     return stream.warehouse.read(MATCHED_DELIVERIES)
 
 
-def _load_courier_batch(transaction: Transaction, batch: Materialized) -> None:
+def _checked_deliveries(staged: DataFrame) -> DataFrame:
+    return DELIVERY_FEED.check(staged).drop("order_ts", "delivery_ts", "feed_sum")
+
+
+def _load_couriers(transaction: Transaction, change: Change) -> None:
+    checked = change.added.rows
+
     def load() -> None:
-        winners = latest_per_key(batch.rows.where(IS_VALID), ["courier_key"], RECENCY)
+        winners = latest_valid_couriers(checked)
         newer = upsert(transaction, LATEST_COURIER_PAYLOADS, winners, newer_by=RECENCY)
         if newer.count:
-            upsert_couriers(transaction, newer.rows)
+            upsert_couriers(transaction, newer)
+
+    concurrently(transaction.spark, load, lambda: quarantine(transaction, COURIER_FEED, checked))
+
 
-    concurrently(transaction.spark, load, lambda: quarantine(transaction, COURIER_FEED, batch.rows))
+def _were_renumbered(transaction: Transaction, change: Change) -> bool:
+    """Whether a courier has lost their id since the last batch, as in a rebuild."""
+    outdated = gained_rows(change.since, transaction, COURIERS)
+    return not outdated.join(transaction.read(COURIERS), ["id", "courier_id"], "anti").isEmpty()
 
 
-def _match_batch(transaction: Transaction, batch: Materialized) -> None:
+def _match(transaction: Transaction, change: Change) -> None:
+    checked = change.added.rows
+    if transaction.keeps(LATEST_DELIVERY_PAYLOADS) and _were_renumbered(transaction, change):
+        transaction.truncate(LATEST_DELIVERY_PAYLOADS)
+        transaction.truncate(MATCHED_DELIVERIES)
+        checked = materialize(_checked_deliveries(transaction.read(DELIVERY_FEED.staging))).rows
     reason = "coalesce(reason, IF(courier_id IS NULL, 'unknown_courier', NULL))"
-    payloads = with_courier_id(
-        batch.rows.where("NOT is_order"), transaction.read(COURIERS), "left"
-    ).withColumn("reason", F.expr(reason))
+    resolved = with_courier_id(checked, transaction.read(COURIERS), "left")
+    payloads = resolved.withColumn("reason", F.expr(reason))
     winners = latest_per_order(payloads.where(IS_VALID))
     earlier_orders = transaction.read(ARRIVED_ORDERS)
     newer, new_orders, _ = concurrently(
         transaction.spark,
         lambda: upsert(transaction, LATEST_DELIVERY_PAYLOADS, winners, newer_by=RECENCY),
-        lambda: transaction.append(ARRIVED_ORDERS, batch.rows.where("is_order")),
+        lambda: transaction.append(ARRIVED_ORDERS, change.beside),
         lambda: quarantine(transaction, DELIVERY_FEED, payloads),
     )
     waiting = narrowed_to(transaction.read(LATEST_DELIVERY_PAYLOADS), new_orders, ["order_key"])

@@ -1,41 +1,43 @@
 """Settlements and tier changes from a stream of core deliveries.
 
-Orders, times and sales lines are taken as they are when the stream starts.
+Each batch names the courier-months that its deliveries touch, and only these are computed
+again. So a corrected or reassigned delivery counts like a new one, and rounding cannot add up.
+Orders, times and sales lines start no batch here; see `stream_upstream_settlement`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wagewheel.operators.grouping import summarise
-from wagewheel.operators.merge import upsert
+from wagewheel.operators.merge import mirror
+from wagewheel.operators.narrowing import look_up
 from wagewheel.operators.ordered import scan_groups
-from wagewheel.pay.ledger import month_measures, with_courier_names
-from wagewheel.pay.orders import of_known_couriers, totalled_orders
-from wagewheel.rules import STANDARD_RULES, Rules, Tariff
+from wagewheel.pay.ledger import settle
+from wagewheel.pay.months import having_sales, orders_of_months, touched_months, with_totals
+from wagewheel.pay.orders import of_known_couriers
+from wagewheel.rules import STANDARD_RULES, Rules
 from wagewheel.schema import COURIER_MONTH, COURIERS, DELIVERIES, PERIOD, SETTLEMENT, Table
-from wagewheel.session import concurrently
-from wagewheel.sources.scratch import Materialized, materialize, scratch_scope
+from wagewheel.sources.folder import Tables
+from wagewheel.sources.scratch import materialize
 from wagewheel.sources.warehouse import Transaction, Warehouse
+from wagewheel.streaming.changes import Change, follow, gained_rows
 from wagewheel.streaming.runner import UNTIL_DRAINED, Schedule, Stream
 
-_COURIER_MONTH = {"courier_id": "bigint", "settlement_year": "int", "settlement_month": "int"}
-
-LIVE_LEDGER = Table("live_ledger", SETTLEMENT, key=COURIER_MONTH)
-MONTH_RATINGS = Table(
-    "month_to_date_ratings",
-    {**_COURIER_MONTH, "orders": "bigint", "rate_sum": "bigint"},
-    key=COURIER_MONTH,
-)
+LIVE_LEDGER = Table("live_ledger", SETTLEMENT, key=(*PERIOD, "courier_id"))
 TIER_CHANGES = Table(
     "tier_changes",
     {
         "id": "bigint",
-        **_COURIER_MONTH,
+        "courier_id": "bigint",
+        "settlement_year": "int",
+        "settlement_month": "int",
         "orders_so_far": "bigint",
         "from_tier": "int",
         "to_tier": "int",
     },
+    key=("id",),
 )
 
 
@@ -49,19 +51,14 @@ def stream_ledger(
 ) -> DataFrame:
     """Keep every settlement current as deliveries arrive, payable or not, and return them.
 
-    The stream's state holds each month's exact pay under every tier. A delivery that moves
-    the mean across an edge thus reprices the whole month without reading its orders again.
+    A delivery that moves the mean rating across a tier's edge reprices the whole month.
     """
 
-    def store(transaction: Transaction, changed: Materialized) -> None:
-        named = with_courier_names(changed.rows, transaction.read(COURIERS))
-        upsert(transaction, LIVE_LEDGER, named)
+    def settlements(tables: Tables, orders: DataFrame) -> DataFrame:
+        return settle(with_totals(tables, orders), tables.read(COURIERS), rules)
 
     stream = Stream("ledger", Warehouse(spark, source, warehouse), schedule)
-    with scratch_scope(spark):
-        months = month_measures(_delivered_orders(stream, rules, "total_sum"), rules)
-        stream.run(months, store, output_mode="update")
-    return stream.warehouse.read(LIVE_LEDGER)
+    return _keep_months_current(stream, LIVE_LEDGER, settlements, rules)
 
 
 def stream_tier_changes(
@@ -74,50 +71,54 @@ def stream_tier_changes(
 ) -> DataFrame:
     """Log each delivery that moves a courier's month-to-date rating into another tier.
 
-    Deliveries count in the order of their ids, which must rise from batch to batch.
+    Deliveries count in the order of their ids. An event is written once, and changes only if
+    an earlier delivery of its month is corrected.
     """
+
+    def events(tables: Tables, orders: DataFrame) -> DataFrame:
+        rated = materialize(having_sales(tables, orders).select("id", *COURIER_MONTH, "rate"))
+        running = scan_groups(
+            rated, COURIER_MONTH, ["id"], running={"orders_so_far": "1", "rates_so_far": "rate"}
+        )
+        tiers = running.selectExpr(
+            "*",
+            f"{rules.tariff.tier_number('rates_so_far - rate', 'orders_so_far - 1')} AS from_tier",
+            f"{rules.tariff.tier_number('rates_so_far', 'orders_so_far')} AS to_tier",
+        )
+        changes = tiers.where("orders_so_far > 1 AND from_tier <> to_tier")
+        return of_known_couriers(changes, tables.read(COURIERS))
+
     stream = Stream("tier_changes", Warehouse(spark, source, warehouse), schedule)
-    with scratch_scope(spark):
-        stream.run(
-            _delivered_orders(stream, rules).select("id", *COURIER_MONTH, "rate"),
-            lambda transaction, batch: _log_tier_changes(transaction, batch, rules.tariff),
+    return _keep_months_current(stream, TIER_CHANGES, events, rules)
+
+
+def _keep_months_current(
+    stream: Stream, table: Table, rows_of: Callable[[Tables, DataFrame], DataFrame], rules: Rules
+) -> DataFrame:
+    """Replace the table's rows of each touched courier-month by `rows_of` its delivered orders."""
+    stored_id = f"CAST(courier_id AS {table.columns['courier_id']}) AS courier_id"
+
+    def recompute(transaction: Transaction, change: Change) -> None:
+        if change.starts_over:
+            transaction.truncate(table)
+        months = touched_months(transaction, _affected_orders(transaction, change), rules)
+        if months.count:
+            rows = rows_of(transaction, orders_of_months(transaction, months, rules))
+            recomputed = months.derive(lambda keys: keys.selectExpr(stored_id, *PERIOD))
+            mirror(transaction, table, rows, recomputed)
+
+    follow(stream, DELIVERIES, recompute, also_watch=[COURIERS])
+    return stream.warehouse.read(table)
+
+
+def _affected_orders(transaction: Transaction, change: Change) -> DataFrame:
+    """Old and new versions of the changed deliveries, and all those of changed couriers."""
+    deliveries = change.added.rows.unionByName(change.removed)
+    if COURIERS in change.tables:
+        couriers = gained_rows(transaction, change.since, COURIERS).union(
+            gained_rows(change.since, transaction, COURIERS)
         )
-    return stream.warehouse.read(TIER_CHANGES)
-
-
-def _delivered_orders(stream: Stream, rules: Rules, *order_columns: str) -> DataFrame:
-    """The static side is totalled and written once, and not again for every batch."""
-    orders = totalled_orders(stream.warehouse.snapshot(), rules)
-    static = materialize(orders.select("order_id", *PERIOD, *order_columns))
-    return stream.read(DELIVERIES).join(static.rows, "order_id")
-
-
-def _log_tier_changes(transaction: Transaction, batch: Materialized, tariff: Tariff) -> None:
-    """The totals live in a table, since per-key state would put a hot courier in one task."""
-
-    def with_opening_balances(deliveries: DataFrame) -> DataFrame:
-        new = deliveries.selectExpr("id", *COURIER_MONTH, "1L AS orders", "rate AS rate_sum")
-        months = deliveries.select(*COURIER_MONTH).distinct()
-        # A month's earlier totals have no id, so they sort before its new deliveries.
-        earlier = transaction.read(MONTH_RATINGS).join(months, list(COURIER_MONTH))
-        return new.unionByName(earlier, allowMissingColumns=True)
-
-    entries = batch.derive(with_opening_balances, growth=2)
-    running = scan_groups(
-        entries,
-        COURIER_MONTH,
-        ["id"],
-        running={"orders_so_far": "orders", "rates_so_far": "rate_sum"},
-    )
-    events = running.selectExpr(
-        "*",
-        f"{tariff.tier_number('rates_so_far - rate_sum', 'orders_so_far - 1')} AS from_tier",
-        f"{tariff.tier_number('rates_so_far', 'orders_so_far')} AS to_tier",
-    ).where("id IS NOT NULL AND orders_so_far > 1 AND from_tier <> to_tier")
-    totals = summarise(entries.rows, COURIER_MONTH, orders="sum(orders)", rate_sum="sum(rate_sum)")
-    couriers = transaction.read(COURIERS)
-    concurrently(
-        transaction.spark,
-        lambda: transaction.append(TIER_CHANGES, of_known_couriers(events, couriers)),
-        lambda: upsert(transaction, MONTH_RATINGS, totals),
-    )
+        ids = couriers.selectExpr("id AS courier_id").distinct()
+        theirs = look_up(ids, transaction.read(DELIVERIES), ["courier_id"])
+        deliveries = deliveries.unionByName(theirs)
+    return deliveries.selectExpr("order_id", "array(courier_id) AS courier_ids")

@@ -8,8 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wagewheel.feeds import Feed
-from wagewheel.operators.spreading import spread
 from wagewheel.schema import Table
 from wagewheel.sources.files import FileSystem
 from wagewheel.sources.scratch import Materialized, materialize
@@ -37,37 +35,37 @@ UNTIL_DRAINED = Schedule(interval=None)
 
 @dataclass(frozen=True)
 class Stream:
-    """A named stream from a warehouse's source folder into the warehouse."""
+    """A named stream into a warehouse."""
 
     name: str
     warehouse: Warehouse
     schedule: Schedule
 
     def read(self, table: Table) -> DataFrame:
+        """The files of a table as they land in the source folder."""
         return self.warehouse.source.stream(table, self.schedule.max_files_per_batch)
 
-    def checked_payloads(self, feed: Feed) -> DataFrame:
-        """The feed's staged payloads with their typed fields and `reason`."""
-        landed = self.warehouse.source.read(feed.staging)
-        return feed.check(spread(self.read(feed.staging), "id", sized_like=landed))
-
-    def run(self, rows: DataFrame, apply_batch: ApplyBatch, *, output_mode: str = "append") -> None:
-        wait_for(self.start(rows, apply_batch, output_mode=output_mode))
-
     def start(
-        self, rows: DataFrame, apply_batch: ApplyBatch, *, output_mode: str = "append"
+        self,
+        rows: DataFrame,
+        apply_batch: ApplyBatch,
+        *,
+        is_idle: Callable[[Transaction, Materialized], bool] = lambda *_: False,
+        **metrics: str,
     ) -> StreamingQuery:
         """Call `apply_batch` for every batch that has rows, inside a transaction.
 
         The batch's number is committed with its changes. If Spark replays a batch after a
-        stop, it is recognised and not applied twice.
+        stop, it is recognised and not applied twice. A batch that `is_idle` commits nothing.
+        `metrics` names SQL aggregates over each batch.
         """
 
         def commit_batch(batch_rows: DataFrame, batch_id: int) -> None:
             with self.warehouse.transaction() as transaction:
-                # Even a replayed batch is computed, because that advances the stream's own
-                # state. Reading it back in the main session enables adaptive execution.
-                batch = materialize(batch_rows, reader=transaction.spark)
+                # Reading the batch back in the main session enables adaptive execution.
+                batch = materialize(batch_rows, reader=transaction.spark, **metrics)
+                if is_idle(transaction, batch):
+                    return
                 if transaction.claim_batch(self.name, batch_id) and batch.count:
                     apply_batch(transaction, batch)
 
@@ -79,8 +77,7 @@ class Stream:
         interval = self.schedule.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            rows.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", checkpoint)
+            rows.writeStream.option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .foreachBatch(commit_batch)
             .start()

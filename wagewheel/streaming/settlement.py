@@ -9,20 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wagewheel.feeds import COURIER_FEED, DELIVERY_FEED, FEEDS, Feed, for_both_feeds
-from wagewheel.feeds.pages import finished_paths, sightings, with_record_count
+from wagewheel.feeds.pages import finished_paths, with_record_count
 from wagewheel.functions.literals import sql_literal
 from wagewheel.operators.merge import delete_matching
-from wagewheel.pay.ledger import IS_PAYABLE, settlements, with_courier_keys
-from wagewheel.plans.ledger import merge_ledger
+from wagewheel.pay.ledger import with_courier_keys
+from wagewheel.pay.months import repriced_deliveries
+from wagewheel.plans.ledger import merge_ledger, reprice
 from wagewheel.plans.loading import merge_couriers, merge_deliveries
-from wagewheel.plans.staging import merge_sightings
+from wagewheel.plans.staging import stage_paths, staged_runs
 from wagewheel.rules import STANDARD_RULES, Rules
-from wagewheel.schema import COURIER_MONTH, COURIERS, LEDGER, TIME, Table
+from wagewheel.schema import COURIERS, DELIVERIES, Table
 from wagewheel.session import concurrently
 from wagewheel.sources.scratch import Materialized
-from wagewheel.sources.state import find_mark, read_mark, set_mark, set_offset
-from wagewheel.sources.warehouse import Transaction, Warehouse
+from wagewheel.sources.state import find_mark, read_mark, set_mark
+from wagewheel.sources.warehouse import Snapshot, Transaction, Warehouse
 from wagewheel.streaming.runner import EVERY_QUARTER_HOUR, UNTIL_DRAINED, Schedule, Stream, wait_for
+from wagewheel.streaming.upstream import affected_orders, arrivals, current_ledger
 
 
 def open_pages_table(feed: Feed) -> Table:
@@ -30,12 +32,6 @@ def open_pages_table(feed: Feed) -> Table:
     return Table(f"open_pages_{feed.name}", {**feed.pages.columns, "records": "bigint"})
 
 
-def finished_runs_table(feed: Feed) -> Table:
-    """The runs that have been staged; pages that still land for them are ignored."""
-    columns = {"run_id": "bigint", "run_ts": TIME, "last_offset": "bigint"}
-    return Table(f"finished_runs_{feed.name}", columns)
-
-
 def stream_stage_deliveries(
     spark: SparkSession,
     source: str,
@@ -47,41 +43,57 @@ def stream_stage_deliveries(
     """Stage delivery pages as their files land, and return the staging table.
 
     A run's pages must land in `page_id` order but may span many batches. Its records are
-    staged with the batch that completes it. Unlike the batch job, no page is read twice.
+    staged with the batch that completes it.
     """
+
+    def stage(transaction: Transaction, batch: Materialized) -> None:
+        _stage_batch(transaction, DELIVERY_FEED, batch.rows, rules)
+
     stream = Stream("stage_deliveries", Warehouse(spark, source, warehouse), schedule)
-    stream.run(
-        _good_pages(stream, DELIVERY_FEED),
-        lambda transaction, batch: _stage_batch(transaction, DELIVERY_FEED, batch.rows, rules),
-    )
+    wait_for(stream.start(_good_pages(stream, DELIVERY_FEED), stage))
     return stream.warehouse.read(DELIVERY_FEED.staging)
 
 
 def start_settlement_stream(
-    warehouse: Warehouse, rules: Rules = STANDARD_RULES, schedule: Schedule = EVERY_QUARTER_HOUR
+    warehouse: Warehouse,
+    rules: Rules = STANDARD_RULES,
+    schedule: Schedule = EVERY_QUARTER_HOUR,
+    strict: bool = False,
 ) -> StreamingQuery:
-    """Keep staging, core and ledger current as the pages of both feeds land.
+    """Keep staging, core and ledger current as feed pages, orders, times and sales lines land.
 
     However the pages are split into batches, staging and core end up as after one batch
     run: a late run is loaded without overwriting newer payloads, and a delivery that comes
-    before its courier is retried.
+    before its courier or order is retried. The first batch refreshes the whole ledger, and
+    later ones only the courier-months that they touch. With `strict`, an invalid payload or
+    an unpayable settlement stops the stream, and its batch changes nothing.
     """
 
     def settle_batch(transaction: Transaction, batch: Materialized) -> None:
         def stage(feed: Feed) -> datetime:
-            pages = batch.rows.where(f"feed = {sql_literal(feed.name)}").drop("feed")
-            return _load_start(transaction, feed, _stage_batch(transaction, feed, pages, rules))
+            pages = batch.rows.where(_is_from(feed)).select(*open_pages_table(feed).columns)
+            has_pages = batch.metrics[feed.name]
+            earliest = _stage_batch(transaction, feed, pages, rules) if has_pages else None
+            return _load_start(transaction, feed, earliest)
 
         _, deliveries_since = concurrently(
             transaction.spark,
-            lambda: merge_couriers(transaction, stage(COURIER_FEED)),
+            lambda: merge_couriers(transaction, stage(COURIER_FEED), strict),
             lambda: stage(DELIVERY_FEED),
         )
-        merge_deliveries(transaction, deliveries_since)
-        merge_ledger(transaction, rules)
+        before = transaction.read(DELIVERIES)
+        changed = merge_deliveries(transaction, deliveries_since, strict).changed
+        if not _has_started(transaction):
+            merge_ledger(transaction, rules, strict)
+            return
+        affected = affected_orders(transaction, batch.rows, rules)
+        reprice(transaction, affected.union(repriced_deliveries(before, changed)), rules, strict)
 
     stream = Stream("settlement", warehouse, schedule)
-    return stream.start(for_both_feeds(partial(_good_pages, stream)), settle_batch)
+    pages = for_both_feeds(partial(_good_pages, stream))
+    landed = pages.unionByName(arrivals(stream), allowMissingColumns=True)
+    page_counts = {feed.name: f"count_if({_is_from(feed)})" for feed in FEEDS}
+    return stream.start(landed, settle_batch, **page_counts)
 
 
 def stream_settlement(
@@ -91,6 +103,7 @@ def stream_settlement(
     *,
     rules: Rules = STANDARD_RULES,
     schedule: Schedule = UNTIL_DRAINED,
+    strict: bool = False,
 ) -> DataFrame:
     """Run the settlement stream to its end and return the ledger rows that are current.
 
@@ -98,13 +111,20 @@ def stream_settlement(
     into batches. They stay in the ledger but are not returned.
     """
     store = Warehouse(spark, source, warehouse)
-    wait_for(start_settlement_stream(store, rules, schedule))
-    if find_mark(store.snapshot(), _start_mark_key(DELIVERY_FEED)) is None:
-        _settle_without_pages(store, rules)
+    wait_for(start_settlement_stream(store, rules, schedule, strict))
+    if not _has_started(store.snapshot()):
+        _settle_without_input(store, rules, strict)
     final = store.snapshot()
-    backed = settlements(final, rules).where(IS_PAYABLE)
-    current = final.read(LEDGER).join(backed, list(COURIER_MONTH), "left_semi")
-    return with_courier_keys(current, final.read(COURIERS)).drop("courier_name")
+    current = with_courier_keys(current_ledger(final, rules), final.read(COURIERS))
+    return current.drop("courier_name")
+
+
+def _is_from(feed: Feed) -> str:
+    return f"feed = {sql_literal(feed.name)}"
+
+
+def _has_started(tables: Snapshot) -> bool:
+    return find_mark(tables, _start_mark_key(DELIVERY_FEED)) is not None
 
 
 def _good_pages(stream: Stream, feed: Feed) -> DataFrame:
@@ -115,32 +135,21 @@ def _stage_batch(
     transaction: Transaction, feed: Feed, landed: DataFrame, rules: Rules
 ) -> datetime | None:
     """Stage the runs that these pages complete; return the earliest time given to a row."""
-    open_pages, finished_runs = open_pages_table(feed), finished_runs_table(feed)
-    fresh = landed.join(transaction.read(finished_runs), "run_id", "left_anti")
+    open_pages = open_pages_table(feed)
+    fresh = landed.join(staged_runs(transaction, feed, rules), "run_id", "left_anti")
     pages = transaction.read(open_pages).unionByName(fresh)
     paths = finished_paths(feed, pages)
     if not paths.count:
         transaction.append(open_pages, fresh)
         return None
-    ended = paths.rows.where("records = 0").withColumnRenamed("page_offset", "last_offset")
+    ended = paths.rows.where("records = 0").select("run_id")
 
     def keep_open_pages() -> None:
-        delete_matching(transaction, open_pages, ended.select("run_id"))
+        delete_matching(transaction, open_pages, ended)
         transaction.append(open_pages, fresh.join(ended, "run_id", "left_anti"))
 
-    def record_finished_runs() -> None:
-        transaction.append(finished_runs, ended)
-        runs = transaction.read(finished_runs)
-        (offset,) = runs.selectExpr("max_by(last_offset, struct(run_ts, run_id))").first()
-        set_offset(transaction, feed.stage_workflow, offset)
-
-    earliest, *_ = concurrently(
-        transaction.spark,
-        lambda: merge_sightings(transaction, feed, sightings(feed, pages, paths.rows, rules)),
-        keep_open_pages,
-        record_finished_runs,
-    )
-    return earliest
+    stage = partial(stage_paths, transaction, feed, pages, paths, rules)
+    return concurrently(transaction.spark, stage, keep_open_pages)[0].earliest
 
 
 def _start_mark_key(feed: Feed) -> str:
@@ -164,10 +173,10 @@ def _load_start(transaction: Transaction, feed: Feed, earliest_staged: datetime
     return max(floor, min(mark, earliest_staged - timedelta(microseconds=1)))
 
 
-def _settle_without_pages(warehouse: Warehouse, rules: Rules) -> None:
-    """No page has ever started a batch, but what was staged before is still to be settled."""
+def _settle_without_input(warehouse: Warehouse, rules: Rules, strict: bool) -> None:
+    """No row has ever started a batch, but what was staged before is still to be loaded."""
     with warehouse.transaction() as transaction:
         couriers_since, deliveries_since = (_load_start(transaction, feed, None) for feed in FEEDS)
-        merge_couriers(transaction, couriers_since)
-        merge_deliveries(transaction, deliveries_since)
-        merge_ledger(transaction, rules)
+        merge_couriers(transaction, couriers_since, strict)
+        merge_deliveries(transaction, deliveries_since, strict)
+        merge_ledger(transaction, rules, strict)
