@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log, log1p
 from operator import eq
-from string import ascii_lowercase, ascii_uppercase, digits, punctuation, whitespace
+from string import ascii_uppercase, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +29,8 @@ PASS_MARK = 0.3
 
 _PROSE_MARKS = ".,;:'\"()-"
 _BYTE_CLASSES = {
-    "lower_case": ascii_lowercase.encode() + bytes(range(128, 256)),
     "upper_case": ascii_uppercase.encode(),
     "digits": digits.encode(),
-    "white_space": whitespace.encode(),
     "line_breaks": b"\n",
     "prose_marks": _PROSE_MARKS.encode(),
     "exclamations": b"!?",
@@ -51,7 +49,7 @@ FEATURES = (
 )
 
 _PAIRS_PER_DOCUMENT = 8
-_RIDGE = 1e-3
+_RIDGE = 1e-4
 # Quantiles are exact for strengths rounded to 1/32 and held within 100 of zero.
 _STEPS_PER_UNIT = 32
 _STRONGEST = 100
@@ -132,12 +130,13 @@ def label_preferences(examples: DataFrame, max_pairs: int) -> DataFrame:
     drawn = examples.selectExpr(
         "doc_id", "is_good", f"explode(sequence(1, {_PAIRS_PER_DOCUMENT})) AS draw"
     ).selectExpr("*", "xxhash64(draw, doc_id) AS lot")
-    return summarise(
+    pairs = summarise(
         drawn,
         ["draw", f"pmod(lot, {slots})"],
         winner="min_by(doc_id, lot) FILTER (WHERE is_good)",
         loser="min_by(doc_id, lot) FILTER (WHERE NOT is_good)",
-    ).select("winner", "loser").dropna()
+    )
+    return pairs.select("winner", "loser").dropna()
 
 
 def fit_weights(features: DataFrame, preferences: DataFrame, max_pairs: int) -> tuple[float, ...]:
