@@ -49,7 +49,8 @@ def test_statistics_match_brute_force(spark, data_dir, tmp_path):
 
 def test_beyond_the_base_rules_the_verdict_agrees_with_the_labels(spark, data_dir):
     folder = str(data_dir / "sf0.1")
-    rows = rule_verdicts(spark, folder).join(read_table(spark, folder, "labels"), "doc_id").collect()
+    labels = read_table(spark, folder, "labels")
+    rows = rule_verdicts(spark, folder).join(labels, "doc_id").collect()
     assert not any(row.kept for row in rows if row.base_failed)
     for quality, least in ((1, 0.998), (0, 0.97)):
         right = [r.kept == quality for r in rows if r.quality == quality and not r.base_failed]

@@ -37,7 +37,7 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
 
 
 def test_all_stages_but_the_last_return_the_columns_of_documents(spark, data_dir):
-    folder = str(data_dir / "sf0.001")
+    folder = str(data_dir / "sf0.01")
     docs = given = read_table(spark, folder, "documents")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         earlier, docs = docs, materialize(stage(spark, docs, folder)).rows

@@ -20,11 +20,12 @@ def is_held_out(doc_id: int) -> bool:
 
 def test_held_out_documents_are_classified_well(spark, data_dir):
     folder = str(data_dir / "sf0.1")
-    rows = quality_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id").collect()
+    labels = read_table(spark, folder, "labels")
+    rows = quality_scores(spark, folder).join(labels, "doc_id").collect()
     assert all(row.held_out == is_held_out(row.doc_id) for row in rows)
     assert all(row.predicted == (row.score >= 0.3) for row in rows)
     for quality, least in ((1, 0.995), (0, 0.97)):
-        right = [row.predicted == quality for row in rows if row.held_out and row.quality == quality]
+        right = [r.predicted == quality for r in rows if r.held_out and r.quality == quality]
         assert sum(right) >= least * len(right) > 50
 
 

@@ -43,8 +43,8 @@ def clustered(count: int, seed: int) -> list[int]:
     """Distinct fingerprints, most of them a few bits away from an earlier one."""
     chance, values = random.Random(seed), [0, 2**64 - 1]
     while len(values) < count:
-        flips = sum(1 << bit for bit in chance.sample(range(64), chance.choice([1, 2, 3, 4, 5, 30])))
-        values.append(chance.choice([0, chance.choice(values)]) ^ flips)
+        flipped = chance.sample(range(64), chance.choice([1, 2, 3, 4, 5, 30]))
+        values.append(chance.choice([0, chance.choice(values)]) ^ sum(1 << bit for bit in flipped))
     return sorted(set(values))
 
 

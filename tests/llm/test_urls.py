@@ -21,7 +21,8 @@ PAGE = {"page_id": pa.int64(), "url": pa.string(), "html": pa.string(), "host":
 def by_rules(url: str | None) -> tuple:
     match = re.search("://([^/?#]*)([^?#]*)", url or "")
     host, path = (match[1].encode().lower().decode(), match[2]) if match else ("", "")
-    fitting = [r for r in URL_RULES if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+    of_host = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}")]
+    fitting = [rule for rule in of_host if path.startswith(rule.path)]
     rule = max(fitting, key=lambda rule: len(rule.name), default=None)
     return host, path, rule and rule.name, rule and rule.verdict
 
@@ -65,9 +66,9 @@ def test_links_decide_where_no_rule_fits(spark):
 
 def test_scores_solve_the_page_rank_equations(spark):
     chance, hosts, damping = random.Random(0), 25, 0.3
-    links = [(chance.randrange(hosts), chance.choice([0, chance.randrange(hosts)])) for _ in range(80)]
+    links = [(chance.randrange(hosts), n % 2 * chance.randrange(hosts)) for n in range(80)]
     named = [(str(source), str(target)) for source, target in links] + [(None, "1"), ("1", None)]
-    seeds = spark.sql("VALUES ('1', 1, 0), ('2', 0.5, NULL), ('0', 0, 1) AS t(host, trust, distrust)")
+    seeds = spark.sql("VALUES ('1', 1, 0), ('2', 0.5, NULL), ('0', 0, 1) t(host, trust, distrust)")
     edges = frame(spark, named, source="string", target="string")
     scores = np.zeros((2, hosts))
     for row in propagate_reputation(edges, seeds, damping, tolerance=1e-3).collect():
