@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wagewheel.operators.narrowing import is_large, narrowed_to
 from wagewheel.schema import Table
 from wagewheel.sources.scratch import Materialized, materialize
-from wagewheel.sources.warehouse import Transaction
+from wagewheel.sources.warehouse import Transaction, Written
 from wagewheel.tuning import BROADCAST_KEYS
 
 _log = logging.getLogger(__name__)
@@ -50,12 +50,7 @@ def upsert(
     )
     _log.info("%s: %d rows inserted or updated", table.name, changed.count)
     if changed.count:
-        transaction.revise(
-            table,
-            added=changed,
-            touched=changed.metrics["touched"],
-            survivors=lambda stored: _without_changed(table, stored, changed),
-        )
+        _swap_in(transaction, table, changed)
     return changed
 
 
@@ -123,13 +118,19 @@ def _changes(
     )
 
 
-def _without_changed(table: Table, stored: DataFrame, changed: Materialized) -> DataFrame:
+def _swap_in(transaction: Transaction, table: Table, changed: Written) -> None:
     """If the changed rows are few enough to broadcast their ids, the others are not shuffled."""
-    if not table.serial:
-        return stored.join(changed.rows, list(table.key), "left_anti")
-    ids = changed.rows.select("id")
-    are_few = changed.count <= BROADCAST_KEYS.get(stored.sparkSession)
-    return stored.join(F.broadcast(ids) if are_few else ids, "id", "left_anti")
+    identity = ["id"] if table.serial else list(table.key)
+    is_an_id = [table.columns[column] for column in identity] == ["bigint"]
+    are_few = is_an_id and changed.count <= BROADCAST_KEYS.get(transaction.spark)
+    replaced = F.broadcast(changed.rows[identity]) if are_few else changed.rows[identity]
+    transaction.revise(
+        table,
+        added=changed,
+        touched=changed.metrics["touched"],
+        survivors=lambda stored: stored.join(replaced, identity, "left_anti"),
+        keeps_layout=are_few,
+    )
 
 
 def _delete(

@@ -277,11 +277,13 @@ class Transaction(Snapshot):
         added: Written | None = None,
         touched: Collection[str] = (),
         survivors: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        keeps_layout: bool = False,
     ) -> None:
         """Add rows to the table and rewrite the files at the `touched` URIs as their `survivors`.
 
         All other files stay in place. In a table with folders, each one that changes is
-        written whole, so that it has a single live edition.
+        written whole, so that it has a single live edition. Many survivors are dealt into
+        ranges anew, unless `keeps_layout` says that finding them shuffles nothing.
         """
         current = self.manifest.files.get(table.name, {})
         stale = current.keys() & {_relative(table, unquote(uri)) for uri in touched}
@@ -300,7 +302,9 @@ class Transaction(Snapshot):
             self._add(table, self._write_files(table, _clustered(table, rows), {}))
             return
         if stale or is_taken_over:
-            rows = _clustered(table, survivors(stored)) if is_large(stored) else survivors(stored)
+            rows = survivors(stored)
+            if (is_taken_over or not keeps_layout) and is_large(stored):
+                rows = _clustered(table, rows)
             self._add(table, self._write_files(table, rows, {}))
         if added:
             self._add(table, added)
