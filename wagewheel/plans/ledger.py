@@ -18,6 +18,7 @@ from wagewheel.feeds import DELIVERY_FEED
 from wagewheel.operators.merge import delete_where, mirror, upsert
 from wagewheel.pay.ledger import HOLD_REASON, as_ledger_keys, settle, settlements
 from wagewheel.pay.months import (
+    having_sales,
     in_periods,
     orders_of_months,
     orders_when,
@@ -115,7 +116,8 @@ def ledger_incremental(
     with Warehouse(spark, source, warehouse).transaction() as transaction:
         before = transaction.read(DELIVERIES)
         mark = read_mark(transaction, DELIVERY_FEED.load_workflow)
-        affected = repriced_deliveries(before, merge_deliveries(transaction, mark, strict).changed)
+        changed = merge_deliveries(transaction, mark, strict).changed
+        affected = having_sales(transaction, repriced_deliveries(before, changed))
         return reprice(transaction, affected, rules, strict, lasting=True)
 
 
