@@ -17,8 +17,11 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(app_name: str = "wagewheel") -> SparkSession:
-    """A session with the recommended settings, except where the deployment has its own."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    return with_recommended_settings(SparkSession.builder.appName(app_name).getOrCreate())
+
+
+def with_recommended_settings(spark: SparkSession) -> SparkSession:
+    """Apply the recommended settings, except where the deployment has its own."""
     for key, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from wagewheel.schema import Table
+from wagewheel.session import with_recommended_settings
 from wagewheel.sources.files import FileSystem
 
 
@@ -28,7 +29,7 @@ class TableFolder:
     """Holds each table as `<name>.parquet`, which may be one file or a folder of files."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
+        self.spark = with_recommended_settings(spark)
         self._files = FileSystem(spark, path)
         self.path = self._files.absolute(path)
         if not self._files.exists(self.path):
