@@ -33,7 +33,7 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
 
 def hostile_turns() -> list[tuple]:
     chance = random.Random(0)
-    pieces = ["\\", "<turn>", "</turn>", "</tu", "rn>", "<", "#", "###", "\n", "$1", "😀", "%", " "]
+    pieces = ["<turn>", "</turn>", "</tu", "rn>", "###", "$1", *"\\<#\n😀% \ufeff"]
     roles = ["user", "assistant", "assistant", "system", None, "a\nb</turn> +%"]
     return [
         (
@@ -49,6 +49,7 @@ def hostile_turns() -> list[tuple]:
 def test_formatted_text_reads_back_as_the_turns(spark, data_dir):
     rows = sample_rows(data_dir, "conversations", "conv_id", "turn", "role", "text")
     rows += [*hostile_turns(), *[(-99, 0, "assistant", prose(50_000, 1))] * 2]
+    rows += [(-98, n, ("user", "assistant")[n % 2], "long talk " * 40) for n in range(20_000)]
     result = chat_round_trip(turns_of(spark, rows))
     assert_rows(result.drop("formatted_chars", "error"), brute_force(rows))
 

@@ -63,8 +63,8 @@ def test_the_plan_is_optimal_where_best_fit_alone_needs_two_ninths_more():
 
 def test_sample_and_odd_documents_are_packed_whole_and_tightly(spark, data_dir, tmp_path):
     rows = sample_rows(data_dir, "documents", "doc_id", "text") + odd_documents()
-    rows += [(2000 + n, "a " * n) for n in (2046, 2047, 2048, 4095)]
-    rows += [(-1, "ΟΔΟΣ It 's e\u0301 \u0301x<|endoftext|>y <|END\x85oftext|>\x1cz\xa0z"), (-2, "!")]
+    rows += [(2000 + n, "a " * n) for n in (2046, 2047, 2048, 4095)] + [(-2, "!")]
+    rows += [(-1, "ΟΔΟΣ It 's e\u0301 \u0301x<|endoftext|>y <|END\x85oftext|>\x1cz\xa0z")]
     plan = packing_plan(spark, corpus(tmp_path, rows))
     pieces = pieces_of(rows, tokenizer_file("word_bpe_49k.json"), 2048)
     assert_rows(plan.drop("sequence_id", "offset"), [(*p[:4], crc32(p[4])) for p in pieces])

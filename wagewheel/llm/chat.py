@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from wagewheel.functions.literals import sql_literal
 from wagewheel.llm.documents import TEXT
-from wagewheel.llm.expressions import running_sums
+from wagewheel.llm.expressions import running_sums, texts_at
 from wagewheel.operators.grouping import summarise
 from wagewheel.operators.ordered import scan_groups
 from wagewheel.sources.scratch import Materialized
@@ -145,11 +145,11 @@ def read_back(examples: DataFrame, template: ChatTemplate = STANDARD_TEMPLATE) -
     turn = sql_literal(f"(?s){start}(.*?){role_end}(.*?){end}")
     roles, bodies = (f"regexp_extract_all(text, {turn}, {group})" for group in (1, 2))
     decoded = f"struct(url_decode(role) AS role, {template.unescaped('body')} AS text)"
-    masked = "transform(loss_spans, span -> substring(text, span.start + 1, span.end - span.start))"
+    masked = f"array_join({texts_at('text', 'loss_spans')}, '')"
     return examples.selectExpr(
         "*",
         f"zip_with({roles}, {bodies}, (role, body) -> {decoded}) AS turns",
-        f"{template.unescaped(f"array_join({masked}, '')")} AS loss_text",
+        f"{template.unescaped(masked)} AS loss_text",
     )
 
 

@@ -13,9 +13,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagewheel.functions.json_text import let
 from wagewheel.functions.literals import sql_literal
 from wagewheel.llm.documents import DOC_ID, TEXT, whole_row
-from wagewheel.llm.expressions import let, running_sums
+from wagewheel.llm.expressions import running_sums
 from wagewheel.operators.columns import with_computed_once
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"

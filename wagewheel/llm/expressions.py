@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-
-def let(name: str, value: str, body: str) -> str:
-    """Evaluate `value` once and give it a name in `body`, even inside a lambda or a CASE."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+from wagewheel.functions.json_text import let
 
 
 def running_sums(numbers: str) -> str:
@@ -14,3 +11,14 @@ def running_sums(numbers: str) -> str:
     passes = "sequence(0, CAST(log2(greatest(size(addends), 1)) AS INT))"
     scan = f"aggregate({passes}, addends, (sums, pass) -> transform(sums, {add_earlier}))"
     return let("addends", numbers, scan)
+
+
+def texts_at(text: str, spans: str) -> str:
+    """The part of a text under each span, whose `start` and `end` count code points from 0.
+
+    `substring` would count from the beginning for every span; in UTF-32 it need not. The byte
+    order mark in front keeps the decoder from swallowing one that belongs to the text.
+    """
+    part = "substring(wide, 4 * span.start + 1, 4 * (span.end - span.start))"
+    parts = f"transform({spans}, span -> decode(concat(X'0000FEFF', {part}), 'UTF-32'))"
+    return let("wide", f"encode({text}, 'UTF-32')", parts)

@@ -6,7 +6,7 @@ the row, so it needs no shuffle.
 
 from __future__ import annotations
 
-from wagewheel.llm.expressions import let
+from wagewheel.functions.json_text import let
 
 _WHITE_SPACE = r"\x20\x09-\x0D"
 _WORDS = rf"regexp_extract_all(text, r'[^{_WHITE_SPACE}]+', 0)"
