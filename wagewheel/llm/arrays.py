@@ -13,12 +13,14 @@ import pyarrow.compute as pc
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], size: int = 1024**2) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, into slices with about `size` bytes of `text` each."""
     for batch in batches:
         filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // size
         for start, end in pairwise([*run_starts(filled), len(batch)]):
             yield batch.slice(start, end - start)
+        # A worker lives on after its task, and Arrow would keep all the memory it ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

@@ -9,7 +9,6 @@ See Schleimer, Wilkerson and Aiken, "Winnowing: local algorithms for document fi
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
-from wagewheel.llm.arrays import gram_hashes, run_starts, text_slices
-from wagewheel.llm.documents import DOC_ID, TEXT_BYTES, TEXT_HASH, without_documents
+from wagewheel.llm.arrays import gram_hashes, run_starts
+from wagewheel.llm.documents import TEXT_BYTES, identified_bytes, map_texts, without_documents
 from wagewheel.operators.grouping import summarise
 from wagewheel.operators.skew import salted_join
 from wagewheel.sources.scratch import Materialized, materialize, scratch_scope
@@ -135,13 +134,12 @@ def _words(text: bytes) -> tuple[list[bytes], np.ndarray]:
 
 
 def _item_fingerprints(benchmark: DataFrame, winnower: _Winnower) -> DataFrame:
-    def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
-            found = pa.array(map(winnower.of_item, rows["text"].to_pylist()), _ARROW_FINGERPRINTS)
-            yield rows.drop_columns("text").append_column("fingerprints", found)
+    def winnow(rows: pa.RecordBatch) -> pa.RecordBatch:
+        found = pa.array(map(winnower.of_item, rows["text"].to_pylist()), _ARROW_FINGERPRINTS)
+        return rows.drop_columns("text").append_column("fingerprints", found)
 
     texts = benchmark.selectExpr("CAST(item_id AS STRING) AS item_id", f"{TEXT_BYTES} AS text")
-    winnowed = texts.mapInArrow(winnow, f"item_id string, fingerprints {_FINGERPRINTS}")
+    winnowed = map_texts(texts, winnow, f"item_id string, fingerprints {_FINGERPRINTS}")
     return winnowed.selectExpr("item_id", "inline(fingerprints)").drop("at").distinct()
 
 
@@ -150,24 +148,20 @@ def _document_fingerprints(docs: DataFrame, winnower: _Winnower, items: Material
     widths = sorted(items.metrics["widths"])
     wanted = docs.sparkSession.sparkContext.broadcast(_hash_filter(items))
 
-    def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
-            counts, found = [], []
-            for words, hashes in map(_words, rows["text"].to_pylist()):
-                by_width = (winnower.select(words, hashes, w, wanted.value) for w in widths)
-                found.append([fingerprint for some in by_width for fingerprint in some])
-                counts.append(len(words))
-            yield (
-                rows.drop_columns("text")
-                .append_column("n_words", pa.array(counts, pa.int64()))
-                .append_column("fingerprints", pa.array(found, _ARROW_FINGERPRINTS))
-            )
+    def winnow(rows: pa.RecordBatch) -> pa.RecordBatch:
+        counts, found = [], []
+        for words, hashes in map(_words, rows["text"].to_pylist()):
+            by_width = (winnower.select(words, hashes, width, wanted.value) for width in widths)
+            found.append([fingerprint for some in by_width for fingerprint in some])
+            counts.append(len(words))
+        return (
+            rows.drop_columns("text")
+            .append_column("n_words", pa.array(counts, pa.int64()))
+            .append_column("fingerprints", pa.array(found, _ARROW_FINGERPRINTS))
+        )
 
-    texts = docs.selectExpr(
-        f"{DOC_ID} AS doc_id", f"{TEXT_HASH} AS text_hash", f"{TEXT_BYTES} AS text"
-    )
     schema = f"doc_id long, text_hash long, n_words long, fingerprints {_FINGERPRINTS}"
-    winnowed = texts.mapInArrow(winnow, schema)
+    winnowed = map_texts(identified_bytes(docs), winnow, schema)
     return winnowed.selectExpr("*", "monotonically_increasing_id() AS row_id")
 
 

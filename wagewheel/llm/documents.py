@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagewheel.llm.arrays import text_slices
 from wagewheel.sources.scratch import Materialized
 from wagewheel.tuning import BROADCAST_KEYS
 
@@ -17,6 +21,31 @@ TEXT_HASH = "xxhash64(coalesce(text, ''))"
 # Where documents are ranked by id, those without one come last.
 ID_RANK = f"coalesce(doc_id, {2**63 - 1}L)"
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def identified_bytes(docs: DataFrame) -> DataFrame:
+    """`doc_id`, `text_hash` and the `text` as UTF-8."""
+    return docs.selectExpr(
+        f"{DOC_ID} AS doc_id", f"{TEXT_HASH} AS text_hash", f"{TEXT_BYTES} AS text"
+    )
+
+
+def map_texts(
+    texts: DataFrame,
+    step: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+    slice_bytes: int = 1024**2,
+) -> DataFrame:
+    """Run Python over small slices of rows with a `text`.
+
+    Spark holds each batch several times outside the heap. Unless the session has chosen a size
+    for them, it is therefore set to a few megabytes.
+    """
+    if texts.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        texts.sparkSession.conf.set(_BATCH_BYTES, "4m")
+    return texts.mapInArrow(lambda batches: map(step, text_slices(batches, slice_bytes)), schema)
+
 
 def without_documents(docs: DataFrame, unwanted: Materialized) -> DataFrame:
     """The rows whose (`doc_id`, `text_hash`) is not listed, with all their columns."""

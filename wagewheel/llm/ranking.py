@@ -9,7 +9,6 @@ rank; the threshold is a quantile of the strengths of the whole corpus.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log, log1p
 from operator import eq
@@ -20,8 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagewheel.llm.arrays import text_slices
-from wagewheel.llm.documents import DOC_ID, TEXT_BYTES, TEXT_HASH, without_documents
+from wagewheel.llm.documents import DOC_ID, identified_bytes, map_texts, without_documents
 from wagewheel.operators.grouping import summarise
 from wagewheel.sources.scratch import materialize
 
@@ -108,15 +106,12 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, **options) -> DataFrame
 def text_features(docs: DataFrame) -> DataFrame:
     """`doc_id`, `text_hash` and the `features`, which depend on nothing but the text."""
 
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
-            values = pa.array(map(_features, rows["text"].to_pylist()), pa.list_(pa.float32()))
-            yield rows.drop_columns("text").append_column("features", values)
+    def compute(rows: pa.RecordBatch) -> pa.RecordBatch:
+        values = pa.array(map(_features, rows["text"].to_pylist()), pa.list_(pa.float32()))
+        return rows.drop_columns("text").append_column("features", values)
 
-    texts = docs.selectExpr(
-        f"{DOC_ID} AS doc_id", f"{TEXT_HASH} AS text_hash", f"{TEXT_BYTES} AS text"
-    )
-    return texts.mapInArrow(compute, "doc_id long, text_hash long, features array<float>")
+    schema = "doc_id long, text_hash long, features array<float>"
+    return map_texts(identified_bytes(docs), compute, schema)
 
 
 def label_preferences(examples: DataFrame, max_pairs: int) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, GroupedData
 
 from wagewheel.llm.arrays import expand, gram_hashes, mix, run_starts, sliding
 from wagewheel.llm.bwt import LONGEST_STRING, sorted_suffixes
-from wagewheel.llm.documents import DOC_ID, ID_RANK, TEXT_BYTES, TEXT_HASH
+from wagewheel.llm.documents import ID_RANK, identified_bytes
 from wagewheel.llm.parcels import PARCELS, pack, unpack
 from wagewheel.operators.grouping import summarise
 from wagewheel.operators.skew import salted_join
@@ -71,9 +71,7 @@ def remove_repeats(
     if not 2 <= min_bytes <= LONGEST_STRING - _FRAGMENT_WINDOWS:
         raise ValueError(f"min_bytes must be 2 to {LONGEST_STRING - _FRAGMENT_WINDOWS}")
     spark = docs.sparkSession
-    texts = docs.selectExpr(
-        f"{DOC_ID} AS doc_id", f"{TEXT_HASH} AS text_hash", f"{TEXT_BYTES} AS text"
-    )
+    texts = identified_bytes(docs)
     with scratch_scope(spark):
         digests = materialize(
             texts.selectExpr(

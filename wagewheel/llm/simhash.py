@@ -5,7 +5,6 @@ See Charikar, "Similarity estimation techniques from rounding algorithms" (2002)
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 from itertools import islice, repeat
 from math import ceil
@@ -16,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from wagewheel.llm.arrays import run_starts, text_slices
+from wagewheel.llm.arrays import run_starts
 from wagewheel.llm.documents import (
-    DOC_ID,
     ID_RANK,
-    TEXT_BYTES,
     TEXT_HASH,
+    identified_bytes,
+    map_texts,
     only_documents,
     whole_row,
     without_documents,
@@ -48,15 +47,12 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("shingle_words must be positive")
 
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
-            bits = [_fingerprint(text, shingle_words) for text in rows["text"].to_pylist()]
-            yield rows.drop_columns("text").append_column("fingerprint", pa.array(bits, pa.int64()))
+    def compute(rows: pa.RecordBatch) -> pa.RecordBatch:
+        bits = [_fingerprint(text, shingle_words) for text in rows["text"].to_pylist()]
+        return rows.drop_columns("text").append_column("fingerprint", pa.array(bits, pa.int64()))
 
-    texts = docs.selectExpr(
-        f"{DOC_ID} AS doc_id", f"{TEXT_HASH} AS text_hash", f"{TEXT_BYTES} AS text"
-    )
-    return texts.mapInArrow(compute, "doc_id long, text_hash long, fingerprint long")
+    schema = "doc_id long, text_hash long, fingerprint long"
+    return map_texts(identified_bytes(docs), compute, schema)
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:

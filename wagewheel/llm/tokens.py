@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
 from pathlib import Path
 
 import numpy as np
@@ -11,13 +11,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from wagewheel.llm.arrays import expand, text_slices
-from wagewheel.llm.documents import DOC_ID, TEXT
+from wagewheel.llm.arrays import expand
+from wagewheel.llm.documents import DOC_ID, TEXT, map_texts
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_ID_LISTS = pa.list_(pa.uint32())
 _SLICE_BYTES = 6 * 1024**2
-_REMEMBERED_BYTES = 64 * 1024**2
+_REMEMBERED_BYTES = 56 * 1024**2
 _TEXTS_PER_CALL = 2048
 _PROBE = "It's  one\nprobe, of\t12 Words. é "
 
@@ -35,35 +34,39 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
     # A worker keeps a broadcast value between tasks, and with it the words its encoder knows.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(rows: pa.RecordBatch) -> pa.RecordBatch:
         if "encoder" not in shared.value:
             shared.value["encoder"] = _Encoder(shared.value["definition"])
-        for rows in text_slices(batches, _SLICE_BYTES):
-            ids, offsets = shared.value["encoder"].encode(rows["text"])
-            ids = np.insert(ids.astype("<u4", copy=False), offsets[1:], end_id)
-            totals = np.diff(offsets) + 1
-            doc, piece = expand(-(-totals // max_tokens))
-            lengths = np.minimum(max_tokens, totals[doc] - piece * max_tokens)
-            limits = (ids.itemsize * np.append(0, np.cumsum(lengths))).astype(np.int32)
-            buffers = [None, pa.py_buffer(limits), pa.py_buffer(ids)]
-            yield pa.record_batch(
-                {
-                    "doc_id": rows["doc_id"].take(doc),
-                    "piece": piece.astype(np.int32),
-                    "start": piece * max_tokens,
-                    "length": lengths,
-                    "ids": pa.Array.from_buffers(pa.binary(), len(doc), buffers),
-                }
-            )
-
-    return docs.selectExpr(f"{DOC_ID} AS doc_id", f"{TEXT} AS text").mapInArrow(cut, _PIECES)
+        ids, offsets = shared.value["encoder"].encode(rows["text"])
+        ids = np.insert(ids.astype("<u4", copy=False), offsets[1:], end_id)
+        totals = np.diff(offsets) + 1
+        doc, piece = expand(-(-totals // max_tokens))
+        lengths = np.minimum(max_tokens, totals[doc] - piece * max_tokens)
+        limits = (ids.itemsize * np.append(0, np.cumsum(lengths))).astype(np.int32)
+        buffers = [None, pa.py_buffer(limits), pa.py_buffer(ids)]
+        return pa.record_batch(
+            {
+                "doc_id": rows["doc_id"].take(doc),
+                "piece": piece.astype(np.int32),
+                "start": piece * max_tokens,
+                "length": lengths,
+                "ids": pa.Array.from_buffers(pa.binary(), len(doc), buffers),
+            }
+        )
+
+    texts = docs.selectExpr(f"{DOC_ID} AS doc_id", f"{TEXT} AS text")
+    return map_texts(texts, cut, _PIECES, _SLICE_BYTES)
 
 
 class _Encoder:
     """A tokenizer that encodes each distinct word once, if white space only parts its words."""
 
     def __init__(self, definition: str) -> None:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
+        is_small = self._tokenizer.get_vocab_size() <= 2**16
+        self._id_lists = pa.list_(pa.uint16() if is_small else pa.uint32())
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         whole, by_word = (self._tokenize(pa.array(t)).flatten() for t in ([_PROBE], _PROBE.split()))
@@ -83,22 +86,27 @@ class _Encoder:
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        asked = pc.index_in(self._words, words)
+        known = asked.drop_null().to_numpy()
         entry = np.full(len(words), -1)
-        entry[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        entry[known] = np.arange(len(known))
         new = words.filter(entry < 0)
-        entry[entry < 0] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._tokenize(new)])
-        return self._ids.take(entry)
+        entry[entry < 0] = len(known) + np.arange(len(new))
+        new_ids = self._tokenize(new)
+        ids = pa.concat_arrays([*self._ids.filter(asked.is_valid()).chunks, new_ids])
+        if len(new):
+            self._words = pa.chunked_array([*self._words.chunks, new])
+            self._ids = pa.chunked_array([*self._ids.chunks, new_ids])
+        return ids.take(entry)
 
     def _tokenize(self, texts: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], _ID_LISTS)]
+        parts = [pa.array([], self._id_lists)]
         for start in range(0, len(texts), _TEXTS_PER_CALL):
             some = texts.slice(start, _TEXTS_PER_CALL).to_pylist()
             encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encoded], _ID_LISTS))
+            parts.append(pa.array([encoding.ids for encoding in encoded], self._id_lists))
         return pa.concat_arrays(parts)
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+        self._words = pa.chunked_array([], pa.string())
+        self._ids = pa.chunked_array([], self._id_lists)
