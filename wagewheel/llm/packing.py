@@ -15,11 +15,7 @@ from wagewheel.operators.grouping import summarise
 from wagewheel.sources.scratch import materialize
 from wagewheel.tuning import parallelism
 
-_SLOTS = (
-    "length long, first_rank long, end_rank long, copies long, first_sequence long, start long"
-)
-# Bounds the table of first ranks, which has a row per length and salt, and is broadcast.
-_MOST_RANK_ROWS = 2_000_000
+_SLOTS = "length long, first_rank long, end_rank long, copies long, first_sequence long, start long"
 
 
 def pack_pieces(
@@ -35,7 +31,7 @@ def pack_pieces(
     """
     spark = pieces.sparkSession
     pieces = pieces.drop("sequence_id", "offset")
-    salts = max(1, min(4 * parallelism(spark), _MOST_RANK_ROWS // capacity))
+    salts = 4 * parallelism(spark)
     stored = materialize(
         pieces.select(
             whole_row(pieces).alias("row"),
@@ -46,6 +42,7 @@ def pack_pieces(
     counts = summarise(stored, ["length", "salt"], pieces="count(*)")
     histogram = dict(summarise(stored, ["length"], pieces="count(*)").collect())
     layouts = plan_layouts(histogram, capacity, groups=groups, small_share=small_share)
+    # However many pieces there are, a plan has only a few layouts for each length.
     slots = constant_table(spark, _slots(layouts), _SLOTS)
 
     # Pieces of one length are interchangeable, and are numbered salt by salt.
@@ -55,7 +52,7 @@ def pack_pieces(
     within_salt = "row_number() OVER (PARTITION BY length, salt ORDER BY row.doc_id, row.piece)"
     return (
         stored.selectExpr("*", f"{within_salt} AS number")
-        .join(F.broadcast(first_ranks), ["length", "salt"])
+        .join(first_ranks, ["length", "salt"])
         .selectExpr("row", "length", "before + number - 1 AS rank")
         .join(F.broadcast(slots), "length")
         .where("rank >= first_rank AND rank < end_rank")
