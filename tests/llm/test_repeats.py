@@ -53,6 +53,7 @@ def test_index_holds_all_suffixes_in_order(tmp_path_factory, strings, chunk_rows
     chunks = sorted_suffixes(matrix, f"file:{folder}", chunk_rows)
 
     suffixes = sorted((s[at:], n, at) for n, s in enumerate(strings) for at in range(len(s) + 1))
+    suffixes.sort(key=lambda suffix: (suffix[0], -len(strings[suffix[1]])))
     above = [b"", *(suffix for suffix, _, _ in suffixes)]
     assert [row for chunk in chunks for row in chunk.tolist()] == [
         (strings[n][at - 1] if at else 0, len(commonprefix([suffix, other])), 9 * n + at)

@@ -1,9 +1,10 @@
 """The suffix array of a collection of short strings, built column by column in files.
 
-Step k inserts every string's suffix of length k, that is, one more symbol per string, into
-the collection's Burrows-Wheeler transform and its array of longest common prefixes (LCP).
-A step reads the previous file once and writes the next once, both from front to back, so
-only one chunk of the index is ever in memory.
+From the last column to the first, a step inserts one more symbol of every string that reaches
+the column into the collection's Burrows-Wheeler transform and its array of longest common
+prefixes (LCP). Short strings thus join late, which keeps the index small for most steps. A step
+reads the previous file once and writes the next once, both from front to back, so only one
+chunk of the index is ever in memory.
 
 See Bauer, Cox and Rosone, "Lightweight algorithms for constructing and inverting the BWT of
 string collections" (2013), and Cox, Garofalo, Rosone and Sciortino, "Lightweight LCP
@@ -43,8 +44,12 @@ def sorted_suffixes(
     files.create_dir(own)
     try:
         files.open_output_stream(f"{own}/0").close()
-        size, column = 0, _empty_suffixes(strings)
-        while len(column.place):
+        lengths = np.count_nonzero(strings, axis=1)
+        size, column, sweep = 0, _empty_suffixes(strings, lengths, -1), _Sweep(0)
+        for offset in range(lengths.max(initial=-1), -1, -1):
+            joining = _empty_suffixes(strings, lengths, offset)
+            extended = _extended(column, sweep, strings, np.count_nonzero(lengths >= offset))
+            column = _Column(*map(np.concatenate, zip(joining, extended)))
             grown = size + len(column.place)
             with (
                 files.open_input_stream(f"{own}/{size}") as old,
@@ -52,7 +57,7 @@ def sorted_suffixes(
             ):
                 sweep = _insert(column, old, new, grown, chunk_rows)
             files.delete_file(f"{own}/{size}")
-            size, column = grown, _next_column(column, sweep, strings)
+            size = grown
         with files.open_input_stream(f"{own}/{size}") as finished:
             while chunk := finished.read(chunk_rows * ROW.itemsize):
                 yield np.frombuffer(chunk, ROW)
@@ -121,10 +126,11 @@ class _Sweep:
         self.totals += np.diff(bounds)
 
 
-def _empty_suffixes(strings: np.ndarray) -> _Column:
-    place = np.arange(len(strings))
-    suffix = place * strings.shape[1] + np.count_nonzero(strings, axis=1)
-    nothing = np.zeros(len(strings), np.uint8)
+def _empty_suffixes(strings: np.ndarray, lengths: np.ndarray, offset: int) -> _Column:
+    """Those of the strings that end at the offset, placed below those of all longer ones."""
+    suffix = np.flatnonzero(lengths == offset) * strings.shape[1] + offset
+    place = np.count_nonzero(lengths > offset) + np.arange(len(suffix))
+    nothing = np.zeros(len(suffix), np.uint8)
     return _Column(place, suffix, strings.ravel()[suffix - 1], nothing, nothing)
 
 
@@ -154,18 +160,18 @@ def _insert(
     return sweep
 
 
-def _next_column(column: _Column, sweep: _Sweep, strings: np.ndarray) -> _Column:
-    """Extend each suffix by the symbol before it. Strings that are complete drop out."""
-    going_on = np.argsort(column.symbol, kind="stable")[np.count_nonzero(column.symbol == 0) :]
-    rows_by_first_symbol = np.append(len(strings), sweep.totals[1:])
+def _extended(column: _Column, sweep: _Sweep, strings: np.ndarray, joined: int) -> _Column:
+    """Each suffix with the symbol before it, placed below the empty ones of `joined` strings."""
+    order = np.argsort(column.symbol, kind="stable")
+    rows_by_first_symbol = np.append(joined, sweep.totals[1:])
     first_row = np.cumsum(rows_by_first_symbol) - rows_by_first_symbol
-    suffix = column.suffix[going_on] - 1
+    suffix = column.suffix[order] - 1
     return _Column(
-        first_row[column.symbol[going_on]] + sweep.rank[going_on],
+        first_row[column.symbol[order]] + sweep.rank[order],
         suffix,
         strings.ravel()[suffix - 1],
-        sweep.above[going_on],
-        sweep.below[going_on],
+        sweep.above[order],
+        sweep.below[order],
     )
 
 
