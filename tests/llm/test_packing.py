@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import Counter, defaultdict
 from math import ceil
 from zlib import crc32
@@ -72,6 +73,15 @@ def test_sample_and_odd_documents_are_packed_whole_and_tightly(spark, data_dir,
     assert max(fills) <= 2048 and len(fills) <= 1.005 * ceil(sum(fills) / 2048)
 
 
+def test_remembering_words_and_stems_changes_no_id(spark):
+    chance = random.Random(0)
+    parts = ["<|endoftext|>", "<|ENDOFTEXT|>", "'S", "'ll", *"aAzİÉßΣ中😀7  \n.,!#'-\u0301\xa0"]
+    rows = [(n, "".join(chance.choices(parts, k=n % 40))) for n in range(3000)]
+    file = tokenizer_file("word_bpe_49k.json")
+    pieces = token_pieces(documents(spark, rows), file, 2048, end_id=0)
+    assert_rows(pieces, pieces_of(rows, file, 2048))
+
+
 def test_sequences_hold_the_ids_of_a_tokenizer_that_keeps_white_space(spark):
     rows = [(n, f" {prose(n, n)}\n\n") for n in range(40)]
     file = tokenizer_file("byte_bpe_50k.json")

@@ -18,6 +18,8 @@ _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _SLICE_BYTES = 6 * 1024**2
 _REMEMBERED_BYTES = 56 * 1024**2
 _TEXTS_PER_CALL = 2048
+_MARKS = ".,;:!?#$%&*"
+_LATIN_1_LEAD_BYTE = 0xC3
 _PROBE = "It's  one\nprobe, of\t12 Words. é "
 
 
@@ -71,6 +73,7 @@ class _Encoder:
         self._tokenizer.no_padding()
         whole, by_word = (self._tokenize(pa.array(t)).flatten() for t in ([_PROBE], _PROBE.split()))
         self._by_word = whole.equals(by_word)
+        self._by_stem = _ignores_case_and_splits_marks(self._tokenizer)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -80,9 +83,16 @@ class _Encoder:
             return ids.values.to_numpy(), ids.offsets.to_numpy()
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = words.values.dictionary_encode()
-        ids = self._look_up(coded.dictionary).take(coded.indices)
+        look_up = self._look_up_stems if self._by_stem else self._look_up
+        ids = look_up(coded.dictionary).take(coded.indices)
         return ids.values.to_numpy(), ids.offsets.take(words.offsets).to_numpy()
 
+    def _look_up_stems(self, words: pa.Array) -> pa.ListArray:
+        """Take "Word," as "word" and ",", which leaves far fewer strings to encode."""
+        coded = _stems_and_marks(words).dictionary_encode()
+        ids = self._look_up(coded.dictionary).take(coded.indices)
+        return pa.ListArray.from_arrays(ids.offsets.to_numpy()[::2], ids.values)
+
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
@@ -110,3 +120,34 @@ class _Encoder:
     def _forget(self) -> None:
         self._words = pa.chunked_array([], pa.string())
         self._ids = pa.chunked_array([], self._id_lists)
+
+
+def _ignores_case_and_splits_marks(tokenizer: Tokenizer) -> bool:
+    def pieces(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    return (
+        None not in (tokenizer.normalizer, tokenizer.pre_tokenizer)
+        and not any(f"a{token}".rstrip(_MARKS).isalpha() for token in added)
+        and all(pieces(f"A{c}{m}") == pieces(f"a{c}") + pieces(m) for c in "bé" for m in _MARKS)
+    )
+
+
+def _stems_and_marks(words: pa.Array) -> pa.Array:
+    """Two strings for each word: its letters in lower case, and the marks after them.
+
+    A word with other characters stays as it is, and one that does not end in a Latin-1 letter
+    keeps its marks, because normalising may turn that letter into something else.
+    """
+    stems = pc.ascii_rtrim(words, _MARKS)
+    is_plain = pc.utf8_is_alpha(stems).to_numpy(zero_copy_only=False)
+    lowered = pc.if_else(is_plain, pc.ascii_lower(words), words)
+    ends = np.cumsum(pc.binary_length(words).to_numpy())
+    cuts = ends - pc.subtract(pc.binary_length(words), pc.binary_length(stems)).to_numpy()
+    data = np.append(np.frombuffer(lowered.buffers()[2], np.uint8), np.zeros(2, np.uint8))
+    is_latin = (data[cuts - 1] < 0x80) | (data[cuts - 2] == _LATIN_1_LEAD_BYTE)
+    limits = np.stack([np.where(is_plain & is_latin, cuts, ends), ends], axis=1)
+    offsets = pa.py_buffer(np.append(0, limits).astype(np.int32))
+    return pa.Array.from_buffers(pa.string(), limits.size, [None, offsets, pa.py_buffer(data)])
