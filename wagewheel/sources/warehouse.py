@@ -348,10 +348,16 @@ def _relative(table: Table, path: str) -> str:
 
 
 def _clustered(table: Table, rows: DataFrame) -> DataFrame:
-    """Give each task one range of the table. A folder gets few files, unless it is large."""
+    """Give each task one range of the table. A folder gets few files, unless it is large.
+
+    Rows from small files are spared the shuffle if Spark merges them into few files anyway.
+    """
     if table.folders:
         return rows.hint("rebalance", *table.folders.values())
-    return rows.repartitionByRange(*table.clustering) if table.clustering else rows
+    merges = rows.sparkSession.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+    if not table.clustering or (merges and not is_large(rows)):
+        return rows
+    return rows.repartitionByRange(*table.clustering)
 
 
 def _write_in_folders(table: Table, rows: DataFrame, parent: str, edition: str) -> list[str]:

@@ -26,7 +26,7 @@ class Change:
     """What has happened to a table since the last batch. An update is a removal and an addition.
 
     Attributes:
-        starts_over: Whether `added` is the whole table, which voids all that came before.
+        starts_over: Whether `added` is all there is so far, which voids any earlier batch.
         since: The version of the warehouse that the last batch saw.
         tables: The watched tables that have been committed to since then.
         beside: This batch's rows of the other stream that is read along with the table.
@@ -97,7 +97,8 @@ def follow(
 
     def apply_batch(transaction: Transaction, batch: Materialized) -> None:
         since, removed = last_seen(transaction), no_rows
-        starts_over = transaction.keeps(table) and not since.keeps(table)
+        is_first = transaction.manifest.batches[stream.name] == 0
+        starts_over = is_first or (transaction.keeps(table) and not since.keeps(table))
         if not transaction.keeps(table):
             added = batch.derive(lambda rows: rows.where("origin = 'source'")[no_rows.columns])
         elif starts_over:

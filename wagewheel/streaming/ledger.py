@@ -15,7 +15,13 @@ from wagewheel.operators.merge import mirror
 from wagewheel.operators.narrowing import look_up
 from wagewheel.operators.ordered import scan_groups
 from wagewheel.pay.ledger import settle
-from wagewheel.pay.months import having_sales, orders_of_months, touched_months, with_totals
+from wagewheel.pay.months import (
+    having_sales,
+    orders_of_months,
+    touched_months,
+    with_periods,
+    with_totals,
+)
 from wagewheel.pay.orders import of_known_couriers
 from wagewheel.rules import STANDARD_RULES, Rules
 from wagewheel.schema import COURIER_MONTH, COURIERS, DELIVERIES, PERIOD, SETTLEMENT, Table
@@ -100,7 +106,9 @@ def _keep_months_current(
 
     def recompute(transaction: Transaction, change: Change) -> None:
         if change.starts_over:
-            transaction.truncate(table)
+            orders = with_periods(transaction, change.added.rows, rules)
+            transaction.replace(table, rows_of(transaction, orders))
+            return
         months = touched_months(transaction, _affected_orders(transaction, change), rules)
         if months.count:
             rows = rows_of(transaction, orders_of_months(transaction, months, rules))
