@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -40,6 +41,7 @@ from wagewheel.sources.scratch import Materialized, materialize, scratch_scope,
 _GRAM_BYTES = 20
 _FRAGMENT_WINDOWS = 32
 _CACHED_WINDOWS = 2**15
+_ONE = np.uint64(1)
 
 _ANCHORS, _FRAGMENTS, _MARKS = range(3)
 _ANCHOR = np.dtype([("hash", "<u4"), ("count", "<u2")])
@@ -162,7 +164,7 @@ class _Block:
         for start in range(0, len(anchors), _CACHED_WINDOWS):
             part = self.symbols[start : start + _CACHED_WINDOWS + self.window - 1]
             lowest = sliding(gram_hashes(part, gram), self.window - gram + 1, np.minimum)
-            anchors[start : start + len(lowest)] = lowest | np.uint64(1)
+            anchors[start : start + len(lowest)] = lowest | _ONE
         # Zero stands for the windows that would run over the end of a document.
         ends = np.unique(self.offsets)[1:]
         anchors[ends[:, None] - np.arange(1, self.window)] = 0
@@ -176,7 +178,7 @@ class _Block:
         width = self.window + _FRAGMENT_WINDOWS
         padded = np.append(self.symbols, np.zeros(width, np.uint8))
         lines = np.lib.stride_tricks.sliding_window_view(padded, width)[starts]
-        lines *= np.arange(width, dtype=np.uint8) < (windows + self.window - 1)[:, None]
+        lines *= np.arange(width, dtype=np.uint8) < np.uint8(windows + self.window - 1)[:, None]
         return lines
 
 
@@ -217,20 +219,21 @@ class _Search:
         run, part = expand(np.where(totals, -(-windows // step), 0))
         starts = starts[run] + part * step[run]
         windows = np.minimum(step[run], windows[run] - part * step[run])
-        routes, is_hot = anchors[run], is_hot[run]
-        if is_hot.any():
-            routes[is_hot] = gram_hashes(block.symbols, self.window)[starts[is_hot]]
 
         strings = block.strings(starts, windows)
         ranks = block.docs["rank"].to_numpy()[block.doc_at(starts)]
         firsts, string = _distinct_lines(strings)
-        sent = np.rec.fromarrays([ranks[firsts], starts[firsts], strings[firsts]], self._fragment)
+        strings, routes, is_single = strings[firsts], anchors[run[firsts]], is_hot[run[firsts]]
+        singles = strings[is_single, : self.window].T
+        routes[is_single] = reduce(lambda hashes, column: mix(hashes + column), singles, _ONE)
+        routes = self._address(routes)
+        sent = np.rec.fromarrays([ranks[firsts], starts[firsts], routes, strings], self._fragment)
         like = firsts[string]
         known = np.where(ranks > ranks[like], (1 << windows) - 1, 0)
         marks = np.rec.fromarrays([starts, starts[like], known], _MARK)[starts != starts[like]]
         return pa.concat_tables(
             [
-                pack(_FRAGMENTS, sender, self._address(routes[firsts]) >> 32, sent),
+                pack(_FRAGMENTS, sender, routes >> 32, sent),
                 pack(_MARKS, sender, np.full(len(marks), sender % self.buckets), marks),
             ]
         )
@@ -240,7 +243,7 @@ class _Search:
         firsts, string = _distinct_lines(fragments["symbols"])
         owners = fragments["rank"][firsts]
         np.minimum.at(owners, string, fragments["rank"])
-        earliest = self._earliest_owners(fragments["symbols"][firsts], owners)
+        earliest = self._earliest_owners(fragments[firsts], owners)
 
         windows = np.zeros(len(fragments), np.uint32)
         for offset, column in enumerate(earliest):
@@ -272,22 +275,25 @@ class _Search:
             }
         )
 
-    def _earliest_owners(self, strings: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    def _earliest_owners(self, distinct: np.ndarray, owners: np.ndarray) -> np.ndarray:
         """By offset and string, the lowest owner of any string that has the same window.
 
         Equal windows are neighbours in the suffix array, tied by an LCP of a window or more.
+        They also have one route, so a string that is alone on its route has no such neighbour.
         """
-        earliest = np.full((_FRAGMENT_WINDOWS, len(strings)), np.iinfo(np.int64).max)
-        if not len(strings):
+        starts_window = np.zeros(distinct["symbols"].shape, bool)
+        starts_window[:, :_FRAGMENT_WINDOWS] = distinct["symbols"][:, self.window - 1 : -1] != 0
+        earliest = np.where(starts_window.T[:_FRAGMENT_WINDOWS], owners, np.iinfo(np.int64).max)
+        _, route, sizes = np.unique(distinct["route"], return_inverse=True, return_counts=True)
+        if not len(indexed := np.flatnonzero(sizes[route] > 1)):
             return earliest
-        starts_window = np.zeros(strings.shape, bool)
-        starts_window[:, :_FRAGMENT_WINDOWS] = strings[:, self.window - 1 : -1] != 0
-        chunks = sorted_suffixes(strings, self.folder)
-        rows = np.concatenate([chunk[starts_window.ravel()[chunk["suffix"]]] for chunk in chunks])
-        string, offset = np.divmod(rows["suffix"], strings.shape[1])
+        is_window = starts_window[indexed].ravel()
+        chunks = sorted_suffixes(distinct["symbols"][indexed], self.folder)
+        rows = np.concatenate([chunk[is_window[chunk["suffix"]]] for chunk in chunks])
+        string, offset = np.divmod(rows["suffix"], starts_window.shape[1])
         groups = np.flatnonzero(rows["lcp"] < self.window)
-        lowest = np.minimum.reduceat(owners[string], groups)
-        earliest[offset, string] = np.repeat(lowest, np.diff(groups, append=len(rows)))
+        lowest = np.minimum.reduceat(owners[indexed[string]], groups)
+        earliest[offset, indexed[string]] = np.repeat(lowest, np.diff(groups, append=len(rows)))
         return earliest
 
     def _address(self, hashes: np.ndarray) -> np.ndarray:
@@ -296,8 +302,8 @@ class _Search:
 
     @property
     def _fragment(self) -> np.dtype:
-        width = self.window + _FRAGMENT_WINDOWS
-        return np.dtype([("rank", "<i8"), ("start", "<u4"), ("symbols", "u1", width)])
+        symbols = ("symbols", "u1", self.window + _FRAGMENT_WINDOWS)
+        return np.dtype([("rank", "<i8"), ("start", "<u4"), ("route", "<u4"), symbols])
 
 
 def _totals_of(addresses: np.ndarray, parcels: pa.Table) -> np.ndarray:
