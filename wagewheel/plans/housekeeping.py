@@ -13,8 +13,9 @@ def repack(warehouse: Warehouse, table: Table) -> None:
     """
     with warehouse.transaction() as transaction:
         if transaction.keeps(table):
-            rows = transaction.read(table)
-            transaction.replace(table, rows if table.clustering else rows.hint("rebalance"))
+            rows, ranges = transaction.read(table), table.clustering
+            packed = rows.repartitionByRange(*ranges) if ranges else rows.hint("rebalance")
+            transaction.replace(table, packed)
 
 
 def retired_files(warehouse: Warehouse, keep_versions: int, since_version: int = 1) -> list[str]:
