@@ -11,12 +11,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wagewheel.functions.json_text import let
 from wagewheel.functions.literals import sql_literal
-from wagewheel.llm.documents import DOC_ID, TEXT, whole_row
-from wagewheel.llm.expressions import running_sums
+from wagewheel.llm.documents import DOC_ID, TEXT
+from wagewheel.llm.expressions import running_sums, texts_at
 from wagewheel.operators.columns import with_computed_once
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
@@ -103,15 +102,23 @@ def redact_secrets(
     A text without findings stays as it is, a null one too. Where a text changes, so does its
     `n_chars`, if there is such a column of integers.
     """
-    texts = docs.select(whole_row(docs).alias("row"), F.expr(f"{TEXT} AS text"))
+    # Numbered columns cannot clash with working ones. A struct would do that too, but Catalyst
+    # loses track of its fields when it prunes them through a chain of generators.
+    numbered = [f"column_{index}" for index in range(len(docs.columns))]
+    texts = docs.selectExpr("*", TEXT).toDF(*numbered, "text")
     found = _with_findings(texts, detectors, reach)
     masked = f"array_join({_stretches_between()}, {sql_literal(placeholder)})"
     redacted = with_computed_once(found, "redacted", f"IF(size(findings) > 0, {masked}, NULL)")
-    row = F.col("row").withField("text", F.expr("coalesce(redacted, row.text)"))
-    if (count_type := dict(docs.dtypes).get("n_chars")) in ("int", "bigint"):
-        n_chars = F.expr("coalesce(length(redacted), row.n_chars)").cast(count_type)
-        row = row.withField("n_chars", n_chars)
-    return redacted.select(row.alias("row")).select("row.*")
+
+    def updated(column: str, name: str, data_type: str) -> str:
+        if name.lower() == "text":
+            return f"coalesce(redacted, {column})"
+        if name.lower() == "n_chars" and data_type in ("int", "bigint"):
+            return f"coalesce(length(redacted), {column})"
+        return column
+
+    columns = [updated(column, *field) for column, field in zip(numbered, docs.dtypes)]
+    return redacted.selectExpr(*columns).toDF(*docs.columns)
 
 
 def _with_findings(texts: DataFrame, detectors: Sequence[Detector], reach: int) -> DataFrame:
@@ -206,6 +213,6 @@ def _stretches_between() -> str:
     """
     stops = "array_append(findings.start, length(text))"
     resumes = "array_prepend(sort_array(findings.end), 0)"
-    gaps = f"zip_with({resumes}, {stops}, (at, stop) -> struct(at AS at, stop - at AS n))"
-    real = f"filter({gaps}, (gap, i) -> gap.n > 0 OR i IN (0, size(findings)))"
-    return f"transform({real}, gap -> substring(text, gap.at + 1, gap.n))"
+    gaps = f"zip_with({resumes}, {stops}, (at, stop) -> struct(at AS start, stop AS end))"
+    real = f"filter({gaps}, (gap, i) -> gap.start < gap.end OR i IN (0, size(findings)))"
+    return texts_at("text", real)
