@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import assert_rows, corpus, documents, odd_documents, prose, sample_rows
 from tests.support import frame
-from wagewheel.llm.linear_grouping import plan_layouts
+from wagewheel.llm.linear_grouping import plan_layouts, tightest_layouts
 from wagewheel.llm.packing import assemble_sequences, pack_pieces
 from wagewheel.llm.queries import packing_plan
 from wagewheel.llm.tokens import token_pieces
@@ -62,6 +62,19 @@ def test_the_plan_is_optimal_where_best_fit_alone_needs_two_ninths_more():
     assert sum(layout.sequences for layout in layouts) == 900
 
 
+@pytest.mark.parametrize(
+    ("histogram", "groups", "fewest"),
+    [
+        pytest.param({51: 600, 27: 600, 26: 600, 23: 1200}, 5, 900, id="best fit misleads"),
+        pytest.param({70: 500, 30: 500}, 1, 500, id="rounding misleads"),
+    ],
+)
+def test_the_share_that_packs_tighter_wins_in_either_order(histogram, groups, fewest):
+    for shares in ((0.5, 0.1), (0.1, 0.5)):
+        layouts = tightest_layouts(histogram, 100, groups=groups, small_shares=shares)
+        assert sum(layout.sequences for layout in layouts) == fewest
+
+
 def test_sample_and_odd_documents_are_packed_whole_and_tightly(spark, data_dir, tmp_path):
     rows = sample_rows(data_dir, "documents", "doc_id", "text") + odd_documents()
     rows += [(2000 + n, "a " * n) for n in (2046, 2047, 2048, 4095)] + [(-2, "!")]

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 from math import ceil
 from typing import NamedTuple
@@ -33,6 +33,24 @@ class Layout(NamedTuple):
     sequences: int
 
 
+def tightest_layouts(
+    histogram: Mapping[int, int], capacity: int, *, groups: int, small_shares: Sequence[float]
+) -> list[Layout]:
+    """The `plan_layouts` with the fewest sequences, trying each of the `small_shares` in turn.
+
+    A high share wastes little on rounding and leaves many pieces to fill gaps. A low one also
+    finds the combinations that best fit misses. The search ends at a plan that is all but full.
+    """
+    tokens = sum(length * count for length, count in histogram.items())
+    plans: dict[int, list[Layout]] = {}
+    for share in small_shares:
+        layouts = plan_layouts(histogram, capacity, groups=groups, small_share=share)
+        plans.setdefault(sum(layout.sequences for layout in layouts), layouts)
+        if min(plans) <= ceil((1 + _OPTIMALITY_GAP) * tokens / capacity):
+            break
+    return plans[min(plans)]
+
+
 def plan_layouts(
     histogram: Mapping[int, int], capacity: int, *, groups: int, small_share: float
 ) -> list[Layout]:

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagewheel.llm.documents import whole_row
-from wagewheel.llm.linear_grouping import Layout, plan_layouts
+from wagewheel.llm.linear_grouping import Layout, tightest_layouts
 from wagewheel.llm.tables import constant_table
 from wagewheel.operators.grouping import summarise
 from wagewheel.sources.scratch import materialize
@@ -19,13 +19,17 @@ _SLOTS = "length long, first_rank long, end_rank long, copies long, first_sequen
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = 2048, *, groups: int = 512, small_share: float = 1 / 16
+    pieces: DataFrame,
+    capacity: int = 2048,
+    *,
+    groups: int = 512,
+    small_shares: Sequence[float] = (1 / 3, 1 / 16),
 ) -> DataFrame:
     """Add `sequence_id` and `offset` to pieces with `doc_id`, `piece` and `length`.
 
     Sequences are numbered from 0, filled from offset 0 without gaps, and hold at most
     `capacity` tokens. The packing is planned for the whole table at once, from the histogram
-    of its lengths; see `plan_layouts` for `groups` and `small_share`. Every row is placed,
+    of its lengths; see `tightest_layouts` for `groups` and `small_shares`. Every row is placed,
     repeated ones too. Other columns stay, but earlier placements are replaced. A length
     outside 1 to `capacity` raises ValueError.
     """
@@ -41,7 +45,7 @@ def pack_pieces(
     ).rows
     counts = summarise(stored, ["length", "salt"], pieces="count(*)")
     histogram = dict(summarise(stored, ["length"], pieces="count(*)").collect())
-    layouts = plan_layouts(histogram, capacity, groups=groups, small_share=small_share)
+    layouts = tightest_layouts(histogram, capacity, groups=groups, small_shares=small_shares)
     # However many pieces there are, a plan has only a few layouts for each length.
     slots = constant_table(spark, _slots(layouts), _SLOTS)
 
