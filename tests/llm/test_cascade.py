@@ -47,6 +47,15 @@ def test_statistics_match_brute_force(spark, data_dir, tmp_path):
     assert_native(verdicts)
 
 
+def test_windows_that_only_share_a_hash_are_not_repeats(spark):
+    count = 300_000
+    hashes = spark.range(count - 2).selectExpr("hash(STRING(id), STRING(id + 1), STRING(id + 2))")
+    assert hashes.distinct().count() < count - 2
+    docs = documents(spark, [(1, " ".join(map(str, [*range(count), 7, 8, 9])))])
+    verdicts = apply_rules(docs, [Rule("idle", "false")])
+    assert_rows(verdicts.select("n_words", "n_repeat_words"), [(count + 3, 6)])
+
+
 def test_beyond_the_base_rules_the_verdict_agrees_with_the_labels(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     labels = read_table(spark, folder, "labels")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wagewheel.functions.literals import sql_literal
 from wagewheel.llm.documents import DOC_ID, TEXT, whole_row
-from wagewheel.llm.text_statistics import BASE_STATISTICS, STATISTICS
+from wagewheel.llm.text_statistics import BASE_STATISTICS, STATISTICS, with_parts
 from wagewheel.operators.columns import with_computed_once
 from wagewheel.operators.grouping import summarise
 from wagewheel.sources.scratch import materialize
@@ -32,7 +32,7 @@ class Rule:
     def condition(self, computed: Sequence[str] = ()) -> str:
         """The condition, which takes the `computed` statistics from columns. Null is false."""
         statistics = STATISTICS | {name: name for name in computed}
-        wide = {name: f"CAST({sql} AS BIGINT)" for name, sql in statistics.items()}
+        wide = {name: f"CAST({with_parts(sql)} AS BIGINT)" for name, sql in statistics.items()}
         return f"coalesce({self.rejects.format_map(wide)}, false)"
 
 
@@ -66,6 +66,7 @@ def apply_rules(
 
     Of several rules that fit, the first in the cascade is named, which can differ between
     runs. Whether a document is rejected depends neither on the order nor on the sample.
+    A null text is empty, and every row gets a verdict, also one that repeats or has no id.
     """
     reported = list(BASE_STATISTICS)
     texts = docs.selectExpr(f"{DOC_ID} AS doc_id", f"{TEXT} AS text")
@@ -122,7 +123,7 @@ def _with_statistics(texts: DataFrame, names: Sequence[str]) -> DataFrame:
     if not names:
         return texts
     fields = ", ".join(f"CAST({STATISTICS[name]} AS BIGINT) AS {name}" for name in names)
-    counted = with_computed_once(texts, "counts", f"struct({fields})")
+    counted = with_computed_once(texts, "counts", with_parts(f"struct({fields})"))
     return counted.select(*texts.columns, "counts.*")
 
 

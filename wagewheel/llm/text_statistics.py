@@ -1,55 +1,71 @@
 """Counts over a `text` column that is never null, as SQL expressions.
 
-Words are parted by ASCII white space, and lines by line feeds. Everything is computed within
-the row, so it needs no shuffle.
+Words are parted by ASCII white space, and lines by line feeds. The statistics refer to them as
+`words` and `lines`, which `with_parts` supplies, so that several can share one split. Everything
+is computed within the row, so it needs no shuffle.
 """
 
 from __future__ import annotations
 
+import re
+
 from wagewheel.functions.json_text import let
 
 _WHITE_SPACE = r"\x20\x09-\x0D"
-_WORDS = rf"regexp_extract_all(text, r'[^{_WHITE_SPACE}]+', 0)"
-_LINES = rf"filter(split(text, '\n'), line -> line RLIKE r'[^{_WHITE_SPACE}]')"
+_PARTS = {
+    "words": rf"regexp_extract_all(text, r'[^{_WHITE_SPACE}]+', 0)",
+    "lines": rf"filter(split(text, '\n'), line -> line RLIKE r'[^{_WHITE_SPACE}]')",
+}
+
+
+def with_parts(sql: str) -> str:
+    """The expression with the text split once into the `words` or `lines` that it uses."""
+    for name, split in _PARTS.items():
+        if re.search(rf"\b{name}\b", sql):
+            sql = let(name, split, sql)
+    return sql
 
 
 def count_of(characters: str) -> str:
     """The number of code points in a character class of a regular expression."""
-    return f"length(array_join(regexp_extract_all(text, r'[{characters}]+', 0), ''))"
+    return f"length(regexp_replace(text, r'[^{characters}]++', ''))"
 
 
 def _repeat_words() -> str:
-    """Sorting the 3-word windows puts equal ones side by side. Their hash only speeds that up."""
-    gram = "concat(words[at], ' ', words[at + 1], ' ', words[at + 2])"
-    grams = f"transform(sequence(0, size(words) - 3), at -> {gram})"
-    ordered = f"sort_array(transform({grams}, (g, at) -> struct(hash(g), g AS gram, at AS at)))"
+    """Sorting the 3-word windows puts equal ones side by side.
+
+    They are sorted as numbers, with the hash above the position. Only those that share their
+    hash with a neighbour are spelt out and compared.
+    """
+    key = "shiftleft(CAST(hash(words[at], words[at + 1], third) AS BIGINT), 32) | at"
+    keys = f"sort_array(transform(slice(words, 3, size(words)), (third, at) -> {key}))"
+    suspects = (
+        "filter(keys, (key, i) -> shiftright(key ^ get(keys, i - 1), 32) <=> 0 "
+        "OR shiftright(key ^ get(keys, i + 1), 32) <=> 0)"
+    )
+    position = f"CAST(key & {2**31 - 1} AS INT)"
+    gram = f"concat_ws(' ', words[{position}], words[{position} + 1], words[{position} + 2])"
+    window = f"struct(shiftright(key, 32), {gram} AS gram, {position} AS at)"
+    ordered = let("keys", keys, f"sort_array(transform({suspects}, key -> {window}))")
     repeated = (
         "filter(sorted, (window, i) -> "
         "window.gram <=> get(sorted, i - 1).gram OR window.gram <=> get(sorted, i + 1).gram)"
     )
     covered = f"flatten(transform({repeated}, window -> sequence(window.at, window.at + 2)))"
-    count = let("sorted", ordered, f"size(array_distinct({covered}))")
-    return let("words", _WORDS, f"IF(size(words) < 4, 0, {count})")
-
+    return let("sorted", ordered, f"size(array_distinct({covered}))")
 
-N_WORDS = f"size({_WORDS})"
-WORD_CHARS = f"(length(text) - {count_of(_WHITE_SPACE)})"
-N_SYMBOLS = count_of("#*$%&|<>")
-# Lines with a word, and those of them that equal an earlier one.
-N_LINES = f"size({_LINES})"
-N_DUP_LINES = let("lines", _LINES, "size(lines) - size(array_distinct(lines))")
-# Words in a 3-word window that the text has more than once.
-N_REPEAT_WORDS = _repeat_words()
 
 BASE_STATISTICS = {
-    "n_words": N_WORDS,
-    "word_chars": WORD_CHARS,
-    "n_symbols": N_SYMBOLS,
-    "n_dup_lines": N_DUP_LINES,
-    "n_repeat_words": N_REPEAT_WORDS,
+    "n_words": "size(words)",
+    "word_chars": "length(concat_ws('', words))",
+    "n_symbols": count_of("#*$%&|<>"),
+    # Lines with a word that equal an earlier one.
+    "n_dup_lines": "size(lines) - size(array_distinct(lines))",
+    # Words in a 3-word window that the text has more than once.
+    "n_repeat_words": _repeat_words(),
 }
 STATISTICS = BASE_STATISTICS | {
-    "n_lines": N_LINES,
+    "n_lines": "size(lines)",
     "n_capitals": count_of(r"\p{Lu}"),
     "n_digits": count_of("0-9"),
 }
