@@ -86,6 +86,9 @@ def scan_secrets(
     `is_linked`. A secret is linked with an identifier or endpoint, and the other way round, if
     both are in one scope, do not overlap, and have at most `reach` characters between them.
     Weak parts are reported only if linked, and not if a part of another kind has the same span.
+
+    The whole match begins at `match_start`. In an assignment that is where the name begins,
+    while `start` is that of the value, which alone is linked and redacted.
     """
     texts = docs.selectExpr(f"{DOC_ID} AS doc_id", f"{TEXT} AS text")
     return _with_findings(texts, detectors, reach).select("doc_id", "findings")
@@ -131,7 +134,7 @@ def _with_findings(texts: DataFrame, detectors: Sequence[Detector], reach: int)
 
     finding = (
         "struct(part.kind AS kind, part.role AS role, part.start AS start, part.end AS end, "
-        "is_linked AS is_linked)"
+        "is_linked AS is_linked, part.match_start AS match_start)"
     )
     is_doubled = (
         f"exists(slice(parts, greatest(i - {len(detectors)}, 0) + 1, least(i, {len(detectors)})), "
@@ -149,12 +152,14 @@ def _parts(detector: Detector, rank: int) -> str:
     gaps = f"slice(split(text, {pattern}), 1, size(found))"
     ends = running_sums(f"zip_with({gaps}, found, (gap, hit) -> length(gap) + length(hit))")
     values = f"regexp_extract_all(text, {pattern}, {detector.group})" if detector.group else "found"
+    both_lengths = "(hit, value) -> struct(length(hit) AS hit, length(value) AS value)"
+    lengths = f"zip_with(found, {values}, {both_lengths})"
     part = (
-        f"struct(stop - length(value) AS start, {rank} AS rank, stop AS end, "
+        f"struct(stop - chars.value AS start, {rank} AS rank, stop AS end, "
         f"{sql_literal(detector.kind)} AS kind, {sql_literal(detector.role)} AS role, "
-        f"{detector.is_weak} AS is_weak)"
+        f"{detector.is_weak} AS is_weak, stop - chars.hit AS match_start)"
     )
-    placed = f"zip_with({ends}, {values}, (stop, value) -> {part})"
+    placed = f"zip_with({ends}, {lengths}, (stop, chars) -> {part})"
     long_enough = f"filter({placed}, part -> part.end - part.start >= {detector.least})"
     searched = let(
         "found",

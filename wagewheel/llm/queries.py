@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wagewheel.functions.literals import sql_literal
 from wagewheel.llm.cascade import BASE_RULES, apply_rules
 from wagewheel.llm.chat import format_conversations, read_back
-from wagewheel.llm.credentials import BASE_DETECTORS, scan_secrets
+from wagewheel.llm.credentials import BASE_DETECTORS, STANDARD_DETECTORS, scan_secrets
 from wagewheel.llm.decontamination import find_contamination
 from wagewheel.llm.licenses import scan_licenses
 from wagewheel.llm.packing import pack_pieces
@@ -46,20 +46,33 @@ def repeated_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The secrets in each document, and the parts of credentials that are linked with them."""
+    """The secrets in each document, and the parts of credentials that are linked with them.
+
+    The span of a base detector is its whole match, so an assignment's includes the name.
+    """
+
+    def is_of(*kinds: str) -> str:
+        return f"f.kind IN ({', '.join(map(sql_literal, kinds))})"
 
     def of_kinds(*kinds: str) -> str:
-        return f"filter(findings, f -> f.kind IN ({', '.join(map(sql_literal, kinds))}))"
+        return f"filter(spans, f -> {is_of(*kinds)})"
 
     def listed(found: str) -> str:
         return f"array_join(transform({found}, f -> concat_ws(':', f.kind, f.start, f.end)), ',')"
 
     base = [detector.kind for detector in BASE_DETECTORS]
-    return scan_secrets(read_documents(spark, sf_dir)).selectExpr(
+    ranked = ", ".join(sql_literal(detector.kind) for detector in STANDARD_DETECTORS)
+    span = (
+        f"struct(IF({is_of(*base)}, f.match_start, f.start) AS start, "
+        f"array_position(array({ranked}), f.kind) AS rank, f.end AS end, f.kind AS kind)"
+    )
+    found = scan_secrets(read_documents(spark, sf_dir))
+    spans = found.selectExpr("doc_id", f"sort_array(transform(findings, f -> {span})) AS spans")
+    return spans.selectExpr(
         "doc_id",
         *(f"CAST(size({of_kinds(kind)}) AS BIGINT) AS n_{kind}" for kind in base),
         f"sha2({listed(of_kinds(*base))}, 256) AS base_sha256",
-        f"{listed('findings')} AS spans",
+        f"{listed('spans')} AS spans",
     )
 
 
