@@ -144,7 +144,10 @@ def plan_of(rows: DataFrame) -> str:
 
 @contextmanager
 def shuffled_rows(spark: SparkSession, folder: Path):
-    """Yields a function that tells afterwards, from an event log, how many rows were shuffled."""
+    """Yields a function that tells afterwards, from an event log, how many rows were shuffled.
+
+    Given the name of another task metric, the function sums that instead.
+    """
     context, jvm, events = spark.sparkContext._jsc.sc(), spark._jvm, folder / "events"
     events.mkdir()
     plain = jvm.SparkConf().set("spark.eventLog.compress", "false")
@@ -155,8 +158,8 @@ def shuffled_rows(spark: SparkSession, folder: Path):
         plain.set("spark.eventLog.rolling.enabled", "false"),
     )
 
-    def total() -> int:
-        counts = re.findall(r'"Shuffle Records Written":(\d+)', (events / "log").read_text())
+    def total(metric: str = "Shuffle Records Written") -> int:
+        counts = re.findall(rf'"{metric}":(\d+)', (events / "log").read_text())
         return sum(map(int, counts))
 
     context.listenerBus().waitUntilEmpty()

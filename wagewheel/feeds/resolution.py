@@ -2,14 +2,19 @@
 
 Several orders may hold one key, and one key may have many payloads. The payloads of a key
 are therefore always reduced to one before they meet the orders.
+
+A payload's text is most of its size, but it is needed only to break a tie or to set the payload
+aside. A load therefore leaves it in staging, and fetches it for the payloads that need it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from wagewheel.feeds.payloads import IS_VALID
 from wagewheel.operators.grouping import latest_per_key, summarise
-from wagewheel.operators.narrowing import narrowed_to
+from wagewheel.operators.narrowing import id_set, narrowed_to, with_ids_among
 from wagewheel.operators.skew import salted_join, with_group_totals
 from wagewheel.schema import RECENCY
 from wagewheel.sources.scratch import Materialized, materialize
@@ -21,6 +26,39 @@ def with_courier_id(payloads: DataFrame, couriers: DataFrame, how: str = "inner"
     return payloads.join(known, "courier_key", how)
 
 
+def without_texts(checked: DataFrame) -> DataFrame:
+    """Put a `text_hash` for the text of each valid payload that names a known courier."""
+    is_spare = f"{IS_VALID} AND courier_id IS NOT NULL AND id IS NOT NULL"
+    hashed = checked.selectExpr("*", f"IF({is_spare}, xxhash64(object_value), NULL) AS text_hash")
+    return hashed.withColumn("object_value", F.expr("IF(text_hash IS NULL, object_value, NULL)"))
+
+
+def with_texts(payloads: Materialized, staged: DataFrame) -> Materialized:
+    """Undo `without_texts`. The hash only tells apart staged rows that share an id."""
+    if not payloads.count:
+        return payloads
+    texts = with_ids_among(staged, payloads, "id").selectExpr(
+        "id", "xxhash64(object_value) AS text_hash", "object_value AS staged_text"
+    )
+    found = payloads.rows.join(texts.distinct(), ["id", "text_hash"], "left")
+    whole = found.withColumn("object_value", F.coalesce("object_value", "staged_text"))
+    return materialize(whole.drop("staged_text"))
+
+
+def with_tie_breakers(payloads: DataFrame, staged: DataFrame) -> DataFrame:
+    """Give their texts back to the payloads that share both order key and time with another.
+
+    They are found by a hash of the two, so a collision merely fetches a text in vain.
+    """
+    hashed = payloads.selectExpr("*", "xxhash64(order_key, update_ts) AS _tie")
+    ties = materialize(summarise(hashed, ["_tie"], size="count(*)").where("size > 1"))
+    if not ties.count:
+        return payloads
+    tied = id_set(ties, "_tie")
+    rivals = with_texts(materialize(tied.keep(hashed)), staged)
+    return tied.drop(hashed).unionByName(rivals.rows).drop("_tie")
+
+
 def latest_per_order(payloads: DataFrame) -> DataFrame:
     return latest_per_key(payloads, ["order_key"], RECENCY)
 
@@ -31,12 +69,15 @@ def with_order_id(winners: Materialized, orders: DataFrame) -> DataFrame:
     return winners.rows.join(narrowed_to(known, winners, ["order_key"]), "order_key")
 
 
-def unresolved_payloads(payloads: Materialized, orders: DataFrame) -> DataFrame:
+def unresolved_payloads(
+    payloads: Materialized, orders: DataFrame, staged: DataFrame | None = None
+) -> DataFrame:
     """The payloads whose courier, order or both are `missing`.
 
     `payloads` has a null `courier_id` for an unknown courier. A payload is `superseded` if
     a later one can be loaded for its order; it must then never be loaded, even once its
     courier arrives. The few keys in trouble are found first, without moving any text.
+    Payloads that come without their texts get them from `staged`.
     """
     keys = summarise(payloads.rows, ["order_key"], lacks_courier="any(courier_id IS NULL)")
     known = _known_order_keys(orders, payloads).selectExpr("order_key", "true AS has_order")
@@ -47,6 +88,8 @@ def unresolved_payloads(payloads: Materialized, orders: DataFrame) -> DataFrame:
     versions = materialize(
         salted_join(candidates, troubled.rows, ["order_key"], "inner", spread_by="id")
     )
+    if staged is not None:
+        versions = with_texts(versions, staged)
     recency = f"struct({', '.join(RECENCY)})"
     is_resolved = "(has_order IS NOT NULL AND courier_id IS NOT NULL)"
     winner = f"max(IF({is_resolved}, {recency}, NULL))"

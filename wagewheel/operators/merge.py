@@ -12,11 +12,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagewheel.operators.narrowing import is_large, narrowed_to
+from wagewheel.operators.narrowing import id_set, is_large, narrowed_to
 from wagewheel.schema import Table
 from wagewheel.sources.scratch import Materialized, materialize
 from wagewheel.sources.warehouse import Transaction, Written
-from wagewheel.tuning import BROADCAST_KEYS
 
 _log = logging.getLogger(__name__)
 
@@ -119,17 +118,22 @@ def _changes(
 
 
 def _swap_in(transaction: Transaction, table: Table, changed: Written) -> None:
-    """If the changed rows are few enough to broadcast their ids, the others are not shuffled."""
+    """If the ids of the changed rows can be broadcast, the other rows are not shuffled."""
     identity = ["id"] if table.serial else list(table.key)
     is_an_id = [table.columns[column] for column in identity] == ["bigint"]
-    are_few = is_an_id and changed.count <= BROADCAST_KEYS.get(transaction.spark)
-    replaced = F.broadcast(changed.rows[identity]) if are_few else changed.rows[identity]
+    ids = id_set(changed, *identity) if is_an_id else None
+
+    def survivors(stored: DataFrame) -> DataFrame:
+        if ids:
+            return ids.drop(stored)
+        return stored.join(changed.rows[identity], identity, "left_anti")
+
     transaction.revise(
         table,
         added=changed,
         touched=changed.metrics["touched"],
-        survivors=lambda stored: stored.join(replaced, identity, "left_anti"),
-        keeps_layout=are_few,
+        survivors=survivors,
+        keeps_layout=is_an_id and ids.is_broadcast,
     )
 
 

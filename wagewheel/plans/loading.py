@@ -18,11 +18,14 @@ from wagewheel.feeds.resolution import (
     unresolved_payloads,
     with_courier_id,
     with_order_id,
+    with_tie_breakers,
+    without_texts,
 )
 from wagewheel.operators.grouping import latest_per_key
 from wagewheel.operators.merge import delete_matching, upsert
-from wagewheel.operators.narrowing import narrowed_to
+from wagewheel.operators.narrowing import is_large, narrowed_to
 from wagewheel.operators.numbering import gap_for_new_ids
+from wagewheel.operators.skew import hot_key_condition
 from wagewheel.operators.spreading import spread
 from wagewheel.schema import (
     COURIERS,
@@ -97,14 +100,15 @@ def merge_deliveries(
     A payload whose courier or order has not arrived waits in the table of unresolved
     deliveries, and a later load takes it from there.
     """
-    staged = spread(transaction.read_after(STAGED_DELIVERIES, since), "id")
-    checked = _with_delivery_fields(transaction, staged.selectExpr("*", "false AS given_up"))
+    staged = transaction.read_after(STAGED_DELIVERIES, since)
+    fresh = spread(staged, "id").selectExpr("*", "false AS given_up")
+    checked = without_texts(_with_delivery_fields(transaction, fresh))
     batch = _take_batch(transaction, DELIVERY_FEED, checked, since, strict)
     offered = batch.where(IS_VALID)
     revisited = _revisit_unresolved(transaction, offered.rows)
     if revisited.count:
         not_served_again = revisited.rows.join(offered.rows, "id", "left_anti")
-        both = offered.rows.unionByName(not_served_again)
+        both = offered.rows.unionByName(not_served_again, allowMissingColumns=True)
         offered = Materialized(both, offered.count + revisited.count)
     if not offered.count:
         nothing = Materialized(DELIVERIES.empty(transaction.spark), 0)
@@ -113,12 +117,14 @@ def merge_deliveries(
 
     def load_winners() -> DeliveryLoad:
         loadable = offered.rows.where("courier_id IS NOT NULL AND NOT given_up")
-        latest = latest_per_order(loadable).select("order_key", *DELIVERY_TERMS, "update_ts")
-        winners = with_order_id(materialize(latest), orders)
+        latest = latest_per_order(with_tie_breakers(loadable, staged))
+        terms = latest.select("order_key", *DELIVERY_TERMS, "update_ts")
+        held = Materialized(terms, offered.count) if _joins_in_place(orders) else materialize(terms)
+        winners = with_order_id(held, orders)
         return DeliveryLoad(upsert(transaction, DELIVERIES, winners), winners)
 
     def keep_unresolved() -> None:
-        unresolved = unresolved_payloads(offered, orders).withColumn(
+        unresolved = unresolved_payloads(offered, orders, staged).withColumn(
             "superseded", F.expr("superseded OR given_up")
         )
         if revisited.count:
@@ -169,6 +175,17 @@ def _with_delivery_fields(transaction: Transaction, payloads: DataFrame) -> Data
     return with_courier_id(checked, transaction.read(COURIERS), "left")
 
 
+def _joins_in_place(orders: DataFrame) -> bool:
+    """Whether the winners can meet the orders in the shuffle that picks them.
+
+    They have to be written first if their keys are to narrow a large table, or if Spark must
+    be free to split the orders of a hot key.
+    """
+    if is_large(orders):
+        return False
+    return hot_key_condition(Materialized(orders, orders.count()), ["order_key"]) is None
+
+
 def _revisit_unresolved(transaction: Transaction, fresh: DataFrame) -> Materialized:
     """The waiting payloads of every order key that has a fresh payload or a new arrival.
 
